@@ -1,35 +1,48 @@
-"""Export archives and maps as JSON. Each job returns its export as read back from the files."""
+"""Export archives as shards and the store as maps, and read those exports.
 
-from pyspark.sql import DataFrame
+Shards lie in one folder, as ``points/file_id=N`` and ``temperature/file_id=N``.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
 
 from forecast_lake import schemas
 from forecast_lake.sources import exports
 from forecast_lake.sources.archives import Archives
 
-_MAP_PROPERTIES = {"point_id": "bigint", **schemas.MEASURES}
+_POINT_ID = {"point_id": "bigint"}
+_MAP_PROPERTIES = {**_POINT_ID, **schemas.MEASURES}
 
 
-def export_facts(archives: Archives, folder: str) -> DataFrame:
+def export_facts(archives: Archives, folder: str) -> None:
     """Write each archive's facts as JSON records that carry its ``file_id`` and the date text."""
-    facts, columns = archives.facts(), schemas.SHARD_TEMPERATURE
-    exports.write_record_arrays(facts, folder, "file_id", list(columns), ["row_no"])
-    return exports.read_record_arrays(facts.sparkSession, folder, columns)
+    fields = list(schemas.SHARD_TEMPERATURE)
+    exports.write_record_arrays(
+        archives.facts(), f"{folder}/temperature", "file_id", fields, ["row_no"]
+    )
+
 
+def read_exported_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """The shard facts of an export folder."""
+    return exports.read_record_arrays(spark, f"{folder}/temperature", schemas.SHARD_TEMPERATURE)
 
-def export_points(archives: Archives, folder: str) -> DataFrame:
+
+def export_points(archives: Archives, folder: str) -> None:
     """Write each archive's points as GeoJSON features with a ``point_id``."""
-    points = archives.points()
-    exports.write_feature_collections(points, folder, "file_id", ["point_id"])
-    return exports.read_point_features(
-        points.sparkSession, folder, {"point_id": "bigint"}, {"file_id": "bigint"}
-    )
+    exports.write_feature_collections(archives.points(), f"{folder}/points", "file_id", [*_POINT_ID])
 
 
-def export_daily_maps(facts: DataFrame, points: DataFrame, folder: str) -> DataFrame:
+def read_exported_points(spark: SparkSession, folder: str) -> DataFrame:
+    """The shard points of an export folder."""
+    return exports.read_point_features(spark, f"{folder}/points", _POINT_ID, {"file_id": "bigint"})
+
+
+def export_daily_maps(facts: DataFrame, points: DataFrame, folder: str) -> None:
     """Write dated facts as GeoJSON, one folder per day. A day's earlier files are replaced."""
     located = facts.join(points, "point_id")
-    exports.write_feature_collections(located, folder, "at_date", list(_MAP_PROPERTIES))
-    maps = exports.read_point_features(
-        facts.sparkSession, folder, _MAP_PROPERTIES, {"at_date": "date"}
-    )
+    exports.write_feature_collections(located, folder, "at_date", [*_MAP_PROPERTIES])
+
+
+def read_daily_maps(spark: SparkSession, folder: str) -> DataFrame:
+    """The facts of exported maps, with their places."""
+    maps = exports.read_point_features(spark, folder, _MAP_PROPERTIES, {"at_date": "date"})
     return maps.select("at_date", *schemas.POINTS, *schemas.MEASURES)

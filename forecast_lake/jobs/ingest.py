@@ -139,10 +139,10 @@ def merge_revisions(
         if not date_ids:
             return
         keyed = winners.join(store.read(DATES), "valid_date").join(store.read(POINTS), list(PLACE))
-        stored = store.read(table, only=lambda date_id: date_id in date_ids)
+        stored = store.read(table, only={(date_id,) for date_id in date_ids})
         guard = policy.order if policy.across_batches else None
         merged = apply_winners(stored, keyed, table.key, unless_outranked=guard)
-        store.replace_partitions(table, table.in_key_ranges(merged))
+        store.replace_partitions(table, merged.repartitionByRange(*table.key))
 
 
 def add_dates(store: Store, days: DataFrame, order: Sequence[str] | None = None) -> None:

@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from forecast_lake import schemas
 from forecast_lake.functions.geometry import PLACE
+from forecast_lake.jobs.export import read_exported_facts, read_exported_points
 from forecast_lake.operators import shards
 from forecast_lake.operators.constraints import ConstraintError, audit_key
 from forecast_lake.operators.groups import first_per_key
 from forecast_lake.operators.numbering import number_rows
-from forecast_lake.scratch import materialize
+from forecast_lake.scratch import materialize, scratch_scope
 from forecast_lake.session import run_together, small_frame
 from forecast_lake.sources.archives import Archives
-from forecast_lake.sources.exports import read_point_features, read_record_arrays
 from forecast_lake.sources.lake import (
     FACT_COLUMNS,
     FACT_KEY,
@@ -29,6 +29,8 @@ from forecast_lake.sources.lake import (
     Lake,
     as_partitions,
 )
+from forecast_lake.sources.store import POINTS as STORE_POINTS
+from forecast_lake.sources.store import Store
 
 log = logging.getLogger(__name__)
 
@@ -87,15 +89,13 @@ def load_temperature(lake: Lake, shard_facts: DataFrame) -> None:
 
 
 def load_exported_points(lake: Lake, folder: str) -> None:
-    """Load points from GeoJSON files with a ``point_id`` property, in ``file_id=N`` folders."""
-    points = read_point_features(lake.spark, folder, {"point_id": "bigint"}, {"file_id": "bigint"})
-    load_points(lake, materialize(points))
+    """Load the points of an export folder: GeoJSON files with a ``point_id`` property."""
+    load_points(lake, materialize(read_exported_points(lake.spark, folder)))
 
 
 def load_exported_temperature(lake: Lake, folder: str) -> None:
-    """Load facts from JSON arrays of shard records, which are parsed once."""
-    facts = read_record_arrays(lake.spark, folder, schemas.SHARD_TEMPERATURE)
-    load_temperature(lake, materialize(facts))
+    """Load the facts of an export folder: JSON arrays of records, which are parsed once."""
+    load_temperature(lake, materialize(read_exported_facts(lake.spark, folder)))
 
 
 def load_by_place(lake: Lake, shard_points: DataFrame, shard_facts: DataFrame) -> DataFrame:
@@ -135,6 +135,13 @@ def audit_stored_lake(lake: Lake) -> DataFrame:
     )
 
 
+def sync_store(lake: Lake, store: Store, first_day: str = "") -> None:
+    """Add the store's new points to the lake, and sync its facts from ``first_day`` on."""
+    with scratch_scope(lake.spark), lake.next_release():
+        lake.append_unseen(POINTS, store.read(STORE_POINTS))
+        sync_facts(lake, store.dated_facts(first_day))
+
+
 def sync_facts(lake: Lake, facts: DataFrame) -> DataFrame:
     """Merge dated facts into the lake; a fact replaces the lake's row whole, and none is deleted.
 

@@ -1,6 +1,7 @@
 """Side outputs that tell an operator what a job skipped or found."""
 
 import logging
+import time
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -9,8 +10,8 @@ log = logging.getLogger(__name__)
 
 
 def write_report(rows: DataFrame, folder: str, name: str) -> DataFrame:
-    """Write the new table ``{folder}/{name}``, log its size and return it as stored."""
-    location = f"{folder}/{name}"
+    """Add this run's report to those in ``{folder}/{name}``, log it and return it as stored."""
+    location = f"{folder}/{name}/reported_at={time.time_ns()}"
     seen = Observation()
     rows.observe(seen, F.count("*").alias("rows")).write.parquet(location)
     log.info("%s: %d rows in %s", name, seen.get["rows"], location)

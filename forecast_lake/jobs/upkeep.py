@@ -125,18 +125,18 @@ def compact_table(tables: ReleasedTables, table: Table, file_bytes: int = FILE_B
     as it needs, so it is never written by one task.
     """
     with tables.next_release():
-        before = after = _partition_sizes(tables, table)
+        before = after = tables.sizes(table)
         wanted = {
             partition: needed
             for partition, (files, size) in before.items()
             if files > (needed := math.ceil(size / file_bytes))
         }
         if wanted:
-            rows = tables.read(table, only=lambda *partition: partition in wanted)
+            rows = tables.read(table, wanted)
             total_bytes = sum(before[partition][1] for partition in wanted)
             tasks = max(task_count(tables.spark), math.ceil(total_bytes / file_bytes))
             tables.replace_partitions(table, _dealt_into_files(rows, table, wanted, tasks))
-            after = _partition_sizes(tables, table)
+            after = before | tables.sizes(table, wanted)
     report = Compaction(table.name, *_totals(before), *_totals(after))
     log.info("%s", report)
     return report
@@ -157,14 +157,5 @@ def _dealt_into_files(
     return rows.join(quota, list(columns)).repartition(tasks, *columns, file_no)
 
 
-def _partition_sizes(tables: ReleasedTables, table: Table) -> dict[tuple, tuple[int, int]]:
-    """The file count and bytes of each partition, from the listing alone."""
-    if not (locations := tables.locations(table)):
-        return {}
-    reader = tables.spark.read.format("binaryFile").option("basePath", tables.folder_of(table))
-    sizes = reader.load(locations).groupBy(*table.partition_by).agg(F.count("*"), F.sum("length"))
-    return {tuple(partition): (files, size) for *partition, files, size in sizes.collect()}
-
-
 def _totals(sizes: dict[tuple, tuple[int, int]]) -> tuple[int, int]:
     return sum(files for files, _ in sizes.values()), sum(size for _, size in sizes.values())

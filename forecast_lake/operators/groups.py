@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecast_lake.scratch import materialize
+from forecast_lake.session import task_count
 
 SALT_VALUES = 4096
 
@@ -57,7 +58,9 @@ def bundle(
     slot = F.pmod(F.xxhash64(*spread_by), F.col("_bundles"))
     return (
         rows.join(needed, key)
-        .groupBy(key, slot.alias("_slot"))
+        .withColumn("_slot", slot)
+        .repartition(task_count(rows.sparkSession), key, "_slot")
+        .groupBy(key, "_slot")
         .agg(F.sort_array(F.collect_list(F.struct(*fields))).alias("items"))
         .drop("_slot")
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from forecast_lake.analytics import climate, estimates, isotherms, mesh, series, summaries
-from forecast_lake.jobs.export import export_daily_maps
+from forecast_lake.jobs.export import export_daily_maps, read_daily_maps
 from forecast_lake.plans.inputs import store_facts, store_mesh
 from forecast_lake.scratch import new_folder
 
@@ -65,4 +65,6 @@ def isotherm_polygons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_daily_geojson(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the store as GeoJSON maps, one folder per day, and read them back."""
-    return export_daily_maps(*store_mesh(spark, data_dir), new_folder(spark, "maps"))
+    folder = new_folder(spark, "maps")
+    export_daily_maps(*store_mesh(spark, data_dir), folder)
+    return read_daily_maps(spark, folder)

@@ -26,14 +26,16 @@ def export_archive_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export every readable archive's facts as JSON records, and read them back."""
     archives, folder = _archives(spark, data_dir, "facts"), new_folder(spark, "export")
     write_report(archives.unreadable(), folder, "unreadable_archives")
-    return export.export_facts(archives, f"{folder}/temperature")
+    export.export_facts(archives, folder)
+    return export.read_exported_facts(spark, folder)
 
 
 def export_archive_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export every readable archive's points as GeoJSON, and read them back."""
     archives, folder = _archives(spark, data_dir, "points"), new_folder(spark, "export")
     write_report(archives.unreadable(), folder, "unreadable_archives")
-    return export.export_points(archives, f"{folder}/points")
+    export.export_points(archives, folder)
+    return export.read_exported_points(spark, folder)
 
 
 def first_row_per_date(spark: SparkSession, data_dir: str) -> DataFrame:

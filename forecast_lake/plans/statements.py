@@ -12,10 +12,11 @@ SQL_FOLDER = Path(__file__).with_name("sql")
 
 def load(folder: Path = SQL_FOLDER) -> dict[str, str]:
     """Each query's statement by name, complete with the views that it uses."""
-    return {path.stem: _complete(path.read_text()) for path in sorted(folder.glob("*.sql"))}
+    return {path.stem: complete(path.read_text()) for path in sorted(folder.glob("*.sql"))}
 
 
-def _complete(statement: str) -> str:
+def complete(statement: str) -> str:
+    """A statement with the views that it uses in front of it."""
     views = ",\n".join(f"{name} AS (\n{text})" for name, text in _views(statement).items())
     return f"WITH {views}\nSELECT * FROM (\n{statement})" if views else statement
 

@@ -14,6 +14,11 @@ from pyspark.sql.types import StructType
 
 from forecast_lake.schemas import Columns, ddl
 
+STARTUP_SETTINGS = {
+    # Recording the Python line behind every column expression slows the building of plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+}
 RECOMMENDED_SETTINGS = {
     # Split a skewed join even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -24,22 +29,41 @@ RECOMMENDED_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.ui.enabled": "false",
 }
+_ONE_PER_LOCAL_CORE = (
+    "spark.sql.shuffle.partitions",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism",
+)
 
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session with the recommended settings. They affect speed, never results."""
+    """Start a session, and fill in recommended values for the settings that nobody has chosen.
+
+    The recommendations affect speed, never results.
+    """
     builder = SparkSession.builder.appName("forecast_lake")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+
+    recommended = dict(RECOMMENDED_SETTINGS)
+    if is_local(spark):
+        recommended |= dict.fromkeys(_ONE_PER_LOCAL_CORE, spark.sparkContext.defaultParallelism)
+    for name, value in recommended.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in a single process rather than on a cluster."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def task_count(spark: SparkSession) -> int:
-    """How many tasks to give narrow rows that stand for heavy work, such as file paths.
+    """How many tasks to give rows that stand for heavy work, such as files to read or write.
 
     Adaptive execution sizes tasks by bytes and would hand all such rows to one task.
     """

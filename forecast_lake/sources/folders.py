@@ -2,15 +2,14 @@
 
 import uuid
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
 def locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds ``location``, and the full path within it."""
-    context = spark.sparkContext
-    path = getattr(context._jvm, "org.apache.hadoop.fs.Path")(str(location))
-    file_system = path.getFileSystem(context._jsc.hadoopConfiguration())
+    path = _path_class(spark)(str(location))
+    file_system = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return file_system, file_system.makeQualified(path)
 
 
@@ -48,6 +47,21 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
 
 
+def part_file_sizes(spark: SparkSession, locations: list[str]) -> list[tuple[int, int]]:
+    """For each folder that Spark has written, the number of its data files and their bytes."""
+    if not locations:
+        return []
+    file_system, _ = locate(spark, locations[0])
+    path = _path_class(spark)
+    return [
+        (
+            len(file_system.globStatus(path(f"{location}/part-*"))),
+            file_system.getContentSummary(path(location)).getLength(),
+        )
+        for location in locations
+    ]
+
+
 def read_text(spark: SparkSession, location: str) -> str:
     """The content of one small text file."""
     file_system, path = locate(spark, location)
@@ -70,3 +84,7 @@ def create_text(spark: SparkSession, location: str, text: str) -> None:
     if file_system.exists(path) or not file_system.rename(unfinished, path):
         file_system.delete(unfinished, False)
         raise FileExistsError(location)
+
+
+def _path_class(spark: SparkSession) -> JavaClass:
+    return getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")

@@ -1,6 +1,6 @@
 """The lake: points, and one temperature table partitioned by year, month and day."""
 
-from collections.abc import Collection
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -55,11 +55,11 @@ class Lake(ReleasedTables):
 
     def read_days(self, first_day: date = date.min, last_day: date = date.max) -> DataFrame:
         """The facts of a range of days, both ends included. No other day's folder is touched."""
-        return self.read(TEMPERATURE, lambda *parts: first_day <= date(*parts) <= last_day)
+        return self.read_on([day for day in self.days() if first_day <= day <= last_day])
 
-    def read_on(self, days: Collection[date]) -> DataFrame:
+    def read_on(self, days: Iterable[date]) -> DataFrame:
         """The facts of the given days."""
-        return self.read(TEMPERATURE, lambda *parts: date(*parts) in days)
+        return self.read(TEMPERATURE, {(day.year, day.month, day.day) for day in days})
 
 
 def as_partitions(facts: DataFrame) -> DataFrame:

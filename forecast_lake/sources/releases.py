@@ -12,7 +12,7 @@ are never changed or removed. There must be one writer at a time.
 
 import json
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Container, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -21,9 +21,12 @@ from pyspark.sql import functions as F
 
 from forecast_lake.operators.constraints import ConstraintError, has_null
 from forecast_lake.schemas import Columns, ddl
-from forecast_lake.session import small_frame
+from forecast_lake.session import small_frame, task_count
 from forecast_lake.sources import folders
 
+# The integer values of a table's partition columns; empty for a table without any.
+Partition = tuple[int, ...]
+
 
 @dataclass(frozen=True)
 class Table:
@@ -41,7 +44,9 @@ class Table:
 
     def in_key_ranges(self, rows: DataFrame) -> DataFrame:
         """Lay rows out for a write: few files per partition, yet a huge one is split evenly."""
-        return rows.repartitionByRange(*self.key)
+        if not self.partition_by:
+            return rows.repartitionByRange(*self.key)
+        return rows.repartitionByRange(task_count(rows.sparkSession), *self.key)
 
 
 class ReleasedTables:
@@ -95,17 +100,30 @@ class ReleasedTables:
         """The folder that holds all of the table's segments, current or not."""
         return f"{self.root}/{table.name}"
 
-    def partitions(self, table: Table) -> set[tuple[int, ...]]:
+    def partitions(self, table: Table) -> set[Partition]:
         """The values of the table's current partitions."""
         return set(map(_partition, self._tables.get(table.name, [])))
 
-    def locations(self, table: Table, only: Callable[..., bool] | None = None) -> list[str]:
-        """The table's current folders. ``only`` picks among them by their partition values."""
-        return [
-            f"{self.folder_of(table)}/{folder}"
+    def locations(
+        self, table: Table, only: Container[Partition] | None = None
+    ) -> dict[str, Partition]:
+        """The current folders of the table, or of ``only`` some partitions, for any reader."""
+        return {
+            f"{self.folder_of(table)}/{folder}": _partition(folder)
             for folder in self._tables.get(table.name, [])
-            if only is None or only(*_partition(folder))
-        ]
+            if only is None or _partition(folder) in only
+        }
+
+    def sizes(
+        self, table: Table, only: Container[Partition] | None = None
+    ) -> dict[Partition, tuple[int, int]]:
+        """The file count and the bytes of each partition. No file is opened."""
+        locations = self.locations(table, only)
+        per_folder = folders.part_file_sizes(self.spark, list(locations))
+        sizes = dict.fromkeys(locations.values(), (0, 0))
+        for partition, (files, size) in zip(locations.values(), per_folder, strict=True):
+            sizes[partition] = (sizes[partition][0] + files, sizes[partition][1] + size)
+        return sizes
 
     def unused_locations(self, table: Table) -> list[str]:
         """The table's folders that this release does not use, for a retention tool to remove."""
@@ -113,8 +131,8 @@ class ReleasedTables:
         unused = set(found) - set(self._tables.get(table.name, []))
         return [f"{self.folder_of(table)}/{folder}" for folder in sorted(unused)]
 
-    def read(self, table: Table, only: Callable[..., bool] | None = None) -> DataFrame:
-        """Scan a table. Partitions that ``only`` turns down are not even listed."""
+    def read(self, table: Table, only: Container[Partition] | None = None) -> DataFrame:
+        """Scan a table, or ``only`` some of its partitions without even listing the others."""
         if not (locations := self.locations(table, only)):
             return small_frame(self.spark, table.columns)
         reader = self.spark.read.schema(ddl({**table.columns, "segment": "string"}))
@@ -173,5 +191,5 @@ def _glob(table: Table, segment: str) -> str:
     return "/".join([segment, *(f"{column}=*" for column in table.partition_by)])
 
 
-def _partition(folder: str) -> tuple[int, ...]:
+def _partition(folder: str) -> Partition:
     return tuple(int(level.partition("=")[2]) for level in folder.split("/")[1:])

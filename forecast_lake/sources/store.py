@@ -74,6 +74,12 @@ class Store(ReleasedTables):
         facts = self.read(TEMPERATURE_WITH_ORIGINS if with_origins else TEMPERATURE)
         return facts.join(self.read(DATES), "date_id").join(self.read(POINTS), "point_id")
 
+    def dated_facts(self, first_day: str = "", last_day: str = "99991231") -> DataFrame:
+        """The facts of the real days in a range of ``yyyyMMdd`` texts. No other day is read."""
+        dates = self.read(DATES).where(F.col("valid_date").between(first_day, last_day))
+        wanted = {(row.date_id,) for row in real_days(dates).collect()}
+        return dated_facts(self.read(TEMPERATURE, wanted), dates)
+
     def pending(self, files: DataFrame) -> DataFrame:
         """The files, known by ``path``, that have been neither ingested nor set aside."""
         ingested, rejected = (self.read(it).select("path") for it in (FILE_LOG, REJECTED_FILES))

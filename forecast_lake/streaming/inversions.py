@@ -14,6 +14,7 @@ from forecast_lake.functions.measures import MIN_ELEMENT
 from forecast_lake.functions.times import seconds_between, to_day, to_time
 from forecast_lake.schemas import ddl
 from forecast_lake.scratch import materialize, scratch_scope
+from forecast_lake.sources import folders
 from forecast_lake.sources.feed import readings
 from forecast_lake.streaming.runner import read_batches, run_stream, write_batch
 
@@ -52,13 +53,14 @@ def inverted_pairs(feed: DataFrame, location: str, within_hours: int = 24) -> Da
     )
 
     def match(batch: DataFrame, batch_no: int) -> None:
+        spark = batch.sparkSession
         write_batch(batch.hint("rebalance", "at_date"), batch_no, history, "at_date")
-        stored = read_batches(batch.sparkSession, history, batch.schema)
-        # The calendar bounds what is collected, and the list prunes the other days' folders.
-        days = stored.where(F.col("batch_no") == batch_no).select("at_date").distinct().collect()
-        relevant = stored.where(F.col("at_date").isin([row.at_date for row in days]))
-        with scratch_scope(batch.sparkSession):
-            pairs = _pair_up(materialize(_suspects(relevant, batch_no)), within_hours)
+        written = folders.find(spark, history, f"at_date=*/batch_no={batch_no}")
+        if not written:
+            return
+        stored = read_batches(spark, history, batch.schema, [it.split("/")[0] for it in written])
+        with scratch_scope(spark):
+            pairs = _pair_up(materialize(_suspects(stored, batch_no)), within_hours)
             completed = pairs.where(F.greatest("min_batch_no", "max_batch_no") == batch_no)
             write_batch(completed.select(*ALERT), batch_no, alerts)
 

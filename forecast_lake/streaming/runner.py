@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from forecast_lake.schemas import ddl
+from forecast_lake.session import small_frame
 from forecast_lake.sources import folders
 
 
@@ -47,11 +49,16 @@ def write_batch(rows: DataFrame, batch_no: int, folder: str, *partition_by: str)
     )
 
 
-def read_batches(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """The rows of all stored batches with their ``batch_no``; none before the first batch."""
+def read_batches(
+    spark: SparkSession, folder: str, schema: StructType, subfolders: Sequence[str] = ("",)
+) -> DataFrame:
+    """The stored rows with their ``batch_no``, from everywhere or from some ``subfolders``."""
+    columns = {field.name: field.dataType.simpleString() for field in schema}
+    columns["batch_no"] = "bigint"
     if not folders.is_folder(spark, folder):
-        folders.create(spark, folder)
-    return spark.read.schema(StructType(list(schema)).add("batch_no", "long")).parquet(folder)
+        return small_frame(spark, columns)
+    reader = spark.read.schema(ddl(columns)).option("basePath", folder)
+    return reader.parquet(*[f"{folder}/{subfolder}" for subfolder in subfolders])
 
 
 def keep_aggregate(aggregate: DataFrame, key: Sequence[str], location: str) -> DataFrame:
