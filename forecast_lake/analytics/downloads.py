@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from forecast_lake.functions.names import TARGET
 from forecast_lake.functions.text import is_blank
+from forecast_lake.functions.times import hours_between, is_real_time, to_time
 from forecast_lake.operators.numbering import with_previous
 from forecast_lake.scratch import materialize
 from forecast_lake.sources.manifests import download_plan, parse_targets
@@ -82,3 +83,49 @@ def repeated_files(manifests: DataFrame, files: DataFrame) -> DataFrame:
         )
         .where(F.col("downloads") > 1)
     )
+
+
+def freshness(manifests: DataFrame, good_files: DataFrame) -> DataFrame:
+    """Per area, the newest issue it has listed, the newest in a good file, and the hours between.
+
+    Polls can succeed while every download fails; only this lag shows that.
+    """
+    areas = manifests.select("run_id", "root_url")
+    listed = (
+        manifests.select("root_url", F.inline(parse_targets(F.col("body"))))
+        .where(is_real_time(F.col("basetime")))
+        .select("root_url", F.col("basetime").alias("listed"))
+    )
+    landed = good_files.join(areas, "run_id").select("root_url", F.col("basetime").alias("landed"))
+    newest_listed, newest_landed = F.max("listed"), F.max("landed")
+    return (
+        manifests.select("root_url", "fetched_at")
+        .unionByName(listed, allowMissingColumns=True)
+        .unionByName(landed, allowMissingColumns=True)
+        .groupBy("root_url")
+        .agg(
+            F.max("fetched_at").alias("last_poll"),
+            newest_listed.alias("newest_listed"),
+            newest_landed.alias("newest_landed"),
+            hours_between(to_time(newest_landed), to_time(newest_listed)).alias("hours_behind"),
+        )
+    )
+
+
+def completeness(manifests: DataFrame, good_files: DataFrame) -> DataFrame:
+    """Each good file's distinct places, as a share of the median for its area.
+
+    A file that lacks part of the mesh is valid GeoJSON and passes every other check.
+    """
+    places = F.array_distinct(F.arrays_zip("features.lon", "features.lat"))
+    sizes = materialize(
+        good_files.select("run_id", "download_id", F.size(places).alias("place_count")).join(
+            manifests.select("run_id", "root_url"), "run_id"
+        )
+    )
+    # The median keeps one counter per distinct size, not one entry per file.
+    usual = materialize(sizes.groupBy("root_url").agg(F.median("place_count").alias("usual_count")))
+    share = F.try_divide("place_count", "usual_count").alias("share")
+    return sizes.join(usual, "root_url").select(
+        "download_id", "root_url", "place_count", "usual_count", share
+    )

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from forecast_lake.functions.geometry import PLACE
 from forecast_lake.functions.measures import HOT_DAY
-from forecast_lake.operators.components import connected_components
 from forecast_lake.operators.proximity import BLOCK, find_neighbourhoods, nearest_points
 from forecast_lake.scratch import materialize
 from forecast_lake.sources.lake import FACT_KEY
@@ -33,25 +32,25 @@ def outlying_maxima(
     """Maxima that lie at least ``min_difference`` from the exact median of their neighbours.
 
     A fact can only be that far from the median if it is as far from the lowest or the highest
-    value around it. That cheap test leaves few facts whose median must be taken.
+    value around its block. That cheap test leaves few facts whose median must be taken.
     """
     near = find_neighbourhoods(points, reach)
     own = F.col("max_temp")
     maxima = facts.where(own.isNotNull()).select(*FACT_KEY, own)
-    tallies = materialize(
-        near.per_block(maxima, ["at_date", "max_temp"], F.count("*").alias("weight"))
-        .withColumnRenamed("max_temp", "value")
-    )
-    ranges = (
-        tallies.join(near.in_reach, list(BLOCK))
-        .groupBy(*FACT_KEY)
+    values = maxima.withColumnRenamed("max_temp", "value")
+    tallies = near.per_block(values, ["at_date", "value"], F.count("*").alias("weight"))
+    ranges = materialize(
+        tallies.join(near.around_homes(), list(BLOCK))
+        .groupBy("at_date", "home")
         .agg(F.min("value").alias("lowest"), F.max("value").alias("highest"))
         .where(F.col("highest").cast("bigint") - F.col("lowest") >= min_difference)
     )
     far = F.greatest(*[F.abs(own.cast("bigint") - F.col(end)) for end in ("lowest", "highest")])
-    candidates = maxima.join(ranges, list(FACT_KEY)).where(far >= min_difference)
     around = (
-        candidates.join(near.in_reach, "point_id")
+        maxima.join(near.homes(), "point_id")
+        .join(ranges, ["at_date", "home"])
+        .where(far >= min_difference)
+        .join(near.in_reach, "point_id")
         .join(tallies, _DAY_AND_BLOCK)
         .groupBy(*FACT_KEY, "max_temp", "value")
         .agg((F.sum("weight") - (F.col("value") == own).cast("int")).alias("others"))
@@ -82,13 +81,15 @@ def fill_holes(
     edge = facts.where(F.isnotnull("max_temp")).select(*FACT_KEY, F.col("max_temp").alias("value"))
     filled = []
     for step in range(1, max_steps + 1):
-        sums = near.per_block(edge, ["at_date"], F.sum("value").alias("sum"), F.count("*").alias("n"))
+        sums = near.per_block(
+            edge, ["at_date"], F.sum("value").alias("total"), F.count("*").alias("weight")
+        )
         progress = Observation()
         attempt = materialize(
             unfilled.join(near.in_reach, "point_id")
             .join(sums, _DAY_AND_BLOCK, "left")
             .groupBy(*FACT_KEY)
-            .agg((F.sum("sum") / F.sum("n")).alias("value"))
+            .agg((F.sum("total") / F.sum("weight")).alias("value"))
             .observe(progress, F.count("*").alias("tried"), F.count("value").alias("filled"))
         )
         edge = attempt.where(F.isnotnull("value"))
@@ -106,25 +107,13 @@ def fill_holes(
 def regions_of_heat(
     facts: DataFrame, points: DataFrame, threshold: int = HOT_DAY, reach: float = REACH
 ) -> DataFrame:
-    """Each day's connected regions of hot points, named by their lowest point id.
-
-    The points of a block are all neighbours of each other, so one link to the block's lowest hot
-    point stands for links to all of them.
-    """
-    near = find_neighbourhoods(points, reach)
+    """Each day's connected regions of hot points, named by their lowest point id."""
     hot = materialize(
         facts.where(F.col("max_temp") >= threshold).select(
             F.unix_date("at_date").alias("graph"), "point_id", "max_temp"
         )
     )
-    lowest_hot = near.per_block(hot, ["graph"], F.min("point_id").alias("other"))
-    links = (
-        hot.join(near.in_reach, "point_id")
-        .join(lowest_hot, ["graph", *BLOCK])
-        .where(F.col("other") < F.col("point_id"))
-        .select("graph", F.col("point_id").alias("node"), "other")
-    )
-    labels = connected_components(links).withColumnRenamed("node", "point_id")
+    labels = find_neighbourhoods(points, reach).connect(hot)
     return (
         hot.join(points, "point_id")
         .join(labels, ["graph", "point_id"], "left")
@@ -151,3 +140,13 @@ def link_unknown_places(feed: DataFrame, points: DataFrame, radius: float = 0.2)
     return unknown.join(nearest_points(unknown, points, radius), list(PLACE), "left").select(
         *PLACE, "point_id", "distance", "feed_rows"
     )
+
+
+def drifted_twins(points: DataFrame, tolerance: float = 1e-6) -> DataFrame:
+    """The points within ``tolerance`` of others, with the lowest id of their chain as original."""
+    nodes = points.select(F.lit(0).alias("graph"), "point_id")
+    labels = find_neighbourhoods(points, tolerance).connect(nodes)
+    twins = labels.where(F.col("point_id") != F.col("component"))
+    return points.join(twins, "point_id").select(
+        "point_id", *PLACE, F.col("component").alias("original_id")
+    )

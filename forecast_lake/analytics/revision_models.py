@@ -139,7 +139,7 @@ def _describe(cells: DataFrame, split_day: date) -> tuple[DataFrame, dict]:
         "size": _clip(F.abs(change), _PLAUSIBLE_DIFFERENCE),
         "large": (F.abs(change) >= LARGE_REVISION).cast("double"),
     }
-    is_training = F.col("at_date") < F.lit(split_day)
+    element, is_training = F.col("element"), F.col("at_date") < F.lit(split_day)
     cells = materialize(cells).withColumns({**outcomes, "is_training": is_training})
     training = cells.where(is_training)
 
@@ -148,7 +148,7 @@ def _describe(cells: DataFrame, split_day: date) -> tuple[DataFrame, dict]:
         (F.min("revision") < F.max("revision")).alias("varies"),
         F.avg("size").alias("size"),
         F.avg("large").alias("large"),
-        *[F.avg(F.when(F.col("element") == name, change)).alias(name) for name in ELEMENTS],
+        *[F.avg(F.when(element == name, change)).alias(name) for name in ELEMENTS],
     ).first()
     totals = {name: value or 0.0 for name, value in overall.asDict().items()}
 
@@ -168,10 +168,12 @@ def _describe(cells: DataFrame, split_day: date) -> tuple[DataFrame, dict]:
         return F.coalesce(f"{scope}_{name}", F.lit(0.0)) - own
 
     def blended(scope: str, name: str, prior: Column | float) -> Column:
-        return (others(scope, name) + _PRIOR_CELLS * prior) / (others(scope, "cells") + _PRIOR_CELLS)
+        weight = others(scope, "cells") + _PRIOR_CELLS
+        return (others(scope, name) + _PRIOR_CELLS * prior) / weight
 
-    element_bias = F.coalesce(*[F.when(F.col("element") == name, totals[name]) for name in ELEMENTS])
+    element_bias = F.coalesce(*[F.when(element == name, totals[name]) for name in ELEMENTS])
     usual_level = F.try_divide(others("element", "level"), others("element", "cells"))
+    anomaly = F.zeroifnull(F.col("first_value") - usual_level)
     plain_share = F.try_divide(others("both", "large"), others("both", "cells"))
     described = cells.join(history, [*PLACE, "element"], "left").withColumns(
         {
@@ -180,7 +182,7 @@ def _describe(cells: DataFrame, split_day: date) -> tuple[DataFrame, dict]:
             "place_size": blended("both", "size", totals["size"]),
             "place_share": blended("both", "large", totals["large"]),
             "plain_share": F.zeroifnull(plain_share),
-            "anomaly": _clip(F.zeroifnull(F.col("first_value") - usual_level), _PLAUSIBLE_DIFFERENCE),
+            "anomaly": _clip(anomaly, _PLAUSIBLE_DIFFERENCE),
             "lead_days": _clip(F.col("lead_hours") / 24, _LONGEST_LEAD_DAYS),
         }
     )

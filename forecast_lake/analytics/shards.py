@@ -1,5 +1,7 @@
 """Audits of exported shards, to run before and after merging them."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -8,7 +10,12 @@ from forecast_lake.functions.times import is_real_day
 from forecast_lake.operators.components import connected_components
 from forecast_lake.operators.constraints import audit_key, flag_missing
 from forecast_lake.operators.groups import first_per_key, with_group_totals
-from forecast_lake.operators.shards import loadable_facts, merge_by_key, union_points
+from forecast_lake.operators.shards import (
+    loadable_facts,
+    merge_by_key,
+    union_points,
+    unloadable_facts,
+)
 from forecast_lake.schemas import MEASURES
 from forecast_lake.scratch import materialize
 from forecast_lake.sources.lake import FACT_COLUMNS, FACT_KEY
@@ -42,7 +49,8 @@ def constraint_violations(points: DataFrame, facts: DataFrame) -> DataFrame:
         F.count_if(day.isNotNull() & (copies > 1)).alias("repeated_keys"),
         F.count_if(day.isNotNull() & F.col("varies")).alias("conflicting_keys"),
     )
-    flagged = flag_missing(per_point, points.select(*shard_point).distinct(), shard_point, "unknown")
+    known_points = points.select(*shard_point).distinct()
+    flagged = flag_missing(per_point, known_points, shard_point, "unknown")
     counts = (
         "row_count",
         "null_dates",
@@ -115,6 +123,19 @@ def merge_losses(facts: DataFrame) -> DataFrame:
     )
 
 
+def contributions(facts: DataFrame) -> DataFrame:
+    """Per shard, how many facts a merge keeps, overrides or rejects. One with none kept can go."""
+    kept = loadable_facts(facts).groupBy(*FACT_KEY).agg(F.min("file_id").alias("file_id"))
+    subsets = {"fact_count": facts, "kept": kept, "rejected": unloadable_facts(facts)}
+    tagged = [rows.select("file_id", F.lit(name).alias("subset")) for name, rows in subsets.items()]
+    return (
+        reduce(DataFrame.unionByName, tagged)
+        .groupBy("file_id")
+        .agg(*[F.count_if(F.col("subset") == name).alias(name) for name in subsets])
+        .withColumn("overridden", F.col("fact_count") - F.col("kept") - F.col("rejected"))
+    )
+
+
 def identity_groups(points: DataFrame) -> DataFrame:
     """Group the point ids that share a place, directly or through a chain of other ids.
 

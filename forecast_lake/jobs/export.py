@@ -28,7 +28,8 @@ def read_exported_facts(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_points(archives: Archives, folder: str) -> None:
     """Write each archive's points as GeoJSON features with a ``point_id``."""
-    exports.write_feature_collections(archives.points(), f"{folder}/points", "file_id", [*_POINT_ID])
+    points = archives.points()
+    exports.write_feature_collections(points, f"{folder}/points", "file_id", [*_POINT_ID])
 
 
 def read_exported_points(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,7 @@ one release, or joins the release that its caller has begun.
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from forecast_lake.functions.geometry import PLACE
@@ -22,7 +22,7 @@ from forecast_lake.operators.revisions import (
     winning_revisions,
 )
 from forecast_lake.scratch import materialize, scratch_scope
-from forecast_lake.session import run_together
+from forecast_lake.session import run_together, small_frame
 from forecast_lake.sources import landing, snapshots
 from forecast_lake.sources.feed import rejected_rows, usable_revisions
 from forecast_lake.sources.store import (
@@ -127,19 +127,20 @@ def merge_revisions(
         revised_days = winners.select("valid_date").distinct()
         all_days = revised_days if days is None else days.select("valid_date").distinct()
 
-        def extend_dates() -> set[int]:
+        def extend_dates() -> list[Row]:
             add_dates(store, all_days)
-            # Revisions fall on real days, so the calendar bounds what is collected.
-            touched = store.read(DATES).join(revised_days, "valid_date", "left_semi")
-            return {row.date_id for row in touched.collect()}
+            # Revisions fall on real days, so the calendar bounds what is collected and broadcast.
+            revised = store.read(DATES).join(revised_days, "valid_date", "left_semi")
+            return revised.select(*DATES.columns).collect()
 
-        date_ids, _ = run_together(
+        touched, _ = run_together(
             store.spark, extend_dates, lambda: add_points(store, winners.select(*PLACE).distinct())
         )
-        if not date_ids:
+        if not touched:
             return
-        keyed = winners.join(store.read(DATES), "valid_date").join(store.read(POINTS), list(PLACE))
-        stored = store.read(table, only={(date_id,) for date_id in date_ids})
+        dates = F.broadcast(small_frame(store.spark, DATES.columns, touched))
+        keyed = winners.join(dates, "valid_date").join(store.read(POINTS), list(PLACE))
+        stored = store.read(table, only={(day.date_id,) for day in touched})
         guard = policy.order if policy.across_batches else None
         merged = apply_winners(stored, keyed, table.key, unless_outranked=guard)
         store.replace_partitions(table, merged.repartitionByRange(*table.key))

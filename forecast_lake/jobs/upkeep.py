@@ -8,7 +8,6 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecast_lake.functions.geometry import PLACE
 from forecast_lake.operators.constraints import ConstraintError, flag_orphans, require_key
 from forecast_lake.session import run_together, small_frame, task_count
 from forecast_lake.sources.releases import ReleasedTables, Table
@@ -20,6 +19,7 @@ from forecast_lake.sources.store import (
     STAR_TABLES,
     TEMPERATURE,
     Store,
+    declared_keys,
 )
 
 log = logging.getLogger(__name__)
@@ -97,13 +97,7 @@ def import_store(
         partial(store.replace, POINTS, points),
     ]
     if check_keys:
-        steps += [
-            partial(require_key, dates, DATES.key, DATES.name),
-            partial(require_key, dates, ["valid_date"], DATES.name),
-            partial(require_key, points, POINTS.key, POINTS.name),
-            partial(require_key, points, PLACE, POINTS.name),
-            partial(require_key, temperature, TEMPERATURE.key, TEMPERATURE.name),
-        ]
+        steps += [partial(require_key, *key) for key in declared_keys(dates, points, temperature)]
     with store.next_release():
         if any(store.has(table) and not store.read(table).isEmpty() for table in STAR_TABLES):
             raise ConstraintError(f"the store at {store.root} is not empty")

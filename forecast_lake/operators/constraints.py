@@ -28,6 +28,19 @@ def require_key(rows: DataFrame, key: Sequence[str], table_name: str) -> None:
         raise ConstraintError(f"{table_name} has a null or repeated key: {example.asDict()}")
 
 
+def count_violations(rows: DataFrame, key: Sequence[str], table_name: str) -> DataFrame:
+    """One row with a table's rows, those whose key is partly null, and its repeated keys."""
+    per_key = rows.groupBy(*key).agg(F.count("*").alias("copies"))
+    copies = F.col("copies")
+    return per_key.agg(
+        F.lit(table_name).alias("table_name"),
+        F.lit(",".join(key)).alias("key_columns"),
+        F.zeroifnull(F.sum(copies)).alias("row_count"),
+        F.zeroifnull(F.sum(F.when(has_null(key), copies))).alias("null_rows"),
+        F.count_if(~has_null(key) & (copies > 1)).alias("repeated_keys"),
+    )
+
+
 def audit_key(rows: DataFrame, key: Sequence[str], table_name: str) -> DataFrame:
     """One row that sets a table's row count beside its exact number of distinct non-null keys."""
     per_key = rows.groupBy(*key).agg(F.count("*").alias("copies"))

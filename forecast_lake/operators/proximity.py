@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecast_lake.functions.geometry import PLACE
+from forecast_lake.operators.components import connected_components
 from forecast_lake.scratch import materialize
 
 BLOCK = ("depth", "block")
@@ -34,8 +35,37 @@ class Neighbourhoods:
     in_reach: DataFrame
 
     def per_block(self, facts: DataFrame, by: list[str], *summaries: Column) -> DataFrame:
-        """Aggregate rows about points by block, before they are fanned out to neighbours."""
-        return facts.join(self.members, "point_id").groupBy(*by, *BLOCK).agg(*summaries)
+        """Aggregate rows about points by block, before they are fanned out to neighbours.
+
+        The result is written, so that Spark can split the join of a crowded block to its points.
+        """
+        by_block = facts.join(self.members, "point_id").groupBy(*by, *BLOCK)
+        return materialize(by_block.agg(*summaries))
+
+    def connect(self, nodes: DataFrame) -> DataFrame:
+        """Label chains of neighbours among ``nodes``, which are ``point_id`` values per ``graph``.
+
+        Nodes that have a neighbour come back with their chain's lowest id as ``component``. The
+        points of a block are all neighbours of each other, so one link to a block's lowest node
+        stands for links to all of them.
+        """
+        lowest = self.per_block(nodes, ["graph"], F.min("point_id").alias("other"))
+        links = (
+            nodes.join(self.in_reach, "point_id")
+            .join(lowest, ["graph", *BLOCK])
+            .where(F.col("other") < F.col("point_id"))
+            .select("graph", F.col("point_id").alias("node"), "other")
+        )
+        return connected_components(links).withColumnRenamed("node", "point_id")
+
+    def homes(self) -> DataFrame:
+        """Each ``point_id`` with its ``home``: the unsplit block that it lies in."""
+        unsplit = self.members.where(F.col("depth") == 0)
+        return unsplit.select("point_id", F.col("block").alias("home"))
+
+    def around_homes(self) -> DataFrame:
+        """Each ``home`` with the blocks that any of its points can reach."""
+        return self.in_reach.join(self.homes(), "point_id").select("home", *BLOCK).distinct()
 
 
 def find_neighbourhoods(points: DataFrame, reach: float) -> Neighbourhoods:

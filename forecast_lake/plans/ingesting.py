@@ -11,12 +11,11 @@ from forecast_lake.jobs import ingest
 from forecast_lake.jobs.quarantine import split_feed
 from forecast_lake.operators.constraints import flag_missing
 from forecast_lake.operators.revisions import DAY_AND_PLACE
-from forecast_lake.plans.inputs import empty_store, store_copy, store_tables
+from forecast_lake.plans.inputs import empty_store, good_downloads, store_copy, store_tables
 from forecast_lake.schemas import MEASURES
-from forecast_lake.scratch import materialize, new_folder
-from forecast_lake.sources import snapshots
+from forecast_lake.scratch import new_folder
 from forecast_lake.sources.store import DATES, FILE_LOG, POINTS
-from forecast_lake.sources.tables import read_documents, read_table
+from forecast_lake.sources.tables import read_table
 
 
 def upsert_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,9 +46,7 @@ def upsert_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 def rows_affected_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored log of how many dates, points and facts each good download writes."""
     dates, points, _ = store_tables(spark, data_dir)
-    files = snapshots.with_landing_path(read_documents(spark, data_dir, "snapshot_files"))
-    good = snapshots.good_files(materialize(snapshots.check_files(files)))
-    store = empty_store(spark)
+    store, good = empty_store(spark), good_downloads(spark, data_dir)
     with store.next_release():
         store.append_unseen(FILE_LOG, ingest.rows_affected(good, dates, points))
     return store.read(FILE_LOG).drop("path")

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from forecast_lake.jobs.upkeep import import_store
-from forecast_lake.scratch import new_folder
+from forecast_lake.scratch import materialize, new_folder
+from forecast_lake.sources import snapshots
 from forecast_lake.sources.lake import Lake
 from forecast_lake.sources.store import Store, dated_facts
-from forecast_lake.sources.tables import read_table
+from forecast_lake.sources.tables import read_documents, read_table
 
 
 def store_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -38,6 +39,12 @@ def shard_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFra
     )
 
 
+def good_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The downloaded snapshots that pass all checks, parsed once."""
+    files = snapshots.with_landing_path(read_documents(spark, data_dir, "snapshot_files"))
+    return snapshots.good_files(materialize(snapshots.check_files(files)))
+
+
 def empty_store(spark: SparkSession) -> Store:
     """A new store in the scratch folder."""
     return Store(spark, new_folder(spark, "store"))

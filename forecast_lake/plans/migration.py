@@ -22,6 +22,12 @@ def archive_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return _archives(spark, data_dir, "dates").inventory()
 
 
+def archive_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each archive's facts reach the lake, to tell which archives can be retired."""
+    archives = _archives(spark, data_dir, "facts")
+    return archives.file_ids.join(audits.contributions(archives.facts()), "file_id")
+
+
 def export_archive_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export every readable archive's facts as JSON records, and read them back."""
     archives, folder = _archives(spark, data_dir, "facts"), new_folder(spark, "export")

@@ -1,14 +1,22 @@
 """Queries that find, and help to repair, what is wrong or missing in the store."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from forecast_lake.analytics import mesh, series, summaries
-from forecast_lake.operators.constraints import flag_orphans
+from forecast_lake.operators.constraints import count_violations, flag_orphans
 from forecast_lake.plans.inputs import store_facts, store_mesh, store_tables
-from forecast_lake.sources.store import real_days
+from forecast_lake.sources.store import declared_keys, real_days
 from forecast_lake.sources.tables import read_table
 
 
+def check_store_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each of the store's keys, how many of its values are null or repeated."""
+    keys = declared_keys(*store_tables(spark, data_dir))
+    return reduce(DataFrame.unionByName, [count_violations(*key) for key in keys])
+
+
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored facts that lack their date or their point."""
     dates, points, temperature = store_tables(spark, data_dir)
@@ -44,6 +52,11 @@ def nearest_stored_point(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def twin_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored points that are drifted copies of an earlier one, and so split its time series."""
+    return mesh.drifted_twins(read_table(spark, data_dir, "store_points"))
+
+
 def interpolate_missing_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates for each point's missed days, from the days around them."""
     return series.interpolate_gaps(store_facts(spark, data_dir))

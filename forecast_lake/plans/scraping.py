@@ -1,6 +1,7 @@
 """Queries on manifests and on the files downloaded from them."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from forecast_lake.analytics import downloads
 from forecast_lake.jobs.fetch import land_targets
@@ -8,15 +9,21 @@ from forecast_lake.jobs.quarantine import quarantine_files
 from forecast_lake.jobs.reports import write_report
 from forecast_lake.jobs.scrape import scrape
 from forecast_lake.operators.revisions import DAY_AND_PLACE
-from forecast_lake.plans.inputs import store_copy
+from forecast_lake.plans.inputs import good_downloads, store_copy
 from forecast_lake.schemas import MEASURES
 from forecast_lake.scratch import new_folder
 from forecast_lake.sources import snapshots
-from forecast_lake.sources.manifests import download_plan, unreadable_manifests
+from forecast_lake.sources.manifests import download_plan, scan_entries, unreadable_manifests
 from forecast_lake.sources.service import RecordedService
 from forecast_lake.sources.tables import read_documents, read_table
 
 
+def scan_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All that the service has on offer: each element of each manifest entry, wanted or not."""
+    entries = scan_entries(read_documents(spark, data_dir, "manifests"))
+    return entries.withColumn("element", F.explode_outer("elements")).drop("elements")
+
+
 def plan_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The work list of addresses and landing names. Unreadable manifests are reported."""
     manifests = read_documents(spark, data_dir, "manifests")
@@ -74,6 +81,18 @@ def quarantine_snapshot_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejected.select("download_id", "run_id", "file_name", "reason")
 
 
+def area_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each area's newest good download lags behind the newest issue that it has listed."""
+    manifests = read_documents(spark, data_dir, "manifests")
+    return downloads.freshness(manifests, good_downloads(spark, data_dir))
+
+
+def snapshot_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many places each good download covers, against what is usual for its area."""
+    manifests = read_table(spark, data_dir, "manifests")
+    return downloads.completeness(manifests, good_downloads(spark, data_dir))
+
+
 def _recording(spark: SparkSession, data_dir: str) -> RecordedService:
     return RecordedService(
         read_documents(spark, data_dir, "manifests"),

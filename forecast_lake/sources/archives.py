@@ -86,7 +86,8 @@ class Archives:
         it defaults to the shared scratch folder if that is a mounted one.
         """
         sizes = files.select("file_path", F.length("content").cast("bigint").alias("byte_count"))
-        return cls._unpack(sizes, files.select(*schemas.ARCHIVE_FILES), None, parts, overflow_folder)
+        contents = files.select(*schemas.ARCHIVE_FILES)
+        return cls._unpack(sizes, contents, None, parts, overflow_folder)
 
     @classmethod
     def from_folder(

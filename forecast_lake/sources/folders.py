@@ -47,6 +47,12 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
 
 
+def byte_count(spark: SparkSession, location: str) -> int:
+    """The size of a file, or of all the files below a folder."""
+    file_system, path = locate(spark, location)
+    return file_system.getContentSummary(path).getLength()
+
+
 def part_file_sizes(spark: SparkSession, locations: list[str]) -> list[tuple[int, int]]:
     """For each folder that Spark has written, the number of its data files and their bytes."""
     if not locations:

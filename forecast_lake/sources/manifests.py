@@ -14,6 +14,17 @@ def is_readable(body: Column) -> Column:
     return _entries(body).isNotNull()
 
 
+def scan_entries(manifests: DataFrame) -> DataFrame:
+    """Every entry of every readable manifest as it is listed, with its position; unchecked."""
+    entries = F.posexplode(_entries(F.col("body"))).alias("pos", "entry")
+    members = {"basetime": "string", "validtime": "string", "elements": "array<string>"}
+    return manifests.select("run_id", entries).select(
+        "run_id",
+        "pos",
+        *[F.try_variant_get("entry", f"$.{it}", kind).alias(it) for it, kind in members.items()],
+    )
+
+
 def parse_targets(body: Column) -> Column:
     """The distinct temperature targets of a manifest as an array; null if it is unreadable.
 

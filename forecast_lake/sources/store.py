@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecast_lake import schemas
+from forecast_lake.functions.geometry import PLACE
 from forecast_lake.functions.times import is_real_day, to_day
 from forecast_lake.operators.revisions import ORIGIN, ORIGIN_COLUMN
 from forecast_lake.sources.releases import ReleasedTables, Table
@@ -86,6 +87,19 @@ class Store(ReleasedTables):
         return files.join(ingested.unionByName(rejected), "path", "left_anti")
 
 
+def declared_keys(
+    dates: DataFrame, points: DataFrame, temperature: DataFrame
+) -> list[tuple[DataFrame, tuple[str, ...], str]]:
+    """Every key of a store that must be unique and non-null, with its table's rows and name."""
+    return [
+        (dates, DATES.key, DATES.name),
+        (dates, ("valid_date",), DATES.name),
+        (points, POINTS.key, POINTS.name),
+        (points, PLACE, POINTS.name),
+        (temperature, TEMPERATURE.key, TEMPERATURE.name),
+    ]
+
+
 def real_days(dates: DataFrame) -> DataFrame:
     """``date_id`` and ``at_date`` of the date rows whose text is a real day."""
     text = F.col("valid_date")

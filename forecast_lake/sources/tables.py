@@ -17,6 +17,8 @@ TABLES = {
     "shard_temperature": schemas.SHARD_TEMPERATURE,
 }
 
+_ROW_GROUP_BYTES = 128 * 2**20
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table, one file or a folder of them, with its declared schema."""
@@ -27,13 +29,12 @@ def read_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table whose rows are whole files, to be parsed or unpacked.
 
     Such a table can be too small to split and still be worth every core. Only then is it
-    shuffled, by its unique first column; a table that scans in parallel is left as it is.
+    shuffled, by its unique first column; a table of several row groups is left as it is.
     """
     table = read_table(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    if 2 * table.rdd.getNumPartitions() >= cores:
+    if folders.byte_count(spark, f"{data_dir}/{name}.parquet") > _ROW_GROUP_BYTES:
         return table
-    return table.repartition(cores, table.columns[0])
+    return table.repartition(spark.sparkContext.defaultParallelism, table.columns[0])
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -92,6 +92,16 @@ def test_exports_match_a_serial_read(spark, data_dir, part):
     assert rows_of(getattr(migration, f"export_archive_{part}")(spark, data_dir)) == expected
 
 
+def test_contributions_match_a_serial_merge(spark, data_dir):
+    seen, expected = set(), Counter()
+    for path, found in read_archives(data_dir).items():
+        keys = [fact[:2] for fact in found["facts"] if real_day(fact[0])]
+        total, kept = len(found["facts"]), len(set(keys) - seen)
+        expected[found["file_id"], path, total, kept, total - len(keys), len(keys) - kept] += 1
+        seen.update(keys)
+    assert rows_of(migration.archive_contributions(spark, data_dir)) == expected
+
+
 def test_migration_prefers_the_lowest_path_and_reports_what_it_skips(lake, tmp_path):
     files = {
         "a/forecast.db.gz.0": BROKEN["cut-off gzip"],

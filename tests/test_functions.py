@@ -95,5 +95,8 @@ def test_json_must_be_strict_whole_and_of_the_declared_type(evaluate):
     # The damaged documents are made up for the test.
     damaged = ["[1] x", "[1]]", "[1", "[1,]", "['a']", "[NaN]", "[01]", '[1],"seal":0}', "[1][2]"]
     expected = {" [1, {}]\n": 2, "[]": 0, **dict.fromkeys([*damaged, '{"a": 1}', "null", "", None])}
-    found = evaluate(lambda x: F.array_size(parse_document(x, "array<variant>")), "string", expected)
-    assert found == expected
+
+    def length(text):
+        return F.array_size(parse_document(text, "array<variant>"))
+
+    assert evaluate(length, "string", expected) == expected

@@ -66,7 +66,7 @@ def test_batches_of_files_revise_one_measure_at_a_time(store, tmp_path):
     )
     assert rows_of(store.read(POINTS)) == Counter([(1, *A), (2, *B), (3, *C)])
     assert rows_of(store.read(DATES)) == Counter(enumerate(["20240910", "20240912", "20240911"], 1))
-    assert rows_of(store.read(REJECTED_FILES), "reason") == Counter([("bad_value",), ("empty_body",)])
+    assert rows_of(store.read(REJECTED_FILES), "reason") == {("bad_value",): 1, ("empty_body",): 1}
     log = rows_of(store.read(FILE_LOG), "dates_added", "points_added", "facts_written")
     assert log == Counter([(1, 2, 2), (0, 0, 2), (1, 0, 0), (0, 1, 4), (1, 0, 1)])
 
@@ -170,7 +170,8 @@ def test_compaction_merges_small_files_splits_large_days_and_keeps_every_row(sto
 
     (report,) = upkeep.compact_store(store, file_bytes)
 
-    assert {day: files for (day,), (files, _) in store.sizes(TEMPERATURE).items()} == {1: 3, 2: 1, 3: 1}
+    file_counts = {day: files for (day,), (files, _) in store.sizes(TEMPERATURE).items()}
+    assert file_counts == {1: 3, 2: 1, 3: 1}
     assert report.files_before > report.files_after == 5
     assert report.bytes_before > report.bytes_after > 0
     assert store.locations(TEMPERATURE, {(3,)}) == tidy_folder

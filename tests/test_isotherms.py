@@ -53,6 +53,8 @@ def test_valid_polygons_cover_each_cell_once_with_its_band(frame):
             assert ring[0] == ring[-1]
             assert len(set(map(tuple, ring))) == len(ring) - 1
     painted = Counter(
-        (cell, row.band_from) for row, rings in polygons for cell in readings if contains(rings, *cell)
+        (cell, row.band_from)
+        for (row, rings), cell in product(polygons, readings)
+        if contains(rings, *cell)
     )
     assert painted == Counter((cell, t // 5 * 5) for cell, t in readings.items() if t is not None)

@@ -35,7 +35,9 @@ def split_cells(spark, data_dir):
     rows["at_date"] = rows.valid_date.map(date.fromisoformat)
     in_order = rows.sort_values(["basetime", "validtime", "arrival_id", "pos"])
     cells = in_order.groupby(CELL, as_index=False).agg(
-        first_value=("value", "first"), final_value=("value", "last"), issues=("basetime", "nunique")
+        first_value=("value", "first"),
+        final_value=("value", "last"),
+        issues=("basetime", "nunique"),
     )
     cells = cells[cells.issues > 1].assign(change=lambda it: it.final_value - it.first_value)
     cells["revised"] = cells.change.abs() >= 3
@@ -104,8 +106,9 @@ def test_seasonal_curves_match_least_squares(spark, data_dir, frame):
 
     expected = {}
     for point_id, series in facts.toPandas().dropna(subset="max_temp").groupby("point_id"):
-        angle = np.array([(day - date(2024, 1, 1)).days for day in series.at_date]) / 365.25
-        design = np.column_stack([angle * 0 + 1, np.cos(2 * np.pi * angle), np.sin(2 * np.pi * angle)])
+        days = np.array([(day - date(2024, 1, 1)).days for day in series.at_date])
+        angle = 2 * np.pi * days / 365.25
+        design = np.column_stack([np.ones_like(angle), np.cos(angle), np.sin(angle)])
         weights = np.linalg.lstsq(design, series.max_temp)[0]
         rmse = np.sqrt(np.mean((design @ weights - series.max_temp) ** 2))
         if len(series) >= 60:
@@ -127,7 +130,7 @@ def test_zones_are_nearest_centres_and_tighter_than_slices(request, spark, table
     assert list(zones.point_id) == list(means.index)
     np.testing.assert_allclose(points, means)
     assert set(zones.zone) <= set(range(5))
-    assert len(zones[["zone", "centre_min", "centre_max"]].drop_duplicates()) == zones.zone.nunique()
+    assert len(zones.drop_duplicates(["zone", "centre_min", "centre_max"])) == zones.zone.nunique()
     distances = ((points[:, None] - centres) ** 2).sum(axis=2)
     np.testing.assert_allclose(distances.diagonal(), distances.min(axis=1))
     slices = np.array_split(points[np.argsort(points[:, 0], kind="stable")], 5)

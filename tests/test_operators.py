@@ -44,8 +44,8 @@ def test_numbering_no_rows_gives_no_rows(frame):
 
 @pytest.mark.parametrize(("stored", "first_id"), [([], 1), ([(-5, "x")], -4), ([(9, "x")], 10)])
 def test_new_members_continue_from_the_highest_id(frame, stored, first_id):
-    candidates = [("b",), ("a",)] + [(text,) for _, text in stored]
-    added = new_members(frame(DATES, stored), frame({"valid_date": "string"}, candidates), "date_id")
+    candidates = frame({"valid_date": "string"}, [("b",), ("a",), *[row[1:] for row in stored]])
+    added = new_members(frame(DATES, stored), candidates, "date_id")
     assert rows_of(added) == Counter([(first_id, "a"), (first_id + 1, "b")])
 
 
@@ -134,7 +134,9 @@ def test_neighbourhoods_hold_each_neighbour_exactly_once(frame):
 def test_a_crowded_spot_is_not_paired_with_itself(frame):
     rng = random.Random(4)
     points = numbered(rng, MESH + crowd(rng, (0, 0), 1e-4, 5000))
-    assert find_neighbourhoods(frame(POINTS, points), 0.1).in_reach.count() <= 9 * len(points)
+    near = find_neighbourhoods(frame(POINTS, points), 0.1)
+    assert near.in_reach.count() <= 9 * len(points)
+    assert near.around_homes().count() <= 9 * len(MESH)
 
 
 def test_nearest_points_match_brute_force_including_ties(frame):

@@ -30,7 +30,8 @@ def test_values_are_judged_by_their_text(frame):
 def test_only_points_of_two_numbers_have_a_place(frame):
     coordinates = ["[1]", "[1, 2, 3]", '["1", 2]', "[1, null]", "[[1, 2]]", '"[1,2]"', "[true, 1]"]
     geometries = [f'{{"type": "Point", "coordinates": {text}}}' for text in coordinates]
-    geometries += ['{"type": "point", "coordinates": [1, 2]}', '{"coordinates": [1, 2]}', "null", "5"]
+    geometries += ['{"type": "point", "coordinates": [1, 2]}', '{"coordinates": [1, 2]}']
+    geometries += ["null", "5"]
     good = '{"geometry": {"coordinates": [1.31e2, -35.0000001], "type": "Point"}}'
     items = ["null", "7", "[]", *[f'{{"geometry": {text}}}' for text in geometries], good]
 
