@@ -61,7 +61,7 @@ def predict_final_values(cells: DataFrame, split_day: date) -> DataFrame:
         features = _per_element(F.col("place_bias"), F.col("anomaly"), F.col("lead_days"))
         model = GeneralizedLinearRegression(family="gaussian", regParam=0.001)
         scored = _fit_and_score(described, model, features, F.col("revision"))
-    predicted = (F.col("first_value") + F.col("score")).alias("predicted_final")
+    predicted = F.round(F.col("first_value") + F.col("score"), 3).alias("predicted_final")
     return scored.select(*_CELL_KEY, "first_value", "final_value", predicted)
 
 
@@ -87,7 +87,7 @@ def predict_large_revisions(cells: DataFrame, split_day: date) -> DataFrame:
         *_CELL_KEY,
         "first_value",
         (F.col("large") == 1).alias("revised"),
-        F.col("score").alias("probability"),
+        F.round("score", 4).alias("probability"),
     )
 
 

@@ -67,8 +67,10 @@ def task_count(spark: SparkSession) -> int:
 
     Adaptive execution sizes tasks by bytes and would hand all such rows to one task.
     """
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
+    cores = spark.sparkContext.defaultParallelism
+    if is_local(spark):
+        return cores
+    return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def small_frame(spark: SparkSession, columns: Columns, rows: Sequence[tuple] = ()) -> DataFrame:

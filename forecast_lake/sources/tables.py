@@ -18,6 +18,7 @@ TABLES = {
 }
 
 _ROW_GROUP_BYTES = 128 * 2**20
+_BATCH_BYTES = 256 * 2**30
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -38,8 +39,12 @@ def read_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table as a stream. If it is a folder, files added later arrive as new rows."""
+    """Read a table as a stream. If it is a folder, files added later arrive as new rows.
+
+    A large backlog is cut into several batches, so that a failure repeats only one of them.
+    """
     reader = spark.readStream.schema(schemas.ddl(TABLES[name]))
+    reader = reader.option("maxBytesPerTrigger", _BATCH_BYTES)
     location = f"{data_dir}/{name}.parquet"
     if folders.is_folder(spark, location):
         return reader.parquet(location)
