@@ -3,18 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecast_lake.functions.names import TARGET
+from forecast_lake.functions.names import TARGET, name_fields
 from forecast_lake.functions.text import is_blank
 from forecast_lake.functions.times import hours_between, is_real_time, to_time
 from forecast_lake.operators.numbering import with_previous
 from forecast_lake.scratch import materialize
-from forecast_lake.sources.manifests import download_plan, parse_targets
+from forecast_lake.sources.manifests import listed_targets, target_names
 
 
 def reconcile(manifests: DataFrame, files: DataFrame) -> DataFrame:
     """Per run, its planned files as received, failed or missing, and the unplanned ones."""
     name = ["run_id", "file_name"]
-    plan = download_plan(manifests).select(*name, F.lit(True).alias("is_planned"))
+    plan = listed_targets(manifests).select(*name, F.lit(True).alias("is_planned"))
     landed = files.select(*name, is_blank(F.col("body")).alias("is_empty"))
     planned, empty = F.col("is_planned"), F.col("is_empty")
     return (
@@ -33,7 +33,7 @@ def reconcile(manifests: DataFrame, files: DataFrame) -> DataFrame:
 
 def target_changes(manifests: DataFrame) -> DataFrame:
     """The targets that each poll added or withdrew since its area's previous readable poll."""
-    parsed = manifests.select("run_id", "root_url", parse_targets(F.col("body")).alias("targets"))
+    parsed = manifests.select("run_id", "root_url", target_names(F.col("body")).alias("targets"))
     polls = materialize(parsed).where(F.isnotnull("targets"))
     order = with_previous(polls.drop("targets"), "root_url", "run_id", "previous_run_id")
     earlier = polls.select(F.col("run_id").alias("previous_run_id"), F.col("targets").alias("old"))
@@ -47,7 +47,9 @@ def target_changes(manifests: DataFrame) -> DataFrame:
         order.join(polls.drop("root_url"), "run_id")
         .join(earlier, "previous_run_id", "left")
         .select("run_id", "previous_run_id", differences.alias("change", "changed"))
-        .select("run_id", F.inline("changed").alias(*TARGET), "change", "previous_run_id")
+        .withColumn("file_name", F.explode("changed"))
+        .withColumns(name_fields(F.col("file_name")))
+        .select("run_id", *TARGET, "change", "previous_run_id")
     )
 
 
@@ -92,7 +94,7 @@ def freshness(manifests: DataFrame, good_files: DataFrame) -> DataFrame:
     """
     areas = manifests.select("run_id", "root_url")
     listed = (
-        manifests.select("root_url", F.inline(parse_targets(F.col("body"))))
+        listed_targets(manifests)
         .where(is_real_time(F.col("basetime")))
         .select("root_url", F.col("basetime").alias("listed"))
     )
@@ -117,11 +119,11 @@ def completeness(manifests: DataFrame, good_files: DataFrame) -> DataFrame:
 
     A file that lacks part of the mesh is valid GeoJSON and passes every other check.
     """
-    places = F.array_distinct(F.arrays_zip("features.lon", "features.lat"))
     sizes = materialize(
-        good_files.select("run_id", "download_id", F.size(places).alias("place_count")).join(
-            manifests.select("run_id", "root_url"), "run_id"
-        )
+        good_files.select("run_id", "download_id", F.inline_outer("features"))
+        .groupBy("run_id", "download_id")
+        .agg(F.count_distinct("lon", "lat").alias("place_count"))
+        .join(manifests.select("run_id", "root_url"), "run_id")
     )
     # The median keeps one counter per distinct size, not one entry per file.
     usual = materialize(sizes.groupBy("root_url").agg(F.median("place_count").alias("usual_count")))

@@ -16,7 +16,7 @@ MESH_DEGREES = 1 / 16
 Cell = tuple[int, int]
 
 # East, north, west, south; and the corner of a cell at which its side with that heading starts,
-# going round the cell anticlockwise.
+# walking anticlockwise.
 _HEADINGS = ((1, 0), (0, 1), (-1, 0), (0, -1))
 _SIDE_STARTS = ((0, 0), (1, 0), (1, 1), (0, 1))
 

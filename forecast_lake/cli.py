@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 from forecast_lake.jobs import export, ingest, migrate, upkeep
 from forecast_lake.jobs.reports import write_report
 from forecast_lake.jobs.scrape import scrape
+from forecast_lake.operators import shards
 from forecast_lake.plans.catalogue import named_queries
 from forecast_lake.plans.inputs import store_tables
 from forecast_lake.session import build_session, small_frame
@@ -20,6 +21,12 @@ from forecast_lake.sources.service import LiveService
 from forecast_lake.sources.store import POINTS, Store
 from forecast_lake.streaming.ingest import follow_files
 
+_MERGES = {
+    "every-key": shards.merge_by_key,
+    "whole-days": shards.merge_by_whole_days,
+    "one-row-per-day": shards.merge_to_single_rows,
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command in the active Spark session, or in a new one."""
@@ -42,6 +49,11 @@ def _import(spark: SparkSession, data_dir: str, store: str) -> None:
     upkeep.import_store(Store(spark, store), *store_tables(spark, data_dir))
 
 
+def _restore(spark: SparkSession, archive: str, store: str) -> None:
+    """Fill an empty store from one gzipped SQLite archive, keeping its ids."""
+    upkeep.restore_store(Store(spark, store), archive)
+
+
 def _scrape(
     spark: SparkSession, area: list[str], landing: str, store: str, connections: int, timeout: float
 ) -> None:
@@ -68,9 +80,9 @@ def _compact(spark: SparkSession, store: str) -> None:
     upkeep.compact_store(Store(spark, store))
 
 
-def _migrate(spark: SparkSession, archives: str, lake: str) -> None:
+def _migrate(spark: SparkSession, archives: str, lake: str, keep: str, strict: bool) -> None:
     """Replace the lake with the merged content of a folder of archives."""
-    migrate.migrate_archives(archives, Lake(spark, lake))
+    migrate.migrate_archives(archives, Lake(spark, lake), _MERGES[keep], strict=strict)
 
 
 def _export(spark: SparkSession, archives: str, exports: str) -> None:
@@ -127,6 +139,7 @@ def _parser() -> argparse.ArgumentParser:
 
     add("init", _init, "store")
     add("import", _import, "data_dir", "store")
+    add("restore", _restore, "archive", "store")
 
     scraping = add("scrape", _scrape, "landing", "store")
     scraping.add_argument("--area", action="append", required=True, help="an area's root address")
@@ -141,7 +154,11 @@ def _parser() -> argparse.ArgumentParser:
     following.add_argument("--every", help="keep running at an interval, such as '1 minute'")
 
     add("compact", _compact, "store")
-    add("migrate", _migrate, "archives", "lake")
+
+    migrating = add("migrate", _migrate, "archives", "lake")
+    migrating.add_argument("--keep", choices=_MERGES, default="every-key")
+    migrating.add_argument("--strict", action="store_true", help="fail on bad archives or ids")
+
     add("export", _export, "archives", "exports")
     add("load", _load, "exports", "lake")
     add("audit", _audit, "lake")

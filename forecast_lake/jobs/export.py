@@ -1,9 +1,11 @@
 """Export archives as shards and the store as maps, and read those exports.
 
-Shards lie in one folder, as ``points/file_id=N`` and ``temperature/file_id=N``.
+Shards are written to one folder, as ``points/file_id=N`` and ``temperature/file_id=N``. Shards that
+were exported as single files, ``points-N.geojson`` and ``temperature-N.json``, can be read as well.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from forecast_lake import schemas
 from forecast_lake.sources import exports
@@ -23,7 +25,7 @@ def export_facts(archives: Archives, folder: str) -> None:
 
 def read_exported_facts(spark: SparkSession, folder: str) -> DataFrame:
     """The shard facts of an export folder."""
-    return exports.read_record_arrays(spark, f"{folder}/temperature", schemas.SHARD_TEMPERATURE)
+    return exports.read_record_arrays(spark, f"{folder}/temperature*", schemas.SHARD_TEMPERATURE)
 
 
 def export_points(archives: Archives, folder: str) -> None:
@@ -34,7 +36,9 @@ def export_points(archives: Archives, folder: str) -> None:
 
 def read_exported_points(spark: SparkSession, folder: str) -> DataFrame:
     """The shard points of an export folder."""
-    return exports.read_point_features(spark, f"{folder}/points", _POINT_ID, {"file_id": "bigint"})
+    points = exports.read_point_features(spark, f"{folder}/points*", _POINT_ID)
+    file_id = F.regexp_extract("file_path", r".*/(?:file_id=|points-)(-?[0-9]+)", 1)
+    return points.select(file_id.try_cast("bigint").alias("file_id"), *schemas.POINTS)
 
 
 def export_daily_maps(facts: DataFrame, points: DataFrame, folder: str) -> None:

@@ -1,6 +1,7 @@
 """Build the lake from archives or exported shards, and keep it in step with the store."""
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 
@@ -34,6 +35,8 @@ from forecast_lake.sources.store import Store
 
 log = logging.getLogger(__name__)
 
+Merge = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Migration:
@@ -43,21 +46,26 @@ class Migration:
     preferred_places: DataFrame
 
 
-def migrate_archives(archive_folder: str, lake: Lake) -> Migration:
+def migrate_archives(
+    archive_folder: str, lake: Lake, merge: Merge = shards.merge_by_key, *, strict: bool = False
+) -> Migration:
     """Replace the lake with the merged content of all readable archives in a folder.
 
     Each archive is unpacked once, and no JSON is written in between. The lake is audited before
-    it is published, so a stop or a failed audit leaves the previous lake in force.
+    it is published, so a stop or a failed audit leaves the previous lake in force. If ``strict``,
+    an unreadable archive or an id that is not one-to-one with a place also fails the audit.
     """
     archives = Archives.from_folder(lake.spark, archive_folder, ["points", "facts"])
     with lake.next_release():
-        unreadable, *_ = run_together(
+        unreadable, conflicts, _ = run_together(
             lake.spark,
             lambda: lake.replace(UNREADABLE_ARCHIVES, archives.unreadable()),
             lambda: load_points(lake, archives.points()),
-            lambda: load_temperature(lake, archives.facts()),
+            lambda: load_temperature(lake, archives.facts(), merge),
         )
         log.info("%d archives are unreadable; see %s", unreadable, UNREADABLE_ARCHIVES.name)
+        if strict and (unreadable or conflicts):
+            raise ConstraintError(f"{unreadable} unreadable archives, {conflicts} point conflicts")
         audit = audit_stored_lake(lake).collect()
         log.info("audit: %s", audit)
         if any(row.table_name == TEMPERATURE.name and not row.keys_unique for row in audit):
@@ -66,8 +74,8 @@ def migrate_archives(archive_folder: str, lake: Lake) -> Migration:
     return Migration(audit, places.drop("file_id"))
 
 
-def load_points(lake: Lake, shard_points: DataFrame) -> None:
-    """Replace the lake's points with the union of the shards', and list their conflicts."""
+def load_points(lake: Lake, shard_points: DataFrame) -> int:
+    """Replace the lake's points with the union of the shards'; list and count their conflicts."""
     with lake.next_release():
         conflicts, _ = run_together(
             lake.spark,
@@ -75,15 +83,18 @@ def load_points(lake: Lake, shard_points: DataFrame) -> None:
             lambda: lake.replace(POINTS, POINTS.in_key_ranges(shards.union_points(shard_points))),
         )
     log.info("%d ids and places are not one-to-one; see %s", conflicts, POINT_CONFLICTS.name)
+    return conflicts
 
 
-def load_temperature(lake: Lake, shard_facts: DataFrame) -> None:
-    """Replace the lake's facts with each day and point from its preferred shard."""
+def load_temperature(
+    lake: Lake, shard_facts: DataFrame, merge: Merge = shards.merge_by_key
+) -> None:
+    """Replace the lake's facts with the shards', merged in a way from ``operators.shards``."""
     with lake.next_release():
         rejected, _ = run_together(
             lake.spark,
             lambda: lake.replace(REJECTED_FACTS, shards.unloadable_facts(shard_facts)),
-            lambda: lake.replace(TEMPERATURE, as_partitions(shards.merge_by_key(shard_facts))),
+            lambda: lake.replace(TEMPERATURE, as_partitions(merge(shard_facts))),
         )
     log.info("%d facts were rejected; see %s", rejected, REJECTED_FACTS.name)
 

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from forecast_lake.operators.constraints import ConstraintError, flag_orphans, require_key
 from forecast_lake.session import run_together, small_frame, task_count
+from forecast_lake.sources import folders
+from forecast_lake.sources.archives import Archives
 from forecast_lake.sources.releases import ReleasedTables, Table
 from forecast_lake.sources.store import (
     ALL_TABLES,
@@ -104,6 +106,13 @@ def import_store(
         run_together(store.spark, *steps)
 
 
+def restore_store(store: Store, archive: str) -> None:
+    """Fill an empty store from one archived database, so that scraping goes on with its ids."""
+    folder, _, name = folders.qualify(store.spark, archive).rpartition("/")
+    unpacked = Archives.from_folder(store.spark, folder, ["dates", "points", "facts"], only=[name])
+    import_store(store, *unpacked.store_tables(name), check_keys=False)
+
+
 def compact_store(store: Store, file_bytes: int = FILE_BYTES) -> list[Compaction]:
     """Compact every table of the store and publish them together."""
     with store.next_release():

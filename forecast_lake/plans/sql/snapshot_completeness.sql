@@ -1,7 +1,7 @@
 -- uses: judged_files, good_features
 WITH sizes AS (
     SELECT download_id, root_url,
-        (SELECT count(DISTINCT (lon, lat))::INT FROM good_features
+        (SELECT count(DISTINCT (lon, lat)) FROM good_features
             WHERE download_id = f.download_id) AS place_count
     FROM judged_files f JOIN manifests USING (run_id)
     WHERE reason IS NULL

@@ -39,6 +39,7 @@ _ROW = pa.schema(
         "point_count": pa.int64(),
         "fact_count": pa.int64(),
         "row_no": pa.int64(),
+        "date_id": pa.int64(),
         "at_date": pa.string(),
         "point_id": pa.int64(),
         "lon": pa.float64(),
@@ -55,12 +56,13 @@ _PARTS = {
         SELECT (SELECT count(*) FROM dates) AS date_count,
                (SELECT count(*) FROM points) AS point_count,
                (SELECT count(*) FROM temperature) AS fact_count""",
-    "dates": "SELECT CAST(valid_date AS TEXT) AS at_date FROM dates",
+    "dates": "SELECT date_id, CAST(valid_date AS TEXT) AS at_date FROM dates",
     "points": """
         SELECT point_id, coordinate(geometry, 0) AS lon, coordinate(geometry, 1) AS lat
         FROM points""",
     "facts": """
         SELECT CAST(d.valid_date AS TEXT) AS at_date, t.point_id,
+               iif(typeof(t.date_id) = 'integer', t.date_id, NULL) AS date_id,
                iif(typeof(t.min_temp) = 'integer', t.min_temp, NULL) AS min_temp,
                iif(typeof(t.max_temp) = 'integer', t.max_temp, NULL) AS max_temp
         FROM temperature AS t LEFT JOIN dates AS d ON d.date_id = t.date_id""",
@@ -96,9 +98,12 @@ class Archives:
         folder: str,
         parts: Sequence[str],
         overflow_folder: str | None = None,
+        only: Sequence[str] | None = None,
     ) -> "Archives":
-        """Like ``from_table``, for the files at any depth of a folder, read as streams."""
+        """Like ``from_table``, for the files at any depth of a folder, or ``only`` some paths."""
         files = list_files(spark, folder).select(F.col("path").alias("file_path"), "byte_count")
+        if only is not None:
+            files = files.where(F.col("file_path").isin(*only))
         paths = files.select("file_path").repartition(task_count(spark), "file_path")
         return cls._unpack(files, paths, folders.to_uri(spark, folder), parts, overflow_folder)
 
@@ -117,6 +122,7 @@ class Archives:
             lambda batches: _unpack_all(batches, folder_uri, ["summary", *parts], overflow_folder),
             from_arrow_schema(_ROW),
         )
+        rows = rows.withColumns({name: F.col(name).try_cast("int") for name in schemas.MEASURES})
         paths = files.where(_is_archive()).select("file_path")
         file_ids, unpacked = run_together(
             spark,
@@ -131,8 +137,20 @@ class Archives:
 
     def facts(self) -> DataFrame:
         """Every fact of every readable archive, as shard facts with a ``row_no`` in the archive."""
-        facts = self._numbered("facts").select(*schemas.SHARD_TEMPERATURE, "row_no")
-        return facts.withColumns({name: F.col(name).try_cast("int") for name in schemas.MEASURES})
+        return self._numbered("facts").select(*schemas.SHARD_TEMPERATURE, "row_no")
+
+    def store_tables(self, file_path: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """One archive's own dates, points and temperature tables. It must be readable."""
+        own = F.col("file_path") == file_path
+        summary = self._part("summary").where(own).first()
+        if summary is None or summary.problem:
+            raise UnreadableArchive(f"{file_path}: {summary.problem if summary else 'no archive'}")
+        dates = self._part("dates").withColumnRenamed("at_date", "valid_date")
+        return (
+            dates.where(own).select(*schemas.DATES),
+            self._part("points").where(own).select(*schemas.POINTS),
+            self._part("facts").where(own).select(*schemas.TEMPERATURE),
+        )
 
     def unreadable(self) -> DataFrame:
         """The archives that gave no rows, each with its ``problem``."""

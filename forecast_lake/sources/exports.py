@@ -46,14 +46,15 @@ def read_point_features(
     properties: Columns,
     folder_key: Columns | None = None,
 ) -> DataFrame:
-    """One row per feature: the ``folder_key`` if any, the ``properties``, ``lon`` and ``lat``.
+    """One row per feature: its ``file_path``, any ``folder_key``, ``properties``, lon and lat.
 
     Exports are trusted to be whole, so a damaged file or another geometry fails the read.
     """
     folder_key = folder_key or {}
     geometry = "struct<type string, coordinates array<double>>"
     features = f"array<struct<geometry {geometry}, properties struct<{ddl(properties)}>>>"
-    collections = _documents(spark, {"features": features, **folder_key}).json(paths)
+    reader = _documents(spark, {"features": features, **folder_key})
+    collections = reader.option("recursiveFileLookup", not folder_key).json(paths)
     present = F.coalesce("features", F.raise_error("a file is not a FeatureCollection"))
     place = F.col("geometry.coordinates")
     is_point = (
@@ -62,8 +63,8 @@ def read_point_features(
         & (F.get(place, 0) + F.get(place, 1)).isNotNull()
     )
     checked = F.when(is_point, place).otherwise(F.raise_error("a geometry is not a 2-D point"))
-    return collections.select(*folder_key, F.inline(present)).select(
-        *folder_key, "properties.*", checked[0].alias("lon"), checked[1].alias("lat")
+    return collections.select("_metadata.file_path", *folder_key, F.inline(present)).select(
+        "file_path", *folder_key, "properties.*", checked[0].alias("lon"), checked[1].alias("lat")
     )
 
 

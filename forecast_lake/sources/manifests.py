@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecast_lake.functions.measures import ELEMENTS
-from forecast_lake.functions.names import TARGET, snapshot_name, target_url
+from forecast_lake.functions.names import TARGET, name_fields, snapshot_name, target_url
 from forecast_lake.functions.strict_json import member_json, parse_document
 from forecast_lake.functions.text import is_blank
 
@@ -25,11 +25,12 @@ def scan_entries(manifests: DataFrame) -> DataFrame:
     )
 
 
-def parse_targets(body: Column) -> Column:
-    """The distinct temperature targets of a manifest as an array; null if it is unreadable.
+def target_names(body: Column) -> Column:
+    """The distinct file names of a manifest's temperature targets; null if it is unreadable.
 
     An entry counts if both its times are strings of 14 digits, and gives one target for each
     temperature element that it lists. Other entries are skipped without affecting the rest.
+    Targets are kept as names because Spark hashes strings but compares structs pair by pair.
     """
     wanted = F.array(*map(F.lit, ELEMENTS))
     entries = F.transform(
@@ -43,29 +44,29 @@ def parse_targets(body: Column) -> Column:
     sound = F.filter(
         entries, lambda it: (it.basetime != "") & (it.validtime != "") & it.elements.isNotNull()
     )
-    targets = F.transform(
+    names = F.transform(
         sound,
         lambda it: F.transform(
             F.array_intersect(wanted, it.elements),
-            lambda element: it.dropFields("elements").withField("element", element),
+            lambda element: snapshot_name(it.basetime, it.validtime, element),
         ),
     )
-    return F.array_distinct(F.flatten(targets))
+    return F.array_distinct(F.flatten(names))
 
 
-def download_plan(manifests: DataFrame) -> DataFrame:
-    """One row per run and target, with its ``url`` and its landing ``file_name``.
+def listed_targets(manifests: DataFrame) -> DataFrame:
+    """One row per run and target: the run's columns, the target's fields and its ``file_name``.
 
-    A run is one row, so repeats collapse within that row and the plan needs no shuffle.
+    A run is one row, so repeats collapse within that row and nothing is shuffled.
     """
-    targets = manifests.select("run_id", "root_url", F.inline(parse_targets(F.col("body"))))
-    target = [F.col(name) for name in TARGET]
-    return targets.select(
-        "run_id",
-        *TARGET,
-        target_url(F.col("root_url"), *target).alias("url"),
-        snapshot_name(*target).alias("file_name"),
-    )
+    listed = manifests.withColumn("file_name", F.explode(target_names(F.col("body"))))
+    return listed.drop("body").withColumns(name_fields(F.col("file_name")))
+
+
+def download_plan(manifests: DataFrame) -> DataFrame:
+    """One row per run and target, with its ``url`` and its landing ``file_name``."""
+    url = target_url(F.col("root_url"), *map(F.col, TARGET))
+    return listed_targets(manifests).select("run_id", *TARGET, url.alias("url"), "file_name")
 
 
 def unreadable_manifests(manifests: DataFrame) -> DataFrame:

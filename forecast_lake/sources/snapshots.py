@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecast_lake.functions import names
-from forecast_lake.functions.measures import INTEGER, WHOLE_NUMBER, measure_name, to_degrees
+from forecast_lake.functions.measures import INTEGER, WHOLE_NUMBER, measure_name
 from forecast_lake.functions.strict_json import member_json, parse_document
 from forecast_lake.functions.text import is_blank, matches
 from forecast_lake.functions.times import day_of
@@ -16,7 +16,7 @@ from forecast_lake.operators.revisions import CELL, ORIGIN
 
 # Patterns for members printed back as JSON. An unquoted 24.0 prints as 24, and only a number that
 # was written with an exponent keeps a fraction of zero.
-_TWO_NUMBERS = r"\[-?[0-9][^,]*,-?[0-9][^,]*\]"
+_TWO_NUMBERS = r"\A\[(-?[0-9][^,]*,-?[0-9][^,]*)\]\z"
 _WHOLE_VALUE = f'"{WHOLE_NUMBER}"|{INTEGER}'
 _BLANK_VALUES = ("null", '""')
 
@@ -52,18 +52,8 @@ def parse_features(body: Column) -> Column:
     It is null unless the body is a JSON object with a ``features`` array. An odd feature is
     marked by its flags and does not affect the others.
     """
-    raw = F.transform(
-        parse_document(body, "struct<features: array<variant>>").features,
-        lambda item: F.struct(
-            F.when(
-                (F.try_variant_get(item, "$.geometry.type", "string") == "Point")
-                & matches(member_json(item, "$.geometry.coordinates"), _TWO_NUMBERS),
-                F.try_variant_get(item, "$.geometry.coordinates", "array<double>"),
-            ).alias("place"),
-            F.coalesce(member_json(item, "$.properties.value"), F.lit("null")).alias("value"),
-        ),
-    )
-    return F.transform(raw, _typed_feature)
+    items = parse_document(body, "struct<features: array<variant>>").features
+    return F.transform(F.transform(items, _feature_texts), _typed_feature)
 
 
 def scan_features(files: DataFrame, *carry: str) -> DataFrame:
@@ -127,12 +117,22 @@ def file_revisions(good: DataFrame) -> DataFrame:
     )
 
 
-def _typed_feature(raw: Column) -> Column:
-    whole = matches(raw.value, _WHOLE_VALUE)
+def _feature_texts(item: Column) -> Column:
+    """A feature's ``place`` as ``lon,lat``, empty unless it is a 2-D point, and its JSON value."""
+    is_point = F.try_variant_get(item, "$.geometry.type", "string") == "Point"
+    place = F.regexp_extract(member_json(item, "$.geometry.coordinates"), _TWO_NUMBERS, 1)
+    return F.struct(
+        F.coalesce(F.when(is_point, place), F.lit("")).alias("place"),
+        F.coalesce(member_json(item, "$.properties.value"), F.lit("null")).alias("value"),
+    )
+
+
+def _typed_feature(texts: Column) -> Column:
+    located, whole = texts.place != "", matches(texts.value, _WHOLE_VALUE)
     return F.struct(
-        F.get(raw.place, 0).alias("lon"),
-        F.get(raw.place, 1).alias("lat"),
-        F.when(whole, to_degrees(F.btrim(raw.value, F.lit('"')))).alias("value"),
-        raw.place.isNotNull().alias("geometry_ok"),
-        (raw.value.isin(*_BLANK_VALUES) | whole).alias("value_ok"),
+        F.when(located, F.substring_index(texts.place, ",", 1).cast("double")).alias("lon"),
+        F.when(located, F.substring_index(texts.place, ",", -1).cast("double")).alias("lat"),
+        F.when(whole, F.regexp_extract(texts.value, INTEGER, 0).cast("int")).alias("value"),
+        located.alias("geometry_ok"),
+        (whole | texts.value.isin(*_BLANK_VALUES)).alias("value_ok"),
     )

@@ -13,14 +13,14 @@ from forecast_lake.functions.text import is_blank
 from forecast_lake.functions.times import is_real_time, to_day, to_time
 from forecast_lake.operators.revisions import BY_ISSUE, CELL
 from forecast_lake.sources.feed import readings
-from forecast_lake.sources.manifests import is_readable, parse_targets
+from forecast_lake.sources.manifests import is_readable, listed_targets
 from forecast_lake.streaming.runner import keep_aggregate
 
 
 def download_queue(manifests: DataFrame, location: str) -> DataFrame:
     """Each area's targets, once each, with when and by how many runs they were listed."""
     key = ["root_url", *TARGET]
-    listed = manifests.select("root_url", "fetched_at", F.inline(parse_targets(F.col("body"))))
+    listed = listed_targets(manifests)
     queue = listed.groupBy(*key).agg(
         F.min("fetched_at").alias("first_seen"),
         F.max("fetched_at").alias("last_seen"),

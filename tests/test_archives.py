@@ -8,6 +8,8 @@ from datetime import date
 import pytest
 
 from forecast_lake.jobs.migrate import migrate_archives
+from forecast_lake.jobs.upkeep import restore_store
+from forecast_lake.operators.constraints import ConstraintError
 from forecast_lake.plans import migration
 from forecast_lake.sources.archive_file import UnreadableArchive, open_archive
 from forecast_lake.sources.lake import (
@@ -16,6 +18,7 @@ from forecast_lake.sources.lake import (
     REJECTED_FACTS,
     UNREADABLE_ARCHIVES,
 )
+from forecast_lake.sources.store import STAR_TABLES
 from tests.archive_model import read_archives, real_day
 from tests.samples import archive, database, point_blob, read_rows, rows_of, write_tree
 
@@ -102,6 +105,15 @@ def test_contributions_match_a_serial_merge(spark, data_dir):
     assert rows_of(migration.archive_contributions(spark, data_dir)) == expected
 
 
+def test_a_store_is_restored_with_the_ids_of_its_archive(store, tmp_path):
+    tables = ([(7, "20240910")], [(3, 139.75, 35.5)], [(7, 3, 20, None)])
+    write_tree(tmp_path / "old", {"a.db.gz": archive(*tables), "b.db.gz": BROKEN["null date"]})
+    with pytest.raises(UnreadableArchive, match="null"):
+        restore_store(store, str(tmp_path / "old" / "b.db.gz"))
+    restore_store(store, str(tmp_path / "old" / "a.db.gz"))
+    assert [rows_of(store.read(table)) for table in STAR_TABLES] == list(map(Counter, tables))
+
+
 def test_migration_prefers_the_lowest_path_and_reports_what_it_skips(lake, tmp_path):
     files = {
         "a/forecast.db.gz.0": BROKEN["cut-off gzip"],
@@ -120,7 +132,9 @@ def test_migration_prefers_the_lowest_path_and_reports_what_it_skips(lake, tmp_p
     }
     folder = write_tree(tmp_path / "archives", files)
 
-    migrate_archives(folder, lake)
+    with pytest.raises(ConstraintError, match="1 unreadable archives, 2 point conflicts"):
+        migrate_archives(folder, lake, strict=True)
+    assert lake.release == 0
     result = migrate_archives(folder, lake)
 
     assert rows_of(lake.read_days(), *FACT_COLUMNS) == Counter(

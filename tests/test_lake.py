@@ -9,9 +9,10 @@ import pytest
 
 from forecast_lake import schemas
 from forecast_lake.jobs import export, migrate
+from forecast_lake.operators.shards import merge_to_single_rows
 from forecast_lake.sources import exports
 from forecast_lake.sources.lake import FACT_COLUMNS, POINT_ID_MAP, REJECTED_FACTS, TEMPERATURE
-from tests.samples import collection, rows_of, write_tree
+from tests.samples import collection, feature, rows_of, write_tree
 
 FACT = {"at_date": "date", "point_id": "bigint", **schemas.MEASURES}
 EVE, NEW_YEAR, NEXT_DAY = date(2023, 12, 31), date(2024, 1, 1), date(2024, 1, 2)
@@ -31,6 +32,18 @@ def test_days_are_sorted_partitions_and_a_range_touches_only_its_own(lake, frame
         assert point_ids == sorted(point_ids)
 
 
+def test_shards_exported_as_single_files_can_be_loaded(spark, lake, tmp_path):
+    point = feature((141, 43.5), None) | {"properties": {"point_id": 1}}
+    records = [dict(zip(schemas.SHARD_TEMPERATURE, (12, "20240101", n, n, None))) for n in (2, 1)]
+    files = {"points-12.geojson": {"features": [point]}, "temperature-12.json": records}
+    texts = {name: json.dumps(content, indent=2) for name, content in files.items()}
+    folder = write_tree(tmp_path / "points-0 exports", texts)
+
+    assert rows_of(export.read_exported_points(spark, folder)) == {(12, 1, 141.0, 43.5): 1}
+    migrate.load_temperature(lake, export.read_exported_facts(spark, folder), merge_to_single_rows)
+    assert rows_of(lake.read_days(), *FACT_COLUMNS) == {(NEW_YEAR, 1, 1, None): 1}
+
+
 def test_a_sync_rewrites_only_days_that_change(lake, frame):
     stored = [(0, day, point, 1, 2) for day in ("20231231", "20240101") for point in (1, 2)]
     migrate.load_temperature(lake, frame(schemas.SHARD_TEMPERATURE, stored))
@@ -74,12 +87,8 @@ def test_maps_are_valid_geojson_and_exporting_again_replaces_a_day(spark, frame,
     export.export_daily_maps(frame(FACT, [(NEW_YEAR, 1, None, 5)]), points, folder)
 
     (path,) = tmp_path.glob("at_date=2024-01-01/*.json")
-    feature = {
-        "type": "Feature",
-        "geometry": {"type": "Point", "coordinates": list(place)},
-        "properties": {"point_id": 1, "min_temp": None, "max_temp": 5},
-    }
-    assert json.loads(path.read_text()) == {"type": "FeatureCollection", "features": [feature]}
+    point = feature(place, None) | {"properties": {"point_id": 1, "min_temp": None, "max_temp": 5}}
+    assert json.loads(path.read_text()) == {"type": "FeatureCollection", "features": [point]}
     expected = [(EVE, 2, 1.0, 2.0, 1, 2), (NEW_YEAR, 1, *place, None, 5)]
     assert rows_of(export.read_daily_maps(spark, folder)) == Counter(expected)
 

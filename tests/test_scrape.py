@@ -6,13 +6,15 @@ from urllib.error import HTTPError, URLError
 
 import pytest
 
+from forecast_lake.analytics.downloads import target_changes
 from forecast_lake.jobs import scrape
 from forecast_lake.jobs.fetch import fetch_current
+from forecast_lake.schemas import MANIFESTS
 from forecast_lake.sources import downloads, landing
 from forecast_lake.sources.downloads import NOT_FOUND, DownloadLimits
 from forecast_lake.sources.service import LiveService
 from forecast_lake.sources.store import FAILED_DOWNLOADS, REJECTED_FILES, UNREADABLE_MANIFESTS
-from tests.samples import MAX, MIN, collection, manifest, rows_of, write_tree
+from tests.samples import MAX, MIN, NOON, collection, manifest, rows_of, write_tree
 
 PLACE = (139.75, 35.5)
 URL = "https://forecasts.example/file"
@@ -69,6 +71,13 @@ def test_connections_bound_the_number_of_tasks(frame):
     assert responses.where("error LIKE 'bad address%'").count() == 9
 
 
+def test_very_long_manifests_are_compared_whole(frame):
+    targets = [(f"{n:014d}", "20240910000000", MIN) for n in range(100_001)]
+    polls = [(1, NOON, URL, manifest(*targets[:-1])), (2, NOON, URL, manifest(*targets[1:]))]
+    changes = target_changes(frame(MANIFESTS, polls)).groupBy("run_id", "change").count()
+    assert set(rows_of(changes)) == {(1, "added", 100_000), (2, "added", 1), (2, "withdrawn", 1)}
+
+
 def publish(area, files):
     """Make an area list the targets in ``files`` and serve those whose body is not None."""
     served = {

@@ -1,5 +1,7 @@
 """Parsing and judging GeoJSON files. The damaged files are made up for the tests."""
 
+import json
+import random
 from collections import Counter
 
 import pytest
@@ -8,7 +10,7 @@ from forecast_lake.jobs.quarantine import quarantine_files, split_feed
 from forecast_lake.operators.constraints import ConstraintError
 from forecast_lake.schemas import FEED, SNAPSHOT_FILES
 from forecast_lake.sources.snapshots import scan_features
-from tests.samples import MIN, NOON, collection, rows_of
+from tests.samples import MIN, NOON, collection, feature, rows_of
 
 NAME = f"20240909080000-20240910000000-{MIN}.geojson"
 
@@ -41,6 +43,13 @@ def test_only_points_of_two_numbers_have_a_place(frame):
     assert tuple(last) == (len(items) - 1, 131.0, -35.0000001, None, True, True)
 
 
+def test_coordinates_are_read_to_the_last_bit(frame):
+    rng = random.Random(8)
+    places = [(rng.uniform(-180, 180), rng.random() / 10 ** (n % 30)) for n in range(999)]
+    rows = scan(frame, [json.dumps(feature(place, 1)) for place in places])
+    assert [(row.lon, row.lat) for row in rows] == places
+
+
 @pytest.fixture
 def mixed_files(frame):
     files = {
