@@ -18,13 +18,15 @@ from forecast_lake.operators.numbering import new_members
 from forecast_lake.operators.revisions import (
     BY_ARRIVAL,
     BY_ISSUE,
+    DAY_AND_PLACE,
     apply_winners,
+    winner_per_measure,
     winning_revisions,
 )
 from forecast_lake.scratch import materialize, scratch_scope
 from forecast_lake.session import run_together, small_frame
 from forecast_lake.sources import landing, snapshots
-from forecast_lake.sources.feed import rejected_rows, usable_revisions
+from forecast_lake.sources.feed import judged_revisions
 from forecast_lake.sources.store import (
     DATES,
     FILE_LOG,
@@ -82,21 +84,31 @@ def ingest_files(
             require_good_files(checked)
         good = snapshots.good_files(checked)
         counts = rows_affected(good, store.read(DATES), store.read(POINTS))
+        winners = winning_revisions(snapshots.file_revisions(good), policy.order, whole_origin=True)
         run_together(
             store.spark,
-            lambda: merge_revisions(store, snapshots.file_revisions(good), policy, days=good),
+            lambda: merge_winners(store, materialize(winners), policy, days=good),
             lambda: store.append_unseen(FILE_LOG, counts),
             lambda: store.append_unseen(REJECTED_FILES, snapshots.bad_files(checked)),
         )
 
 
 def ingest_feed(store: Store, feed: DataFrame, policy: Policy = LAST_ARRIVAL) -> None:
-    """Apply the usable rows of a staged feed, and set the others aside."""
-    with store.next_release():
+    """Apply the usable rows of a staged feed, and set the others aside.
+
+    The feed is read once: rejected rows pass through the same aggregate, as groups of their own.
+    """
+    with scratch_scope(store.spark), store.next_release():
+        reduced = materialize(
+            judged_revisions(feed)
+            .groupBy(*DAY_AND_PLACE, "rejected")
+            .agg(*winner_per_measure(policy.order, whole_origin=True), F.count("*").alias("copies"))
+        )
+        rejected = reduced.where(F.isnotnull("rejected")).select("rejected.*", "copies")
         run_together(
             store.spark,
-            lambda: merge_revisions(store, usable_revisions(feed), policy),
-            lambda: store.append_unseen(REJECTED_ROWS, rejected_rows(feed)),
+            lambda: merge_winners(store, reduced.where(F.isnull("rejected")), policy),
+            lambda: store.append_unseen(REJECTED_ROWS, rejected),
         )
 
 
@@ -114,16 +126,16 @@ def ingest_batches(
                 ingest_feed(store, feed, policy)
 
 
-def merge_revisions(
-    store: Store, revisions: DataFrame, policy: Policy, days: DataFrame | None = None
+def merge_winners(
+    store: Store, winners: DataFrame, policy: Policy, days: DataFrame | None = None
 ) -> None:
     """Upsert dates and points, and then the facts that refer to them.
 
-    ``days`` has every ``valid_date`` of the batch, if there may be some without a revision.
+    ``winners`` are materialized winning revisions with their whole origin. ``days`` has every
+    ``valid_date`` of the batch, if there may be some without a revision.
     """
     table = TEMPERATURE_WITH_ORIGINS
-    with scratch_scope(store.spark), store.next_release():
-        winners = materialize(winning_revisions(revisions, policy.order, whole_origin=True))
+    with store.next_release():
         revised_days = winners.select("valid_date").distinct()
         all_days = revised_days if days is None else days.select("valid_date").distinct()
 

@@ -2,8 +2,10 @@
 
 import logging
 import math
+from collections import defaultdict
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +14,8 @@ from forecast_lake.operators.constraints import ConstraintError, flag_orphans, r
 from forecast_lake.session import run_together, small_frame, task_count
 from forecast_lake.sources import folders
 from forecast_lake.sources.archives import Archives
-from forecast_lake.sources.releases import ReleasedTables, Table
+from forecast_lake.sources.folders import Size
+from forecast_lake.sources.releases import Partition, ReleasedTables, Table
 from forecast_lake.sources.store import (
     ALL_TABLES,
     DATES,
@@ -34,10 +37,8 @@ class Compaction:
     """A table's size on disk before and after compaction."""
 
     table: str
-    files_before: int
-    bytes_before: int
-    files_after: int
-    bytes_after: int
+    before: Size
+    after: Size
 
 
 def init_store(store: Store) -> None:
@@ -122,43 +123,47 @@ def compact_store(store: Store, file_bytes: int = FILE_BYTES) -> list[Compaction
 
 
 def compact_table(tables: ReleasedTables, table: Table, file_bytes: int = FILE_BYTES) -> Compaction:
-    """Rewrite the partitions that have more files than their size calls for. No row changes.
+    """Merge each partition's small files, where that leaves fewer of them. No row changes.
 
-    Other partitions are not read. A large one is hashed into as many files of about ``file_bytes``
-    as it needs, so it is never written by one task.
+    Folders whose files already average half of ``file_bytes`` are not read, so the cost follows
+    what was added since the last time, not the size of the table. A large partition is hashed into
+    as many files as it needs and is never written by one task.
     """
     with tables.next_release():
-        before = after = tables.sizes(table)
+        partition_of = tables.locations(table)
+        sizes = folders.sizes(tables.spark, partition_of)
+        before = sum(sizes.values(), Size())
+        small = [it for it, size in sizes.items() if 2 * size.bytes < size.files * file_bytes]
+        fragments = defaultdict(Size)
+        for folder in small:
+            fragments[partition_of[folder]] += sizes[folder]
         wanted = {
             partition: needed
-            for partition, (files, size) in before.items()
-            if files > (needed := math.ceil(size / file_bytes))
+            for partition, size in fragments.items()
+            if size.files > (needed := math.ceil(size.bytes / file_bytes))
         }
         if wanted:
-            rows = tables.read(table, wanted)
-            total_bytes = sum(before[partition][1] for partition in wanted)
-            tasks = max(task_count(tables.spark), math.ceil(total_bytes / file_bytes))
-            tables.replace_partitions(table, _dealt_into_files(rows, table, wanted, tasks))
-            after = before | tables.sizes(table, wanted)
-    report = Compaction(table.name, *_totals(before), *_totals(after))
+            chosen = {folder for folder in small if partition_of[folder] in wanted}
+            tables.rewrite(table, chosen, partial(_dealt_into_files, table, wanted))
+        current = tables.locations(table)
+        sizes |= folders.sizes(tables.spark, current.keys() - sizes.keys())
+    report = Compaction(table.name, before, sum(map(sizes.get, current), Size()))
     log.info("%s", report)
     return report
 
 
-def _dealt_into_files(
-    rows: DataFrame, table: Table, files_wanted: dict[tuple, int], tasks: int
-) -> DataFrame:
+def _dealt_into_files(table: Table, wanted: dict[Partition, int], rows: DataFrame) -> DataFrame:
+    """Deal the wanted files out to tasks in turn; a task writes one file per partition it gets."""
     if not table.partition_by:
-        return rows.repartitionByRange(files_wanted[()], *table.key)
+        return rows.repartitionByRange(wanted[()], *table.key)
+    spark = rows.sparkSession
     columns = {name: table.columns[name] for name in table.partition_by}
+    first_files = accumulate(wanted.values(), initial=0)
     quota = small_frame(
-        rows.sparkSession,
-        {**columns, "_files": "bigint"},
-        [(*partition, files) for partition, files in files_wanted.items()],
+        spark,
+        {**columns, "_files": "int", "_first_file": "int"},
+        [(*it, files, first) for (it, files), first in zip(wanted.items(), first_files)],
     )
-    file_no = F.pmod(F.xxhash64(*table.key), F.col("_files"))
-    return rows.join(quota, list(columns)).repartition(tasks, *columns, file_no)
-
-
-def _totals(sizes: dict[tuple, tuple[int, int]]) -> tuple[int, int]:
-    return sum(files for files, _ in sizes.values()), sum(size for _, size in sizes.values())
+    tasks = max(task_count(spark), *wanted.values())
+    file_no = F.col("_first_file") + F.pmod(F.hash(*table.key), F.col("_files"))
+    return rows.join(quota, list(columns)).repartitionById(tasks, file_no % tasks)

@@ -33,23 +33,27 @@ BY_ARRIVAL = ("arrival_id", "pos")
 BY_ARRIVAL_THEN_ISSUE = ("arrival_id", "basetime", "validtime", "pos")
 
 
-def winning_revisions(
-    revisions: DataFrame, order: Sequence[str], *, whole_origin: bool = False
-) -> DataFrame:
-    """One row per day and place, with the winning revision of each measure as a struct.
+def winner_per_measure(order: Sequence[str], *, whole_origin: bool = False) -> list[Column]:
+    """Aggregates that pick a group's winning revision of each measure, as a struct.
 
-    The structs hold the ``order`` fields and ``value``, or on request the whole origin. This is
-    a single aggregate: repeated rows do not matter, and a much-revised cell shrinks to one row
-    per task before the shuffle.
+    The structs hold the ``order`` fields and ``value``, and on request the rest of the origin.
+    Repeated rows do not matter, and a much-revised cell shrinks to one row per task before the
+    shuffle.
     """
     others = [field for field in ORIGIN if whole_origin and field not in order]
     ranked = F.struct(*order, "value", *others)
-    return revisions.groupBy(*DAY_AND_PLACE).agg(
-        *[
-            F.max(F.when(F.col("element") == element, ranked)).alias(measure)
-            for element, measure in MEASURE_OF_ELEMENT.items()
-        ]
-    )
+    return [
+        F.max(F.when(F.col("element") == element, ranked)).alias(measure)
+        for element, measure in MEASURE_OF_ELEMENT.items()
+    ]
+
+
+def winning_revisions(
+    revisions: DataFrame, order: Sequence[str], *, whole_origin: bool = False
+) -> DataFrame:
+    """One row per day and place, with the winner of each measure."""
+    winners = winner_per_measure(order, whole_origin=whole_origin)
+    return revisions.groupBy(*DAY_AND_PLACE).agg(*winners)
 
 
 def apply_winners(

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from forecast_lake.functions.geometry import PLACE
 from forecast_lake.functions.times import is_real_day, to_day
-from forecast_lake.operators.groups import first_per_key, with_group_totals
+from forecast_lake.operators.groups import first_per_key
 from forecast_lake.schemas import MEASURES, POINTS
+from forecast_lake.scratch import materialize
 
 
 def loadable_facts(facts: DataFrame) -> DataFrame:
@@ -49,13 +50,18 @@ def union_points(points: DataFrame) -> DataFrame:
 
 
 def point_conflicts(points: DataFrame) -> DataFrame:
-    """The pairs of id and place where the id has several places or the place several ids."""
+    """The pairs of id and place where the id has several places or the place several ids.
+
+    The contested ids and places are written first. They are usually few enough to broadcast, and
+    otherwise Spark can split the join of a much-contested one.
+    """
     pairs = points.groupBy(*POINTS).agg(
         F.min("file_id").alias("first_file_id"), F.count_distinct("file_id").alias("shard_count")
     )
-    count = (F.sum, F.lit(1))
-    pairs = with_group_totals(pairs, ["point_id"], PLACE, places_of_id=count)
-    pairs = with_group_totals(pairs, PLACE, ["point_id"], ids_of_place=count)
+    for name, key in {"places_of_id": ["point_id"], "ids_of_place": list(PLACE)}.items():
+        counts = union_points(points).groupBy(*key).agg(F.count("*").alias(name))
+        contested = materialize(counts.where(F.col(name) > 1))
+        pairs = pairs.join(contested, key, "left").fillna({name: 1})
     return pairs.where(F.greatest("places_of_id", "ids_of_place") > 1).select(
         *POINTS, "places_of_id", "ids_of_place", "first_file_id", "shard_count"
     )

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from forecast_lake.functions.measures import ELEMENTS, is_whole, to_degrees
 from forecast_lake.functions.text import is_blank
 from forecast_lake.functions.times import day_of, is_real_time
+from forecast_lake.schemas import FEED
 
 
 def _checks() -> dict[str, Column]:
@@ -29,9 +30,7 @@ def usable_revisions(feed: DataFrame) -> DataFrame:
     """The rows that pass all checks, as revisions. A blank value is a revision to null."""
     for passes in _checks().values():
         feed = feed.where(passes)
-    return feed.withColumnRenamed("snapshot_id", "arrival_id").withColumns(
-        {"valid_date": day_of(F.col("validtime")), "value": to_degrees(F.col("value"))}
-    )
+    return _as_revisions(feed)
 
 
 def readings(feed: DataFrame) -> DataFrame:
@@ -39,7 +38,14 @@ def readings(feed: DataFrame) -> DataFrame:
     return usable_revisions(feed.where(F.col("value") != ""))
 
 
-def rejected_rows(feed: DataFrame) -> DataFrame:
-    """Each distinct unusable row, with its ``reason`` and its number of ``copies``."""
-    failing = feed.withColumn("reason", rejection_reason()).where(F.col("reason").isNotNull())
-    return failing.groupBy(*failing.columns).agg(F.count("*").alias("copies"))
+def judged_revisions(feed: DataFrame) -> DataFrame:
+    """All rows. A usable one is a revision; any other is kept whole in the struct ``rejected``."""
+    rejected = F.when(F.isnotnull("reason"), F.struct(*FEED, "reason"))
+    judged = feed.withColumn("reason", rejection_reason()).withColumn("rejected", rejected)
+    return _as_revisions(judged)
+
+
+def _as_revisions(feed: DataFrame) -> DataFrame:
+    return feed.withColumnRenamed("snapshot_id", "arrival_id").withColumns(
+        {"valid_date": day_of(F.col("validtime")), "value": to_degrees(F.col("value"))}
+    )

@@ -1,11 +1,24 @@
 """Folder upkeep through Hadoop's file systems, with the same paths and credentials as Spark."""
 
 import uuid
+from collections.abc import Collection
+from dataclasses import dataclass
 
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
+@dataclass(frozen=True)
+class Size:
+    """A number of data files and the bytes in them."""
+
+    files: int = 0
+    bytes: int = 0
+
+    def __add__(self, other: "Size") -> "Size":
+        return Size(self.files + other.files, self.bytes + other.bytes)
+
+
 def locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds ``location``, and the full path within it."""
     path = _path_class(spark)(str(location))
@@ -53,19 +66,19 @@ def byte_count(spark: SparkSession, location: str) -> int:
     return file_system.getContentSummary(path).getLength()
 
 
-def part_file_sizes(spark: SparkSession, locations: list[str]) -> list[tuple[int, int]]:
-    """For each folder that Spark has written, the number of its data files and their bytes."""
+def sizes(spark: SparkSession, locations: Collection[str]) -> dict[str, Size]:
+    """The size of each of some folders that Spark has written. No file is opened."""
     if not locations:
-        return []
-    file_system, _ = locate(spark, locations[0])
+        return {}
+    file_system, _ = locate(spark, next(iter(locations)))
     path = _path_class(spark)
-    return [
-        (
-            len(file_system.globStatus(path(f"{location}/part-*"))),
-            file_system.getContentSummary(path(location)).getLength(),
+    return {
+        location: Size(
+            files=len(file_system.globStatus(path(f"{location}/part-*"))),
+            bytes=file_system.getContentSummary(path(location)).getLength(),
         )
         for location in locations
-    ]
+    }
 
 
 def read_text(spark: SparkSession, location: str) -> str:

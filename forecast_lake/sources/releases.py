@@ -12,7 +12,7 @@ are never changed or removed. There must be one writer at a time.
 
 import json
 import uuid
-from collections.abc import Callable, Container, Iterator
+from collections.abc import Callable, Collection, Container, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from forecast_lake.operators.constraints import ConstraintError, has_null
 from forecast_lake.schemas import Columns, ddl
+from forecast_lake.scratch import materialize
 from forecast_lake.session import small_frame, task_count
 from forecast_lake.sources import folders
 
@@ -114,17 +115,6 @@ class ReleasedTables:
             if only is None or _partition(folder) in only
         }
 
-    def sizes(
-        self, table: Table, only: Container[Partition] | None = None
-    ) -> dict[Partition, tuple[int, int]]:
-        """The file count and the bytes of each partition. No file is opened."""
-        locations = self.locations(table, only)
-        per_folder = folders.part_file_sizes(self.spark, list(locations))
-        sizes = dict.fromkeys(locations.values(), (0, 0))
-        for partition, (files, size) in zip(locations.values(), per_folder, strict=True):
-            sizes[partition] = (sizes[partition][0] + files, sizes[partition][1] + size)
-        return sizes
-
     def unused_locations(self, table: Table) -> list[str]:
         """The table's folders that this release does not use, for a retention tool to remove."""
         found = folders.find(self.spark, self.folder_of(table), _glob(table, "segment=*"))
@@ -133,11 +123,7 @@ class ReleasedTables:
 
     def read(self, table: Table, only: Container[Partition] | None = None) -> DataFrame:
         """Scan a table, or ``only`` some of its partitions without even listing the others."""
-        if not (locations := self.locations(table, only)):
-            return small_frame(self.spark, table.columns)
-        reader = self.spark.read.schema(ddl({**table.columns, "segment": "string"}))
-        scan = reader.option("basePath", self.folder_of(table)).parquet(*locations)
-        return scan.select(*table.columns)
+        return self._scan(table, self.locations(table, only))
 
     def append(self, table: Table, rows: DataFrame) -> int:
         """Add rows to a table. Like all writes, this returns the number of rows written."""
@@ -145,7 +131,11 @@ class ReleasedTables:
 
     def append_unseen(self, table: Table, rows: DataFrame) -> int:
         """Add the rows whose key the table lacks, so that a replay adds nothing."""
-        return self.append(table, rows.join(self.read(table), list(table.key), "left_anti"))
+        if self.has(table):
+            # A written batch has a known size. If it is small, the table's keys are not shuffled.
+            rows, key = materialize(rows), list(table.key)
+            rows = rows.join(self.read(table).join(rows, key, "left_semi"), key, "left_anti")
+        return self.append(table, rows)
 
     def replace(self, table: Table, rows: DataFrame) -> int:
         """Make ``rows`` the whole table."""
@@ -160,6 +150,23 @@ class ReleasedTables:
 
         return self._write(table, rows, untouched)
 
+    def rewrite(
+        self, table: Table, locations: Collection[str], arrange: Callable[[DataFrame], DataFrame]
+    ) -> int:
+        """Replace some of the table's folders by their own rows, laid out by ``arrange``."""
+
+        def others(old: list[str], new: list[str]) -> list[str]:
+            return [it for it in old if f"{self.folder_of(table)}/{it}" not in locations]
+
+        return self._write(table, arrange(self._scan(table, locations)), others)
+
+    def _scan(self, table: Table, locations: Collection[str]) -> DataFrame:
+        if not locations:
+            return small_frame(self.spark, table.columns)
+        reader = self.spark.read.schema(ddl({**table.columns, "segment": "string"}))
+        scan = reader.option("basePath", self.folder_of(table)).parquet(*locations)
+        return scan.select(*table.columns)
+
     def _write(
         self, table: Table, rows: DataFrame, keep: Callable[[list[str], list[str]], list[str]]
     ) -> int:

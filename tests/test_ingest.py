@@ -10,6 +10,7 @@ from forecast_lake import schemas
 from forecast_lake.jobs import ingest, upkeep
 from forecast_lake.operators.constraints import ConstraintError
 from forecast_lake.plans import statements
+from forecast_lake.sources import folders
 from forecast_lake.sources.store import (
     DATES,
     FILE_LOG,
@@ -159,6 +160,10 @@ def test_init_adds_only_missing_tables_and_is_safe_to_repeat(store, frame, tmp_p
     assert counts == Counter([("dates", 1), ("points", 0), ("temperature", 0)])
 
 
+def size_of(store, table, only=None):
+    return sum(folders.sizes(store.spark, store.locations(table, only)).values(), folders.Size())
+
+
 def test_compaction_merges_small_files_splits_large_days_and_keeps_every_row(store, frame):
     large = [(1, n * n, n * 7919 % 1009, None) for n in range(20_000)]
     small, tidy = [(2, n, None, n) for n in range(30)], [(3, 1, 0, 0)]
@@ -166,14 +171,29 @@ def test_compaction_merges_small_files_splits_large_days_and_keeps_every_row(sto
         store.append(TEMPERATURE, frame(TEMPERATURE.columns, large + small).repartition(12))
         store.append(TEMPERATURE, frame(TEMPERATURE.columns, tidy))
     old_folders, tidy_folder = store.locations(TEMPERATURE), store.locations(TEMPERATURE, {(3,)})
-    file_bytes = store.sizes(TEMPERATURE)[(1,)][1] // 3 + 1
+    before = size_of(store, TEMPERATURE)
 
-    (report,) = upkeep.compact_store(store, file_bytes)
+    (report,) = upkeep.compact_store(store, size_of(store, TEMPERATURE, {(1,)}).bytes // 3 + 1)
 
-    file_counts = {day: files for (day,), (files, _) in store.sizes(TEMPERATURE).items()}
-    assert file_counts == {1: 3, 2: 1, 3: 1}
-    assert report.files_before > report.files_after == 5
-    assert report.bytes_before > report.bytes_after > 0
+    assert [size_of(store, TEMPERATURE, {(day,)}).files for day in (1, 2, 3)] == [3, 1, 1]
+    assert report == upkeep.Compaction("temperature", before, size_of(store, TEMPERATURE))
+    assert report.before.bytes > report.after.bytes > 0
     assert store.locations(TEMPERATURE, {(3,)}) == tidy_folder
     assert all(Path(folder.removeprefix("file:")).is_dir() for folder in old_folders)
     assert rows_of(store.read(TEMPERATURE)) == Counter(large + small + tidy)
+
+
+def test_compaction_leaves_full_files_alone_and_then_has_nothing_to_do(store, frame):
+    points = [(n, n / 7, n / 11) for n in range(5000)]
+    with store.next_release():
+        store.append(POINTS, frame(POINTS.columns, points[2:]).coalesce(1))
+        (full,), file_bytes = store.locations(POINTS), size_of(store, POINTS).bytes
+        store.append(POINTS, frame(POINTS.columns, points[:1]).coalesce(1))
+        store.append(POINTS, frame(POINTS.columns, points[1:2]).coalesce(1))
+
+    (first,), (second,) = (upkeep.compact_store(store, file_bytes) for _ in range(2))
+
+    assert (first.before.files, first.after.files, second.after) == (3, 2, first.after)
+    assert full in store.locations(POINTS)
+    assert store.release == 2
+    assert rows_of(store.read(POINTS)) == Counter(points)
