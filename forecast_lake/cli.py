@@ -82,7 +82,7 @@ def _compact(spark: SparkSession, store: str) -> None:
 
 def _migrate(spark: SparkSession, archives: str, lake: str, keep: str, strict: bool) -> None:
     """Replace the lake with the merged content of a folder of archives."""
-    migrate.migrate_archives(archives, Lake(spark, lake), _MERGES[keep], strict=strict)
+    migrate.migrate_folder(archives, Lake(spark, lake), _MERGES[keep], strict=strict)
 
 
 def _export(spark: SparkSession, archives: str, exports: str) -> None:

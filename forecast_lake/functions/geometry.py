@@ -1,6 +1,6 @@
 """Points as two doubles, ``lon`` and ``lat``, in degrees of WGS 84 (SRID 4326).
 
-Places are equal only if both numbers are. No job rounds or snaps a place in order to match it.
+Places are equal only if both numbers are. No job snaps a place to the mesh to match it.
 """
 
 from pyspark.sql import Column

@@ -32,7 +32,7 @@ def land_targets(service: Service, plan: DataFrame, landing_folder: str) -> Data
     """Fetch each planned file into ``{run_id}/{file_name}`` and return one receipt per target.
 
     ``status`` is ``landed``, ``empty``, ``missing``, or ``failed`` with an ``error``. Only a file
-    that landed is written and has a ``byte_count`` and a ``sha256``. Its content is not judged.
+    that landed is written and has a ``byte_count`` and a ``sha256``. Its content is not checked.
     """
     status = (
         F.when(F.col("error") == NOT_FOUND, "missing")

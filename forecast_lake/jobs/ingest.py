@@ -26,7 +26,7 @@ from forecast_lake.operators.revisions import (
 from forecast_lake.scratch import materialize, scratch_scope
 from forecast_lake.session import run_together, small_frame
 from forecast_lake.sources import landing, snapshots
-from forecast_lake.sources.feed import judged_revisions
+from forecast_lake.sources.feed import checked_revisions
 from forecast_lake.sources.store import (
     DATES,
     FILE_LOG,
@@ -100,7 +100,7 @@ def ingest_feed(store: Store, feed: DataFrame, policy: Policy = LAST_ARRIVAL) ->
     """
     with scratch_scope(store.spark), store.next_release():
         reduced = materialize(
-            judged_revisions(feed)
+            checked_revisions(feed)
             .groupBy(*DAY_AND_PLACE, "rejected")
             .agg(*winner_per_measure(policy.order, whole_origin=True), F.count("*").alias("copies"))
         )

@@ -46,21 +46,29 @@ class Migration:
     preferred_places: DataFrame
 
 
-def migrate_archives(
+def migrate_folder(
     archive_folder: str, lake: Lake, merge: Merge = shards.merge_by_key, *, strict: bool = False
 ) -> Migration:
-    """Replace the lake with the merged content of all readable archives in a folder.
+    """Migrate the archives at any depth of a folder; see ``migrate_archives``."""
+    archives = Archives.from_folder(lake.spark, archive_folder, ["points", "facts"])
+    return migrate_archives(archives, lake, merge, strict=strict)
+
+
+def migrate_archives(
+    archives: Archives, lake: Lake, merge: Merge = shards.merge_by_key, *, strict: bool = False
+) -> Migration:
+    """Replace the lake with the merged points and facts of all readable archives.
 
     Each archive is unpacked once, and no JSON is written in between. The lake is audited before
     it is published, so a stop or a failed audit leaves the previous lake in force. If ``strict``,
     an unreadable archive or an id that is not one-to-one with a place also fails the audit.
     """
-    archives = Archives.from_folder(lake.spark, archive_folder, ["points", "facts"])
+    points = materialize(archives.points())
     with lake.next_release():
         unreadable, conflicts, _ = run_together(
             lake.spark,
             lambda: lake.replace(UNREADABLE_ARCHIVES, archives.unreadable()),
-            lambda: load_points(lake, archives.points()),
+            lambda: load_points(lake, points),
             lambda: load_temperature(lake, archives.facts(), merge),
         )
         log.info("%d archives are unreadable; see %s", unreadable, UNREADABLE_ARCHIVES.name)
@@ -70,7 +78,7 @@ def migrate_archives(
         log.info("audit: %s", audit)
         if any(row.table_name == TEMPERATURE.name and not row.keys_unique for row in audit):
             raise ConstraintError(f"the migrated facts have repeated keys: {audit}")
-    places = first_per_key(archives.points(), ["point_id"], ["file_id", *PLACE])
+    places = first_per_key(points, ["point_id"], ["file_id", *PLACE])
     return Migration(audit, places.drop("file_id"))
 
 

@@ -37,7 +37,7 @@ def split_feed(feed: DataFrame, location: str) -> tuple[DataFrame, DataFrame]:
     Both have their number of ``copies``. The feed is read and checked once.
     """
     usable = F.isnull("reason")
-    judged = (
+    checked = (
         feed.groupBy(*FEED)
         .agg(F.count("*").alias("copies"))
         .withColumn("reason", rejection_reason())
@@ -49,8 +49,8 @@ def split_feed(feed: DataFrame, location: str) -> tuple[DataFrame, DataFrame]:
             }
         )
     )
-    judged.write.partitionBy("verdict").parquet(location)
-    stored = feed.sparkSession.read.schema(judged.schema).parquet(location)
+    checked.write.partitionBy("verdict").parquet(location)
+    stored = feed.sparkSession.read.schema(checked.schema).parquet(location)
     rejected = stored.where(F.col("verdict") == "rejected").withColumn("value", F.col("raw_value"))
     return (
         stored.where(F.col("verdict") == "usable").select(*FEED, "copies"),

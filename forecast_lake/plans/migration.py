@@ -12,6 +12,7 @@ from forecast_lake.jobs import export, migrate
 from forecast_lake.jobs.reports import write_report
 from forecast_lake.operators import shards
 from forecast_lake.plans.inputs import empty_lake, shard_tables, store_facts
+from forecast_lake.schemas import MEASURES, POINTS
 from forecast_lake.scratch import materialize, new_folder
 from forecast_lake.sources.archives import Archives
 from forecast_lake.sources.tables import read_documents, read_table
@@ -25,7 +26,8 @@ def archive_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each archive's facts reach the lake, to tell which archives can be retired."""
     archives = _archives(spark, data_dir, "facts")
-    return archives.file_ids.join(audits.contributions(archives.facts()), "file_id")
+    counts = audits.contributions(archives.facts())
+    return archives.readable().join(counts, "file_id", "left").fillna(0)
 
 
 def export_archive_facts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,6 +46,14 @@ def export_archive_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return export.read_exported_points(spark, folder)
 
 
+def migrate_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Migrate all readable archives into a lake, and read its facts back with their places."""
+    lake = empty_lake(spark)
+    migration = migrate.migrate_archives(_archives(spark, data_dir, "points", "facts"), lake)
+    located = lake.read_days().join(migration.preferred_places, "point_id", "left")
+    return located.select("at_date", *POINTS, *MEASURES)
+
+
 def first_row_per_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shards merged on the day alone, which keeps a single row of each day."""
     return shards.merge_to_single_rows(_facts(spark, data_dir))
@@ -134,8 +144,8 @@ def sync_store_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     return migrate.sync_facts(lake, store_facts(spark, data_dir))
 
 
-def _archives(spark: SparkSession, data_dir: str, part: str) -> Archives:
-    return Archives.from_table(read_documents(spark, data_dir, "archive_files"), [part])
+def _archives(spark: SparkSession, data_dir: str, *parts: str) -> Archives:
+    return Archives.from_table(read_documents(spark, data_dir, "archive_files"), parts)
 
 
 def _facts(spark: SparkSession, data_dir: str) -> DataFrame:

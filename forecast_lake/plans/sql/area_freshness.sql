@@ -1,11 +1,11 @@
--- uses: targets, judged_files
+-- uses: targets, checked_files
 WITH listed AS (
     SELECT root_url, max(basetime) AS newest_listed
     FROM targets WHERE try_strptime(basetime, '%Y%m%d%H%M%S') >= TIMESTAMP '0001-01-01'
     GROUP BY root_url
 ), landed AS (
     SELECT root_url, max(basetime) AS newest_landed
-    FROM judged_files JOIN manifests USING (run_id) WHERE reason IS NULL
+    FROM checked_files JOIN manifests USING (run_id) WHERE reason IS NULL
     GROUP BY root_url
 )
 SELECT root_url, last_poll, newest_listed, newest_landed,

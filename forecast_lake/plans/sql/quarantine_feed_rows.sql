@@ -1,5 +1,5 @@
--- uses: judged_feed
+-- uses: checked_feed
 SELECT snapshot_id, pos, reason, value, count(*) AS copies
-FROM judged_feed
+FROM checked_feed
 WHERE reason IS NOT NULL
 GROUP BY ALL

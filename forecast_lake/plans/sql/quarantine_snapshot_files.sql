@@ -1,2 +1,2 @@
--- uses: judged_files
-SELECT download_id, run_id, file_name, reason FROM judged_files WHERE reason IS NOT NULL
+-- uses: checked_files
+SELECT download_id, run_id, file_name, reason FROM checked_files WHERE reason IS NOT NULL

@@ -1,6 +1,6 @@
--- uses: judged_files, good_features
+-- uses: checked_files, good_features
 WITH good AS (
-    FROM judged_files WHERE reason IS NULL
+    FROM checked_files WHERE reason IS NULL
 ), new_days AS (
     SELECT min(download_id) AS first_id
     FROM good ANTI JOIN store_dates USING (valid_date) GROUP BY valid_date

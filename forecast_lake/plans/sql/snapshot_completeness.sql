@@ -1,9 +1,9 @@
--- uses: judged_files, good_features
+-- uses: checked_files, good_features
 WITH sizes AS (
     SELECT download_id, root_url,
         (SELECT count(DISTINCT (lon, lat)) FROM good_features
             WHERE download_id = f.download_id) AS place_count
-    FROM judged_files f JOIN manifests USING (run_id)
+    FROM checked_files f JOIN manifests USING (run_id)
     WHERE reason IS NULL
 )
 SELECT *, median(place_count::DOUBLE) OVER (PARTITION BY root_url) AS usual_count,

@@ -1,5 +1,5 @@
--- uses: judged_files, features
+-- uses: checked_files, features
 SELECT download_id, run_id, file_name, basetime, validtime, valid_date, element,
     pos, lon, lat, value
-FROM judged_files JOIN features USING (download_id)
+FROM checked_files JOIN features USING (download_id)
 WHERE reason IS NULL

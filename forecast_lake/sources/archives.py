@@ -6,12 +6,14 @@ however large one archive was.
 """
 
 import io
+import sqlite3
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import Self
 from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -30,11 +32,14 @@ ship_with_tasks(__name__)
 ARCHIVE_MARK = ".db.gz"
 BATCH_ROWS = 50_000
 
+# All parts of an archive leave the task in one pass, so they share one wide row.
 _ROW = pa.schema(
     {
         "file_path": pa.string(),
         "part": pa.string(),
+        "status": pa.string(),
         "problem": pa.string(),
+        "byte_count": pa.int64(),
         "date_count": pa.int64(),
         "point_count": pa.int64(),
         "fact_count": pa.int64(),
@@ -73,23 +78,21 @@ _PARTS = {
 class Archives:
     """Unpacked archives. ``file_id`` is the rank of an archive's path; the lowest is preferred."""
 
-    files: DataFrame
     file_ids: DataFrame
     rows: DataFrame
 
     @classmethod
     def from_table(
         cls, files: DataFrame, parts: Sequence[str], overflow_folder: str | None = None
-    ) -> "Archives":
+    ) -> Self:
         """Unpack rows of ``file_path`` and ``content``.
 
         ``parts`` names what will be asked for: ``dates``, ``points`` or ``facts``. Databases too
         large for memory are unpacked into ``overflow_folder``, a path mounted on every executor;
         it defaults to the shared scratch folder if that is a mounted one.
         """
-        sizes = files.select("file_path", F.length("content").cast("bigint").alias("byte_count"))
-        contents = files.select(*schemas.ARCHIVE_FILES)
-        return cls._unpack(sizes, contents, None, parts, overflow_folder)
+        sized = files.select("file_path", F.length("content").alias("byte_count"), "content")
+        return cls._unpack(sized, None, parts, overflow_folder)
 
     @classmethod
     def from_folder(
@@ -99,37 +102,33 @@ class Archives:
         parts: Sequence[str],
         overflow_folder: str | None = None,
         only: Sequence[str] | None = None,
-    ) -> "Archives":
+    ) -> Self:
         """Like ``from_table``, for the files at any depth of a folder, or ``only`` some paths."""
         files = list_files(spark, folder).select(F.col("path").alias("file_path"), "byte_count")
         if only is not None:
             files = files.where(F.col("file_path").isin(*only))
-        paths = files.select("file_path").repartition(task_count(spark), "file_path")
-        return cls._unpack(files, paths, folders.to_uri(spark, folder), parts, overflow_folder)
+        spread = files.repartition(task_count(spark), "file_path")
+        return cls._unpack(spread, folders.to_uri(spark, folder), parts, overflow_folder)
 
     @classmethod
     def _unpack(
-        cls,
-        files: DataFrame,
-        work: DataFrame,
-        folder_uri: str | None,
-        parts: Sequence[str],
-        overflow_folder: str | None,
-    ) -> "Archives":
+        cls, files: DataFrame, folder_uri: str | None, parts: Sequence[str], overflow: str | None
+    ) -> Self:
         spark = files.sparkSession
-        overflow_folder = overflow_folder or _mounted_scratch(spark)
-        rows = work.where(_is_archive()).mapInArrow(
-            lambda batches: _unpack_all(batches, folder_uri, ["summary", *parts], overflow_folder),
+        overflow = overflow or _mounted_scratch(spark)
+        # Older copies carry further suffixes, as in forecast.db.gz.2.
+        files = files.withColumn("is_archive", base_name(F.col("file_path")).contains(ARCHIVE_MARK))
+        paths = files.where("is_archive").select("file_path")
+        rows = files.mapInArrow(
+            lambda batches: _unpack_all(batches, folder_uri, ["summary", *parts], overflow),
             from_arrow_schema(_ROW),
-        )
-        rows = rows.withColumns({name: F.col(name).try_cast("int") for name in schemas.MEASURES})
-        paths = files.where(_is_archive()).select("file_path")
+        ).withColumns({name: F.col(name).try_cast("int") for name in schemas.MEASURES})
         file_ids, unpacked = run_together(
             spark,
             lambda: number_rows(paths, ["file_path"], "file_id", start=0),
             lambda: materialize(rows),
         )
-        return cls(files, file_ids, unpacked)
+        return cls(file_ids, unpacked)
 
     def points(self) -> DataFrame:
         """Every point of every readable archive, as shard points."""
@@ -143,8 +142,8 @@ class Archives:
         """One archive's own dates, points and temperature tables. It must be readable."""
         own = F.col("file_path") == file_path
         summary = self._part("summary").where(own).first()
-        if summary is None or summary.problem:
-            raise UnreadableArchive(f"{file_path}: {summary.problem if summary else 'no archive'}")
+        if summary is None or summary.status != "ok":
+            raise UnreadableArchive(f"{file_path}: {summary and summary.problem or 'no archive'}")
         dates = self._part("dates").withColumnRenamed("at_date", "valid_date")
         return (
             dates.where(own).select(*schemas.DATES),
@@ -152,9 +151,13 @@ class Archives:
             self._part("facts").where(own).select(*schemas.TEMPERATURE),
         )
 
+    def readable(self) -> DataFrame:
+        """The ``file_id`` and path of the archives that could be read, empty ones included."""
+        return self._numbered("summary").where("status = 'ok'").select("file_id", "file_path")
+
     def unreadable(self) -> DataFrame:
         """The archives that gave no rows, each with its ``problem``."""
-        broken = self._numbered("summary").where(F.col("problem").isNotNull())
+        broken = self._numbered("summary").where(F.col("status") == "unreadable")
         return broken.select("file_id", "file_path", "problem")
 
     def inventory(self) -> DataFrame:
@@ -162,16 +165,9 @@ class Archives:
         day = parse_day(F.col("at_date"))
         days = self._part("dates").groupBy("file_path")
         ranges = days.agg(F.min(day).alias("first_day"), F.max(day).alias("last_day"))
-        status = F.when(~_is_archive(), "ignored").when(F.isnull("problem"), "ok")
-        return (
-            self.files.join(self._part("summary"), "file_path", "left")
-            .join(ranges, "file_path", "left")
-            .select(
-                "file_path",
-                status.otherwise("unreadable").alias("status"),
-                *("byte_count", "date_count", "point_count", "fact_count", "first_day", "last_day"),
-            )
-        )
+        counts = ("byte_count", "date_count", "point_count", "fact_count")
+        files = self._part("summary").select("file_path", "status", *counts)
+        return files.join(ranges, "file_path", "left")
 
     def _part(self, part: str) -> DataFrame:
         return self.rows.where(F.col("part") == part)
@@ -180,11 +176,6 @@ class Archives:
         return self._part(part).join(self.file_ids, "file_path")
 
 
-def _is_archive() -> Column:
-    """Older copies carry further suffixes, as in ``forecast.db.gz.2``."""
-    return base_name(F.col("file_path")).contains(ARCHIVE_MARK)
-
-
 def _mounted_scratch(spark: SparkSession) -> str | None:
     location = urlsplit(folders.to_uri(spark, new_folder(spark, "unpacked")))
     return unquote(location.path) if location.scheme == "file" else None
@@ -197,34 +188,39 @@ def _unpack_all(
     overflow_folder: str | None,
 ) -> Iterator[pa.RecordBatch]:
     root = open_folder(folder_uri) if folder_uri else None
-    for batch in batches:
-        for index, path in enumerate(batch["file_path"].to_pylist()):
-            if root is None:
-                packed = io.BytesIO(batch["content"][index].as_py())
-            else:
-                packed = root.open_input_stream(path, compression=None)
-            try:
-                with packed, open_archive(packed, overflow_folder) as database:
-                    for part in parts:
-                        yield from _stream_part(path, part, database.execute(_PARTS[part]))
-            except UnreadableArchive as failure:
-                yield _batch(path, "summary", {"problem": [str(failure)]}, 1)
-
-
-def _stream_part(path: str, part: str, cursor) -> Iterator[pa.RecordBatch]:
+    for file in (row for batch in batches for row in batch.to_pylist()):
+        label = {"part": "summary", **{name: file[name] for name in ("file_path", "byte_count")}}
+        if not file["is_archive"]:
+            yield _batch({**label, "status": "ignored"})
+            continue
+        if root is None:
+            packed = io.BytesIO(file["content"])
+        else:
+            packed = root.open_input_stream(file["file_path"], compression=None)
+        try:
+            with packed, open_archive(packed, overflow_folder) as database:
+                for part in parts:
+                    cursor = database.execute(_PARTS[part])
+                    yield from _stream_rows({**label, "part": part, "status": "ok"}, cursor)
+        except UnreadableArchive as fault:
+            yield _batch({**label, "status": "unreadable", "problem": str(fault)})
+
+
+def _stream_rows(constants: dict, cursor: sqlite3.Cursor) -> Iterator[pa.RecordBatch]:
     names = [column[0].lower() for column in cursor.description]
     done = 0
     while rows := cursor.fetchmany(BATCH_ROWS):
         columns = dict(zip(names, zip(*rows, strict=True), strict=True))
-        yield _batch(path, part, {**columns, "row_no": range(done, done + len(rows))}, len(rows))
+        yield _batch(constants, len(rows), row_no=range(done, done + len(rows)), **columns)
         done += len(rows)
 
 
-def _batch(path: str, part: str, columns: dict[str, Sequence], size: int) -> pa.RecordBatch:
-    values = [
-        pa.array(columns[field.name], field.type)
-        if field.name in columns
-        else pa.nulls(size, field.type)
-        for field in list(_ROW)[2:]
-    ]
-    return pa.record_batch([pa.repeat(path, size), pa.repeat(part, size), *values], schema=_ROW)
+def _batch(constants: dict, size: int = 1, **columns: Sequence) -> pa.RecordBatch:
+    """Rows that share some values, have their own in some columns, and are null in the rest."""
+
+    def values(field: pa.Field) -> pa.Array:
+        if field.name in columns:
+            return pa.array(columns[field.name], field.type)
+        return pa.repeat(pa.scalar(constants.get(field.name), field.type), size)
+
+    return pa.record_batch(list(map(values, _ROW)), schema=_ROW)

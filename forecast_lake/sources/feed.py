@@ -38,11 +38,11 @@ def readings(feed: DataFrame) -> DataFrame:
     return usable_revisions(feed.where(F.col("value") != ""))
 
 
-def judged_revisions(feed: DataFrame) -> DataFrame:
+def checked_revisions(feed: DataFrame) -> DataFrame:
     """All rows. A usable one is a revision; any other is kept whole in the struct ``rejected``."""
     rejected = F.when(F.isnotnull("reason"), F.struct(*FEED, "reason"))
-    judged = feed.withColumn("reason", rejection_reason()).withColumn("rejected", rejected)
-    return _as_revisions(judged)
+    checked = feed.withColumn("reason", rejection_reason()).withColumn("rejected", rejected)
+    return _as_revisions(checked)
 
 
 def _as_revisions(feed: DataFrame) -> DataFrame:

@@ -63,7 +63,7 @@ def scan_features(files: DataFrame, *carry: str) -> DataFrame:
 
 
 def check_files(files: DataFrame) -> DataFrame:
-    """Judge each snapshot as a whole, without a shuffle.
+    """Check each snapshot as a whole, without a shuffle.
 
     Adds ``reason``, the first check that the file fails. A good file has no reason and its parsed
     ``features`` in place of its body; a bad one keeps its body. Materialize the result before

@@ -78,6 +78,7 @@ class Store(ReleasedTables):
     def dated_facts(self, first_day: str = "", last_day: str = "99991231") -> DataFrame:
         """The facts of the real days in a range of ``yyyyMMdd`` texts. No other day is read."""
         dates = self.read(DATES).where(F.col("valid_date").between(first_day, last_day))
+        # A day has one row, so the calendar bounds what is collected.
         wanted = {(row.date_id,) for row in real_days(dates).collect()}
         return dated_facts(self.read(TEMPERATURE, wanted), dates)
 

@@ -12,7 +12,7 @@ pytest.register_assert_rewrite("tests.duck")
 
 @pytest.fixture(scope="session")
 def spark():
-    """A local session in a zone with summer time, on which no result may depend."""
+    """A local session that retries tasks, in a zone with summer time that must never matter."""
     settings = {
         "spark.default.parallelism": "3",
         "spark.sql.shuffle.partitions": "3",
@@ -21,7 +21,7 @@ def spark():
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*, 2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

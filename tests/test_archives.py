@@ -7,7 +7,7 @@ from datetime import date
 
 import pytest
 
-from forecast_lake.jobs.migrate import migrate_archives
+from forecast_lake.jobs.migrate import migrate_folder
 from forecast_lake.jobs.upkeep import restore_store
 from forecast_lake.operators.constraints import ConstraintError
 from forecast_lake.plans import migration
@@ -19,7 +19,7 @@ from forecast_lake.sources.lake import (
     UNREADABLE_ARCHIVES,
 )
 from forecast_lake.sources.store import STAR_TABLES
-from tests.archive_model import read_archives, real_day
+from tests.archive_model import merged_lake, read_archives, real_day
 from tests.samples import archive, database, point_blob, read_rows, rows_of, write_tree
 
 TABLES = ([(1, "20240910")], [(1, 139.75, 35.5)], [(1, 1, 20, 30)])
@@ -95,6 +95,10 @@ def test_exports_match_a_serial_read(spark, data_dir, part):
     assert rows_of(getattr(migration, f"export_archive_{part}")(spark, data_dir)) == expected
 
 
+def test_the_migrated_lake_matches_a_serial_merge(spark, data_dir):
+    assert rows_of(migration.migrate_archives(spark, data_dir)) == Counter(merged_lake(data_dir))
+
+
 def test_contributions_match_a_serial_merge(spark, data_dir):
     seen, expected = set(), Counter()
     for path, found in read_archives(data_dir).items():
@@ -133,9 +137,9 @@ def test_migration_prefers_the_lowest_path_and_reports_what_it_skips(lake, tmp_p
     folder = write_tree(tmp_path / "archives", files)
 
     with pytest.raises(ConstraintError, match="1 unreadable archives, 2 point conflicts"):
-        migrate_archives(folder, lake, strict=True)
+        migrate_folder(folder, lake, strict=True)
     assert lake.release == 0
-    result = migrate_archives(folder, lake)
+    result = migrate_folder(folder, lake)
 
     assert rows_of(lake.read_days(), *FACT_COLUMNS) == Counter(
         [

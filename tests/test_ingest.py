@@ -107,6 +107,13 @@ def test_by_issue_neither_batching_nor_replays_nor_compaction_matter(spark, stor
     assert_matches_sql(rejected, sql["quarantine_feed_rows"], odd_dir)
 
 
+def test_places_are_numbered_by_first_appearance_and_only_once(store, frame):
+    rows = feed_file(2, "bad day", MIN, (C, "1"), (B, "1")) + feed_file(1, "", MAX, (B, "n/a"))
+    for _ in range(2):
+        ingest.add_points_by_arrival(store, frame(schemas.FEED, rows))
+    assert (store.release, rows_of(store.read(POINTS))) == (1, Counter([(1, *B), (2, *C)]))
+
+
 def test_a_stopped_ingest_is_invisible_and_resumes(spark, store, frame, monkeypatch):
     one = frame(schemas.FEED, feed_file(1, "20240910", MIN, (B, "1")))
     two = frame(schemas.FEED, feed_file(2, "20240911", MIN, (A, "2"), (B, "3")))

@@ -9,10 +9,10 @@ import pytest
 from forecast_lake.analytics.downloads import target_changes
 from forecast_lake.jobs import scrape
 from forecast_lake.jobs.fetch import fetch_current
-from forecast_lake.schemas import MANIFESTS
+from forecast_lake.schemas import MANIFESTS, SNAPSHOT_FILES
 from forecast_lake.sources import downloads, landing
 from forecast_lake.sources.downloads import NOT_FOUND, DownloadLimits
-from forecast_lake.sources.service import LiveService
+from forecast_lake.sources.service import LiveService, RecordedService
 from forecast_lake.sources.store import FAILED_DOWNLOADS, REJECTED_FILES, UNREADABLE_MANIFESTS
 from tests.samples import MAX, MIN, NOON, collection, manifest, rows_of, write_tree
 
@@ -137,3 +137,17 @@ def test_a_failed_scrape_publishes_nothing_and_the_next_picks_up_its_files(
     assert store.pending(landing.list_snapshots(spark, folder)).isEmpty()
     reports = (REJECTED_FILES, UNREADABLE_MANIFESTS, FAILED_DOWNLOADS)
     assert [store.read(table).count() for table in reports] == [1, 1, 0]
+
+
+def test_repeating_a_recorded_scrape_changes_nothing(store, frame, tmp_path):
+    found, missing = (("20240909080000", "20240910000000", element) for element in (MIN, MAX))
+    polls = [(1, NOON, URL, manifest(found, missing)), (2, NOON, URL, None)]
+    files = [(5, 1, NOON, f"{'-'.join(found)}.geojson", collection((PLACE, 20)))]
+    service = RecordedService(frame(MANIFESTS, polls), frame(SNAPSHOT_FILES, files))
+
+    for _ in range(2):
+        scrape.scrape(service, str(tmp_path / "landing"), store)
+
+    assert store.release == 1
+    assert rows_of(store.facts(), "min_temp", "max_temp") == {(20, None): 1}
+    assert rows_of(store.read(FAILED_DOWNLOADS), "status") == {("missing",): 1}

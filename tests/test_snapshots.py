@@ -1,4 +1,4 @@
-"""Parsing and judging GeoJSON files. The damaged files are made up for the tests."""
+"""Parsing and checking GeoJSON files. The damaged files are made up for the tests."""
 
 import json
 import random
@@ -20,7 +20,7 @@ def scan(frame, items):
     return scan_features(frame({"body": "string"}, [(body,)])).orderBy("pos").collect()
 
 
-def test_values_are_judged_by_their_text(frame):
+def test_values_are_checked_by_their_text(frame):
     whole = {"24": 24, '"24"': 24, "24.0": 24, "12345678.0": 12345678, '"\\u0032"': 2, "-0.00": 0}
     bad = ["23.5", "2.4e1", '"n/a"', '" 24"', '"24\\n"', "1234567890", "true", "[24]", '"null"']
     expected = {text: (value, True) for text, value in {**whole, "null": None, '""': None}.items()}
