@@ -5,9 +5,10 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecast_lake.functions.times import is_real_time, seconds_between, to_day, to_time
+from forecast_lake.functions.times import seconds_between
 from forecast_lake.operators.shards import loadable_facts
 from forecast_lake.schemas import MEASURES
+from forecast_lake.sources.feed import with_issue_time
 
 # 2**16 registers give a standard error of 0.4 percent, in 64 KB per sketch.
 _LOG_REGISTERS = 16
@@ -54,16 +55,17 @@ def monthly_quantiles(facts: DataFrame) -> DataFrame:
 
 def arrival_delays(feed: DataFrame) -> DataFrame:
     """Per issue day, the longest and the typical seconds from a row's issue to its arrival."""
-    basetime = F.col("basetime")
-    delays = feed.where(is_real_time(basetime)).select(
-        to_day(basetime).alias("issue_date"),
-        seconds_between(to_time(basetime), F.col("fetched_at")).alias("delay"),
+    issued_at = F.col("issued_at")
+    delays = with_issue_time(feed).select(
+        issued_at.cast("date").alias("issue_date"),
+        seconds_between(issued_at, F.col("fetched_at")).alias("delay"),
     )
-    return delays.groupBy("issue_date").agg(
-        F.count("*").alias("row_count"),
+    per_day = delays.groupBy("issue_date").agg(
+        F.count("delay").alias("row_count"),
         F.max("delay").alias("max_delay"),
         *_quantiles("delay", {"p50": 0.5, "p90": 0.9, "p99": 0.99}),
     )
+    return per_day.where(F.col("row_count") > 0)
 
 
 def _quantiles(column: str, levels: Mapping[str, float]) -> list[Column]:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecast_lake.functions.geometry import PLACE
-from forecast_lake.functions.times import hours_between, to_day, to_time
+from forecast_lake.functions.times import hours_between, time_text, to_time
 from forecast_lake.operators.numbering import number_rows
 from forecast_lake.operators.revisions import (
     BY_ARRIVAL,
@@ -15,27 +15,27 @@ from forecast_lake.operators.revisions import (
 )
 from forecast_lake.schemas import MEASURES
 from forecast_lake.scratch import materialize
+from forecast_lake.sources.store import real_days
 
 
 def current_forecast(revisions: DataFrame) -> DataFrame:
     """The newest issue's minimum and maximum for each day and place; places get dense ids."""
     winners = winning_revisions(revisions, BY_ISSUE)
-    forecast = materialize(winners.select(_at_date(), *PLACE, *_values()))
+    forecast = materialize(winners.select(*DAY_AND_PLACE, *_values()))
     points = number_rows(forecast.select(*PLACE).distinct(), PLACE, "point_id")
     return forecast.join(points, list(PLACE)).select("at_date", "point_id", *PLACE, *MEASURES)
 
 
 def forecast_known_before(revisions: DataFrame, hours_ahead: int = 12) -> DataFrame:
     """Each day's forecast from only the files fetched ``hours_ahead`` of that day, or earlier."""
-    midnight = to_time(F.concat("valid_date", F.lit("000000")))
+    midnight = F.col("at_date").cast("timestamp_ntz")
     cut_off = midnight - F.make_dt_interval(hours=F.lit(hours_ahead))
     winners = winning_revisions(revisions.where(F.col("fetched_at") <= cut_off), BY_ISSUE)
     return winners.select(
-        _at_date(),
-        *PLACE,
+        *DAY_AND_PLACE,
         *_values(),
-        F.col("min_temp.basetime").alias("min_basetime"),
-        F.col("max_temp.basetime").alias("max_basetime"),
+        time_text(F.col("min_temp.basetime")).alias("min_basetime"),
+        time_text(F.col("max_temp.basetime")).alias("max_basetime"),
     )
 
 
@@ -49,13 +49,11 @@ def version_history(revisions: DataFrame) -> DataFrame:
         .where(~F.col("repeats"))
     )
     return starts.select(
-        _at_date(),
-        *PLACE,
-        "element",
+        *CELL,
         F.row_number().over(by_issue).alias("version"),
         "value",
-        F.col("basetime").alias("from_basetime"),
-        F.lead("basetime").over(by_issue).alias("to_basetime"),
+        time_text(F.col("basetime")).alias("from_basetime"),
+        time_text(F.lead("basetime").over(by_issue)).alias("to_basetime"),
     )
 
 
@@ -67,12 +65,10 @@ def stale_winners(revisions: DataFrame) -> DataFrame:
     )
     kept, newest = F.col("kept"), F.col("newest")
     return cells.where(kept.basetime < newest.basetime).select(
-        _at_date(),
-        *PLACE,
-        "element",
-        kept.basetime.alias("kept_basetime"),
+        *CELL,
+        time_text(kept.basetime).alias("kept_basetime"),
         kept.value.alias("kept_value"),
-        newest.basetime.alias("newest_basetime"),
+        time_text(newest.basetime).alias("newest_basetime"),
         newest.value.alias("newest_value"),
         (~kept.value.eqNullSafe(newest.value)).alias("differs"),
     )
@@ -87,20 +83,12 @@ def revisions_by_lead(readings: DataFrame) -> DataFrame:
         .where(F.col("basetime") < F.col("final.basetime"))
     )
     revision = F.col("final.value").cast("double") - F.col("value")
-    # Summing per pair of times first means that each pair is parsed once, not once per place.
-    per_target = earlier.groupBy("element", "basetime", "validtime").agg(
-        F.count("*").alias("count"),
-        F.sum(revision).alias("total"),
-        F.sum(F.abs(revision)).alias("absolute"),
-        F.sum(revision * revision).alias("squared"),
-    )
     lead = hours_between(to_time(F.col("basetime")), to_time(F.col("validtime")))
-    count = F.sum("count")
-    return per_target.groupBy("element", lead.alias("lead_hours")).agg(
-        count.alias("forecast_count"),
-        (F.sum("total") / count).alias("mean_revision"),
-        (F.sum("absolute") / count).alias("mean_abs_revision"),
-        F.sqrt(F.sum("squared") / count).alias("rms_revision"),
+    return earlier.groupBy("element", lead.alias("lead_hours")).agg(
+        F.count("*").alias("forecast_count"),
+        F.avg(revision).alias("mean_revision"),
+        F.avg(F.abs(revision)).alias("mean_abs_revision"),
+        F.sqrt(F.avg(revision * revision)).alias("rms_revision"),
     )
 
 
@@ -111,7 +99,7 @@ def pending_changes(
     winners = materialize(winning_revisions(revisions, BY_ARRIVAL))
     # Revisions fall on real days, so the calendar bounds the broadcast. Stored facts of all other
     # days are dropped in the scan.
-    touched = dates.join(winners.select("valid_date").distinct(), "valid_date", "left_semi")
+    touched = real_days(dates).join(winners.select("at_date").distinct(), "at_date", "left_semi")
     stored = (
         temperature.join(F.broadcast(touched), "date_id")
         .join(points, "point_id")
@@ -127,8 +115,7 @@ def pending_changes(
         .withColumn("new", F.struct(*revised))
         .where(~old.eqNullSafe(new))
         .select(
-            _at_date(),
-            *PLACE,
+            *DAY_AND_PLACE,
             F.when(old.isNull(), "insert").otherwise("update").alias("action"),
             old.min_temp.alias("old_min"),
             old.max_temp.alias("old_max"),
@@ -145,9 +132,5 @@ def _one_per_issue(revisions: DataFrame) -> DataFrame:
     return issues.select(*CELL, "basetime", "last.validtime", "last.value")
 
 
-def _at_date() -> Column:
-    return to_day(F.col("valid_date")).alias("at_date")
-
-
 def _values() -> list[Column]:
     return [F.col(name).value.alias(name) for name in MEASURES]

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from forecast_lake.functions.geometry import PLACE
 from forecast_lake.functions.measures import ELEMENTS, MAX_ELEMENT
-from forecast_lake.functions.times import hours_between, to_day, to_time
+from forecast_lake.functions.times import hours_between, to_time
 from forecast_lake.operators.revisions import BY_ISSUE, CELL
 from forecast_lake.scratch import materialize
 
@@ -30,8 +30,6 @@ _PLAUSIBLE_TEMPERATURE = 60
 _PLAUSIBLE_DIFFERENCE = 12
 _LONGEST_LEAD_DAYS = 10
 
-_CELL_KEY = ("at_date", *PLACE, "element")
-
 
 def revised_cells(readings: DataFrame) -> DataFrame:
     """Each cell's ``first_value`` and ``final_value``, and the ``lead_hours`` of the first."""
@@ -39,9 +37,7 @@ def revised_cells(readings: DataFrame) -> DataFrame:
     first, final = F.col("first"), F.col("final")
     cells = readings.groupBy(*CELL).agg(F.min(ranked).alias("first"), F.max(ranked).alias("final"))
     return cells.where(first.basetime < final.basetime).select(
-        to_day(F.col("valid_date")).alias("at_date"),
-        *PLACE,
-        "element",
+        *CELL,
         first.value.alias("first_value"),
         final.value.alias("final_value"),
         hours_between(to_time(first.basetime), to_time(first.validtime)).alias("lead_hours"),
@@ -62,7 +58,7 @@ def predict_final_values(cells: DataFrame, split_day: date) -> DataFrame:
         model = GeneralizedLinearRegression(family="gaussian", regParam=0.001)
         scored = _fit_and_score(described, model, features, F.col("revision"))
     predicted = F.round(F.col("first_value") + F.col("score"), 3).alias("predicted_final")
-    return scored.select(*_CELL_KEY, "first_value", "final_value", predicted)
+    return scored.select(*CELL, "first_value", "final_value", predicted)
 
 
 def predict_large_revisions(cells: DataFrame, split_day: date) -> DataFrame:
@@ -84,7 +80,7 @@ def predict_large_revisions(cells: DataFrame, split_day: date) -> DataFrame:
         model = GeneralizedLinearRegression(family="binomial", regParam=0.001, tol=0.01, maxIter=8)
         scored = _fit_and_score(described, model, features, F.col("large"))
     return scored.select(
-        *_CELL_KEY,
+        *CELL,
         "first_value",
         (F.col("large") == 1).alias("revised"),
         F.round("score", 4).alias("probability"),

@@ -1,7 +1,7 @@
 """Days written as ``yyyyMMdd`` and times written as ``yyyyMMddHHmmss``.
 
 All times share one clock without a zone, and nothing here depends on the session's time zone.
-The texts sort in time order, so most jobs never need to parse them.
+Their digits, as text or as one number, sort in time order, so most jobs never need timestamps.
 """
 
 from pyspark.sql import Column
@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from forecast_lake.functions.text import matches
 
-# The Gregorian calendar for the years 1 to 9999. A pattern is about twice as fast as Spark's date
-# parser, throws no exception for bad text, and can be used inside patterns for file names.
+# The Gregorian calendar for the years 1 to 9999. Unlike Spark's date parser, a pattern throws no
+# exception for bad text, and it can be used inside patterns for file names.
 _UP_TO_28TH = "(?:0[1-9]|1[0-2])(?:0[1-9]|1[0-9]|2[0-8])"
 _29TH_AND_30TH = "(?:0[13-9]|1[0-2])(?:29|30)"
 _31ST = "(?:0[13578]|1[02])31"
@@ -31,15 +31,47 @@ def is_real_time(text: Column) -> Column:
     return matches(text, REAL_TIME)
 
 
-def day_of(time_text: Column) -> Column:
-    """The ``yyyyMMdd`` part of a time."""
-    return F.substring(time_text, 1, 8)
+def time_number(text: Column) -> Column:
+    """Fourteen ASCII digits as one number; null for any other text."""
+    # A cast would accept a sign and white space at the ends, so both ends get a digit first.
+    enclosed = F.concat(F.lit("1"), text, F.lit("0")).try_cast("bigint")
+    return F.when(F.octet_length(text) == 14, _digits(enclosed, 1, 14))
+
+
+def is_real_time_number(number: Column) -> Column:
+    """``is_real_time`` for a time number, at a fraction of the pattern's cost.
+
+    It is worded in few operations, because the JVM does not compile very long generated methods.
+    """
+    year, month, day = _digits(number, 10, 4), _digits(number, 8, 2), _digits(number, 6, 2)
+    on_clock = (number % 100 < 60) & (number % 10**4 < 6000) & (number % 10**6 < 240000)
+    return (number >= 10**10) & on_clock & _make_day(year, month, day).isNotNull()
+
+
+def time_text(number: Column) -> Column:
+    """A time number as its fourteen digits."""
+    return F.lpad(number.cast("string"), 14, "0")
+
+
+def day_text(day: Column) -> Column:
+    """A date as ``yyyyMMdd``."""
+    return F.replace(day.cast("string"), F.lit("-"))
+
+
+def to_time(real_time: Column) -> Column:
+    """A checked time, text or number, as a timestamp without zone."""
+    return F.try_make_timestamp_ntz(*_time_fields(real_time.try_cast("bigint")))
+
+
+def day_of(real_time: Column) -> Column:
+    """The date of a checked time, text or number."""
+    return _make_day(*_time_fields(real_time.try_cast("bigint"))[:3])
 
 
 def to_day(real_day: Column) -> Column:
-    """A checked day, or the day of a checked time, as a date."""
-    parts = [real_day.substr(start, width) for start, width in ((1, 4), (5, 2), (7, 2))]
-    return F.concat_ws("-", *parts).try_cast("date")
+    """A checked day, text or number, as a date."""
+    number = real_day.try_cast("int")
+    return _make_day(_digits(number, 4, 4), _digits(number, 2, 2), _digits(number, 0, 2))
 
 
 def parse_day(text: Column) -> Column:
@@ -47,14 +79,6 @@ def parse_day(text: Column) -> Column:
     return F.when(is_real_day(text), to_day(text))
 
 
-def to_time(real_time: Column) -> Column:
-    """A checked time as a timestamp without zone."""
-    fields = ((1, 4), (5, 2), (7, 2), (9, 2), (11, 2), (13, 2))
-    return F.try_make_timestamp_ntz(
-        *[real_time.substr(start, width).try_cast("int") for start, width in fields]
-    )
-
-
 def seconds_between(start: Column, end: Column) -> Column:
     """Whole seconds on the clock from one zoneless timestamp to another, possibly negative.
 
@@ -72,3 +96,18 @@ def hours_between(start: Column, end: Column) -> Column:
 def calendar_parts(day: Column) -> dict[str, Column]:
     """The ``year``, ``month`` and ``day`` of a date, ready for ``withColumns``."""
     return {"year": F.year(day), "month": F.month(day), "day": F.dayofmonth(day)}
+
+
+def _make_day(year: Column, month: Column, day: Column) -> Column:
+    # Spark may evaluate this before the check that guards it, where ``make_date`` would raise.
+    return F.try_make_timestamp_ntz(year, month, day, *[F.lit(0)] * 3).cast("date")
+
+
+def _time_fields(number: Column) -> list[Column]:
+    fields = ((10, 4), (8, 2), (6, 2), (4, 2), (2, 2), (0, 2))
+    return [_digits(number, *field).cast("int") for field in fields]
+
+
+def _digits(number: Column, skip: int, width: int) -> Column:
+    """The ``width`` digits that come before the last ``skip``."""
+    return F.call_function("div", number, F.lit(10**skip)) % 10**width

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from forecast_lake.functions.geometry import PLACE
 from forecast_lake.functions.names import is_good_name
+from forecast_lake.functions.times import day_text
 from forecast_lake.jobs.quarantine import require_good_files
 from forecast_lake.operators.numbering import new_members
 from forecast_lake.operators.revisions import (
@@ -135,6 +136,7 @@ def merge_winners(
     ``valid_date`` of the batch, if there may be some without a revision.
     """
     table = TEMPERATURE_WITH_ORIGINS
+    winners = winners.withColumn("valid_date", day_text(F.col("at_date")))
     with store.next_release():
         revised_days = winners.select("valid_date").distinct()
         all_days = revised_days if days is None else days.select("valid_date").distinct()

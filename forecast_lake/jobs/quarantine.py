@@ -8,7 +8,7 @@ from forecast_lake.jobs.reports import write_report
 from forecast_lake.operators.constraints import ConstraintError
 from forecast_lake.schemas import FEED
 from forecast_lake.scratch import materialize
-from forecast_lake.sources.feed import rejection_reason
+from forecast_lake.sources.feed import with_reason
 from forecast_lake.sources.snapshots import bad_files, check_files
 
 
@@ -40,7 +40,7 @@ def split_feed(feed: DataFrame, location: str) -> tuple[DataFrame, DataFrame]:
     checked = (
         feed.groupBy(*FEED)
         .agg(F.count("*").alias("copies"))
-        .withColumn("reason", rejection_reason())
+        .transform(with_reason)
         .withColumns(
             {
                 "value": F.when(usable, to_degrees(F.col("value"))),

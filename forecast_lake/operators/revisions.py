@@ -1,8 +1,8 @@
 """The one-measure upsert.
 
-A *revision* sets one measure of one day and place. It has the columns ``valid_date``, ``lon``,
-``lat``, ``element`` and ``value``, and those of its origin: the ``basetime`` and ``validtime`` of
-its file, the file's ``arrival_id`` and ``fetched_at``, and its position ``pos`` in the file.
+A *revision* sets one measure of one day and place. It has the columns ``at_date``, ``lon``,
+``lat``, ``element`` and ``value``, and those of its origin: its file's ``basetime`` and
+``validtime`` as time numbers, the file's ``arrival_id`` and ``fetched_at``, and its own ``pos``.
 
 A revision of the minimum leaves the maximum alone, and a null value overwrites like any other.
 Winners therefore travel as structs: a null struct means "not revised", a null value "cleared".
@@ -15,16 +15,17 @@ from pyspark.sql import functions as F
 
 from forecast_lake.functions.measures import MEASURE_OF_ELEMENT
 
-DAY_AND_PLACE = ("valid_date", "lon", "lat")
+DAY_AND_PLACE = ("at_date", "lon", "lat")
 CELL = (*DAY_AND_PLACE, "element")
 
 ORIGIN = {
-    "basetime": "string",
-    "validtime": "string",
+    "basetime": "bigint",
+    "validtime": "bigint",
     "arrival_id": "bigint",
     "pos": "int",
     "fetched_at": "timestamp_ntz",
 }
+REVISION = (*CELL, "value", *ORIGIN)
 ORIGIN_COLUMN = {"min_temp": "min_origin", "max_temp": "max_origin"}
 
 # Ways to rank the revisions of a cell. The highest wins.

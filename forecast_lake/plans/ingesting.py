@@ -6,15 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecast_lake.functions.geometry import PLACE
-from forecast_lake.functions.times import to_day
+from forecast_lake.functions.times import time_text, to_day
 from forecast_lake.jobs import ingest
 from forecast_lake.jobs.quarantine import split_feed
 from forecast_lake.operators.constraints import flag_missing
-from forecast_lake.operators.revisions import DAY_AND_PLACE
 from forecast_lake.plans.inputs import empty_store, good_downloads, store_copy, store_tables
 from forecast_lake.schemas import MEASURES
 from forecast_lake.scratch import new_folder
-from forecast_lake.sources.store import DATES, FILE_LOG, POINTS
+from forecast_lake.sources.store import DATES, FILE_LOG, NATURAL_KEY, POINTS
 from forecast_lake.sources.tables import read_table
 
 
@@ -40,7 +39,7 @@ def upsert_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store after the feed is merged in, measure by measure; the last file to arrive wins."""
     store = store_copy(spark, data_dir)
     ingest.ingest_feed(store, read_table(spark, data_dir, "forecast_feed"))
-    return store.facts().select(*DAY_AND_PLACE, *MEASURES)
+    return store.facts().select(*NATURAL_KEY, *MEASURES)
 
 
 def rows_affected_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +71,7 @@ def backfill_by_issue(
         to_day(F.col("valid_date")).alias("at_date"),
         *PLACE,
         *MEASURES,
-        F.col("min_origin.basetime").alias("min_basetime"),
-        F.col("max_origin.basetime").alias("max_basetime"),
+        time_text(F.col("min_origin.basetime")).alias("min_basetime"),
+        time_text(F.col("max_origin.basetime")).alias("max_basetime"),
         (F.least("min_origin.fetched_at", "max_origin.fetched_at") < boundary).alias("backfilled"),
     )

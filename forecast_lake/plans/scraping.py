@@ -8,13 +8,13 @@ from forecast_lake.jobs.fetch import land_targets
 from forecast_lake.jobs.quarantine import quarantine_files
 from forecast_lake.jobs.reports import write_report
 from forecast_lake.jobs.scrape import scrape
-from forecast_lake.operators.revisions import DAY_AND_PLACE
 from forecast_lake.plans.inputs import good_downloads, store_copy
 from forecast_lake.schemas import MEASURES
 from forecast_lake.scratch import new_folder
 from forecast_lake.sources import snapshots
 from forecast_lake.sources.manifests import download_plan, scan_entries, unreadable_manifests
 from forecast_lake.sources.service import RecordedService
+from forecast_lake.sources.store import NATURAL_KEY
 from forecast_lake.sources.tables import read_documents, read_table
 
 
@@ -42,7 +42,7 @@ def scrape_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published store after a whole scrape of the recorded polls and downloads."""
     store = store_copy(spark, data_dir)
     scrape(_recording(spark, data_dir), new_folder(spark, "landing"), store)
-    return store.facts().select(*DAY_AND_PLACE, *MEASURES)
+    return store.facts().select(*NATURAL_KEY, *MEASURES)
 
 
 def reconcile_downloads(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,32 +5,17 @@ from pyspark.sql import functions as F
 
 from forecast_lake.functions.measures import ELEMENTS, is_whole, to_degrees
 from forecast_lake.functions.text import is_blank
-from forecast_lake.functions.times import day_of, is_real_time
+from forecast_lake.functions.times import day_of, is_real_time_number, time_number, to_time
+from forecast_lake.operators.revisions import REVISION
 from forecast_lake.schemas import FEED
 
 
-def _checks() -> dict[str, Column]:
-    """What a usable row must meet, in order, under the reason given to a row that does not."""
-    return {
-        "bad_time": is_real_time(F.col("basetime")) & is_real_time(F.col("validtime")),
-        "unknown_element": F.col("element").isin(*ELEMENTS),
-        "no_place": F.col("lon").isNotNull() & F.col("lat").isNotNull(),
-        "bad_value": is_blank(F.col("value")) | is_whole(F.col("value")),
-    }
-
-
-def rejection_reason() -> Column:
-    """The first check that a feed row fails; null for a usable row."""
-    return F.coalesce(
-        *[F.when(~passes.eqNullSafe(True), reason) for reason, passes in _checks().items()]
-    )
-
-
 def usable_revisions(feed: DataFrame) -> DataFrame:
     """The rows that pass all checks, as revisions. A blank value is a revision to null."""
+    rows = _with_numbers(feed, "basetime", "validtime")
     for passes in _checks().values():
-        feed = feed.where(passes)
-    return _as_revisions(feed)
+        rows = rows.where(passes)
+    return _as_revisions(rows)
 
 
 def readings(feed: DataFrame) -> DataFrame:
@@ -38,14 +23,56 @@ def readings(feed: DataFrame) -> DataFrame:
     return usable_revisions(feed.where(F.col("value") != ""))
 
 
+def with_reason(feed: DataFrame) -> DataFrame:
+    """Add ``reason``: the first check that a row fails, or null if it is usable."""
+    return _with_numbers(feed, "basetime", "validtime").select(*feed.columns, _reason())
+
+
 def checked_revisions(feed: DataFrame) -> DataFrame:
     """All rows. A usable one is a revision; any other is kept whole in the struct ``rejected``."""
     rejected = F.when(F.isnotnull("reason"), F.struct(*FEED, "reason"))
-    checked = feed.withColumn("reason", rejection_reason()).withColumn("rejected", rejected)
-    return _as_revisions(checked)
+    checked = _with_numbers(feed, "basetime", "validtime").select("*", _reason())
+    return _as_revisions(checked.withColumn("rejected", rejected), "rejected")
+
+
+def with_issue_time(feed: DataFrame) -> DataFrame:
+    """Add ``issued_at``: the ``basetime`` as a timestamp, or null if it is not a real time."""
+    issued_at = to_time(F.col("basetime_number")).alias("issued_at")
+    return _with_numbers(feed, "basetime").select(*feed.columns, issued_at)
 
 
-def _as_revisions(feed: DataFrame) -> DataFrame:
-    return feed.withColumnRenamed("snapshot_id", "arrival_id").withColumns(
-        {"valid_date": day_of(F.col("validtime")), "value": to_degrees(F.col("value"))}
-    )
+def _checks() -> dict[str, Column]:
+    """What a usable row must meet, in order, under the reason given to a row that does not."""
+    return {
+        "bad_time": F.isnotnull("basetime_number") & F.isnotnull("validtime_number"),
+        "unknown_element": F.col("element").isin(*ELEMENTS),
+        "no_place": F.isnotnull("lon") & F.isnotnull("lat"),
+        "bad_value": is_blank(F.col("value")) | is_whole(F.col("value")),
+    }
+
+
+def _reason() -> Column:
+    failures = [F.when(~passes.eqNullSafe(True), reason) for reason, passes in _checks().items()]
+    return F.coalesce(*failures).alias("reason")
+
+
+def _with_numbers(feed: DataFrame, *time_columns: str) -> DataFrame:
+    """Add ``{column}_number`` for each time; it is null unless the time is real.
+
+    Spark would move a later filter below a plain projection and parse the text again for each
+    comparison of the calendar check. It does not look into a generator, even one of a single row.
+    """
+    parsed = {f"{name}_number": time_number(F.col(name)) for name in time_columns}
+    real = [F.when(is_real_time_number(F.col(name)), F.col(name)).alias(name) for name in parsed]
+    return feed.withColumns(parsed).select(*feed.columns, F.inline(F.array(F.struct(*real))))
+
+
+def _as_revisions(rows: DataFrame, *also: str) -> DataFrame:
+    typed = {
+        "at_date": day_of(F.col("validtime_number")),
+        "value": to_degrees(F.col("value")),
+        "basetime": F.col("basetime_number"),
+        "validtime": F.col("validtime_number"),
+        "arrival_id": F.col("snapshot_id"),
+    }
+    return rows.withColumns(typed).select(*REVISION, *also)

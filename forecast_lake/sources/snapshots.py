@@ -11,8 +11,8 @@ from forecast_lake.functions import names
 from forecast_lake.functions.measures import INTEGER, WHOLE_NUMBER, measure_name
 from forecast_lake.functions.strict_json import member_json, parse_document
 from forecast_lake.functions.text import is_blank, matches
-from forecast_lake.functions.times import day_of
-from forecast_lake.operators.revisions import CELL, ORIGIN
+from forecast_lake.functions.times import day_of, time_number
+from forecast_lake.operators.revisions import REVISION
 
 # Patterns for members printed back as JSON. An unquoted 24.0 prints as 24, and only a number that
 # was written with an exponent keeps a fraction of zero.
@@ -94,7 +94,7 @@ def check_files(files: DataFrame) -> DataFrame:
 def with_target(files: DataFrame) -> DataFrame:
     """Add the fields of each file's name, and the ``valid_date`` that the file is about."""
     named = files.withColumns(names.name_fields(F.col("file_name")))
-    return named.withColumn("valid_date", day_of(F.col("validtime")))
+    return named.withColumn("valid_date", F.substring("validtime", 1, 8))
 
 
 def good_files(checked: DataFrame) -> DataFrame:
@@ -109,11 +109,17 @@ def bad_files(checked: DataFrame) -> DataFrame:
 
 def file_revisions(good: DataFrame) -> DataFrame:
     """The features of good files as revisions."""
+    typed = {
+        "at_date": day_of(F.col("validtime")),
+        "basetime": time_number(F.col("basetime")),
+        "validtime": time_number(F.col("validtime")),
+        "arrival_id": F.col("download_id"),
+    }
     return (
-        good.withColumnRenamed("download_id", "arrival_id")
+        good.withColumns(typed)
         .select("*", F.posexplode("features").alias("pos", "feature"))
         .select("*", "feature.*")
-        .select(*CELL, "value", *ORIGIN)
+        .select(*REVISION)
     )
 
 

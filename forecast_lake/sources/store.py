@@ -11,6 +11,9 @@ from forecast_lake.sources.releases import ReleasedTables, Table
 
 _ORIGINS = dict.fromkeys(ORIGIN_COLUMN.values(), f"struct<{schemas.ddl(ORIGIN)}>")
 
+# What identifies a fact outside the store, where ids mean nothing.
+NATURAL_KEY = ("valid_date", *PLACE)
+
 DATES = Table("dates", schemas.DATES, key=("date_id",))
 POINTS = Table("points", schemas.POINTS, key=("point_id",))
 TEMPERATURE = Table(

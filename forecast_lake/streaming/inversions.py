@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from forecast_lake.functions.geometry import PLACE
 from forecast_lake.functions.measures import MIN_ELEMENT
-from forecast_lake.functions.times import seconds_between, to_day, to_time
+from forecast_lake.functions.times import seconds_between, time_text, to_time
 from forecast_lake.schemas import ddl
 from forecast_lake.scratch import materialize, scratch_scope
 from forecast_lake.sources import folders
@@ -43,7 +43,7 @@ def inverted_pairs(feed: DataFrame, location: str, within_hours: int = 24) -> Da
     history, alerts = f"{location}/readings", f"{location}/alerts"
     arrivals = readings(feed).select(
         "basetime",
-        to_day(F.col("valid_date")).alias("at_date"),
+        "at_date",
         *PLACE,
         (F.col("element") == MIN_ELEMENT).alias("is_min"),
         F.col("value").alias("temp"),
@@ -62,6 +62,7 @@ def inverted_pairs(feed: DataFrame, location: str, within_hours: int = 24) -> Da
         with scratch_scope(spark):
             pairs = _pair_up(materialize(_suspects(stored, batch_no)), within_hours)
             completed = pairs.where(F.greatest("min_batch_no", "max_batch_no") == batch_no)
+            completed = completed.withColumn("basetime", time_text(F.col("basetime")))
             write_batch(completed.select(*ALERT), batch_no, alerts)
 
     run_stream(arrivals, f"{location}/checkpoint", match)

@@ -7,12 +7,11 @@ last call, and returns the whole table as stored.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from forecast_lake.functions.geometry import PLACE
 from forecast_lake.functions.names import TARGET
 from forecast_lake.functions.text import is_blank
-from forecast_lake.functions.times import is_real_time, to_day, to_time
+from forecast_lake.functions.times import time_text
 from forecast_lake.operators.revisions import BY_ISSUE, CELL
-from forecast_lake.sources.feed import readings
+from forecast_lake.sources.feed import readings, with_issue_time
 from forecast_lake.sources.manifests import is_readable, listed_targets
 from forecast_lake.streaming.runner import keep_aggregate
 
@@ -66,18 +65,15 @@ def poll_sessions(manifests: DataFrame, location: str, gap_hours: int = 8) -> Da
 
 def hourly_arrivals(feed: DataFrame, location: str, late_hours: int = 6) -> DataFrame:
     """Per hour of arrival and raw element: all rows, the blank ones, and those that came late."""
-    basetime = F.col("basetime")
-    delay = F.when(is_real_time(basetime), F.col("fetched_at") - to_time(basetime))
-    hour = F.window("fetched_at", "1 hour").start.alias("window_start")
+    late = F.col("fetched_at") - F.col("issued_at") > F.make_dt_interval(hours=F.lit(late_hours))
     counts = (
-        feed.select(hour, "element", "value", delay.alias("delay"))
+        with_issue_time(feed)
+        .withColumn("window_start", F.window("fetched_at", "1 hour").start)
         .groupBy("window_start", "element")
         .agg(
             F.count("*").alias("row_count"),
             F.count_if(is_blank(F.col("value"))).alias("blank_values"),
-            F.count_if(F.col("delay") > F.make_dt_interval(hours=F.lit(late_hours))).alias(
-                "late_rows"
-            ),
+            F.count_if(late).alias("late_rows"),
         )
     )
     return keep_aggregate(counts, ["window_start", "element"], location)
@@ -99,12 +95,10 @@ def unsettled_forecasts(feed: DataFrame, location: str, min_swing: int = 5) -> D
         )
     )
     flagged = cells.where(F.col("highest_value") - F.col("lowest_value") >= min_swing).select(
-        to_day(F.col("valid_date")).alias("at_date"),
-        *PLACE,
-        "element",
+        *CELL,
         "lowest_value",
         "highest_value",
-        F.col("latest.basetime").alias("latest_basetime"),
+        time_text(F.col("latest.basetime")).alias("latest_basetime"),
         F.col("latest.value").alias("latest_value"),
     )
-    return keep_aggregate(flagged, ["at_date", *PLACE, "element"], location)
+    return keep_aggregate(flagged, CELL, location)

@@ -45,6 +45,21 @@ def test_the_day_pattern_knows_every_leap_year_and_month_length():
         assert bool(re.fullmatch(times.REAL_DAY, text)) == exists(*fields), text
 
 
+def test_time_numbers_accept_exactly_the_times_that_the_pattern_does(evaluate):
+    leap_days = [f"{year:04d}0229000000" for year in range(10_000)]
+    days = [f"0987{month:02d}{day:02d}235959" for month in range(14) for day in range(33)]
+    good = "20241231235959"
+    misprints = [good[:n] + other + good[n + 1 :] for n in range(14) for other in "046 +-.\n\x7f２"]
+    texts = [*leap_days, *days, *misprints, "", good[1:], f"{good}0", f"２{good[3:]}"]
+
+    def if_real(text):
+        number = times.time_number(text)
+        return F.when(times.is_real_time_number(number), times.time_text(number))
+
+    expected = {text: text if re.fullmatch(times.REAL_TIME, text) else None for text in texts}
+    assert evaluate(if_real, "string", texts) == expected
+
+
 def test_only_exact_real_days_are_parsed(evaluate):
     expected = {"20240229": date(2024, 2, 29), "00010101": date.min, "15821010": date(1582, 10, 10)}
     expected |= dict.fromkeys(["20230229", "20240229\n", " 2024022", "2024011", "２０２４", "", None])

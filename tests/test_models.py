@@ -32,7 +32,6 @@ def cells_of(spark, folder):
 def split_cells(spark, data_dir):
     """The training and the held-out cells, worked out with pandas."""
     rows = readings(read_table(spark, data_dir, "forecast_feed")).toPandas()
-    rows["at_date"] = rows.valid_date.map(date.fromisoformat)
     in_order = rows.sort_values(["basetime", "validtime", "arrival_id", "pos"])
     cells = in_order.groupby(CELL, as_index=False).agg(
         first_value=("value", "first"),

@@ -5,6 +5,8 @@ import re
 import pytest
 
 from forecast_lake.plans.catalogue import named_queries
+from forecast_lake.sources.feed import checked_revisions, usable_revisions
+from forecast_lake.sources.tables import read_table
 
 # The shuffles that each query may need when nothing is small enough to broadcast by size.
 SHUFFLES = {
@@ -53,6 +55,16 @@ def test_feed_checks_reach_the_scan_and_unused_columns_stay_unread(plan_of):
     assert re.search(r"PushedFilters: .*In\(element", plan)
     assert "fetched_at" not in plan
     assert "partial_max" in plan
+    assert not re.search(r"Condition : .*concat", plan)
+
+
+def test_the_feed_checks_stay_short_enough_for_the_jvm_to_compile(spark, data_dir, capsys):
+    feed = read_table(spark, data_dir, "forecast_feed")
+    for revisions in (usable_revisions(feed), checked_revisions(feed)):
+        revisions.explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    # The limit is 8,000 bytes, and the steps that follow add to the same method.
+    assert 0 < max(map(int, sizes)) < 6000
 
 
 def test_top_lists_are_cut_before_a_day_is_shuffled(plan_of):
