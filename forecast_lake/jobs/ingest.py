@@ -5,6 +5,7 @@ add the unseen days and places, and rewrite only the days that it touches. Each
 one release, or joins the release that its caller has begun.
 """
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -38,6 +39,8 @@ from forecast_lake.sources.store import (
     Store,
 )
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Policy:
@@ -86,12 +89,13 @@ def ingest_files(
         good = snapshots.good_files(checked)
         counts = rows_affected(good, store.read(DATES), store.read(POINTS))
         winners = winning_revisions(snapshots.file_revisions(good), policy.order, whole_origin=True)
-        run_together(
+        _, ingested, rejected = run_together(
             store.spark,
             lambda: merge_winners(store, materialize(winners), policy, days=good),
             lambda: store.append_unseen(FILE_LOG, counts),
             lambda: store.append_unseen(REJECTED_FILES, snapshots.bad_files(checked)),
         )
+    log.info("%d new files were ingested and %d rejected", ingested, rejected)
 
 
 def ingest_feed(store: Store, feed: DataFrame, policy: Policy = LAST_ARRIVAL) -> None:

@@ -1,5 +1,7 @@
 """One whole scrape: poll, plan, fetch, ingest, compact and publish."""
 
+import logging
+
 from pyspark.sql import functions as F
 
 from forecast_lake.jobs.fetch import land_targets
@@ -14,6 +16,8 @@ from forecast_lake.sources.service import Service
 from forecast_lake.sources.snapshots import with_landing_path
 from forecast_lake.sources.store import FAILED_DOWNLOADS, UNREADABLE_MANIFESTS, Store
 
+log = logging.getLogger(__name__)
+
 LATEST_RUN = Policy(BY_ARRIVAL_THEN_ISSUE, across_batches=True)
 
 
@@ -32,13 +36,15 @@ def scrape(service: Service, landing_folder: str, store: Store) -> None:
         manifests = service.poll()
         plan = store.pending(with_landing_path(download_plan(manifests)))
         receipts = land_targets(service, plan, landing_folder)
-        run_together(
+        _, failed_polls, failed_downloads = run_together(
             spark,
             lambda: _ingest_pending(store, landing_folder),
             lambda: store.append_unseen(UNREADABLE_MANIFESTS, unreadable_manifests(manifests)),
             lambda: store.append_unseen(FAILED_DOWNLOADS, receipts.where("status != 'landed'")),
         )
         compact_store(store)
+    if failed_polls or failed_downloads:
+        log.warning("%d polls and %d downloads failed", failed_polls, failed_downloads)
 
 
 def _ingest_pending(store: Store, landing_folder: str) -> None:

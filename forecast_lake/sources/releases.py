@@ -11,6 +11,7 @@ are never changed or removed. There must be one writer at a time.
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Callable, Collection, Container, Iterator
 from contextlib import contextmanager
@@ -25,6 +26,8 @@ from forecast_lake.scratch import materialize
 from forecast_lake.session import small_frame, task_count
 from forecast_lake.sources import folders
 
+log = logging.getLogger(__name__)
+
 # The integer values of a table's partition columns; empty for a table without any.
 Partition = tuple[int, ...]
 
@@ -89,6 +92,7 @@ class ReleasedTables:
             if (state := self._next_state()) != before:
                 location = f"{self.root}/releases/{self.release + 1:09d}.json"
                 folders.create_text(self.spark, location, state)
+                log.info("published %s", location)
         finally:
             self._drafting = False
             self.refresh()
@@ -186,7 +190,8 @@ class ReleasedTables:
         old = self._tables.get(table.name, [])
         new = folders.find(self.spark, self.folder_of(table), _glob(table, segment))
         kept = keep(old, new)
-        self._tables[table.name] = kept + new if seen.get["rows"] or not kept else kept
+        # An empty folder is worth listing only as the sole bearer of the table's schema.
+        self._tables[table.name] = kept if kept and not seen.get["rows"] else kept + new
         return seen.get["rows"]
 
     def _next_state(self) -> str:

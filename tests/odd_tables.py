@@ -32,7 +32,7 @@ def write_odd_tables(folder: Path) -> str:
         "manifests": manifests,
         "snapshot_files": _snapshot_files(rng, [run_id for run_id, *_ in manifests]),
         "forecast_feed": _feed(rng),
-        "archive_files": [("a/forecast.db.gz", archive())],
+        "archive_files": _archives(),
         **_store(rng),
         **_shards(rng),
     }
@@ -120,6 +120,29 @@ def _feed(rng: random.Random) -> list[tuple]:
     return rows + rng.choices(rows, k=200)
 
 
+def _archives() -> list[tuple]:
+    dates = list(enumerate(["20240101", "00010101", "99991231", *BAD_DAYS]))
+    points = [(-1, 0.1 + 0.2, -1e-300), (2**40, -180.0, 90.0)]
+    values = [(None, None), ("cold", 23.5), (INT_LIMIT, INT_LIMIT + 1), (-5, b"\x00"), (1, 2)]
+    keys = list(product([0, 1, 2, 3, 4, 98, 99], [-1, 7, 2**40]))
+
+    def copy(shift: int) -> bytes:
+        facts = [(*key, *values[(n + shift) % 5]) for n, key in enumerate(keys) if n % 4 != shift]
+        return archive(dates, [(n, lon + shift, lat) for n, lon, lat in points[shift:]], facts)
+
+    return [
+        ("é/forecast.db.gz", copy(0)),
+        ("z//_forecast.db.gz.10", copy(1)),
+        ("z//_forecast.db.gz.2", copy(2)),
+        (".db.gz", archive()),
+        ("a.db.gz/notes", copy(3)),
+        ("a/FORECAST.DB.GZ", copy(3)),
+        ("a/cut-off.db.gz", copy(3)[:-9]),
+        ("a/plain.db.gz", b"no gzip"),
+        ("a/foreign.db.gz", archive(extra_sql="DROP TABLE dates")),
+    ]
+
+
 def _temperatures(rng: random.Random) -> tuple:
     def measure(low: int) -> int | None:
         odd = [None, None, None, -5, 45, INT_LIMIT, -INT_LIMIT - 1]

@@ -76,37 +76,43 @@ def test_a_copy_in_write_ahead_mode_opens_in_memory_or_beyond_it(tmp_path, memor
     assert not list(tmp_path.iterdir())
 
 
-def test_the_inventory_matches_a_serial_read(spark, data_dir):
-    readable, expected = read_archives(data_dir), Counter()
-    for path, content in read_rows(data_dir, "archive_files"):
-        status, details = "unreadable" if ".db.gz" in path else "ignored", [None] * 5
+@pytest.fixture(params=["data_dir", "odd_dir"])
+def folder(request):
+    return request.getfixturevalue(request.param)
+
+
+def test_the_inventory_matches_a_serial_read(spark, folder):
+    readable, expected = read_archives(folder), Counter()
+    for path, content in read_rows(folder, "archive_files"):
+        status = "unreadable" if ".db.gz" in path.split("/")[-1] else "ignored"
+        details = [None] * 5
         if found := readable.get(path):
             days = sorted(filter(None, map(real_day, found["dates"]))) or [None]
             counts = [len(found[part]) for part in ("dates", "points", "facts")]
             status, details = "ok", [*counts, days[0], days[-1]]
         expected[path, status, len(content), *details] += 1
-    assert rows_of(migration.archive_inventory(spark, data_dir)) == expected
+    assert rows_of(migration.archive_inventory(spark, folder)) == expected
 
 
 @pytest.mark.parametrize("part", ["facts", "points"])
-def test_exports_match_a_serial_read(spark, data_dir, part):
-    archives = read_archives(data_dir).values()
+def test_exports_match_a_serial_read(spark, folder, part):
+    archives = read_archives(folder).values()
     expected = Counter((found["file_id"], *row) for found in archives for row in found[part])
-    assert rows_of(getattr(migration, f"export_archive_{part}")(spark, data_dir)) == expected
+    assert rows_of(getattr(migration, f"export_archive_{part}")(spark, folder)) == expected
 
 
-def test_the_migrated_lake_matches_a_serial_merge(spark, data_dir):
-    assert rows_of(migration.migrate_archives(spark, data_dir)) == Counter(merged_lake(data_dir))
+def test_the_migrated_lake_matches_a_serial_merge(spark, folder):
+    assert rows_of(migration.migrate_archives(spark, folder)) == Counter(merged_lake(folder))
 
 
-def test_contributions_match_a_serial_merge(spark, data_dir):
+def test_contributions_match_a_serial_merge(spark, folder):
     seen, expected = set(), Counter()
-    for path, found in read_archives(data_dir).items():
+    for path, found in read_archives(folder).items():
         keys = [fact[:2] for fact in found["facts"] if real_day(fact[0])]
         total, kept = len(found["facts"]), len(set(keys) - seen)
         expected[found["file_id"], path, total, kept, total - len(keys), len(keys) - kept] += 1
         seen.update(keys)
-    assert rows_of(migration.archive_contributions(spark, data_dir)) == expected
+    assert rows_of(migration.archive_contributions(spark, folder)) == expected
 
 
 def test_a_store_is_restored_with_the_ids_of_its_archive(store, tmp_path):

@@ -6,8 +6,13 @@ from collections import Counter
 from datetime import date
 from itertools import pairwise, product
 
+from pyspark.sql import functions as F
+
 from forecast_lake.analytics.isotherms import band_polygons
+from forecast_lake.plans import statements
+from forecast_lake.plans.climate import isotherm_polygons
 from forecast_lake.schemas import POINTS
+from tests.duck import assert_matches_sql
 
 FACT = {"at_date": "date", "point_id": "bigint", "max_temp": "int"}
 DAY = date(2024, 7, 1)
@@ -58,3 +63,17 @@ def test_valid_polygons_cover_each_cell_once_with_its_band(frame):
         if contains(rings, *cell)
     )
     assert painted == Counter((cell, t // 5 * 5) for cell, t in readings.items() if t is not None)
+
+
+def test_each_day_and_band_of_the_store_has_the_right_area(spark, data_dir):
+    polygons = isotherm_polygons(spark, data_dir)
+    areas = polygons.groupBy("at_date", "band_from").agg(F.sum("cell_count").alias("cells"))
+    expected = """-- uses: mesh_facts
+        SELECT at_date, band_from, count(*) AS cells
+        FROM (
+            SELECT at_date, floor(avg(max_temp) / 5)::BIGINT * 5 AS band_from
+            FROM mesh_facts WHERE max_temp IS NOT NULL
+            GROUP BY at_date, round(lon * 16), round(lat * 16)
+        )
+        GROUP BY ALL"""
+    assert_matches_sql(areas, statements.complete(expected), data_dir)
