@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecast_lake.functions.geometry import PLACE
-from forecast_lake.functions.times import is_real_day
+from forecast_lake.functions.times import day_text, is_real_day
 from forecast_lake.operators.components import connected_components
 from forecast_lake.operators.constraints import audit_key, flag_missing
 from forecast_lake.operators.groups import first_per_key, with_group_totals
@@ -76,8 +76,14 @@ def dates_with_several_rows(facts: DataFrame, probe: int | None = None) -> DataF
 
 
 def preview_merge(facts: DataFrame, rows: int = 10) -> DataFrame:
-    """The first rows of the merged lake, numbered. Each task contributes only its own first."""
-    first = merge_by_key(facts).orderBy(*FACT_KEY).limit(rows)
+    """The first rows of the merged lake, numbered.
+
+    Every day has at least one row, so only the first ``rows`` days are merged.
+    """
+    days = loadable_facts(facts).select("at_date").distinct()
+    days = days.withColumn("at_date", day_text(F.col("at_date")))
+    earliest = facts.join(F.broadcast(days.orderBy("at_date").limit(rows)), "at_date", "left_semi")
+    first = merge_by_key(earliest).orderBy(*FACT_KEY).limit(rows)
     in_order = first.agg(F.sort_array(F.collect_list(F.struct(*FACT_COLUMNS))).alias("facts"))
     numbered = in_order.select(F.posexplode("facts").alias("index", "fact"))
     return numbered.select((F.col("index") + 1).alias("row_no"), "fact.*")

@@ -40,6 +40,11 @@ def landing_path(run_id: Column, file_name: Column) -> Column:
     return F.concat(run_id.cast("string"), F.lit("/"), file_name)
 
 
+def run_of(path: Column) -> Column:
+    """The run of a landing path; null for a file outside any run's folder."""
+    return F.regexp_extract(path, r"\A(-?[0-9]+)/", 1).try_cast("bigint")
+
+
 def base_name(path: Column) -> Column:
     """What follows the last slash of a path."""
     return F.substring_index(path, "/", -1)

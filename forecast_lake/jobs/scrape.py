@@ -2,8 +2,10 @@
 
 import logging
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forecast_lake.functions.names import run_of
 from forecast_lake.jobs.fetch import land_targets
 from forecast_lake.jobs.ingest import Policy, ingest_files
 from forecast_lake.jobs.upkeep import compact_store
@@ -38,7 +40,7 @@ def scrape(service: Service, landing_folder: str, store: Store) -> None:
         receipts = land_targets(service, plan, landing_folder)
         _, failed_polls, failed_downloads = run_together(
             spark,
-            lambda: _ingest_pending(store, landing_folder),
+            lambda: _ingest_pending(store, landing_folder, receipts),
             lambda: store.append_unseen(UNREADABLE_MANIFESTS, unreadable_manifests(manifests)),
             lambda: store.append_unseen(FAILED_DOWNLOADS, receipts.where("status != 'landed'")),
         )
@@ -47,8 +49,12 @@ def scrape(service: Service, landing_folder: str, store: Store) -> None:
         log.warning("%d polls and %d downloads failed", failed_polls, failed_downloads)
 
 
-def _ingest_pending(store: Store, landing_folder: str) -> None:
-    if folders.is_folder(store.spark, landing_folder):
-        pending = store.pending(landing.list_snapshots(store.spark, landing_folder))
-        of_runs = pending.where(F.isnotnull("run_id")).withColumn("download_id", F.col("run_id"))
-        ingest_files(store, landing.with_bodies(of_runs, landing_folder), LATEST_RUN)
+def _ingest_pending(store: Store, landing_folder: str, receipts: DataFrame) -> None:
+    """Ingest what was just fetched and what failed scrapes left, without listing finished runs."""
+    if not folders.is_folder(store.spark, landing_folder):
+        return
+    known_runs = store.handled_files().select(run_of(F.col("path")).alias("run_id")).distinct()
+    finished_runs = known_runs.join(receipts.select("run_id").distinct(), "run_id", "left_anti")
+    files = landing.list_snapshots(store.spark, landing_folder, skip_runs=finished_runs)
+    of_runs = files.where(F.isnotnull("run_id")).withColumn("download_id", F.col("run_id"))
+    ingest_files(store, landing.with_bodies(store.pending(of_runs), landing_folder), LATEST_RUN)

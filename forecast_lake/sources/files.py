@@ -30,21 +30,23 @@ def open_folder(uri: str) -> fs.FileSystem:
     return fs.SubTreeFileSystem(root, file_system)
 
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
+def list_files(spark: SparkSession, folder: str, skip: DataFrame | None = None) -> DataFrame:
     """The relative ``path``, ``byte_count`` and ``modified_micros`` of every file at any depth.
 
-    The subfolders are walked in parallel, and the listing is frozen, so that later steps agree on
-    it while files keep arriving. A missing folder is an error.
+    The subfolders, except those whose ``path`` is in ``skip``, are walked in parallel. The listing
+    is frozen, so that later steps agree on it while files keep arriving. A missing folder is an
+    error.
     """
     if not folders.is_folder(spark, folder):
         raise FileNotFoundError(folder)
     uri = folders.to_uri(spark, folder)
     start = spark.range(1, numPartitions=1).select(F.lit("").alias("path"))
     top = start.mapInArrow(lambda batches: _entries(uri, batches, recursive=False), _ENTRY)
-    below = (
-        top.where("is_folder")
-        .repartition(task_count(spark), "path")
-        .mapInArrow(lambda batches: _entries(uri, batches, recursive=True), _ENTRY)
+    subfolders = top.where("is_folder")
+    if skip is not None:
+        subfolders = subfolders.join(skip, "path", "left_anti")
+    below = subfolders.repartition(task_count(spark), "path").mapInArrow(
+        lambda batches: _entries(uri, batches, recursive=True), _ENTRY
     )
     return materialize(top.unionByName(below).where(~F.col("is_folder")).drop("is_folder"))
 

@@ -7,22 +7,26 @@ A folder knows the order of arrival only from modification times, so these serve
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecast_lake.functions.names import SNAPSHOT_SUFFIX, base_name
+from forecast_lake.functions.names import SNAPSHOT_SUFFIX, base_name, run_of
 from forecast_lake.sources import folders
 from forecast_lake.sources.files import list_files, read_files
 from forecast_lake.sources.snapshots import only_snapshots, with_landing_path
 
 
 def list_snapshots(
-    spark: SparkSession, folder: str, arrivals: DataFrame | None = None
+    spark: SparkSession,
+    folder: str,
+    arrivals: DataFrame | None = None,
+    skip_runs: DataFrame | None = None,
 ) -> DataFrame:
     """The snapshots at any depth of a landing folder, without their bodies.
 
     ``arrivals`` is an optional log with ``run_id``, ``file_name``, ``download_id`` and
     ``fetched_at``. For the files it knows it replaces the modification times, which do not
-    survive a copy of the folder.
+    survive a copy of the folder. The folders of the ``run_id`` values in ``skip_runs`` stay shut.
     """
-    listing = list_files(spark, folder)
+    skip = None if skip_runs is None else skip_runs.selectExpr("CAST(run_id AS string) AS path")
+    listing = list_files(spark, folder, skip)
     files = only_snapshots(listing.select(*_description(F.col("path"), F.col("modified_micros"))))
     if arrivals is None:
         return files
@@ -65,7 +69,7 @@ def _description(path: Column, modified_micros: Column) -> list[Column]:
     epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
     return [
         path.alias("path"),
-        F.regexp_extract(path, r"\A(-?[0-9]+)/", 1).try_cast("bigint").alias("run_id"),
+        run_of(path).alias("run_id"),
         base_name(path).alias("file_name"),
         modified_micros.alias("download_id"),
         (epoch + F.expr("INTERVAL '0.000001' SECOND") * modified_micros).alias("fetched_at"),

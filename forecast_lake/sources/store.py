@@ -85,10 +85,14 @@ class Store(ReleasedTables):
         wanted = {(row.date_id,) for row in real_days(dates).collect()}
         return dated_facts(self.read(TEMPERATURE, wanted), dates)
 
-    def pending(self, files: DataFrame) -> DataFrame:
-        """The files, known by ``path``, that have been neither ingested nor set aside."""
+    def handled_files(self) -> DataFrame:
+        """The ``path`` of every file that has been ingested or set aside."""
         ingested, rejected = (self.read(it).select("path") for it in (FILE_LOG, REJECTED_FILES))
-        return files.join(ingested.unionByName(rejected), "path", "left_anti")
+        return ingested.unionByName(rejected)
+
+    def pending(self, files: DataFrame) -> DataFrame:
+        """Those of the files, known by ``path``, that have not been handled yet."""
+        return files.join(self.handled_files(), "path", "left_anti")
 
 
 def declared_keys(

@@ -12,7 +12,7 @@ from forecast_lake.operators.constraints import ConstraintError
 from forecast_lake.session import run_together
 from forecast_lake.sources import files
 from forecast_lake.sources.store import DATES, TEMPERATURE, Store
-from tests.samples import rows_of
+from tests.samples import rows_of, write_tree
 
 
 def local(location: str) -> Path:
@@ -32,6 +32,12 @@ def test_files_of_any_name_and_size_survive_a_round_trip(spark, frame, tmp_path)
     assert rows_of(read, "path", "byte_count", "content") == expected
 
 
+def test_a_listing_can_skip_subfolders(spark, frame, tmp_path):
+    folder = write_tree(tmp_path, {"1/a": "", "2/a": "", "2/1/a": ""})
+    listing = files.list_files(spark, folder, skip=frame({"path": "string"}, [("1",)]))
+    assert rows_of(listing, "path") == Counter([("2/a",), ("2/1/a",)])
+
+
 def test_a_missing_folder_is_an_error_not_an_empty_listing(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         files.list_files(spark, str(tmp_path / "missing"))
