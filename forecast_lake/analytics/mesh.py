@@ -79,11 +79,10 @@ def fill_holes(
     holes = facts.where(F.isnull("max_temp")).join(points, "point_id", "left_semi")
     unfilled = holes.select(*FACT_KEY)
     edge = facts.where(F.isnotnull("max_temp")).select(*FACT_KEY, F.col("max_temp").alias("value"))
-    filled = []
+    summaries = F.sum("value").alias("total"), F.count("*").alias("weight")
+    filled, edge_size = [], None
     for step in range(1, max_steps + 1):
-        sums = near.per_block(
-            edge, ["at_date"], F.sum("value").alias("total"), F.count("*").alias("weight")
-        )
+        sums = near.per_block(edge, ["at_date"], *summaries, row_count=edge_size)
         progress = Observation()
         attempt = materialize(
             unfilled.join(near.in_reach, "point_id")
@@ -92,10 +91,10 @@ def fill_holes(
             .agg((F.sum("total") / F.sum("weight")).alias("value"))
             .observe(progress, F.count("*").alias("tried"), F.count("value").alias("filled"))
         )
-        edge = attempt.where(F.isnotnull("value"))
+        edge, edge_size = attempt.where(F.isnotnull("value")), progress.get["filled"]
         unfilled = attempt.where(F.isnull("value")).drop("value")
         filled.append(edge.withColumn("fill_round", F.lit(step)))
-        if progress.get["filled"] in (0, progress.get["tried"]):
+        if edge_size in (0, progress.get["tried"]):
             break
     return (
         reduce(DataFrame.unionByName, filled)

@@ -17,6 +17,7 @@ from forecast_lake.scratch import materialize
 
 BLOCK = ("depth", "block")
 
+_BROADCAST_ROWS = 100_000
 _BLOCKS_PER_REACH = 6
 _SPLITS_PER_AXIS = 4
 _AXES = (("lon", "west", "east"), ("lat", "south", "north"))
@@ -34,13 +35,18 @@ class Neighbourhoods:
     members: DataFrame
     in_reach: DataFrame
 
-    def per_block(self, facts: DataFrame, by: list[str], *summaries: Column) -> DataFrame:
+    def per_block(
+        self, facts: DataFrame, by: list[str], *summaries: Column, row_count: int | None = None
+    ) -> DataFrame:
         """Aggregate rows about points by block, before they are fanned out to neighbours.
 
         The result is written, so that Spark can split the join of a crowded block to its points.
+        If the facts have a known, small ``row_count``, it is broadcast instead.
         """
-        by_block = facts.join(self.members, "point_id").groupBy(*by, *BLOCK)
-        return materialize(by_block.agg(*summaries))
+        by_block = facts.join(self.members, "point_id").groupBy(*by, *BLOCK).agg(*summaries)
+        if row_count is not None and row_count <= _BROADCAST_ROWS:
+            return F.broadcast(by_block)
+        return materialize(by_block)
 
     def connect(self, nodes: DataFrame) -> DataFrame:
         """Label chains of neighbours among ``nodes``, which are ``point_id`` values per ``graph``.
