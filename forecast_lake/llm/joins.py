@@ -74,3 +74,18 @@ def join_counted(
     )
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
     return salted.drop("_parts").join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def most_frequent(counts: DataFrame, limit: int) -> DataFrame:
+    """At most ``limit`` rows of a stored table, those above a cut-off of its column ``count``.
+
+    The cut-off comes from the histogram of counts. Counts that add up to N have fewer than
+    ``sqrt(2 N)`` different values, so the histogram is small for any corpus.
+    """
+    histogram = counts.groupBy("count").agg(F.count("*").alias("rows")).toArrow().to_pydict()
+    rows_so_far = 0
+    for count, rows in sorted(zip(histogram["count"], histogram["rows"]), reverse=True):
+        rows_so_far += rows
+        if rows_so_far > limit:
+            return counts.where(F.col("count") > count)
+    return counts

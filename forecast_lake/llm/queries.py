@@ -3,10 +3,16 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecast_lake.llm.expressions import text_or_empty
+from forecast_lake.llm.decontamination import find_contamination
+from forecast_lake.llm.expressions import fold_of, text_or_empty
+from forecast_lake.llm.jaccard_join import Similarity, near_duplicate_groups
+from forecast_lake.llm.language_model import score_texts, train_language_model
 from forecast_lake.llm.line_dedup import drop_boilerplate
+from forecast_lake.llm.piece_model import PieceModel
+from forecast_lake.llm.quality_classifier import classify, labelled_sample, train_classifier
 from forecast_lake.llm.quality_rules import STATISTICS, apply_quality_rules
 from forecast_lake.llm.secret_scan import DETECTORS, scan_secrets
+from forecast_lake.llm.sentence_pieces import encode_texts
 from forecast_lake.llm.sharding import assign_shards
 from forecast_lake.llm.url_filter import filter_urls, is_junk_page
 
@@ -76,3 +82,51 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         listed(F.col("secrets")).alias("spans"),
         *counts("status", "live", "example"),
     )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log probability under a trigram model of six sevenths of the corpus."""
+    docs, held_out = read(spark, data_dir), fold_of("doc_id", 7).eqNullSafe(2)
+    model = train_language_model(docs.where(~held_out))
+    return score_texts(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def sentence_piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SentencePiece ids, and whether they decode to its text again."""
+    encoded = encode_texts(read(spark, data_dir).select("doc_id", "text"), PieceModel.load())
+    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group under a Jaccard similarity of 0.85 on four-word shingles."""
+    groups = near_duplicate_groups(read(spark, data_dir), Similarity(words=4, percent=85))
+    return groups.select("doc_id", "n_shingles", "component_id", "representative_id")
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each document's words lie in passages of benchmark items, and of which."""
+    return find_contamination(read(spark, data_dir), read(spark, data_dir, "benchmark")).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+        "longest_match",
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be good, learnt from four fifths of the labels."""
+    docs, held_out = read(spark, data_dir), fold_of("doc_id", 5).eqNullSafe(0)
+    labels = read(spark, data_dir, "labels").where(~held_out)
+    scored = classify(docs, train_classifier(labelled_sample(docs, labels)))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
