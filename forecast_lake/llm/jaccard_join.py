@@ -115,7 +115,7 @@ class _Join:
         members = _pools(represented.where(F.col("representative_id") == F.col("key.doc_id")))
         load = F.greatest(F.col("size") / similarity.block_shingles, F.lit(1 / _MAX_BLOCK_DOCUMENTS))
         members = materialize(members.select("pool", "key", F.least(load, F.lit(1)).alias("load")))
-        wanted = materialize(members.select("key").distinct())
+        wanted = members.select("key").distinct().hint("shuffle_hash")
         texts = materialize(texts.join(wanted, "key", "left_semi").distinct())
         return cls(similarity, represented.select("key", "size", "representative_id"), members, texts)
 

@@ -41,12 +41,13 @@ def with_findings(
     """Add ``columns(found)`` to each row, where ``found`` is its row of ``findings`` or null.
 
     ``findings`` has at most one row per ``key``. Its columns reach ``columns`` as one struct, so
-    they cannot clash with those of ``rows``.
+    they cannot clash with those of ``rows``. It grows with the corpus and is never broadcast; a
+    hash join spares the texts a sort.
     """
     key_name, found = free_name(rows, "_key"), free_name(rows, "_found")
     values = [name for name in findings.columns if name != "key"]
     packed = findings.select(F.col("key").alias(key_name), F.struct(*values).alias(found))
-    joined = rows.withColumn(key_name, key).join(packed, key_name, "left")
+    joined = rows.withColumn(key_name, key).join(packed.hint("shuffle_hash"), key_name, "left")
     return joined.withColumns(columns(F.col(found))).drop(key_name, found)
 
 
@@ -73,7 +74,7 @@ def join_counted(
         "_salt", F.pmod(F.xxhash64(spread), F.coalesce("_parts", F.lit(1)))
     )
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
-    return salted.drop("_parts").join(copies, [*keys, "_salt"], how).drop("_salt")
+    return salted.drop("_parts").join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def most_frequent(counts: DataFrame, limit: int) -> DataFrame:
