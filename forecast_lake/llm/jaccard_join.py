@@ -24,8 +24,8 @@ from forecast_lake.llm.expressions import text_or_empty
 from forecast_lake.llm.joins import hash_of, join_counted, with_findings
 from forecast_lake.llm.shingles import set_profiles, shingle_sets
 from forecast_lake.llm.signature_tree import similar_sets
+from forecast_lake.llm.stored import stored
 from forecast_lake.operators.components import connected_components
-from forecast_lake.scratch import materialize
 from forecast_lake.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -67,7 +67,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The unchanged rows that have the smallest id of their group in ``near_duplicate_groups``."""
     beaten = _groups(docs, similarity).where(F.col("doc_id") != F.col("component_id"))
-    beaten = materialize(beaten.select("key", F.lit(True).alias("beaten")).distinct())
+    beaten = stored(beaten.select("key", F.lit(True).alias("beaten")).distinct())
     packed = docs.select(_key().alias("key"), F.struct("*").alias("row"))
     judged = with_findings(packed, F.col("key"), beaten, lambda found: {"stays": found.isNull()})
     return judged.where("stays").select("row.*")
@@ -101,9 +101,9 @@ class _Join:
     @classmethod
     def prepare(cls, docs: DataFrame, similarity: Similarity) -> "_Join":
         texts = docs.select(_key().alias("key"), text_or_empty().alias("text"))
-        profiles = materialize(set_profiles(texts, similarity.words, similarity.percent))
+        profiles = stored(set_profiles(texts, similarity.words, similarity.percent))
         linkable = (F.col("size") > 0) & F.col("key.doc_id").isNotNull()
-        copies = materialize(
+        copies = stored(
             profiles.groupBy("fingerprint")
             .agg(F.min(F.when(linkable, F.col("key.doc_id"))).alias("first"), F.count("*").alias("n"))
             .where("n > 1")
@@ -114,9 +114,9 @@ class _Join:
 
         members = _pools(represented.where(F.col("representative_id") == F.col("key.doc_id")))
         load = F.greatest(F.col("size") / similarity.block_shingles, F.lit(1 / _MAX_BLOCK_DOCUMENTS))
-        members = materialize(members.select("pool", "key", F.least(load, F.lit(1)).alias("load")))
+        members = stored(members.select("pool", "key", F.least(load, F.lit(1)).alias("load")))
         wanted = members.select("key").distinct().hint("shuffle_hash")
-        texts = materialize(texts.join(wanted, "key", "left_semi").distinct())
+        texts = stored(texts.join(wanted, "key", "left_semi").distinct())
         return cls(similarity, represented.select("key", "size", "representative_id"), members, texts)
 
     def links(self, tiles: DataFrame) -> DataFrame:
@@ -158,12 +158,12 @@ def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
     blocks = F.col("blocks")
     deals = [deal * blocks + F.pmod(F.xxhash64("key", F.lit(deal)), blocks) for deal in range(2)]
     tiles = F.when(blocks > 1, F.array(*deals)).otherwise(F.array(F.lit(0)))
-    links = materialize(join.links(members.withColumn("tile", F.explode(tiles))))
+    links = stored(join.links(members.withColumn("tile", F.explode(tiles))))
     components = _components(links)
 
-    large = materialize(members.where(blocks > 1).select("pool", "key", "load", "group"))
+    large = stored(members.where(blocks > 1).select("pool", "key", "load", "group"))
     if not large.isEmpty():
-        grouped = materialize(_relabel(large, "group", components))
+        grouped = stored(_relabel(large, "group", components))
         counts = grouped.groupBy("pool", "group").count()
         main = counts.groupBy("pool").agg(
             F.sum("count").alias("n"), F.max(F.struct("count", "group"))["group"].alias("main")
@@ -171,7 +171,7 @@ def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
         marked = _with_pool(grouped, main).withColumn("settled", F.col("group") == F.col("main"))
         components = _components(links.unionByName(join.links(_covering_tiles(marked))))
 
-    rows = materialize(join.rows.withColumn("component_id", F.col("representative_id")))
+    rows = stored(join.rows.withColumn("component_id", F.col("representative_id")))
     return _relabel(rows, "component_id", components).select(
         "key", "key.doc_id", F.col("size").alias("n_shingles"), "representative_id", "component_id"
     )
@@ -185,21 +185,21 @@ def _pools(sets: DataFrame) -> DataFrame:
     tokens. So each set names its most frequent remaining token as its home, and tokens whose
     holders have the same homes form one pool.
     """
-    sets = materialize(sets.select("key", "size", "spare", "prefix"))
+    sets = stored(sets.select("key", "size", "spare", "prefix"))
     tokens = sets.select("key", "size", "spare", F.explode("prefix").alias("token"))
-    shared = materialize(tokens.groupBy("token").count().where("count > 1"))
+    shared = stored(tokens.groupBy("token").count().where("count > 1"))
     ranked = (
         join_counted(tokens, shared, ["token"], count="count", spread=F.col("key"))
         .groupBy("key", "size", "spare")
         .agg(F.sort_array(F.collect_list(F.struct("count", "token")))["token"].alias("tokens"))
     )
     n_kept = (F.size("tokens") - F.col("spare")).cast("int")
-    holders = materialize(
+    holders = stored(
         ranked.where(n_kept > 0)
         .withColumn("home", F.element_at("tokens", n_kept))
         .select("key", "size", "home", F.explode(F.slice("tokens", 1, n_kept)).alias("token"))
     )
-    pools = materialize(
+    pools = stored(
         holders.groupBy("token", "home")
         .count()
         .groupBy("token")
@@ -234,18 +234,18 @@ def _covering_tiles(members: DataFrame) -> DataFrame:
 
 def _with_pool(members: DataFrame, facts: DataFrame) -> DataFrame:
     """Members with the ``facts`` of their pool, among which ``n`` counts its members."""
-    joined = join_counted(members, materialize(facts), ["pool"], count="n", spread=F.col("key"))
+    joined = join_counted(members, stored(facts), ["pool"], count="n", spread=F.col("key"))
     return joined.drop("n")
 
 
 def _components(links: DataFrame) -> DataFrame:
     edges = links.select(F.lit(0), "doc_id", "other_id").toDF("graph", "node", "other")
-    return materialize(connected_components(edges).drop("graph"))
+    return stored(connected_components(edges).drop("graph"))
 
 
 def _relabel(rows: DataFrame, name: str, components: DataFrame) -> DataFrame:
     """Replace the id in column ``name`` with that of its component, if it has any link."""
     rows = rows.withColumn("node", F.col(name))
-    used = materialize(rows.groupBy("node").count().join(components, "node"))
+    used = stored(rows.groupBy("node").count().join(components, "node"))
     joined = join_counted(rows, used, ["node"], count="count", spread=F.col("key"), how="left")
     return joined.withColumn(name, F.coalesce("component", name)).drop("node", "count", "component")

@@ -33,8 +33,9 @@ from forecast_lake.llm.ngram_trie import (
     save_arrays,
 )
 from forecast_lake.llm.packets import deal, pack, unpack, unpack_all
+from forecast_lake.llm.stored import stored
 from forecast_lake.llm.words import extend, mix, offsets_of, split_words, text_blocks
-from forecast_lake.scratch import materialize, new_folder
+from forecast_lake.scratch import new_folder
 from forecast_lake.session import ship_with_tasks
 from forecast_lake.sources import folders
 from forecast_lake.sources.files import in_portions
@@ -135,7 +136,7 @@ def train_language_model(
         prefixes, followers = _cold_followers(grams, hot)
         return pa.table({"shard": [shard], "prefixes": [prefixes], "followers": [followers]})
 
-    built = materialize(
+    built = stored(
         texts.mapInArrow(count, "shard bigint, grams binary")
         .groupBy("shard")
         .applyInArrow(build, "shard bigint, prefixes array<bigint>, followers array<bigint>")
@@ -198,7 +199,7 @@ def _word_counts(texts: DataFrame) -> DataFrame:
             yield pa.record_batch({"hash": words.view(np.int64), "count": counts})
 
     counts = texts.mapInArrow(count, "hash bigint, count bigint")
-    return materialize(counts.groupBy("hash").agg(F.sum("count").alias("count")))
+    return stored(counts.groupBy("hash").agg(F.sum("count").alias("count")))
 
 
 def _lay_out(
