@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from forecast_lake.llm.expressions import constant_array, let
 from forecast_lake.llm.piece_model import NEVER, PieceModel
+from forecast_lake.scratch import materialize
 
+_ENDING_CHARS = 4
 _UNKNOWN_PENALTY = 10.0
 
 
@@ -25,13 +27,19 @@ def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
     Work grows with the square of a word's length. The piece table is broadcast, since the model
     fixes its size; rows that are already partitioned by ``word`` are not shuffled again.
     """
-    pieces = words.sparkSession.createDataFrame(model.piece_table())
-    longest = max(map(len, model.pieces.values()))
+    pieces = materialize(words.sparkSession.createDataFrame(model.piece_table()).coalesce(1))
     start, end = F.col("start"), F.col("end")
+
+    # The longest piece with each ending bounds the substrings that are worth looking up.
+    ending = F.right("piece", F.lit(_ENDING_CHARS)).alias("ending")
+    reaches = pieces.groupBy(ending).agg(F.max(F.length("piece")).alias("reach"))
+    reach = F.least(F.coalesce("reach", F.lit(_ENDING_CHARS - 1)), end)
     substrings = (
         words.withColumn("end", F.explode(F.sequence(F.lit(1), F.length("word"))))
-        .withColumn("start", F.explode(F.sequence(F.greatest(end - longest, F.lit(0)), end - 1)))
-        .withColumn("piece", F.substring("word", start + 1, end - start))
+        .withColumn("ending", F.when(end >= _ENDING_CHARS, _between(end - _ENDING_CHARS, end)))
+        .join(F.broadcast(reaches), "ending", "left")
+        .withColumn("start", F.explode(F.sequence(end - reach, end - 1)))
+        .withColumn("piece", _between(start, end))
     )
     # A character that is no piece stays as an edge without an id.
     edges = substrings.join(F.broadcast(pieces), "piece", "left").where(
@@ -39,66 +47,86 @@ def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
     )
     edge = F.struct("end", "start", *pieces.drop("piece").columns)
     lattices = edges.groupBy(*words.columns).agg(F.sort_array(F.collect_list(edge)).alias("edges"))
-    fold = _merge_order_path if model.is_bpe else _highest_score_path
-    return lattices.select(*words.columns, fold(F.col("edges"), model).alias("ids"))
 
+    def segment(lattice: Column) -> Column:
+        best = _merge_order_edges(lattice) if model.is_bpe else _highest_score_edges(lattice, model)
+        return _trace_back(lattice, best, model)
+
+    return lattices.withColumn("ids", let(F.transform("edges", _numbered), segment)).drop("edges")
+
+
+def _between(start: Column, end: Column) -> Column:
+    return F.substring("word", start + 1, end - start)
+
+
+def _numbered(edge: Column, number: Column) -> Column:
+    """An edge with its place in the lattice, and its ends unpacked since folds read them often."""
+    ends = [edge[name].alias(name) for name in ("start", "end")]
+    return F.struct(number.alias("number"), *ends, edge.alias("piece"))
 
-def _highest_score_path(edges: Column, model: PieceModel) -> Column:
-    """Viterbi for a unigram model. Of paths that tie, the one with the longer last piece wins."""
-    unknown_score = min(model.scores[i] for i in model.pieces) - _UNKNOWN_PENALTY
 
-    def path(score: Column, ids: Column) -> Column:
-        return F.array(F.struct(score.alias("score"), ids.alias("ids")))
+def _highest_score_edges(edges: Column, model: PieceModel) -> Column:
+    """Viterbi for a unigram model: per character, the edge that ends the best path to it.
+
+    Of paths that tie, the one with the longer last piece wins.
+    """
+    unknown_score = min(model.scores[i] for i in model.pieces) - _UNKNOWN_PENALTY
 
     def relax(best: Column, edge: Column) -> Column:
-        before = best[edge["start"]]
-        score = before["score"] + F.coalesce(edge["score"], F.lit(unknown_score))
-        longer = path(score, F.concat(before["ids"], _ids_of(edge, model)))
-        beaten = F.get(best, edge["end"])["score"] >= score
-        return F.when(beaten, best).otherwise(F.concat(F.slice(best, 1, edge["end"]), longer))
+        so_far = F.coalesce(F.get(best, edge["start"] - 1)["score"], F.lit(0.0))
+        score = so_far + F.coalesce(edge["piece"]["score"], F.lit(unknown_score))
+        better = F.array(F.struct(score.alias("score"), edge["number"].alias("edge")))
+        beaten = F.get(best, edge["end"] - 1)["score"] >= score
+        return F.when(beaten, best).otherwise(F.concat(F.slice(best, 1, edge["end"] - 1), better))
 
-    empty = path(F.lit(0.0), F.array()).cast("array<struct<score: double, ids: array<int>>>")
-    return F.element_at(F.aggregate(edges, empty, relax), -1)["ids"]
+    empty = F.array().cast("array<struct<score: double, edge: int>>")
+    return F.aggregate(edges, empty, relax)["edge"]
 
 
-def _merge_order_path(edges: Column, model: PieceModel) -> Column:
-    """Viterbi for a BPE model, in which exactly one path to each position is possible."""
+def _merge_order_edges(edges: Column) -> Column:
+    """Viterbi for a BPE model: per character, the edge that ends the one possible path to it."""
     lone = constant_array([{"made": -1, "lasts": NEVER}], "struct<made: int, lasts: int>")
 
-    def fold(merges: Column) -> Column:
-        def relax(best: Column, edge: Column) -> Column:
-            cut = edge["start"]
-            before, head = best[cut], F.coalesce(edge["head"], lone)
+    def relax(best: Column, edge: Column) -> Column:
+        cut = edge["start"]
+        before = best[cut - 1]
+
+        def reaches_across(number: Column) -> Column:
+            merge = edges[number]
+            left = F.get(F.coalesce(edges[before]["piece"]["tail"], lone), cut - merge["start"] - 1)
+            right = F.get(edge["piece"]["head"], merge["end"] - cut - 1)
+            spans_cut = (merge["start"] < cut) & (merge["end"] > cut)
+            return spans_cut & _would_merge(left, right, merge["piece"]["rank"])
+
+        # Edges are in order of their ends, so any merge across the cut lies between the two pieces.
+        # A single character comes last, and is right if no longer piece was.
+        crossed = F.exists(F.sequence(before, edge["number"], F.lit(1)), reaches_across)
+        is_open = F.size(best) < edge["end"]
+        taken = is_open & ((edge["end"] - cut == 1) | (cut == 0) | ~crossed)
+        return F.when(taken, F.concat(best, F.array(edge["number"]))).otherwise(best)
+
+    return F.aggregate(edges, F.array().cast("array<int>"), relax)
 
-            def reaches_across(merge: Column) -> Column:
-                left = F.get(before["tail"], cut - merge["start"] - 1)
-                right = F.get(head, merge["end"] - cut - 1)
-                spans_cut = (merge["start"] < cut) & (merge["end"] > cut)
-                both = spans_cut & right.isNotNull() & left.isNotNull()
-                return both & _would_merge(left, right, merge["rank"])
 
-            longer = F.struct(
-                F.coalesce(edge["tail"], lone).alias("tail"),
-                F.concat(before["ids"], _ids_of(edge, model)).alias("ids"),
-            )
-            ruled_out = (F.size(best) > edge["end"]) | F.exists(merges, reaches_across)
-            return F.when(ruled_out, best).otherwise(F.concat(best, F.array(longer)))
+def _trace_back(edges: Column, best: Column, model: PieceModel) -> Column:
+    """The ids along the best path to a word's end, given the last edge of each best path."""
 
-        state = "struct<tail: array<struct<made: int, lasts: int>>, ids: array<int>>"
-        empty = constant_array([{"tail": [], "ids": []}], state)
-        return F.element_at(F.aggregate(edges, empty, relax), -1)["ids"]
+    def prepend(path: Column, number: Column) -> Column:
+        fits = (F.size(path) == 0) | (edges[number]["end"] == edges[F.get(path, 0)]["start"])
+        return F.when(fits, F.concat(F.array(number), path)).otherwise(path)
 
-    return let(F.filter(edges, lambda edge: edge["end"] - edge["start"] > 1), fold)
+    path = F.aggregate(F.reverse(best), F.array().cast("array<int>"), prepend)
+    return F.flatten(F.transform(path, lambda number: _ids_of(edges[number]["piece"], model)))
 
 
 def _would_merge(left: Column, right: Column, rank: Column) -> Column:
     """Whether two adjacent symbols exist at one time and merge before either is used otherwise.
 
-    Of merges with the same rank, the leftmost comes first.
+    Either may be null, for no symbol. Of merges with the same rank, the leftmost comes first.
     """
     return (
-        (rank < left["lasts"])
-        & (rank <= right["lasts"])
+        (rank <= F.coalesce(right["lasts"], F.lit(-1)))
+        & (rank < F.coalesce(left["lasts"], F.lit(-1)))
         & (left["made"] <= F.greatest(right["made"], right["lasts"]))
         & (right["made"] < F.greatest(left["made"], left["lasts"]))
     )
@@ -108,7 +136,7 @@ def _ids_of(edge: Column, model: PieceModel) -> Column:
     """An edge's id; for an unknown character, those of its bytes or else the unknown id."""
     unknown = F.array(F.lit(model.unknown_id))
     if model.byte_ids:
-        digits = F.hex(F.substring("word", edge["end"], F.lit(1)))
+        digits = F.hex(_between(edge["start"], edge["end"]))
         unknown = F.transform(
             F.regexp_extract_all(digits, F.lit(".."), 0),
             lambda byte: constant_array(model.byte_ids, "int")[F.conv(byte, 16, 10).cast("int")],

@@ -61,10 +61,9 @@ class PieceModel:
         names = [processor.id_to_piece(i) for i in range(len(types))]
         pieces = {i: names[i].replace(SPACE, " ") for i, t in enumerate(types) if t == _NORMAL}
         byte_of = {i: int(name[3:5], 16) for i, name in enumerate(names) if processor.is_byte(i)}
-        surfaces = [
-            bytes([byte_of[i]]) if i in byte_of else (pieces.get(i) or processor.decode([i])).encode()
-            for i in range(len(types))
-        ]
+        surfaces = [(pieces.get(i) or processor.decode([i])).encode() for i in range(len(types))]
+        for i, byte in byte_of.items():
+            surfaces[i] = bytes([byte])
         return cls(
             proto=proto,
             is_bpe=kind == _BPE,
@@ -82,7 +81,7 @@ class PieceModel:
         For BPE it has the ``rank`` of the merge that makes it, and the symbols that stand at its
         ``head`` and ``tail`` while it is merged from characters, indexed by length less one. A
         symbol is ``made`` once merges up to some rank are done, and ``lasts`` through merges up
-        to another. Pieces that BPE can never produce are left out.
+        to another. Single characters need neither, and pieces that BPE cannot produce are left out.
         """
         if not self.is_bpe:
             scores = [self.scores[i] for i in self.pieces]
@@ -102,8 +101,10 @@ class PieceModel:
         )
 
 
-def _end_symbols(piece: str, ranks: dict[str, int]) -> tuple[list, list] | None:
+def _end_symbols(piece: str, ranks: dict[str, int]) -> tuple[list | None, list | None] | None:
     """Merge a piece from its characters, and note the symbols at either end on the way."""
+    if len(piece) == 1:
+        return None, None
     symbols, highest = list(piece), -1
     ends = ([None] * len(piece), [None] * len(piece))
     while True:
