@@ -22,6 +22,7 @@ from forecast_lake.llm.expressions import text_or_empty
 from forecast_lake.llm.joins import free_name, join_counted, most_frequent, row_key, with_findings
 from forecast_lake.llm.piece_lattice import segment_words
 from forecast_lake.llm.piece_model import SPACE, PieceModel
+from forecast_lake.llm.stored import stored
 from forecast_lake.llm.words import (
     PORTION_BYTES,
     Words,
@@ -32,7 +33,6 @@ from forecast_lake.llm.words import (
     text_blocks,
     unaligned,
 )
-from forecast_lake.scratch import materialize
 from forecast_lake.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -218,11 +218,11 @@ def _lexicon(texts: DataFrame, model: PieceModel, coder: _Coder, lattice_chars:
         return pa.array(verbatim.encode(words.to_pylist(), num_threads=1), pa.list_(pa.int32()))
 
     counts = texts.select("text").mapInArrow(count, "word string, hash bigint, count bigint")
-    words = materialize(counts.groupBy("word", "hash").agg(F.sum("count").alias("count")))
+    words = stored(counts.groupBy("word", "hash").agg(F.sum("count").alias("count")))
     fits = F.length("word") <= lattice_chars
     spread = words.where(fits).repartition(words.count() // _WORDS_PER_TASK + 1, "word")
     oversized = words.where(~fits).withColumn("ids", by_library("word"))
-    return materialize(segment_words(spread, model).unionByName(oversized))
+    return stored(segment_words(spread, model).unionByName(oversized))
 
 
 def _ids_of_rare_words(rare: DataFrame, lexicon: DataFrame) -> DataFrame:
@@ -231,4 +231,4 @@ def _ids_of_rare_words(rare: DataFrame, lexicon: DataFrame) -> DataFrame:
     found = join_counted(asked, lexicon, ["word"], count="count", spread=F.col("key"))
     once = found.select("key", "position", "ids").repartition("key").distinct()
     in_order = F.sort_array(F.collect_list(F.struct("position", "ids")))["ids"]
-    return materialize(once.groupBy("key").agg(in_order.alias("ids")))
+    return stored(once.groupBy("key").agg(in_order.alias("ids")))
