@@ -58,7 +58,8 @@ def host_reputation(
     # Downwards. A unit's prior is its parent's posterior without the unit's own evidence.
     rated = units.withColumns({"alpha": F.col("bad") + 1, "total": F.col("labelled") + 2})
     for (name, parent), (units, strength) in reversed(list(zip(_LEVELS, levels, strict=True))):
-        parents = materialize(rated.select(parent, "alpha", "total", F.col("children").alias("kin")))
+        kin = F.col("children").alias("kin")
+        parents = materialize(rated.select(parent, "alpha", "total", kin))
         prior = (F.col("alpha") - F.col("weight") * F.col("bad")) / (
             F.col("total") - F.col("weight") * F.col("labelled")
         )

@@ -102,22 +102,24 @@ class _Join:
     def prepare(cls, docs: DataFrame, similarity: Similarity) -> "_Join":
         texts = docs.select(_key().alias("key"), text_or_empty().alias("text"))
         profiles = stored(set_profiles(texts, similarity.words, similarity.percent))
-        linkable = (F.col("size") > 0) & F.col("key.doc_id").isNotNull()
+        doc_id = F.col("key.doc_id")
+        linkable = (F.col("size") > 0) & doc_id.isNotNull()
         copies = stored(
             profiles.groupBy("fingerprint")
-            .agg(F.min(F.when(linkable, F.col("key.doc_id"))).alias("first"), F.count("*").alias("n"))
+            .agg(F.min(F.when(linkable, doc_id)).alias("first"), F.count("*").alias("n"))
             .where("n > 1")
         )
-        represented = join_counted(
+        rows = join_counted(
             profiles, copies, ["fingerprint"], count="n", spread=F.col("key"), how="left"
-        ).withColumn("representative_id", F.coalesce(F.when(linkable, F.col("first")), "key.doc_id"))
+        ).withColumn("representative_id", F.coalesce(F.when(linkable, F.col("first")), doc_id))
 
-        members = _pools(represented.where(F.col("representative_id") == F.col("key.doc_id")))
-        load = F.greatest(F.col("size") / similarity.block_shingles, F.lit(1 / _MAX_BLOCK_DOCUMENTS))
-        members = stored(members.select("pool", "key", F.least(load, F.lit(1)).alias("load")))
+        members = _pools(rows.where(F.col("representative_id") == doc_id))
+        share = F.least(F.col("size") / similarity.block_shingles, F.lit(1))
+        load = F.greatest(share, F.lit(1 / _MAX_BLOCK_DOCUMENTS))
+        members = stored(members.select("pool", "key", load.alias("load")))
         wanted = members.select("key").distinct().hint("shuffle_hash")
         texts = stored(texts.join(wanted, "key", "left_semi").distinct())
-        return cls(similarity, represented.select("key", "size", "representative_id"), members, texts)
+        return cls(similarity, rows.select("key", "size", "representative_id"), members, texts)
 
     def links(self, tiles: DataFrame) -> DataFrame:
         """The links inside each ``pool`` and ``tile``; all of them where ``group`` is null."""
@@ -212,23 +214,24 @@ def _pools(sets: DataFrame) -> DataFrame:
 
 def _covering_tiles(members: DataFrame) -> DataFrame:
     """Tiles of two blocks each, in which all members of a pool meet unless both are ``settled``."""
-    settled, open_blocks, all_blocks = F.col("settled"), F.col("open"), F.col("open") + F.col("shut")
+    settled, n_open, n_settled = F.col("settled"), F.col("n_open"), F.col("n_settled")
+    n_blocks, draw = n_open + n_settled, F.xxhash64("key")
 
     def blocks_for(chosen: Column) -> Column:
         return F.ceil(F.sum(F.when(chosen, F.col("load")).otherwise(0)))
 
     sizes = members.groupBy("pool").agg(
-        F.count("*").alias("n"), blocks_for(~settled).alias("open"), blocks_for(settled).alias("shut")
+        F.count("*").alias("n"),
+        blocks_for(~settled).alias("n_open"),
+        blocks_for(settled).alias("n_settled"),
     )
-    block = F.when(settled, open_blocks + F.pmod(F.xxhash64("key"), F.col("shut"))).otherwise(
-        F.pmod(F.xxhash64("key"), open_blocks)
-    )
-    partners = F.sequence(F.lit(0), F.when(settled, open_blocks).otherwise(all_blocks) - 1)
+    block = F.when(settled, n_open + F.pmod(draw, n_settled)).otherwise(F.pmod(draw, n_open))
+    partners = F.sequence(F.lit(0), F.when(settled, n_open).otherwise(n_blocks) - 1)
     return (
-        _with_pool(members, sizes.where(open_blocks > 0))
+        _with_pool(members, sizes.where(n_open > 0))
         .withColumns({"block": block, "partner": F.explode(partners)})
-        .where((F.col("block") != F.col("partner")) | (all_blocks == 1))
-        .withColumn("tile", F.least("block", "partner") * all_blocks + F.greatest("block", "partner"))
+        .where((F.col("block") != F.col("partner")) | (n_blocks == 1))
+        .withColumn("tile", F.least("block", "partner") * n_blocks + F.greatest("block", "partner"))
     )
 
 

@@ -42,7 +42,7 @@ class Training:
 
 @dataclass(frozen=True)
 class SparseRows:
-    """Feature vectors: row ``i`` has ``values`` at ``indices``, in ``offsets[i]:offsets[i + 1]``."""
+    """Feature vectors, each a range between ``offsets`` of ``indices`` and their ``values``."""
 
     offsets: np.ndarray
     indices: np.ndarray

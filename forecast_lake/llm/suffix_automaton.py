@@ -44,7 +44,7 @@ class SuffixAutomaton:
         return automaton
 
     def stream(self, words: Iterable[int]) -> Iterator[tuple[int, int]]:
-        """After each word, the state and length of the longest run ending there that an item has."""
+        """After each word, the state and length of the longest match that ends there."""
         moves, link, longest = self.moves, self.link, self.longest
         state = length = 0
         for word in words:
@@ -78,7 +78,8 @@ class SuffixAutomaton:
         target = self.moves[source][word]
         if self.longest[target] == self.longest[source] + 1:
             return target
-        part = self._add_state(dict(self.moves[target]), self.link[target], self.longest[source] + 1)
+        length = self.longest[source] + 1
+        part = self._add_state(dict(self.moves[target]), self.link[target], length)
         self.link[target] = part
         while source >= 0 and self.moves[source].get(word) == target:
             self.moves[source][word] = part

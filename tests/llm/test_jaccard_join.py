@@ -12,7 +12,15 @@ from forecast_lake.llm.jaccard_join import (
     similar_pairs,
 )
 from forecast_lake.llm.words import offsets_of
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, numbered, prose, with_clashing_columns, words
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    by_id,
+    documents,
+    numbered,
+    prose,
+    with_clashing_columns,
+    words,
+)
 
 
 def edited(text, seed, n_edits):
@@ -98,7 +106,8 @@ def test_the_tree_prunes_no_similar_pair_even_with_crowded_bitmaps(seed, monkeyp
     monkeypatch.setattr(signature_tree, "_BITS_PER_TOKEN", seed % 3)
     draw = random.Random(seed)
     cores = [set(draw.sample(range(900), draw.randint(1, 200))) for _ in range(5)]
-    sets = [draw.choice(cores) | set(draw.sample(range(900), draw.randint(0, 30))) for _ in range(70)]
+    extras = (draw.sample(range(900), draw.randint(0, 30)) for _ in range(70))
+    sets = [draw.choice(cores).union(extra) for extra in extras]
     tokens = np.array([token for own in sets for token in sorted(own)], np.uint64)
     offsets, expected = offsets_of(list(map(len, sets))), all_links(sets, 75)
 

@@ -10,7 +10,15 @@ from forecast_lake.llm.elias_fano import EliasFano, encode
 from forecast_lake.llm.language_model import load_language_model, score_texts, train_language_model
 from forecast_lake.llm.ngram_trie import CODE_VALUES, quantise
 from forecast_lake.llm.packets import pack, unpack
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, numbered, prose, with_clashing_columns, words
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    by_id,
+    documents,
+    numbered,
+    prose,
+    with_clashing_columns,
+    words,
+)
 
 TRAINING = [
     *ODD_TEXTS,
@@ -53,7 +61,11 @@ def scores(docs, model):
 
 @pytest.mark.parametrize(
     ("order", "discount", "split"),
-    [(3, 1.0, {"shard_tokens": 700, "coded_words": 40}), (4, 0.7, {"shard_tokens": 900}), (2, 1, {})],
+    [
+        (3, 1.0, {"shard_tokens": 700, "coded_words": 40}),
+        (4, 0.7, {"shard_tokens": 900}),
+        (2, 1.0, {}),
+    ],
 )
 def test_scores_equal_a_plain_model_however_it_is_split(spark, order, discount, split):
     training = with_clashing_columns(numbered(spark, TRAINING))

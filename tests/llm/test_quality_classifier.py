@@ -50,7 +50,8 @@ def test_the_sample_is_bounded_and_settles_odd_labels(spark):
     odd = [(0, 1), (0, 0), (1, None), (None, 1), (2, 1), (2, 1)]
     sample = labelled_sample(docs, spark.createDataFrame(odd, "doc_id bigint, quality int"))
     assert [(row["doc_id"], row["label"]) for row in by_id(sample)] == [(0, 0), (2, 1)]
-    assert labelled_sample(docs, docs.withColumn("quality", F.lit(1)), max_examples=30).count() == 30
+    labels = docs.withColumn("quality", F.lit(1))
+    assert labelled_sample(docs, labels, max_examples=30).count() == 30
 
 
 def test_held_out_documents_are_judged_well(spark, corpus_dir):

@@ -6,7 +6,15 @@ import sentencepiece
 
 from forecast_lake.llm.piece_model import PieceModel
 from forecast_lake.llm.sentence_pieces import decode_ids, encode_texts
-from tests.llm.corpus import CLASHING, ODD_TEXTS, by_id, documents, numbered, prose, with_clashing_columns
+from tests.llm.corpus import (
+    CLASHING,
+    ODD_TEXTS,
+    by_id,
+    documents,
+    numbered,
+    prose,
+    with_clashing_columns,
+)
 
 
 @pytest.fixture(scope="module")
@@ -25,7 +33,8 @@ def made_up_model(path, scores, kind, types=()):
         return bytes([number << 3 | 2, len(content)]) + content
 
     def piece(text, score, piece_type):
-        return field(1, field(1, text.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, piece_type))
+        rest = struct.pack("<BfBB", 0x15, score, 0x18, piece_type)
+        return field(1, field(1, text.encode()) + rest)
 
     pieces = [piece(text, score, dict(types).get(text, 1)) for text, score in scores.items()]
     settings = field(2, bytes([0x18, kind])) + field(3, field(1, b"identity"))
@@ -38,7 +47,8 @@ def test_ids_equal_the_librarys_and_decode_to_the_text(spark, model):
     glued = ["".join(draw.choices(pieces[: draw.choice([500, 32000])], k=40)) for _ in range(150)]
     others = ["  two   spaces" + " " * 40, "日本語のテキスト 𠜎", "a▁b", "<s> <0x41>", "=" * 100]
     texts = [*ODD_TEXTS, *glued, *others, prose(1, 50_000, 2000)]
-    encoded = encode_texts(with_clashing_columns(numbered(spark, texts)), model, broadcast_words=200)
+    docs = with_clashing_columns(numbered(spark, texts))
+    encoded = encode_texts(docs, model, broadcast_words=200)
     rows = by_id(decode_ids(encoded, model))
 
     texts = [text or "" for text in texts]
