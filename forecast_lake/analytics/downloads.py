@@ -8,7 +8,7 @@ from forecast_lake.functions.text import is_blank
 from forecast_lake.functions.times import hours_between, is_real_time, to_time
 from forecast_lake.operators.numbering import with_previous
 from forecast_lake.scratch import materialize
-from forecast_lake.sources.manifests import listed_targets, target_names
+from forecast_lake.sources.manifests import listed_targets, with_targets
 
 
 def reconcile(manifests: DataFrame, files: DataFrame) -> DataFrame:
@@ -33,7 +33,7 @@ def reconcile(manifests: DataFrame, files: DataFrame) -> DataFrame:
 
 def target_changes(manifests: DataFrame) -> DataFrame:
     """The targets that each poll added or withdrew since its area's previous readable poll."""
-    parsed = manifests.select("run_id", "root_url", target_names(F.col("body")).alias("targets"))
+    parsed = with_targets(manifests).select("run_id", "root_url", "targets")
     polls = materialize(parsed).where(F.isnotnull("targets"))
     order = with_previous(polls.drop("targets"), "root_url", "run_id", "previous_run_id")
     earlier = polls.select(F.col("run_id").alias("previous_run_id"), F.col("targets").alias("old"))
@@ -90,7 +90,8 @@ def repeated_files(manifests: DataFrame, files: DataFrame) -> DataFrame:
 def freshness(manifests: DataFrame, good_files: DataFrame) -> DataFrame:
     """Per area, the newest issue it has listed, the newest in a good file, and the hours between.
 
-    Polls can succeed while every download fails; only this lag shows that.
+    Polls can succeed while every download fails. An area that has listed issues but never landed a
+    good file is ``starved``, and its lag is counted from the first issue that it listed.
     """
     areas = manifests.select("run_id", "root_url")
     listed = (
@@ -100,6 +101,7 @@ def freshness(manifests: DataFrame, good_files: DataFrame) -> DataFrame:
     )
     landed = good_files.join(areas, "run_id").select("root_url", F.col("basetime").alias("landed"))
     newest_listed, newest_landed = F.max("listed"), F.max("landed")
+    since = F.coalesce(newest_landed, F.min("listed"))
     return (
         manifests.select("root_url", "fetched_at")
         .unionByName(listed, allowMissingColumns=True)
@@ -109,7 +111,8 @@ def freshness(manifests: DataFrame, good_files: DataFrame) -> DataFrame:
             F.max("fetched_at").alias("last_poll"),
             newest_listed.alias("newest_listed"),
             newest_landed.alias("newest_landed"),
-            hours_between(to_time(newest_landed), to_time(newest_listed)).alias("hours_behind"),
+            hours_between(to_time(since), to_time(newest_listed)).alias("hours_behind"),
+            (newest_landed.isNull() & newest_listed.isNotNull()).alias("starved"),
         )
     )
 
@@ -117,17 +120,18 @@ def freshness(manifests: DataFrame, good_files: DataFrame) -> DataFrame:
 def completeness(manifests: DataFrame, good_files: DataFrame) -> DataFrame:
     """Each good file's distinct places, as a share of the median for its area.
 
-    A file that lacks part of the mesh is valid GeoJSON and passes every other check.
+    A file that lacks part of the mesh is valid GeoJSON and passes every other check. Files whose
+    run has no manifest have a null ``root_url``, and no median to be set against.
     """
     sizes = materialize(
         good_files.select("run_id", "download_id", F.inline_outer("features"))
         .groupBy("run_id", "download_id")
         .agg(F.count_distinct("lon", "lat").alias("place_count"))
-        .join(manifests.select("run_id", "root_url"), "run_id")
+        .join(manifests.select("run_id", "root_url"), "run_id", "left")
     )
     # The median keeps one counter per distinct size, not one entry per file.
     usual = materialize(sizes.groupBy("root_url").agg(F.median("place_count").alias("usual_count")))
     share = F.try_divide("place_count", "usual_count").alias("share")
-    return sizes.join(usual, "root_url").select(
+    return sizes.join(usual, "root_url", "left").select(
         "download_id", "root_url", "place_count", "usual_count", share
     )

@@ -3,7 +3,7 @@
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -32,6 +32,11 @@ _PATCH = pa.schema(
 )
 
 
+def off_globe(points: DataFrame) -> DataFrame:
+    """The points whose coordinates no map can show."""
+    return points.where(~_is_on_globe())
+
+
 def band_polygons(
     facts: DataFrame,
     points: DataFrame,
@@ -45,14 +50,13 @@ def band_polygons(
     Each point colours the mesh cell around it, and near twins are averaged. A band runs from
     ``band_from`` up to, not including, ``band_to``. ``lon`` and ``lat`` are the centre of the
     patch's first cell, which identifies it and can carry a label. Sea and missing values stay
-    blank, as do points off the globe.
+    blank, as do the points that ``off_globe`` lists.
 
     Patches are cut at the edges of square tiles, as for any tiled map. That bounds both the work
     of a task and the size of a polygon, however far one band reaches.
     """
-    on_globe = (F.abs("lon") <= 360) & (F.abs("lat") <= 90)
     x, y = (F.floor(F.col(axis) / mesh_degrees + 0.5) for axis in ("lon", "lat"))
-    mesh = points.where(on_globe).select("point_id", x.alias("x"), y.alias("y"))
+    mesh = points.where(_is_on_globe()).select("point_id", x.alias("x"), y.alias("y"))
     tile = ["at_date", "tile_x", "tile_y"]
     patches = (
         facts.where(F.isnotnull(measure))
@@ -82,6 +86,10 @@ def band_polygons(
     )
 
 
+def _is_on_globe() -> Column:
+    return (F.abs("lon") <= 360) & (F.abs("lat") <= 90)
+
+
 def _trace_tile(tile: pa.Table) -> pa.Table:
     day = tile["at_date"][0].as_py()
     xs, ys, bands = (tile[name].to_numpy().tolist() for name in ("x", "y", "band"))

@@ -12,7 +12,12 @@ from pyspark.sql import functions as F
 
 from forecast_lake.functions.geometry import PLACE
 from forecast_lake.functions.measures import HOT_DAY
-from forecast_lake.operators.proximity import BLOCK, find_neighbourhoods, nearest_points
+from forecast_lake.operators.proximity import (
+    BLOCK,
+    find_neighbourhoods,
+    nearest_points,
+    points_within,
+)
 from forecast_lake.scratch import materialize
 from forecast_lake.sources.lake import FACT_KEY
 
@@ -20,6 +25,8 @@ from forecast_lake.sources.lake import FACT_KEY
 REACH = 0.1
 
 _DAY_AND_BLOCK = ["at_date", *BLOCK]
+# Keeps weights finite where the square of a tiny distance would round to zero.
+_LEAST_SQUARE = 1e-280
 
 
 def outlying_maxima(
@@ -141,6 +148,35 @@ def link_unknown_places(feed: DataFrame, points: DataFrame, radius: float = 0.2)
     )
 
 
+def estimate_at_sites(
+    sites: DataFrame, facts: DataFrame, points: DataFrame, radius: float = REACH
+) -> DataFrame:
+    """Per day and distinct place of ``sites``, each measure's estimate and number of sources.
+
+    The sources are the day's values within the planar ``radius``, weighted by one over the squared
+    distance. A value exactly at the site is its only source. Sites without any give no row.
+    """
+    places = materialize(sites.select(*PLACE).dropna().distinct())
+    east, north = F.col("east"), F.col("north")
+    weights = materialize(
+        points_within(places, points, radius).select(
+            *PLACE,
+            "point_id",
+            ((east == 0) & (north == 0)).alias("at_site"),
+            (1 / F.greatest(east * east + north * north, F.lit(_LEAST_SQUARE))).alias("weight"),
+        )
+    )
+    estimates, sources = [], []
+    for end in ("min", "max"):
+        value = F.col(f"{end}_temp")
+        own = F.max(F.when(F.col("at_site"), value))
+        mean = F.sum(value * F.col("weight")) / F.sum(F.when(value.isNotNull(), F.col("weight")))
+        estimates.append(F.coalesce(own, F.round(mean, 9)).alias(f"{end}_estimate"))
+        sources.append(F.when(own.isNull(), F.count(value)).otherwise(1).alias(f"{end}_sources"))
+    measured = facts.where(F.isnotnull("min_temp") | F.isnotnull("max_temp"))
+    return measured.join(weights, "point_id").groupBy("at_date", *PLACE).agg(*estimates, *sources)
+
+
 def drifted_twins(points: DataFrame, tolerance: float = 1e-6) -> DataFrame:
     """The points within ``tolerance`` of others, with the lowest id of their chain as original."""
     nodes = points.select(F.lit(0).alias("graph"), "point_id")

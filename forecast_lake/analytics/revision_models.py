@@ -2,7 +2,8 @@
 
 A *cell* is a day, place and element that was issued at least twice. The models learn from the cells
 before a split day and predict all later ones, from nothing but the training cells and the cell's
-own first reading.
+own first reading. One regularised model is fitted at every size. Only if there is nothing to learn,
+because no two training cells differ in their outcome, is that outcome itself predicted.
 """
 
 from datetime import date
@@ -21,8 +22,8 @@ from forecast_lake.scratch import materialize
 
 LARGE_REVISION = 3
 
-# With fewer training cells than this a fit is mostly noise, and plain averages are used instead.
-_MIN_TRAINING_CELLS = 200
+# The penalty on the weights counts as much as this many cells, so it fades as the data grows.
+_PENALTY_CELLS = 50
 # A place's own history is blended with this many cells' worth of the overall average.
 _PRIOR_CELLS = 4
 # Whole but absurd values such as 999 are usable rows. Limits, in degrees, keep them out of the fit.
@@ -51,11 +52,11 @@ def predict_final_values(cells: DataFrame, split_day: date) -> DataFrame:
     time, and by how unusual the value is for the place, since unusual values tend to be taken back.
     """
     described, totals = _describe(cells, split_day)
-    if totals["cells"] < _MIN_TRAINING_CELLS or not totals["varies"]:
+    if not totals["varies"]:
         scored = described.where(~F.col("is_training")).withColumn("score", F.col("element_bias"))
     else:
         features = _per_element(F.col("place_bias"), F.col("anomaly"), F.col("lead_days"))
-        model = GeneralizedLinearRegression(family="gaussian", regParam=0.001)
+        model = GeneralizedLinearRegression(family="gaussian", regParam=_penalty(totals))
         scored = _fit_and_score(described, model, features, F.col("revision"))
     predicted = F.round(F.col("first_value") + F.col("score"), 3).alias("predicted_final")
     return scored.select(*CELL, "first_value", "final_value", predicted)
@@ -68,7 +69,7 @@ def predict_large_revisions(cells: DataFrame, split_day: date) -> DataFrame:
     first value is for the place.
     """
     described, totals = _describe(cells, split_day)
-    if totals["cells"] < _MIN_TRAINING_CELLS or totals["large"] in (0, 1):
+    if totals["large"] in (0, 1):
         scored = described.where(~F.col("is_training")).withColumn("score", F.col("plain_share"))
     else:
         anomaly = F.col("anomaly")
@@ -77,13 +78,13 @@ def predict_large_revisions(cells: DataFrame, split_day: date) -> DataFrame:
             F.log1p("place_size"),
             *_per_element(F.col("place_bias"), anomaly, F.abs(anomaly), F.col("lead_days")),
         ]
-        model = GeneralizedLinearRegression(family="binomial", regParam=0.001, tol=0.01, maxIter=8)
+        model = GeneralizedLinearRegression(family="binomial", regParam=_penalty(totals))
         scored = _fit_and_score(described, model, features, F.col("large"))
     return scored.select(
         *CELL,
         "first_value",
         (F.col("large") == 1).alias("revised"),
-        F.round("score", 4).alias("probability"),
+        F.col("score").alias("probability"),
     )
 
 
@@ -189,14 +190,18 @@ def _fit_and_score(
     described: DataFrame, model: Estimator, features: list[Column], label: Column
 ) -> DataFrame:
     """Fit on the training cells, and return the others with the model's ``score``."""
-    vector = array_to_vector(F.col("features"))
-    examples = described.withColumns({"features": F.array(*features), "label": label})
-    training = materialize(examples.where("is_training").select("features", "label"))
+    vector = array_to_vector(F.col("inputs"))
+    examples = described.withColumns({"inputs": F.array(*features), "label": label})
+    training = materialize(examples.where("is_training").select("inputs", "label"))
     fitted = model.fit(training.withColumn("features", vector))
     held_out = examples.where(~F.col("is_training")).withColumn("features", vector)
     return fitted.transform(held_out).withColumnRenamed("prediction", "score")
 
 
+def _penalty(totals: dict) -> float:
+    return _PENALTY_CELLS / totals["cells"]
+
+
 def _per_element(*features: Column) -> list[Column]:
     """Features that give each element its own intercept and weights."""
     is_max = (F.col("element") == MAX_ELEMENT).cast("double")

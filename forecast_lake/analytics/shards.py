@@ -129,16 +129,30 @@ def merge_losses(facts: DataFrame) -> DataFrame:
     )
 
 
-def contributions(facts: DataFrame) -> DataFrame:
-    """Per shard, how many facts a merge keeps, overrides or rejects. One with none kept can go."""
-    kept = loadable_facts(facts).groupBy(*FACT_KEY).agg(F.min("file_id").alias("file_id"))
-    subsets = {"fact_count": facts, "kept": kept, "rejected": unloadable_facts(facts)}
+def contributions(files: DataFrame, points: DataFrame, facts: DataFrame) -> DataFrame:
+    """For each ``file_id`` of ``files``, how many facts a merge keeps, overrides or rejects.
+
+    ``points_kept`` counts the pairs of id and place that no preferred shard has. A shard
+    ``can_retire`` only if it adds neither a fact nor such a point.
+    """
+    first = F.min("file_id").alias("file_id")
+    subsets = {
+        "fact_count": facts,
+        "kept": loadable_facts(facts).groupBy(*FACT_KEY).agg(first),
+        "rejected": unloadable_facts(facts),
+        "points_kept": points.groupBy("point_id", *PLACE).agg(first),
+    }
     tagged = [rows.select("file_id", F.lit(name).alias("subset")) for name, rows in subsets.items()]
-    return (
+    counts = (
         reduce(DataFrame.unionByName, tagged)
         .groupBy("file_id")
         .agg(*[F.count_if(F.col("subset") == name).alias(name) for name in subsets])
-        .withColumn("overridden", F.col("fact_count") - F.col("kept") - F.col("rejected"))
+    )
+    return files.join(counts, "file_id", "left").fillna(0, list(subsets)).withColumns(
+        {
+            "overridden": F.col("fact_count") - F.col("kept") - F.col("rejected"),
+            "can_retire": (F.col("kept") == 0) & (F.col("points_kept") == 0),
+        }
     )
 
 

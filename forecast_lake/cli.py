@@ -7,14 +7,18 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from forecast_lake.jobs import export, ingest, migrate, upkeep
-from forecast_lake.jobs.reports import write_report
+from forecast_lake.jobs.publish import publish_archives
+from forecast_lake.jobs.reclaim import KEPT_RELEASES
+from forecast_lake.jobs.retire import retire_archives
 from forecast_lake.jobs.scrape import scrape
+from forecast_lake.jobs.twins import merge_twins
 from forecast_lake.operators import shards
 from forecast_lake.plans.catalogue import named_queries
 from forecast_lake.plans.inputs import store_tables
 from forecast_lake.session import build_session, small_frame
-from forecast_lake.sources.archives import Archives
+from forecast_lake.sources.archives import UNPACK_SETTING, Archives
 from forecast_lake.sources.downloads import DownloadLimits
+from forecast_lake.sources.editions import current_edition
 from forecast_lake.sources.lake import Lake
 from forecast_lake.sources.landing import stream_snapshots
 from forecast_lake.sources.service import LiveService
@@ -34,7 +38,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("forecast_lake").setLevel(logging.INFO)
     command = options.pop("command")
-    command(SparkSession.getActiveSession() or build_session(), **options)
+    spark = SparkSession.getActiveSession() or build_session()
+    if unpack_dir := options.pop("unpack_dir"):
+        spark.conf.set(UNPACK_SETTING, unpack_dir)
+    command(spark, **options)
 
 
 def _init(spark: SparkSession, store: str) -> None:
@@ -75,9 +82,25 @@ def _follow(
     follow_files(stream_snapshots(spark, landing), Store(spark, store), checkpoint, every)
 
 
-def _compact(spark: SparkSession, store: str) -> None:
-    """Rewrite the store's fragmented partitions as few compressed files."""
-    upkeep.compact_store(Store(spark, store))
+def _compact(spark: SparkSession, store: str, keep: int) -> None:
+    """Merge the store's small files, and print the locations that may now be deleted."""
+    for location in upkeep.tidy_store(Store(spark, store), keep).left:
+        print(location)
+
+
+def _merge_twins(spark: SparkSession, store: str, tolerance: float) -> None:
+    """Fold drifted copies of a point into one point and one series."""
+    merge_twins(Store(spark, store), tolerance)
+
+
+def _publish(spark: SparkSession, store: str, archives: str) -> None:
+    """Publish the store as gzipped SQLite archives, month by month."""
+    publish_archives(Store(spark, store), archives).show(truncate=False)
+
+
+def _retire(spark: SparkSession, archives: str, retired: str) -> None:
+    """Move the archives that add nothing to the lake into another folder."""
+    retire_archives(spark, archives, retired).groupBy("action").count().show()
 
 
 def _migrate(spark: SparkSession, archives: str, lake: str, keep: str, strict: bool) -> None:
@@ -87,18 +110,16 @@ def _migrate(spark: SparkSession, archives: str, lake: str, keep: str, strict: b
 
 def _export(spark: SparkSession, archives: str, exports: str) -> None:
     """Export a folder of archives as GeoJSON points and JSON records."""
-    unpacked = Archives.from_folder(spark, archives, ["points", "facts"])
-    write_report(unpacked.unreadable(), exports, "unreadable_archives")
-    export.export_points(unpacked, exports)
-    export.export_facts(unpacked, exports)
+    unpacked = Archives.from_folder(spark, current_edition(spark, archives), ["points", "facts"])
+    export.export_shards(unpacked, exports)
 
 
 def _load(spark: SparkSession, exports: str, lake: str) -> None:
     """Replace the lake with the merged content of exported archives."""
-    opened = Lake(spark, lake)
+    opened, edition = Lake(spark, lake), current_edition(spark, exports)
     with opened.next_release():
-        migrate.load_exported_points(opened, exports)
-        migrate.load_exported_temperature(opened, exports)
+        migrate.load_exported_points(opened, edition)
+        migrate.load_exported_temperature(opened, edition)
 
 
 def _audit(spark: SparkSession, lake: str) -> None:
@@ -128,6 +149,7 @@ def _query(spark: SparkSession, name: str, data_dir: str, output: str | None) ->
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="forecast_lake")
+    parser.add_argument("--unpack-dir", help="a folder for opening archives, mounted everywhere")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add(name: str, command: Callable, *locations: str) -> argparse.ArgumentParser:
@@ -153,7 +175,12 @@ def _parser() -> argparse.ArgumentParser:
     following = add("follow", _follow, "landing", "store", "checkpoint")
     following.add_argument("--every", help="keep running at an interval, such as '1 minute'")
 
-    add("compact", _compact, "store")
+    compacting = add("compact", _compact, "store")
+    compacting.add_argument("--keep", type=int, default=KEPT_RELEASES, help="releases to keep")
+
+    add("merge-twins", _merge_twins, "store").add_argument("--tolerance", type=float, default=1e-6)
+    add("publish", _publish, "store", "archives")
+    add("retire", _retire, "archives", "retired")
 
     migrating = add("migrate", _migrate, "archives", "lake")
     migrating.add_argument("--keep", choices=_MERGES, default="every-key")

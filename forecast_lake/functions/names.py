@@ -65,3 +65,8 @@ def starts_with_real_times(file_name: Column) -> Column:
 def is_good_name(file_name: Column) -> Column:
     """Whether a name is exactly two real times, a known element and the suffix."""
     return matches(file_name, f"{REAL_TIME}-{REAL_TIME}-(?:{'|'.join(ELEMENTS)})[.]geojson")
+
+
+def can_name_a_file(name: Column) -> Column:
+    """Whether file systems accept ``name`` as one part of a path. Every good name is such."""
+    return ~name.rlike(r"[/\x00]|\A[.]{0,2}\z") & (F.octet_length(name) <= 255)

@@ -1,6 +1,6 @@
 """Strict JSON parsing on top of Spark's lenient parser."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _STRICT = {
@@ -10,23 +10,33 @@ _STRICT = {
 }
 
 
+def with_json(rows: DataFrame) -> DataFrame:
+    """Prepare rows for ``parse_document``: of members with the same name, the last one counts.
+
+    JSON allows such members, but Spark takes them for damage unless its session says otherwise.
+    """
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return rows
+
+
 def parse_document(text: Column, data_type: str) -> Column:
     """``text`` as ``data_type``; null unless all of it is one valid JSON value of that type.
 
     ``from_json`` ignores whatever follows the first value, and takes an object for an array of
     one. The text is therefore parsed inside an envelope whose last member, a hash of the text,
-    is reached only if the value ends where the text does.
+    is reached only if the value ends where the text does, and which must have no other members.
 
     Declare parts that may hold anything as ``variant``, so that one odd item does not spoil the
-    rest. Such a part must not give one object the same member twice.
+    rest, and pass the rows through ``with_json``.
     """
     seal = F.xxhash64(text)
     envelope = F.concat(
         F.lit('{"document":'), text, F.lit(',"seal":'), seal.cast("string"), F.lit("}")
     )
     parsed = F.from_json(envelope, f"document {data_type}, seal bigint, damage string", _STRICT)
+    alone = F.array_size(F.json_object_keys(envelope)) == 2
     # Filtering an array of one names the parsed value, so that the text is parsed only once.
-    intact = F.filter(F.array(parsed), lambda it: (it.seal == seal) & it.damage.isNull())
+    intact = F.filter(F.array(parsed), lambda it: (it.seal == seal) & it.damage.isNull() & alone)
     return F.get(intact, 0).document
 
 

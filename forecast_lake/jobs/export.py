@@ -1,42 +1,54 @@
 """Export archives as shards and the store as maps, and read those exports.
 
-Shards are written to one folder, as ``points/file_id=N`` and ``temperature/file_id=N``. Shards that
-were exported as single files, ``points-N.geojson`` and ``temperature-N.json``, can be read as well.
+Each export of shards is a new edition of its folder, with ``points/file_id=N`` and
+``temperature/file_id=N``. Shards that were exported as single files, ``points-N.geojson`` and
+``temperature-N.json``, can be read as well.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecast_lake import schemas
+from forecast_lake.jobs.reports import write_report
 from forecast_lake.sources import exports
 from forecast_lake.sources.archives import Archives
+from forecast_lake.sources.editions import current_edition, next_edition
 
 _POINT_ID = {"point_id": "bigint"}
 _MAP_PROPERTIES = {**_POINT_ID, **schemas.MEASURES}
 
 
-def export_facts(archives: Archives, folder: str) -> None:
-    """Write each archive's facts as JSON records that carry its ``file_id`` and the date text."""
-    fields = list(schemas.SHARD_TEMPERATURE)
-    exports.write_record_arrays(
-        archives.facts(), f"{folder}/temperature", "file_id", fields, ["row_no"]
-    )
+def export_shards(
+    archives: Archives, folder: str, parts: Collection[str] = ("points", "facts")
+) -> None:
+    """Replace the export in ``folder`` with these archives, and list the unreadable ones in it.
+
+    Points become GeoJSON features with a ``point_id``, and facts JSON records that carry the
+    archive's ``file_id`` and the date text.
+    """
+    spark, fields = archives.rows.sparkSession, list(schemas.SHARD_TEMPERATURE)
+    with next_edition(spark, folder) as edition:
+        write_report(archives.unreadable(), edition, "unreadable_archives")
+        if "points" in parts:
+            points = archives.points()
+            exports.write_feature_collections(points, f"{edition}/points", "file_id", [*_POINT_ID])
+        if "facts" in parts:
+            location = f"{edition}/temperature"
+            exports.write_record_arrays(archives.facts(), location, "file_id", fields, ["row_no"])
 
 
 def read_exported_facts(spark: SparkSession, folder: str) -> DataFrame:
     """The shard facts of an export folder."""
-    return exports.read_record_arrays(spark, f"{folder}/temperature*", schemas.SHARD_TEMPERATURE)
-
-
-def export_points(archives: Archives, folder: str) -> None:
-    """Write each archive's points as GeoJSON features with a ``point_id``."""
-    points = archives.points()
-    exports.write_feature_collections(points, f"{folder}/points", "file_id", [*_POINT_ID])
+    files = f"{current_edition(spark, folder)}/temperature*"
+    return exports.read_record_arrays(spark, files, schemas.SHARD_TEMPERATURE)
 
 
 def read_exported_points(spark: SparkSession, folder: str) -> DataFrame:
     """The shard points of an export folder."""
-    points = exports.read_point_features(spark, f"{folder}/points*", _POINT_ID)
+    files = f"{current_edition(spark, folder)}/points*"
+    points = exports.read_point_features(spark, files, _POINT_ID)
     file_id = F.regexp_extract("file_path", r".*/(?:file_id=|points-)(-?[0-9]+)", 1)
     return points.select(file_id.try_cast("bigint").alias("file_id"), *schemas.POINTS)
 

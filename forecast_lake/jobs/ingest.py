@@ -9,7 +9,7 @@ import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecast_lake.functions.geometry import PLACE
@@ -23,15 +23,16 @@ from forecast_lake.operators.revisions import (
     DAY_AND_PLACE,
     apply_winners,
     winner_per_measure,
-    winning_revisions,
 )
 from forecast_lake.scratch import materialize, scratch_scope
 from forecast_lake.session import run_together, small_frame
 from forecast_lake.sources import landing, snapshots
 from forecast_lake.sources.feed import checked_revisions
+from forecast_lake.sources.releases import Table
 from forecast_lake.sources.store import (
     DATES,
     FILE_LOG,
+    MERGED_POINTS,
     POINTS,
     REJECTED_FILES,
     REJECTED_ROWS,
@@ -68,7 +69,10 @@ def ingest_landing(
     *,
     strict: bool = False,
 ) -> None:
-    """Ingest the pending snapshots of a landing folder. Files handled before are not opened."""
+    """Ingest the pending snapshots of a landing folder.
+
+    A file is opened again only if its size or modification time has changed since it was handled.
+    """
     with scratch_scope(store.spark), store.next_release():
         pending = store.pending(landing.list_snapshots(store.spark, landing_folder, arrivals))
         ingest_files(store, landing.with_bodies(pending, landing_folder), policy, strict=strict)
@@ -79,19 +83,24 @@ def ingest_files(
 ) -> None:
     """Apply and log the good snapshots, and set the bad ones aside whole.
 
-    ``files`` has the columns of ``landing.with_bodies``. With ``strict``, a bad file raises before
-    anything is written.
+    ``files`` has the columns of ``landing.with_bodies`` or ``snapshots.as_landed``. With
+    ``strict``, a bad file raises before anything is written.
     """
     with scratch_scope(store.spark), store.next_release():
         checked = materialize(snapshots.check_files(files))
         if strict:
             require_good_files(checked)
         good = snapshots.good_files(checked)
-        counts = rows_affected(good, store.read(DATES), store.read(POINTS))
-        winners = winning_revisions(snapshots.file_revisions(good), policy.order, whole_origin=True)
+        winners = materialize(
+            snapshots.file_revisions(good, "download_id", "path")
+            .groupBy(*DAY_AND_PLACE)
+            .agg(*winner_per_measure(policy.order, whole_origin=True), _first_file().alias("first"))
+        )
+        mentions = winners.select(*PLACE, "first.*")
+        counts = rows_affected(good, store.read(DATES), store.read(POINTS), mentions)
         _, ingested, rejected = run_together(
             store.spark,
-            lambda: merge_winners(store, materialize(winners), policy, days=good),
+            lambda: merge_winners(store, winners, policy, days=good),
             lambda: store.append_unseen(FILE_LOG, counts),
             lambda: store.append_unseen(REJECTED_FILES, snapshots.bad_files(checked)),
         )
@@ -142,38 +151,32 @@ def merge_winners(
     table = TEMPERATURE_WITH_ORIGINS
     winners = winners.withColumn("valid_date", day_text(F.col("at_date")))
     with store.next_release():
-        revised_days = winners.select("valid_date").distinct()
-        all_days = revised_days if days is None else days.select("valid_date").distinct()
-
-        def extend_dates() -> list[Row]:
-            add_dates(store, all_days)
-            # Revisions fall on real days, so the calendar bounds what is collected and broadcast.
-            revised = store.read(DATES).join(revised_days, "valid_date", "left_semi")
-            return revised.select(*DATES.columns).collect()
-
         touched, _ = run_together(
-            store.spark, extend_dates, lambda: add_points(store, winners.select(*PLACE).distinct())
+            store.spark,
+            lambda: _add_real_days(store, winners, days),
+            lambda: add_points(store, winners.select(*PLACE).distinct()),
         )
         if not touched:
             return
         dates = F.broadcast(small_frame(store.spark, DATES.columns, touched))
         keyed = winners.join(dates, "valid_date").join(store.read(POINTS), list(PLACE))
-        stored = store.read(table, only={(day.date_id,) for day in touched})
+        stored = store.read(table, only={(date_id,) for date_id, _ in touched})
         guard = policy.order if policy.across_batches else None
         merged = apply_winners(stored, keyed, table.key, unless_outranked=guard)
-        store.replace_partitions(table, merged.repartitionByRange(*table.key))
+        store.replace_partitions(table, table.rebalanced(merged))
 
 
 def add_dates(store: Store, days: DataFrame, order: Sequence[str] | None = None) -> None:
     """Give the next ids to those of the distinct ``valid_date`` values that the store lacks."""
     with scratch_scope(store.spark), store.next_release():
-        store.append(DATES, new_members(store.read(DATES), days, "date_id", order))
+        _extend(store, DATES, new_members(store.read(DATES), days, "date_id", order))
 
 
 def add_points(store: Store, places: DataFrame, order: Sequence[str] | None = None) -> None:
     """Give the next ids to those of the distinct places that the store lacks."""
     with scratch_scope(store.spark), store.next_release():
-        store.append(POINTS, new_members(store.read(POINTS), places, "point_id", order))
+        retired = store.read(MERGED_POINTS) if store.has(MERGED_POINTS) else None
+        _extend(store, POINTS, new_members(store.read(POINTS), places, "point_id", order, retired))
 
 
 def add_dates_by_arrival(store: Store, files: DataFrame) -> None:
@@ -191,22 +194,62 @@ def add_points_by_arrival(store: Store, feed: DataFrame) -> None:
     add_points(store, places, ["snapshot_id", "pos"])
 
 
-def rows_affected(good: DataFrame, dates: DataFrame, points: DataFrame) -> DataFrame:
+def rows_affected(
+    good: DataFrame, dates: DataFrame, points: DataFrame, mentions: DataFrame | None = None
+) -> DataFrame:
     """What each good file would add to these dimensions if files were ingested one by one.
 
     A new day or place is credited to the first file, by ``download_id``, that names it.
+    ``mentions`` can stand in for the files' features, if it has the first file of every place.
     """
 
-    def credits(mentions: DataFrame, dimension: DataFrame, key: list[str], name: str) -> DataFrame:
-        first_file = F.min(F.struct("download_id", "path")).path.alias("path")
-        unseen = mentions.groupBy(*key).agg(first_file).join(dimension, key, "left_anti")
-        return unseen.groupBy("path").agg(F.count("*").alias(name))
+    def credits(named: DataFrame, dimension: DataFrame, key: list[str], name: str) -> DataFrame:
+        firsts = named.groupBy(*key).agg(_first_file().path.alias("path"))
+        return firsts.join(dimension, key, "left_anti").select("path", F.lit(1).alias(name))
 
-    facts_written = F.size("features").cast("bigint").alias("facts_written")
-    features = good.select("path", "download_id", F.inline("features"))
+    if mentions is None:
+        mentions = good.select("path", "download_id", F.inline("features"))
+    facts_written = F.size("features").alias("facts_written")
+    file = F.struct("version", "download_id", "file_name", facts_written)
+    added = ("dates_added", "points_added")
     return (
-        good.select("path", "download_id", "file_name", facts_written)
-        .join(credits(good, dates, ["valid_date"], "dates_added"), "path", "left")
-        .join(credits(features, points, list(PLACE), "points_added"), "path", "left")
-        .fillna(0, ["dates_added", "points_added"])
+        good.select("path", file.alias("file"))
+        .unionByName(credits(good, dates, ["valid_date"], added[0]), allowMissingColumns=True)
+        .unionByName(credits(mentions, points, list(PLACE), added[1]), allowMissingColumns=True)
+        .groupBy("path")
+        .agg(F.max("file").alias("file"), *[F.count(name).alias(name) for name in added])
+        .select("path", "file.*", *added)
+    )
+
+
+def _first_file() -> Column:
+    return F.min(F.struct("download_id", "path"))
+
+
+def _extend(store: Store, table: Table, added: DataFrame) -> None:
+    if not store.has(table) or not added.isEmpty():
+        store.append(table, added)
+
+
+def _add_real_days(
+    store: Store, winners: DataFrame, days: DataFrame | None
+) -> list[tuple[int, str]]:
+    """Number the batch's unseen days in order, and return the date rows that have revisions.
+
+    These are real days, so the calendar bounds what is collected here and broadcast later.
+    """
+    named = winners.select("valid_date", F.lit(True).alias("revised"))
+    if days is not None:
+        named = named.union(days.select("valid_date", F.lit(False)))
+    rows = (
+        named.unionByName(store.read(DATES), allowMissingColumns=True)
+        .groupBy("valid_date")
+        .agg(F.max("date_id").alias("date_id"), F.max("revised").alias("revised"))
+        .collect()
     )
+    ids = {row.valid_date: row.date_id for row in rows if row.date_id is not None}
+    unseen = sorted(row.valid_date for row in rows if row.date_id is None)
+    added = list(enumerate(unseen, max(ids.values(), default=0) + 1))
+    _extend(store, DATES, small_frame(store.spark, DATES.columns, added).coalesce(1))
+    ids |= {day: date_id for date_id, day in added}
+    return [(ids[row.valid_date], row.valid_date) for row in rows if row.revised]

@@ -18,6 +18,7 @@ from forecast_lake.operators.numbering import number_rows
 from forecast_lake.scratch import materialize, scratch_scope
 from forecast_lake.session import run_together, small_frame
 from forecast_lake.sources.archives import Archives
+from forecast_lake.sources.editions import current_edition
 from forecast_lake.sources.lake import (
     FACT_COLUMNS,
     FACT_KEY,
@@ -47,10 +48,16 @@ class Migration:
 
 
 def migrate_folder(
-    archive_folder: str, lake: Lake, merge: Merge = shards.merge_by_key, *, strict: bool = False
+    archive_folder: str,
+    lake: Lake,
+    merge: Merge = shards.merge_by_key,
+    *,
+    strict: bool = False,
+    unpack_folder: str | None = None,
 ) -> Migration:
     """Migrate the archives at any depth of a folder; see ``migrate_archives``."""
-    archives = Archives.from_folder(lake.spark, archive_folder, ["points", "facts"])
+    folder = current_edition(lake.spark, archive_folder)
+    archives = Archives.from_folder(lake.spark, folder, ["points", "facts"], unpack_folder)
     return migrate_archives(archives, lake, merge, strict=strict)
 
 

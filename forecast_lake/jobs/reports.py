@@ -6,6 +6,8 @@ import time
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from forecast_lake.sources.parquet import read_parquet, writer
+
 log = logging.getLogger(__name__)
 
 
@@ -13,6 +15,6 @@ def write_report(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Add this run's report to those in ``{folder}/{name}``, log it and return it as stored."""
     location = f"{folder}/{name}/reported_at={time.time_ns()}"
     seen = Observation()
-    rows.observe(seen, F.count("*").alias("rows")).write.parquet(location)
+    writer(rows.observe(seen, F.count("*").alias("rows"))).parquet(location)
     log.info("%s: %d rows in %s", name, seen.get["rows"], location)
-    return rows.sparkSession.read.schema(rows.schema).parquet(location)
+    return read_parquet(rows.sparkSession, rows.schema, location)

@@ -5,15 +5,16 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecast_lake.functions.names import run_of
 from forecast_lake.jobs.fetch import land_targets
 from forecast_lake.jobs.ingest import Policy, ingest_files
+from forecast_lake.jobs.reclaim import reclaim_space
 from forecast_lake.jobs.upkeep import compact_store
-from forecast_lake.operators.revisions import BY_ARRIVAL_THEN_ISSUE
-from forecast_lake.scratch import scratch_scope
+from forecast_lake.operators.revisions import BY_ARRIVAL_THEN_ISSUE, Clock
+from forecast_lake.scratch import materialize, scratch_scope
 from forecast_lake.session import run_together
 from forecast_lake.sources import folders, landing
 from forecast_lake.sources.manifests import download_plan, unreadable_manifests
+from forecast_lake.sources.parquet import read_parquet
 from forecast_lake.sources.service import Service
 from forecast_lake.sources.snapshots import with_landing_path
 from forecast_lake.sources.store import FAILED_DOWNLOADS, UNREADABLE_MANIFESTS, Store
@@ -22,39 +23,57 @@ log = logging.getLogger(__name__)
 
 LATEST_RUN = Policy(BY_ARRIVAL_THEN_ISSUE, across_batches=True)
 
+_FINISHED = "finished_scrapes"
+
 
 def scrape(service: Service, landing_folder: str, store: Store) -> None:
     """Bring the store up to date with the service.
 
-    Everything is published as one release at the very end. A failed scrape leaves the previous
-    store in force and its downloads pending, for the next one to pick up. Files that the store has
+    Everything is published as one release at the very end. The plan is stored before anything is
+    fetched, and only planned files are ingested. A failed scrape leaves the previous store in
+    force and its plan open, so the next one picks up its downloads. Files that the store has
     already handled are neither fetched nor read again.
 
     A run's files are fetched in parallel and have no order of their own, so they count as having
     arrived with their run: a later run wins, and within a run the newer issue.
     """
     spark = store.spark
+    log.info("the store holds %s", folders.total_size(spark, store.root))
     with scratch_scope(spark), store.next_release():
         manifests = service.poll()
-        plan = store.pending(with_landing_path(download_plan(manifests)))
+        plan = with_landing_path(download_plan(manifests))
+        plan = materialize(plan.join(store.handled_files(), "path", "left_anti"))
+        planned = _add_to_open_plans(store, plan)
         receipts = land_targets(service, plan, landing_folder)
         _, failed_polls, failed_downloads = run_together(
             spark,
-            lambda: _ingest_pending(store, landing_folder, receipts),
+            lambda: _ingest_planned(store, landing_folder, planned, service.clock),
             lambda: store.append_unseen(UNREADABLE_MANIFESTS, unreadable_manifests(manifests)),
             lambda: store.append_unseen(FAILED_DOWNLOADS, receipts.where("status != 'landed'")),
         )
         compact_store(store)
+        if store.has_changes():
+            store.marks[_FINISHED] = store.marks.get(_FINISHED, 0) + 1
+    reclaim_space(store)
     if failed_polls or failed_downloads:
         log.warning("%d polls and %d downloads failed", failed_polls, failed_downloads)
 
 
-def _ingest_pending(store: Store, landing_folder: str, receipts: DataFrame) -> None:
-    """Ingest what was just fetched and what failed scrapes left, without listing finished runs."""
+def _add_to_open_plans(store: Store, plan: DataFrame) -> DataFrame:
+    """Store a plan beside those of the scrapes that failed since the last good one; return all."""
+    location = f"{store.root}/plans/scrape={store.marks.get(_FINISHED, 0)}"
+    targets = plan.select("run_id", "path")
+    targets.write.mode("append").parquet(location)
+    return read_parquet(store.spark, targets.schema, location)
+
+
+def _ingest_planned(store: Store, landing_folder: str, planned: DataFrame, clock: Clock) -> None:
+    """Ingest the planned files that have landed, without listing the folder of any other run."""
     if not folders.is_folder(store.spark, landing_folder):
         return
-    known_runs = store.handled_files().select(run_of(F.col("path")).alias("run_id")).distinct()
-    finished_runs = known_runs.join(receipts.select("run_id").distinct(), "run_id", "left_anti")
-    files = landing.list_snapshots(store.spark, landing_folder, skip_runs=finished_runs)
-    of_runs = files.where(F.isnotnull("run_id")).withColumn("download_id", F.col("run_id"))
-    ingest_files(store, landing.with_bodies(store.pending(of_runs), landing_folder), LATEST_RUN)
+    files = (
+        landing.list_snapshots(store.spark, landing_folder, runs=planned)
+        .join(planned, "path", "left_semi")
+        .withColumns({"download_id": F.col("run_id"), "clock": clock.column})
+    )
+    ingest_files(store, landing.with_bodies(store.pending(files), landing_folder), LATEST_RUN)

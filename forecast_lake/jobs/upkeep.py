@@ -3,14 +3,16 @@
 import logging
 import math
 from collections import defaultdict
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forecast_lake.jobs.reclaim import KEPT_RELEASES, Reclaimed, reclaim_space
 from forecast_lake.operators.constraints import ConstraintError, flag_orphans, require_key
+from forecast_lake.scratch import materialize, scratch_scope
 from forecast_lake.session import run_together, small_frame, task_count
 from forecast_lake.sources import folders
 from forecast_lake.sources.archives import Archives
@@ -34,7 +36,7 @@ FILE_BYTES = 256 * 2**20
 
 @dataclass(frozen=True)
 class Compaction:
-    """A table's size on disk before and after compaction."""
+    """The size of a table's current files before and after compaction."""
 
     table: str
     before: Size
@@ -90,30 +92,45 @@ def import_store(
     A fact that lacks its date or its point goes to ``orphan_facts``. Left in place, it would
     attach itself to whichever day or place is later given the id that it refers to.
     """
-    flagged = flag_orphans(temperature, dates, points)
     orphaned = F.col("missing_date") | F.col("missing_point")
-    sound = flagged.where(~orphaned).select(*TEMPERATURE.columns)
+
+    def write_facts() -> None:
+        flagged = materialize(flag_orphans(temperature, dates, points))
+        sound = flagged.where(~orphaned).select(*TEMPERATURE.columns)
+        run_together(
+            store.spark,
+            partial(store.replace, TEMPERATURE, TEMPERATURE.in_key_ranges(sound)),
+            partial(store.replace, ORPHAN_FACTS, flagged.where(orphaned)),
+        )
+
     steps = [
-        partial(store.replace, TEMPERATURE, TEMPERATURE.in_key_ranges(sound)),
-        partial(store.replace, ORPHAN_FACTS, flagged.where(orphaned)),
+        write_facts,
         partial(store.replace, DATES, dates),
         partial(store.replace, POINTS, points),
     ]
     if check_keys:
         steps += [partial(require_key, *key) for key in declared_keys(dates, points, temperature)]
-    with store.next_release():
+    with scratch_scope(store.spark), store.next_release():
         if any(store.has(table) and not store.read(table).isEmpty() for table in STAR_TABLES):
             raise ConstraintError(f"the store at {store.root} is not empty")
         run_together(store.spark, *steps)
 
 
-def restore_store(store: Store, archive: str) -> None:
+def restore_store(store: Store, archive: str, unpack_folder: str | None = None) -> None:
     """Fill an empty store from one archived database, so that scraping goes on with its ids."""
     folder, _, name = folders.qualify(store.spark, archive).rpartition("/")
-    unpacked = Archives.from_folder(store.spark, folder, ["dates", "points", "facts"], only=[name])
+    parts = ["dates", "points", "facts"]
+    unpacked = Archives.from_folder(store.spark, folder, parts, unpack_folder, only=[name])
     import_store(store, *unpacked.store_tables(name), check_keys=False)
 
 
+def tidy_store(store: Store, keep: int = KEPT_RELEASES) -> Reclaimed:
+    """Compact the store, and once that is published, free what the kept releases do not need."""
+    before = folders.total_size(store.spark, store.root)
+    compact_store(store)
+    return replace(reclaim_space(store, keep), before=before)
+
+
 def compact_store(store: Store, file_bytes: int = FILE_BYTES) -> list[Compaction]:
     """Compact every table of the store and publish them together."""
     with store.next_release():
@@ -131,7 +148,7 @@ def compact_table(tables: ReleasedTables, table: Table, file_bytes: int = FILE_B
     """
     with tables.next_release():
         partition_of = tables.locations(table)
-        sizes = folders.sizes(tables.spark, partition_of)
+        sizes = tables.sizes(table)
         before = sum(sizes.values(), Size())
         small = [it for it, size in sizes.items() if 2 * size.bytes < size.files * file_bytes]
         fragments = defaultdict(Size)
@@ -145,9 +162,7 @@ def compact_table(tables: ReleasedTables, table: Table, file_bytes: int = FILE_B
         if wanted:
             chosen = {folder for folder in small if partition_of[folder] in wanted}
             tables.rewrite(table, chosen, partial(_dealt_into_files, table, wanted))
-        current = tables.locations(table)
-        sizes |= folders.sizes(tables.spark, current.keys() - sizes.keys())
-    report = Compaction(table.name, before, sum(map(sizes.get, current), Size()))
+        report = Compaction(table.name, before, sum(tables.sizes(table).values(), Size()))
     log.info("%s", report)
     return report
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from forecast_lake.scratch import materialize
@@ -10,6 +10,8 @@ from forecast_lake.session import task_count
 
 SALT_VALUES = 4096
 
+_BUNDLES_PER_TASK = 4
+
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The key and ``order`` columns of each key's first row, ascending with nulls last.
@@ -54,12 +56,26 @@ def bundle(
     A key gets as many arrays as its row count calls for. Rows are dealt out by a hash of the
     ``spread_by`` columns, which must be unique within the key. ``rows`` is read twice.
     """
-    needed = materialize(rows.groupBy(key).agg(F.ceil(F.count("*") / size).alias("_bundles")))
-    slot = F.pmod(F.xxhash64(*spread_by), F.col("_bundles"))
+    seen = Observation()
+    counts = materialize(rows.groupBy(key).count().observe(seen, F.sum("count").alias("rows")))
+    task_rows = _BUNDLES_PER_TASK * size
+    tasks = max(task_count(rows.sparkSession), (seen.get["rows"] or 0) // task_rows)
+    needed = F.ceil(F.col("count") / size)
+
+    # Keys that fill more than a task are no more than the tasks, and only they are broadcast. The
+    # rows of such a key take no part in the other join, and are scattered in its shuffle.
+    is_huge = F.col("count") > task_rows
+    huge = counts.where(is_huge).select(key, needed.alias("_many"))
+    others = counts.where(~is_huge & (needed > 1)).select(
+        key, F.lit(0).alias("_slot"), needed.alias("_few")
+    )
+    draw = F.xxhash64(*spread_by)
     return (
-        rows.join(needed, key)
-        .withColumn("_slot", slot)
-        .repartition(task_count(rows.sparkSession), key, "_slot")
+        rows.join(F.broadcast(huge), key, "left")
+        .withColumn("_slot", F.pmod(draw, F.coalesce("_many", F.lit(1))))
+        .join(others, [key, "_slot"], "left")
+        .withColumn("_slot", F.coalesce(F.pmod(draw, F.col("_few")), "_slot"))
+        .repartition(tasks, key, "_slot")
         .groupBy(key, "_slot")
         .agg(F.sort_array(F.collect_list(F.struct(*fields))).alias("items"))
         .drop("_slot")

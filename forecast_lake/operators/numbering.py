@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecast_lake.scratch import materialize
+from forecast_lake.scratch import materialize, materialize_counted
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 1) -> DataFrame:
@@ -35,15 +35,21 @@ def new_members(
     candidates: DataFrame,
     id_column: str,
     order: Sequence[str] | None = None,
+    retired: DataFrame | None = None,
 ) -> DataFrame:
     """The rows to append to a dimension so that it holds all of the distinct ``candidates``.
 
     A member is identified by all the dimension's columns but the id. New ids continue without
-    gaps from the highest stored one, in ``order``, or else in order of those columns.
+    gaps from the highest stored or ``retired`` one, in ``order``, or else in order of those
+    columns. If no candidate is new, the result is known to be empty without running a job.
     """
     natural_key = [column for column in dimension.columns if column != id_column]
-    unseen = candidates.join(dimension, natural_key, "left_anti")
-    highest_id = dimension.agg(F.coalesce(F.max(id_column), F.lit(0))).scalar()
+    unseen, count = materialize_counted(candidates.join(dimension, natural_key, "left_anti"))
+    if not count:
+        return dimension.limit(0)
+    ids = dimension.select(id_column)
+    ids = ids if retired is None else ids.union(retired.select(id_column))
+    highest_id = ids.agg(F.coalesce(F.max(id_column), F.lit(0))).scalar()
     numbered = number_rows(unseen, order or natural_key, id_column)
     return numbered.withColumn(id_column, F.col(id_column) + highest_id).select(*dimension.columns)
 

@@ -19,6 +19,7 @@ BLOCK = ("depth", "block")
 
 _BROADCAST_ROWS = 100_000
 _BLOCKS_PER_REACH = 6
+_POINTS_PER_PART = 10_000
 _SPLITS_PER_AXIS = 4
 _AXES = (("lon", "west", "east"), ("lat", "south", "north"))
 _BOX = ("west", "east", "south", "north")
@@ -141,6 +142,35 @@ def nearest_points(places: DataFrame, points: DataFrame, radius: float) -> DataF
     )
 
 
+def points_within(places: DataFrame, points: DataFrame, radius: float) -> DataFrame:
+    """Each distinct place with the ``point_id`` and offsets ``east``, ``north`` of all near points.
+
+    The pairs are the result here, so nothing is summed up by block. A crowded block is dealt into
+    bounded parts instead, and its places go to each of them.
+    """
+    members = _first_blocks(points, radius)
+    sizes = materialize(
+        members.groupBy("block").agg(F.ceil(F.count("*") / _POINTS_PER_PART).alias("parts"))
+    )
+    near = _pair_by_grid(places, _boxes(members).join(sizes, "block"), radius).where(
+        _length(*[_nearest(*axis) for axis in _AXES]) <= radius
+    )
+    every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
+    dealt = members.join(sizes, "block").select(
+        "block",
+        F.pmod(F.xxhash64("point_id"), F.col("parts")).alias("part"),
+        "point_id",
+        *[F.col(axis).alias(f"point_{axis}") for axis in PLACE],
+    )
+    east, north = (F.col(f"point_{axis}") - F.col(axis) for axis in PLACE)
+    return (
+        near.select(*PLACE, "block", every_part)
+        .join(dealt, ["block", "part"])
+        .where(_length(east, north) <= radius)
+        .select(*PLACE, "point_id", east.alias("east"), north.alias("north"))
+    )
+
+
 def _first_blocks(points: DataFrame, reach: float) -> DataFrame:
     side = reach / _BLOCKS_PER_REACH
     unsplit = points.withColumn("block", F.lit(0))

@@ -2,13 +2,16 @@
 
 A *revision* sets one measure of one day and place. It has the columns ``at_date``, ``lon``,
 ``lat``, ``element`` and ``value``, and those of its origin: its file's ``basetime`` and
-``validtime`` as time numbers, the file's ``arrival_id`` and ``fetched_at``, and its own ``pos``.
+``validtime`` as time numbers, the file's ``arrival_id`` with the ``clock`` that gave it, its
+``fetched_at``, and the revision's own ``pos``.
 
 A revision of the minimum leaves the maximum alone, and a null value overwrites like any other.
 Winners therefore travel as structs: a null struct means "not revised", a null value "cleared".
 """
 
 from collections.abc import Sequence
+from enum import IntEnum
+from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +27,7 @@ ORIGIN = {
     "arrival_id": "bigint",
     "pos": "int",
     "fetched_at": "timestamp_ntz",
+    "clock": "int",
 }
 REVISION = (*CELL, "value", *ORIGIN)
 ORIGIN_COLUMN = {"min_temp": "min_origin", "max_temp": "max_origin"}
@@ -34,6 +38,21 @@ BY_ARRIVAL = ("arrival_id", "pos")
 BY_ARRIVAL_THEN_ISSUE = ("arrival_id", "basetime", "validtime", "pos")
 
 
+class Clock(IntEnum):
+    """What an ``arrival_id`` counts. Ids of different clocks say nothing about each other."""
+
+    LIVE_RUNS = 1
+    RECORDED_RUNS = 2
+    FILE_TIMES = 3
+    DOWNLOAD_LOG = 4
+    STAGED_FEED = 5
+
+    @property
+    def column(self) -> Column:
+        """The clock as a literal."""
+        return F.lit(self.value)
+
+
 def winner_per_measure(order: Sequence[str], *, whole_origin: bool = False) -> list[Column]:
     """Aggregates that pick a group's winning revision of each measure, as a struct.
 
@@ -66,7 +85,8 @@ def apply_winners(
     """``facts`` after an upsert of ``winners``, with each measure's origin beside it.
 
     A winner replaces the stored measure, unless an order is given in ``unless_outranked`` and
-    the stored origin ranks higher in it. A measure of unknown origin never does.
+    the stored origin ranks higher in it. A measure of unknown origin never does. Arrivals on
+    different clocks cannot be compared, and the incoming one counts as the later.
     """
     incoming = winners.withColumnsRenamed({name: f"_new_{name}" for name in ORIGIN_COLUMN})
     merged = {}
@@ -74,12 +94,19 @@ def apply_winners(
         winner, origin = F.col(f"_new_{measure}"), F.col(origin_column)
         applies = winner.isNotNull()
         if unless_outranked:
-            holds_rank = _pick(winner, unless_outranked) >= _pick(origin, unless_outranked)
-            applies &= origin.isNull() | holds_rank
+            applies &= origin.isNull() | _holds_rank(winner, origin, unless_outranked)
         merged[measure] = F.when(applies, winner.value).otherwise(F.col(measure))
         merged[origin_column] = F.when(applies, _pick(winner, list(ORIGIN))).otherwise(origin)
     return facts.join(incoming, list(key), "full").withColumns(merged).select(*facts.columns)
 
 
+def _holds_rank(winner: Column, origin: Column, order: Sequence[str]) -> Column:
+    def not_lower(fields: Sequence[str]) -> Column:
+        return _pick(winner, fields) >= _pick(origin, fields) if fields else F.lit(True)
+
+    timeless = list(takewhile(lambda field: field != "arrival_id", order))
+    return F.when(winner.clock == origin.clock, not_lower(order)).otherwise(not_lower(timeless))
+
+
 def _pick(struct: Column, fields: Sequence[str]) -> Column:
     return F.struct(*[struct[field].alias(field) for field in fields])

@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forecast_lake.analytics import climate, estimates, isotherms, mesh, series, summaries
 from forecast_lake.jobs.export import export_daily_maps, read_daily_maps
+from forecast_lake.jobs.reports import write_report
 from forecast_lake.plans.inputs import store_facts, store_mesh
 from forecast_lake.scratch import new_folder
+from forecast_lake.sources.tables import read_table
 
 
 def monthly_point_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,8 +61,16 @@ def climate_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def isotherm_polygons(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's maxima as GeoJSON polygons, in bands of five degrees."""
-    return isotherms.band_polygons(*store_mesh(spark, data_dir))
+    """Each day's maxima as GeoJSON polygons in five-degree bands. Stray points are reported."""
+    facts, points = store_mesh(spark, data_dir)
+    write_report(isotherms.off_globe(points), new_folder(spark, "isotherms"), "off_globe_points")
+    return isotherms.band_polygons(facts, points)
+
+
+def temperatures_at_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's temperatures at the feed's places, estimated from the stored points around."""
+    sites = read_table(spark, data_dir, "forecast_feed")
+    return mesh.estimate_at_sites(sites, *store_mesh(spark, data_dir))
 
 
 def export_daily_geojson(spark: SparkSession, data_dir: str) -> DataFrame:

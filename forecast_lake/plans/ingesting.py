@@ -48,7 +48,7 @@ def rows_affected_log(spark: SparkSession, data_dir: str) -> DataFrame:
     store, good = empty_store(spark), good_downloads(spark, data_dir)
     with store.next_release():
         store.append_unseen(FILE_LOG, ingest.rows_affected(good, dates, points))
-    return store.read(FILE_LOG).drop("path")
+    return store.read(FILE_LOG).drop("path", "version")
 
 
 def quarantine_feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from forecast_lake.jobs.upkeep import import_store
 from forecast_lake.scratch import materialize, new_folder
 from forecast_lake.sources import snapshots
 from forecast_lake.sources.lake import Lake
-from forecast_lake.sources.store import Store, dated_facts
+from forecast_lake.sources.store import STAR_TABLES, Store, dated_facts
 from forecast_lake.sources.tables import read_documents, read_table
 
 
@@ -41,7 +41,7 @@ def shard_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFra
 
 def good_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The downloaded snapshots that pass all checks, parsed once."""
-    files = snapshots.with_landing_path(read_documents(spark, data_dir, "snapshot_files"))
+    files = snapshots.as_landed(read_documents(spark, data_dir, "snapshot_files"))
     return snapshots.good_files(materialize(snapshots.check_files(files)))
 
 
@@ -60,3 +60,12 @@ def store_copy(spark: SparkSession, data_dir: str) -> Store:
     store = empty_store(spark)
     import_store(store, *store_tables(spark, data_dir), check_keys=False)
     return store
+
+
+def verbatim_store(spark: SparkSession, data_dir: str) -> Store:
+    """A working copy of the folder's store that keeps the facts without a date or a point."""
+    store = empty_store(spark)
+    with store.next_release():
+        for table, rows in zip(STAR_TABLES, store_tables(spark, data_dir), strict=True):
+            store.replace(table, table.rebalanced(rows))
+    return store

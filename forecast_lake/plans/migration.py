@@ -7,14 +7,16 @@ from pyspark.sql import functions as F
 
 from forecast_lake.analytics import estimates, summaries
 from forecast_lake.analytics import shards as audits
-from forecast_lake.functions.geometry import point_wkt
+from forecast_lake.functions.geometry import PLACE, point_wkt
+from forecast_lake.functions.times import to_day
 from forecast_lake.jobs import export, migrate
-from forecast_lake.jobs.reports import write_report
+from forecast_lake.jobs.publish import publish_archives
 from forecast_lake.operators import shards
-from forecast_lake.plans.inputs import empty_lake, shard_tables, store_facts
+from forecast_lake.plans.inputs import empty_lake, shard_tables, store_copy, store_facts
 from forecast_lake.schemas import MEASURES, POINTS
 from forecast_lake.scratch import materialize, new_folder
 from forecast_lake.sources.archives import Archives
+from forecast_lake.sources.editions import current_edition
 from forecast_lake.sources.tables import read_documents, read_table
 
 
@@ -24,28 +26,34 @@ def archive_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archive_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of each archive's facts reach the lake, to tell which archives can be retired."""
-    archives = _archives(spark, data_dir, "facts")
-    counts = audits.contributions(archives.facts())
-    return archives.readable().join(counts, "file_id", "left").fillna(0)
+    """How many of each archive's facts and points reach the lake, and whether it can retire."""
+    archives = _archives(spark, data_dir, "points", "facts")
+    return audits.contributions(archives.readable(), archives.points(), archives.facts())
 
 
 def export_archive_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export every readable archive's facts as JSON records, and read them back."""
-    archives, folder = _archives(spark, data_dir, "facts"), new_folder(spark, "export")
-    write_report(archives.unreadable(), folder, "unreadable_archives")
-    export.export_facts(archives, folder)
+    folder = new_folder(spark, "export")
+    export.export_shards(_archives(spark, data_dir, "facts"), folder, ["facts"])
     return export.read_exported_facts(spark, folder)
 
 
 def export_archive_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export every readable archive's points as GeoJSON, and read them back."""
-    archives, folder = _archives(spark, data_dir, "points"), new_folder(spark, "export")
-    write_report(archives.unreadable(), folder, "unreadable_archives")
-    export.export_points(archives, folder)
+    folder = new_folder(spark, "export")
+    export.export_shards(_archives(spark, data_dir, "points"), folder, ["points"])
     return export.read_exported_points(spark, folder)
 
 
+def publish_store_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the store as monthly archives, and read each fact back from its own archive."""
+    folder = new_folder(spark, "archives")
+    publish_archives(store_copy(spark, data_dir), folder)
+    archives = Archives.from_folder(spark, current_edition(spark, folder), ["points", "facts"])
+    facts = archives.located_facts().withColumn("at_date", to_day(F.col("at_date")))
+    return facts.select("at_date", "point_id", "date_id", *PLACE, *MEASURES, "file_path")
+
+
 def migrate_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Migrate all readable archives into a lake, and read its facts back with their places."""
     lake = empty_lake(spark)

@@ -5,9 +5,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from forecast_lake.analytics import mesh, series, summaries
+from forecast_lake.jobs.twins import merge_twins
 from forecast_lake.operators.constraints import count_violations, flag_orphans
-from forecast_lake.plans.inputs import store_facts, store_mesh, store_tables
-from forecast_lake.sources.store import declared_keys, real_days
+from forecast_lake.plans.inputs import store_facts, store_mesh, store_tables, verbatim_store
+from forecast_lake.schemas import MEASURES
+from forecast_lake.sources.store import MERGED_FACTS, POINTS, TEMPERATURE, declared_keys, real_days
 from forecast_lake.sources.tables import read_table
 
 
@@ -57,6 +59,19 @@ def twin_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return mesh.drifted_twins(read_table(spark, data_dir, "store_points"))
 
 
+def merge_twin_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The store's facts after drifted twins are folded into one point and one series."""
+    store = verbatim_store(spark, data_dir)
+    merge_twins(store)
+    return (
+        store.read(TEMPERATURE)
+        .join(store.read(MERGED_FACTS), list(TEMPERATURE.key), "left")
+        .join(store.read(POINTS), "point_id", "left")
+        .select("date_id", *POINTS.columns, *MEASURES, "source_facts")
+        .fillna(1, "source_facts")
+    )
+
+
 def interpolate_missing_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates for each point's missed days, from the days around them."""
     return series.interpolate_gaps(store_facts(spark, data_dir))

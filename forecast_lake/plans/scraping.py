@@ -12,7 +12,12 @@ from forecast_lake.plans.inputs import good_downloads, store_copy
 from forecast_lake.schemas import MEASURES
 from forecast_lake.scratch import new_folder
 from forecast_lake.sources import snapshots
-from forecast_lake.sources.manifests import download_plan, scan_entries, unreadable_manifests
+from forecast_lake.sources.manifests import (
+    download_plan,
+    parsed_once,
+    scan_entries,
+    unreadable_manifests,
+)
 from forecast_lake.sources.service import RecordedService
 from forecast_lake.sources.store import NATURAL_KEY
 from forecast_lake.sources.tables import read_documents, read_table
@@ -26,7 +31,7 @@ def scan_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def plan_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The work list of addresses and landing names. Unreadable manifests are reported."""
-    manifests = read_documents(spark, data_dir, "manifests")
+    manifests = parsed_once(read_documents(spark, data_dir, "manifests"))
     write_report(unreadable_manifests(manifests), new_folder(spark, "plan"), "unreadable_manifests")
     return download_plan(manifests)
 
@@ -95,6 +100,5 @@ def snapshot_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _recording(spark: SparkSession, data_dir: str) -> RecordedService:
     return RecordedService(
-        read_documents(spark, data_dir, "manifests"),
-        read_documents(spark, data_dir, "snapshot_files"),
+        read_documents(spark, data_dir, "manifests"), read_table(spark, data_dir, "snapshot_files")
     )

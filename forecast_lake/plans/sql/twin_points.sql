@@ -1,13 +1,4 @@
-WITH RECURSIVE links AS (
-    SELECT a.point_id, b.point_id AS other
-    FROM store_points a JOIN store_points b
-        ON abs(a.lon - b.lon) <= 1e-6 AND abs(a.lat - b.lat) <= 1e-6
-), reached AS (
-    FROM links
-    UNION
-    SELECT reached.point_id, links.other FROM reached JOIN links ON links.point_id = reached.other
-)
-SELECT point_id, lon, lat, min(other) AS original_id
-FROM store_points JOIN reached USING (point_id)
-GROUP BY ALL
-HAVING original_id < point_id
+-- uses: survivors
+SELECT point_id, lon, lat, survivor_id AS original_id
+FROM store_points JOIN survivors USING (point_id)
+WHERE survivor_id < point_id

@@ -33,6 +33,9 @@ FEED = {
 }
 ARCHIVE_FILES = {"file_path": "string", "content": "binary"}
 
+# Columns that hold a whole file, raw or parsed, and so may take megabytes per row.
+WHOLE_FILE_COLUMNS = frozenset({"body", "content", "features", "targets"})
+
 MEASURES = {"min_temp": "int", "max_temp": "int"}
 DATES = {"date_id": "bigint", "valid_date": "string"}
 POINTS = {"point_id": "bigint", "lon": "double", "lat": "double"}

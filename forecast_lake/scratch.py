@@ -9,11 +9,14 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from forecast_lake.session import is_local
 from forecast_lake.sources import folders
+from forecast_lake.sources.parquet import read_parquet, writer
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
@@ -26,8 +29,7 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="forecast-lake-"))
-    return context.getCheckpointDir()
+    return f"file:{_local_folder().name}"
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -56,5 +58,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and return them as a scan, without their lineage."""
     spark = rows.sparkSession
     folder = new_folder(spark, "table")
-    rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    writer(rows).mode("append").parquet(folder)
+    return read_parquet(spark, rows.schema, folder)
+
+
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Like ``materialize``, with the number of rows, which costs no further job."""
+    seen = Observation()
+    return materialize(rows.observe(seen, F.count("*").alias("rows"))), seen.get["rows"]
+
+
+@cache
+def _local_folder() -> tempfile.TemporaryDirectory:
+    """A stand-in for the shared folder, which goes when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="forecast-lake-", ignore_cleanup_errors=True)

@@ -1,31 +1,52 @@
-"""Open and check one archive: a gzipped SQLite copy of a store. Runs inside tasks."""
+"""Open, check and write one archive: a gzipped SQLite copy of a store. Runs inside tasks."""
 
 import gzip
-import math
-import os
 import shutil
 import sqlite3
-import struct
-import uuid
+import tempfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import ExitStack, closing, contextmanager
 from pathlib import Path
 from typing import BinaryIO
 
+import numpy as np
+import pyarrow as pa
+
 from forecast_lake.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-MEMORY_BYTES = 512 * 2**20
-
-# SpatiaLite's 60-byte form of a 2-D point: start, little-endian, SRID, bounding box (skipped), end
-# of box, class "point", longitude, latitude, end. The marks are its fixed fields, in that order.
-POINT_BLOB = "<BBi32xBiddB"
-POINT_MARKS = (0x00, 0x01, 4326, 0x7C, 1, 0xFE)
+BATCH_ROWS = 50_000
+
+# SpatiaLite's 60-byte form of a 2-D point, and the values of its fixed fields.
+POINT_BLOB = np.dtype(
+    [
+        ("start", "u1"),
+        ("byte_order", "u1"),
+        ("srid", "<i4"),
+        ("box", "<f8", 4),
+        ("box_end", "u1"),
+        ("kind", "<i4"),
+        ("lon", "<f8"),
+        ("lat", "<f8"),
+        ("end", "u1"),
+    ]
+)
+POINT_MARKS = {"start": 0, "byte_order": 1, "srid": 4326, "box_end": 0x7C, "kind": 1, "end": 0xFE}
 
 _SQLITE_MAGIC = b"SQLite format 3\x00"
 
+_TABLES = """
+    CREATE TABLE dates (date_id INTEGER PRIMARY KEY, valid_date TEXT NOT NULL UNIQUE);
+    CREATE TABLE points (point_id INTEGER PRIMARY KEY, geometry BLOB NOT NULL UNIQUE);
+    CREATE TABLE temperature (
+        date_id INTEGER NOT NULL REFERENCES dates,
+        point_id INTEGER NOT NULL REFERENCES points,
+        min_temp INTEGER,
+        max_temp INTEGER,
+        PRIMARY KEY (date_id, point_id));"""
+
 # The rules of a store, each as a query that finds a row only if the rule is broken.
 _RULES = {
     "a store table is missing": """
@@ -42,7 +63,7 @@ _RULES = {
         UNION ALL
         SELECT 1 FROM points GROUP BY geometry HAVING count(*) > 1""",
     "a geometry is not a 2-D point in SRID 4326": """
-        SELECT 1 FROM points WHERE coordinate(geometry, 0) IS NULL""",
+        SELECT 1 FROM points WHERE typeof(geometry) <> 'blob' OR length(geometry) <> 60""",
     "temperature has a null, mistyped or repeated key": """
         SELECT 1 FROM (SELECT date_id, point_id, min_temp, max_temp FROM temperature)
         GROUP BY date_id, point_id
@@ -55,25 +76,24 @@ class UnreadableArchive(Exception):
 
 
 @contextmanager
-def open_archive(
-    packed: BinaryIO, overflow_folder: str | None, memory_bytes: int = MEMORY_BYTES
-) -> Iterator[sqlite3.Connection]:
-    """Unpack and check an archive, so that no row of a broken one is ever handed out.
-
-    A database above ``memory_bytes`` is unpacked into ``overflow_folder``. The connection has the
-    SQL function ``coordinate(geometry, axis)``. Only faults of the archive itself count as
-    unreadable; a failure of the storage is raised as it is, so that Spark retries the task.
+def open_archive(packed: BinaryIO, unpack_folder: str) -> Iterator[sqlite3.Connection]:
+    """Unpack and check an archive of any size, so that no row of a broken one is ever handed out.
+
+    The database, and whatever SQLite spills while sorting, lies in ``unpack_folder`` until the
+    block ends. Only faults of the archive itself count as unreadable; a failure of the storage is
+    raised as it is, so that Spark retries the task.
     """
     with ExitStack() as cleanup:
         try:
-            unpacked = gzip.GzipFile(fileobj=packed, mode="rb")
-            database = _connect(unpacked, overflow_folder, memory_bytes, cleanup)
+            database = _connect(gzip.GzipFile(fileobj=packed, mode="rb"), unpack_folder, cleanup)
             database.text_factory = lambda text: text.decode(errors="replace")
-            database.create_function("coordinate", 2, coordinate, deterministic=True)
             database.execute("PRAGMA trusted_schema = OFF")
             for problem, query in _RULES.items():
-                if database.execute(query).fetchone():
+                if database.execute(f"{query} LIMIT 1").fetchall():
                     raise UnreadableArchive(problem)
+            with closing(database.execute("SELECT geometry FROM points")) as geometries:
+                while rows := geometries.fetchmany(BATCH_ROWS):
+                    decode_points([blob for (blob,) in rows])
         except (gzip.BadGzipFile, EOFError, zlib.error) as failure:
             raise UnreadableArchive(f"not a complete gzip file: {failure}") from failure
         except (sqlite3.DatabaseError, UnicodeDecodeError) as failure:
@@ -83,39 +103,64 @@ def open_archive(
         yield database
 
 
-def coordinate(geometry: object, axis: int) -> float | None:
-    """The longitude (0) or latitude (1) of a stored point; None for anything else."""
-    if not isinstance(geometry, bytes) or len(geometry) != struct.calcsize(POINT_BLOB):
-        return None
-    *marks, lon, lat, end = struct.unpack(POINT_BLOB, geometry)
-    if (*marks, end) != POINT_MARKS or not (math.isfinite(lon) and math.isfinite(lat)):
-        return None
-    return (lon, lat)[axis]
-
-
-def _connect(
-    unpacked: BinaryIO, overflow_folder: str | None, memory_bytes: int, cleanup: ExitStack
-) -> sqlite3.Connection:
-    head = bytearray()
-    while len(head) <= memory_bytes and (chunk := unpacked.read(2**16)):
-        head += chunk
+def decode_points(blobs: Sequence[bytes]) -> dict[str, np.ndarray]:
+    """The ``lon`` and ``lat`` of 60-byte geometries, all of which must be finite 2-D points."""
+    points = np.frombuffer(b"".join(blobs), POINT_BLOB)
+    place = {axis: points[axis].copy() for axis in ("lon", "lat")}
+    marked = all((points[field] == mark).all() for field, mark in POINT_MARKS.items())
+    if not (marked and np.isfinite(list(place.values())).all()):
+        raise UnreadableArchive("a geometry is not a 2-D point in SRID 4326")
+    return place
+
+
+def pack_archive(facts: pa.Table) -> tuple[bytes, int]:
+    """An archive of facts that carry their ``valid_date`` and place, and its unpacked size."""
+
+    def distinct(*columns: str) -> pa.Table:
+        return facts.group_by(columns).aggregate([]).sort_by(columns[0])
+
+    places = distinct("point_id", "lon", "lat")
+    blobs = np.zeros(places.num_rows, POINT_BLOB)
+    for field, values in (POINT_MARKS | {"lon": places["lon"], "lat": places["lat"]}).items():
+        blobs[field] = values
+    blobs["box"] = np.column_stack([blobs["lon"], blobs["lat"]] * 2)
+    tables = {
+        "dates": distinct("date_id", "valid_date"),
+        "points": pa.table({"id": places["point_id"], "blob": [it.tobytes() for it in blobs]}),
+        "temperature": facts.select(["date_id", "point_id", "min_temp", "max_temp"]).sort_by(
+            [("date_id", "ascending"), ("point_id", "ascending")]
+        ),
+    }
+    with closing(sqlite3.connect(":memory:")) as database:
+        database.executescript(_TABLES)
+        for name, table in tables.items():
+            insert = f"INSERT INTO {name} VALUES ({', '.join('?' * table.num_columns)})"
+            for batch in table.to_batches(BATCH_ROWS):
+                database.executemany(insert, zip(*batch.to_pydict().values(), strict=True))
+        database.commit()
+        image = database.serialize()
+    return gzip.compress(image, compresslevel=6, mtime=0), len(image)
+
+
+def _connect(unpacked: BinaryIO, unpack_folder: str, cleanup: ExitStack) -> sqlite3.Connection:
+    head = bytearray(unpacked.read(100))
     if not head.startswith(_SQLITE_MAGIC):
         raise UnreadableArchive("not an SQLite 3 file")
     # A copy has no write-ahead log beside it, so the header must not ask for one.
     head[18:20] = b"\x01\x01"
 
-    if len(head) <= memory_bytes:
-        database = cleanup.enter_context(closing(sqlite3.connect(":memory:")))
-        database.deserialize(head)
-        return database
-    if overflow_folder is None:
-        raise MemoryError(f"an archive unpacks to over {memory_bytes} bytes; give a mounted folder")
-    path = Path(overflow_folder, f"{uuid.uuid4().hex}.db").absolute()
-    with path.open("xb") as overflow:
-        cleanup.callback(os.remove, path)
-        overflow.write(head)
-        shutil.copyfileobj(unpacked, overflow)
-    return cleanup.enter_context(closing(sqlite3.connect(f"{path.as_uri()}?immutable=1", uri=True)))
+    copy = cleanup.enter_context(tempfile.NamedTemporaryFile(dir=unpack_folder, suffix=".db"))
+    copy.write(head)
+    shutil.copyfileobj(unpacked, copy)
+    copy.flush()
+
+    # The spill folder is a setting of the whole process, so it is taken back afterwards.
+    settings = cleanup.enter_context(closing(sqlite3.connect(":memory:")))
+    quoted = unpack_folder.replace("'", "''")
+    settings.execute(f"PRAGMA temp_store_directory = '{quoted}'")
+    cleanup.callback(settings.execute, "PRAGMA temp_store_directory = ''")
+    uri = f"{Path(copy.name).as_uri()}?immutable=1"
+    return cleanup.enter_context(closing(sqlite3.connect(uri, uri=True)))
 
 
 def _is_storage_failure(failure: Exception) -> bool:

@@ -6,7 +6,9 @@ however large one archive was.
 """
 
 import io
+import os
 import sqlite3
+import uuid
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import Self
@@ -21,16 +23,21 @@ from forecast_lake import schemas
 from forecast_lake.functions.names import base_name
 from forecast_lake.functions.times import parse_day
 from forecast_lake.operators.numbering import number_rows
-from forecast_lake.scratch import materialize, new_folder
-from forecast_lake.session import run_together, ship_with_tasks, task_count
+from forecast_lake.scratch import materialize, shared_folder
+from forecast_lake.session import is_local, ship_with_tasks, task_count
 from forecast_lake.sources import folders
-from forecast_lake.sources.archive_file import UnreadableArchive, open_archive
+from forecast_lake.sources.archive_file import (
+    BATCH_ROWS,
+    UnreadableArchive,
+    decode_points,
+    open_archive,
+)
 from forecast_lake.sources.files import list_files, open_folder
 
 ship_with_tasks(__name__)
 
 ARCHIVE_MARK = ".db.gz"
-BATCH_ROWS = 50_000
+UNPACK_SETTING = "spark.forecast_lake.unpack.dir"
 
 # All parts of an archive leave the task in one pass, so they share one wide row.
 _ROW = pa.schema(
@@ -62,9 +69,7 @@ _PARTS = {
                (SELECT count(*) FROM points) AS point_count,
                (SELECT count(*) FROM temperature) AS fact_count""",
     "dates": "SELECT date_id, CAST(valid_date AS TEXT) AS at_date FROM dates",
-    "points": """
-        SELECT point_id, coordinate(geometry, 0) AS lon, coordinate(geometry, 1) AS lat
-        FROM points""",
+    "points": "SELECT point_id, geometry FROM points",
     "facts": """
         SELECT CAST(d.valid_date AS TEXT) AS at_date, t.point_id,
                iif(typeof(t.date_id) = 'integer', t.date_id, NULL) AS date_id,
@@ -78,21 +83,22 @@ _PARTS = {
 class Archives:
     """Unpacked archives. ``file_id`` is the rank of an archive's path; the lowest is preferred."""
 
-    file_ids: DataFrame
+    summaries: DataFrame
     rows: DataFrame
 
     @classmethod
     def from_table(
-        cls, files: DataFrame, parts: Sequence[str], overflow_folder: str | None = None
+        cls, files: DataFrame, parts: Sequence[str], unpack_folder: str | None = None
     ) -> Self:
         """Unpack rows of ``file_path`` and ``content``.
 
-        ``parts`` names what will be asked for: ``dates``, ``points`` or ``facts``. Databases too
-        large for memory are unpacked into ``overflow_folder``, a path mounted on every executor;
-        it defaults to the shared scratch folder if that is a mounted one.
+        ``parts`` names what will be asked for: ``dates``, ``points`` or ``facts``. SQLite reads
+        only files, so databases are unpacked into ``unpack_folder``, a path that is mounted on
+        every machine. It defaults to the session's ``UNPACK_SETTING``, and then to
+        the shared scratch folder.
         """
         sized = files.select("file_path", F.length("content").alias("byte_count"), "content")
-        return cls._unpack(sized, None, parts, overflow_folder)
+        return cls._unpack(sized, None, parts, unpack_folder)
 
     @classmethod
     def from_folder(
@@ -100,7 +106,7 @@ class Archives:
         spark: SparkSession,
         folder: str,
         parts: Sequence[str],
-        overflow_folder: str | None = None,
+        unpack_folder: str | None = None,
         only: Sequence[str] | None = None,
     ) -> Self:
         """Like ``from_table``, for the files at any depth of a folder, or ``only`` some paths."""
@@ -108,27 +114,24 @@ class Archives:
         if only is not None:
             files = files.where(F.col("file_path").isin(*only))
         spread = files.repartition(task_count(spark), "file_path")
-        return cls._unpack(spread, folders.to_uri(spark, folder), parts, overflow_folder)
+        return cls._unpack(spread, folders.to_uri(spark, folder), parts, unpack_folder)
 
     @classmethod
     def _unpack(
-        cls, files: DataFrame, folder_uri: str | None, parts: Sequence[str], overflow: str | None
+        cls, files: DataFrame, folder_uri: str | None, parts: Sequence[str], unpack_in: str | None
     ) -> Self:
-        spark = files.sparkSession
-        overflow = overflow or _mounted_scratch(spark)
+        workspace = _workspace(files.sparkSession, unpack_in)
         # Older copies carry further suffixes, as in forecast.db.gz.2.
         files = files.withColumn("is_archive", base_name(F.col("file_path")).contains(ARCHIVE_MARK))
-        paths = files.where("is_archive").select("file_path")
-        rows = files.mapInArrow(
-            lambda batches: _unpack_all(batches, folder_uri, ["summary", *parts], overflow),
-            from_arrow_schema(_ROW),
-        ).withColumns({name: F.col(name).try_cast("int") for name in schemas.MEASURES})
-        file_ids, unpacked = run_together(
-            spark,
-            lambda: number_rows(paths, ["file_path"], "file_id", start=0),
-            lambda: materialize(rows),
+        rows = materialize(
+            files.mapInArrow(
+                lambda batches: _unpack_all(batches, folder_uri, ["summary", *parts], workspace),
+                from_arrow_schema(_ROW),
+            ).withColumns({name: F.col(name).try_cast("int") for name in schemas.MEASURES})
         )
-        return cls(file_ids, unpacked)
+        summaries = rows.where((F.col("part") == "summary") & (F.col("status") != "ignored"))
+        described = ("file_path", "status", "problem", "date_count", "point_count", "fact_count")
+        return cls(number_rows(summaries.select(*described), ["file_path"], "file_id", 0), rows)
 
     def points(self) -> DataFrame:
         """Every point of every readable archive, as shard points."""
@@ -138,6 +141,12 @@ class Archives:
         """Every fact of every readable archive, as shard facts with a ``row_no`` in the archive."""
         return self._numbered("facts").select(*schemas.SHARD_TEMPERATURE, "row_no")
 
+    def located_facts(self) -> DataFrame:
+        """Every fact with its ``file_path``, and the date text and place that its archive gives."""
+        facts = self._part("facts").select("file_path", "at_date", *schemas.TEMPERATURE)
+        points = self._part("points").select("file_path", *schemas.POINTS)
+        return facts.join(points, ["file_path", "point_id"], "left")
+
     def store_tables(self, file_path: str) -> tuple[DataFrame, DataFrame, DataFrame]:
         """One archive's own dates, points and temperature tables. It must be readable."""
         own = F.col("file_path") == file_path
@@ -153,11 +162,11 @@ class Archives:
 
     def readable(self) -> DataFrame:
         """The ``file_id`` and path of the archives that could be read, empty ones included."""
-        return self._numbered("summary").where("status = 'ok'").select("file_id", "file_path")
+        return self.summaries.where("status = 'ok'").select("file_id", "file_path")
 
     def unreadable(self) -> DataFrame:
         """The archives that gave no rows, each with its ``problem``."""
-        broken = self._numbered("summary").where(F.col("status") == "unreadable")
+        broken = self.summaries.where(F.col("status") == "unreadable")
         return broken.select("file_id", "file_path", "problem")
 
     def inventory(self) -> DataFrame:
@@ -173,22 +182,43 @@ class Archives:
         return self.rows.where(F.col("part") == part)
 
     def _numbered(self, part: str) -> DataFrame:
-        return self._part(part).join(self.file_ids, "file_path")
-
-
-def _mounted_scratch(spark: SparkSession) -> str | None:
-    location = urlsplit(folders.to_uri(spark, new_folder(spark, "unpacked")))
-    return unquote(location.path) if location.scheme == "file" else None
+        """A part with its ``file_id``. The join is salted by batch, as one archive may be huge."""
+        most_rows = F.greatest("date_count", "point_count", "fact_count", F.lit(0))
+        batches = F.explode(F.sequence(F.lit(0), F.floor(most_rows / BATCH_ROWS))).alias("batch")
+        rows = self._part(part).withColumn("batch", F.floor(F.col("row_no") / BATCH_ROWS))
+        ids = self.summaries.select("file_path", "file_id", batches)
+        return rows.join(ids, ["file_path", "batch"])
+
+
+def _workspace(spark: SparkSession, folder: str | None) -> str:
+    """The path of a new folder to unpack in, which executors are known to see."""
+    chosen = folder or spark.conf.get(UNPACK_SETTING, None)
+    parent = f"file:{os.path.abspath(chosen)}" if chosen else shared_folder(spark)
+    advice = f"archives need a folder that is mounted on every machine; set {UNPACK_SETTING}"
+    if urlsplit(folders.to_uri(spark, parent)).scheme != "file":
+        raise ValueError(advice)
+    location = f"{parent}/unpacked-{uuid.uuid4().hex}"
+    folders.create(spark, location, remove_on_exit=True)
+    path = unquote(urlsplit(folders.to_uri(spark, location)).path)
+
+    def blind(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (batch for batch in batches if not os.path.isdir(path))
+
+    if not is_local(spark):
+        cores = spark.sparkContext.defaultParallelism
+        if spark.range(cores, numPartitions=cores).mapInArrow(blind, "id bigint").count():
+            raise ValueError(f"executors do not see {path}: {advice}")
+    return path
 
 
 def _unpack_all(
     batches: Iterator[pa.RecordBatch],
     folder_uri: str | None,
     parts: Sequence[str],
-    overflow_folder: str | None,
+    unpack_folder: str,
 ) -> Iterator[pa.RecordBatch]:
     root = open_folder(folder_uri) if folder_uri else None
-    for file in (row for batch in batches for row in batch.to_pylist()):
+    for file in (row.as_py() for batch in batches for row in batch.to_struct_array()):
         label = {"part": "summary", **{name: file[name] for name in ("file_path", "byte_count")}}
         if not file["is_archive"]:
             yield _batch({**label, "status": "ignored"})
@@ -198,7 +228,7 @@ def _unpack_all(
         else:
             packed = root.open_input_stream(file["file_path"], compression=None)
         try:
-            with packed, open_archive(packed, overflow_folder) as database:
+            with packed, open_archive(packed, unpack_folder) as database:
                 for part in parts:
                     cursor = database.execute(_PARTS[part])
                     yield from _stream_rows({**label, "part": part, "status": "ok"}, cursor)
@@ -211,6 +241,8 @@ def _stream_rows(constants: dict, cursor: sqlite3.Cursor) -> Iterator[pa.RecordB
     done = 0
     while rows := cursor.fetchmany(BATCH_ROWS):
         columns = dict(zip(names, zip(*rows, strict=True), strict=True))
+        if "geometry" in columns:
+            columns |= decode_points(columns.pop("geometry"))
         yield _batch(constants, len(rows), row_no=range(done, done + len(rows)), **columns)
         done += len(rows)
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from forecast_lake.functions.measures import ELEMENTS, is_whole, to_degrees
 from forecast_lake.functions.text import is_blank
 from forecast_lake.functions.times import day_of, is_real_time_number, time_number, to_time
-from forecast_lake.operators.revisions import REVISION
+from forecast_lake.operators.revisions import REVISION, Clock
 from forecast_lake.schemas import FEED
 
 
@@ -74,5 +74,6 @@ def _as_revisions(rows: DataFrame, *also: str) -> DataFrame:
         "basetime": F.col("basetime_number"),
         "validtime": F.col("validtime_number"),
         "arrival_id": F.col("snapshot_id"),
+        "clock": Clock.STAGED_FEED.column,
     }
     return rows.withColumns(typed).select(*REVISION, *also)

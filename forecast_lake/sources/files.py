@@ -5,12 +5,14 @@ dot or an underscore, and hold the whole listing in one process. A landing folde
 names, must account for every file and holds very many, so tasks open it through Arrow instead.
 """
 
+import os
 import uuid
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from forecast_lake.scratch import materialize
@@ -21,6 +23,7 @@ ship_with_tasks(__name__)
 
 BATCH_BYTES = 32 * 2**20
 
+_LISTING_BYTES = 2**20
 _ENTRY = "path string, is_folder boolean, byte_count bigint, modified_micros bigint"
 
 
@@ -30,25 +33,29 @@ def open_folder(uri: str) -> fs.FileSystem:
     return fs.SubTreeFileSystem(root, file_system)
 
 
-def list_files(spark: SparkSession, folder: str, skip: DataFrame | None = None) -> DataFrame:
+def list_files(spark: SparkSession, folder: str, only: DataFrame | None = None) -> DataFrame:
     """The relative ``path``, ``byte_count`` and ``modified_micros`` of every file at any depth.
 
-    The subfolders, except those whose ``path`` is in ``skip``, are walked in parallel. The listing
-    is frozen, so that later steps agree on it while files keep arriving. A missing folder is an
-    error.
+    The tree, or the subfolders whose ``path`` is in ``only``, is walked level by level, with each
+    level's folders spread over the tasks. Every folder is listed once and the listing is stored,
+    so that later steps agree on it while files keep arriving. A missing ``folder`` is an error.
     """
     if not folders.is_folder(spark, folder):
         raise FileNotFoundError(folder)
     uri = folders.to_uri(spark, folder)
-    start = spark.range(1, numPartitions=1).select(F.lit("").alias("path"))
-    top = start.mapInArrow(lambda batches: _entries(uri, batches, recursive=False), _ENTRY)
-    subfolders = top.where("is_folder")
-    if skip is not None:
-        subfolders = subfolders.join(skip, "path", "left_anti")
-    below = subfolders.repartition(task_count(spark), "path").mapInArrow(
-        lambda batches: _entries(uri, batches, recursive=True), _ENTRY
-    )
-    return materialize(top.unionByName(below).where(~F.col("is_folder")).drop("is_folder"))
+    if only is None:
+        unopened = spark.range(1, numPartitions=1).select(F.lit("").alias("path"))
+    else:
+        unopened = only.select("path").repartition(task_count(spark), "path")
+    levels = []
+    while True:
+        seen = Observation()
+        entries = unopened.mapInArrow(lambda batches: _entries(uri, batches), _ENTRY)
+        level = materialize(entries.observe(seen, F.count_if("is_folder").alias("folders")))
+        levels.append(level.where(~F.col("is_folder")).drop("is_folder"))
+        if not seen.get["folders"]:
+            return reduce(DataFrame.unionByName, levels)
+        unopened = level.where("is_folder").repartition(task_count(spark), "path")
 
 
 def read_files(listing: DataFrame, folder: str) -> DataFrame:
@@ -87,6 +94,34 @@ def write_files(files: DataFrame, folder: str) -> DataFrame:
     return materialize(files.mapInArrow(write, files.drop("content").schema))
 
 
+def move_files(files: DataFrame, folder: str, target: str) -> int:
+    """Rename each relative ``path`` from one folder to another of the same file system; count them.
+
+    No file is overwritten, and one that a retried task has already moved is passed over.
+    """
+    spark = files.sparkSession
+    source_uri, target_uri = (folders.to_uri(spark, it) for it in (folder, target))
+    if f"{target_uri}/".startswith(f"{source_uri}/"):
+        raise ValueError(f"{target} must lie outside {folder}")
+
+    def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        source, goal = open_folder(source_uri), open_folder(target_uri)
+        if not source.base_fs.equals(goal.base_fs):
+            raise ValueError(f"{source_uri} and {target_uri} are on different file systems")
+        for batch in batches:
+            for path in batch["path"].to_pylist():
+                is_there = goal.get_file_info(path).type != fs.FileType.NotFound
+                if is_there and source.get_file_info(path).is_file:
+                    raise FileExistsError(goal.base_path + path)
+                if not is_there:
+                    goal.base_fs.create_dir(goal.base_path + path.rpartition("/")[0])
+                    goal.base_fs.move(source.base_path + path, goal.base_path + path)
+            yield batch
+
+    spread = files.select("path").repartition(task_count(spark), "path")
+    return spread.mapInArrow(move, spread.schema).count()
+
+
 def read_file(root: fs.FileSystem, path: str) -> bytes:
     """One file's bytes as they are stored, whatever its suffix."""
     with root.open_input_stream(path, compression=None) as stream:
@@ -123,17 +158,11 @@ def in_portions(items: Iterable, size_of, limit: int = BATCH_BYTES) -> Iterator[
         yield start, portion
 
 
-def _entries(
-    uri: str, batches: Iterator[pa.RecordBatch], *, recursive: bool
-) -> Iterator[pa.RecordBatch]:
+def _entries(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     root = open_folder(uri)
-    entries = (
-        entry
-        for batch in batches
-        for path in batch["path"].to_pylist()
-        for entry in root.get_file_info(fs.FileSelector(path, recursive=recursive))
-    )
-    for _, some in in_portions(entries, lambda entry: len(entry.path), limit=2**20):
+    paths = (path for batch in batches for path in batch["path"].to_pylist())
+    entries = (entry for path in paths for entry in _children(root, path))
+    for _, some in in_portions(entries, lambda entry: len(entry.path), _LISTING_BYTES):
         yield pa.record_batch(
             {
                 "path": [entry.path for entry in some],
@@ -142,3 +171,15 @@ def _entries(
                 "modified_micros": [(entry.mtime_ns or 0) // 1000 for entry in some],
             }
         )
+
+
+def _children(root: fs.SubTreeFileSystem, path: str) -> Iterator[fs.FileInfo]:
+    """A folder's entries. Arrow lists a folder whole, so a mounted one is streamed instead."""
+    if not isinstance(root.base_fs, fs.LocalFileSystem):
+        yield from root.get_file_info(fs.FileSelector(path, allow_not_found=True))
+    elif os.path.isdir(root.base_path + path):
+        with os.scandir(root.base_path + path) as entries:
+            names = (f"{path}/{entry.name}".lstrip("/") for entry in entries)
+            for _, some in in_portions(names, len, _LISTING_BYTES):
+                found = root.get_file_info(some)
+                yield from (entry for entry in found if entry.type != fs.FileType.NotFound)

@@ -7,10 +7,13 @@ from dataclasses import dataclass
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
+# What this process has made in a store or an inbox, and may therefore remove again.
+_own: set[str] = set()
+
 
 @dataclass(frozen=True)
 class Size:
-    """A number of data files and the bytes in them."""
+    """A number of files and the bytes in them."""
 
     files: int = 0
     bytes: int = 0
@@ -46,6 +49,28 @@ def create(spark: SparkSession, folder: str, *, remove_on_exit: bool = False) ->
         file_system.deleteOnExit(path)
 
 
+def claim(spark: SparkSession, location: str) -> None:
+    """Note that this process has made a file or folder, or is about to under a unique name."""
+    _own.add(qualify(spark, location))
+
+
+def remove_own(spark: SparkSession, location: str) -> bool:
+    """Remove a location if it is, or lies in, one that this process made. Tell whether it was."""
+    file_system, path = locate(spark, location)
+    parts = path.toString().split("/")
+    if _own.isdisjoint("/".join(parts[:length]) for length in range(1, len(parts) + 1)):
+        return False
+    file_system.delete(path, True)
+    _own.discard("/".join(parts))
+    return True
+
+
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at ``location``."""
+    file_system, path = locate(spark, location)
+    return file_system.exists(path)
+
+
 def is_folder(spark: SparkSession, location: str) -> bool:
     """Whether ``location`` exists and is a folder."""
     file_system, path = locate(spark, location)
@@ -60,10 +85,13 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
 
 
-def byte_count(spark: SparkSession, location: str) -> int:
-    """The size of a file, or of all the files below a folder."""
+def total_size(spark: SparkSession, location: str) -> Size:
+    """The size of a file, or of all the files below a folder; nothing if there is neither."""
     file_system, path = locate(spark, location)
-    return file_system.getContentSummary(path).getLength()
+    if not file_system.exists(path):
+        return Size()
+    summary = file_system.getContentSummary(path)
+    return Size(summary.getFileCount(), summary.getLength())
 
 
 def sizes(spark: SparkSession, locations: Collection[str]) -> dict[str, Size]:
@@ -91,15 +119,21 @@ def read_text(spark: SparkSession, location: str) -> str:
         stream.close()
 
 
-def create_text(spark: SparkSession, location: str, text: str) -> None:
-    """Make a small text file appear whole or not at all. An existing file is refused."""
+def write_text(spark: SparkSession, location: str, text: str) -> None:
+    """Write a small text file in place. A reader may catch it empty or half written."""
     file_system, path = locate(spark, location)
-    _, unfinished = locate(spark, f"{location}.{uuid.uuid4().hex}.part")
-    stream = file_system.create(unfinished, False)
+    stream = file_system.create(path, True)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
+
+
+def create_text(spark: SparkSession, location: str, text: str) -> None:
+    """Make a small text file appear whole or not at all. An existing file is refused."""
+    file_system, path = locate(spark, location)
+    _, unfinished = locate(spark, f"{location}.{uuid.uuid4().hex}.part")
+    write_text(spark, unfinished.toString(), text)
     if file_system.exists(path) or not file_system.rename(unfinished, path):
         file_system.delete(unfinished, False)
         raise FileExistsError(location)

@@ -1,37 +1,39 @@
 """The landing folder, where downloaded snapshots wait at ``{run_id}/{file_name}``.
 
 Files are described by ``path``, ``run_id``, ``file_name``, ``download_id`` and ``fetched_at``.
-A folder knows the order of arrival only from modification times, so these serve as the id.
+A folder knows the order of arrival only from modification times, so these serve as the id, and
+``clock`` says so. ``version`` changes whenever a file is written again.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecast_lake.functions.names import SNAPSHOT_SUFFIX, base_name, run_of
+from forecast_lake.operators.revisions import Clock
 from forecast_lake.sources import folders
 from forecast_lake.sources.files import list_files, read_files
-from forecast_lake.sources.snapshots import only_snapshots, with_landing_path
+from forecast_lake.sources.snapshots import as_landed, only_snapshots
 
 
 def list_snapshots(
     spark: SparkSession,
     folder: str,
     arrivals: DataFrame | None = None,
-    skip_runs: DataFrame | None = None,
+    runs: DataFrame | None = None,
 ) -> DataFrame:
     """The snapshots at any depth of a landing folder, without their bodies.
 
     ``arrivals`` is an optional log with ``run_id``, ``file_name``, ``download_id`` and
     ``fetched_at``. For the files it knows it replaces the modification times, which do not
-    survive a copy of the folder. The folders of the ``run_id`` values in ``skip_runs`` stay shut.
+    survive a copy of the folder. Given ``runs``, only the folders of its ``run_id`` are opened.
     """
-    skip = None if skip_runs is None else skip_runs.selectExpr("CAST(run_id AS string) AS path")
-    listing = list_files(spark, folder, skip)
-    files = only_snapshots(listing.select(*_description(F.col("path"), F.col("modified_micros"))))
+    only = None if runs is None else runs.selectExpr("CAST(run_id AS string) AS path").distinct()
+    described = _description(F.col("path"), F.col("byte_count"), F.col("modified_micros"))
+    files = only_snapshots(list_files(spark, folder, only).select(*described))
     if arrivals is None:
         return files
-    logged = ("download_id", "fetched_at")
-    log = with_landing_path(arrivals).select("path", F.struct(*logged).alias("logged"))
+    logged = ("download_id", "fetched_at", "clock")
+    log = as_landed(arrivals).select("path", F.struct(*logged).alias("logged"))
     return (
         files.join(log, "path", "left")
         .withColumns({name: F.coalesce(f"logged.{name}", name) for name in logged})
@@ -48,7 +50,10 @@ def with_bodies(listing: DataFrame, folder: str) -> DataFrame:
 def stream_snapshots(
     spark: SparkSession, folder: str, files_per_batch: int = 100_000
 ) -> DataFrame:
-    """The non-empty snapshots of a landing folder, with their bodies, as they arrive."""
+    """The non-empty snapshots of a landing folder, with their bodies, as they arrive.
+
+    Spark's file source takes each path once. Use ``ingest_landing`` where files are overwritten.
+    """
     files = (
         spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length bigint, content binary")
@@ -60,17 +65,21 @@ def stream_snapshots(
     )
     path = F.substr("path", F.lit(len(folders.qualify(spark, folder)) + 2))
     return files.select(
-        *_description(path, F.unix_micros("modificationTime")),
+        *_description(path, F.col("length"), F.unix_micros("modificationTime")),
         F.col("content").cast("string").alias("body"),
     )
 
 
-def _description(path: Column, modified_micros: Column) -> list[Column]:
+def _description(path: Column, byte_count: Column, modified_micros: Column) -> list[Column]:
     epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+    # Streams are told no finer times than these.
+    modified_millis = F.call_function("div", modified_micros, F.lit(1000))
     return [
         path.alias("path"),
         run_of(path).alias("run_id"),
         base_name(path).alias("file_name"),
         modified_micros.alias("download_id"),
         (epoch + F.expr("INTERVAL '0.000001' SECOND") * modified_micros).alias("fetched_at"),
+        Clock.FILE_TIMES.column.alias("clock"),
+        F.concat_ws("@", byte_count, modified_millis).alias("version"),
     ]

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from forecast_lake.functions.measures import ELEMENTS
 from forecast_lake.functions.names import TARGET, name_fields, snapshot_name, target_url
-from forecast_lake.functions.strict_json import member_json, parse_document
+from forecast_lake.functions.strict_json import member_json, parse_document, with_json
 from forecast_lake.functions.text import is_blank
+from forecast_lake.scratch import materialize
 
 
 def is_readable(body: Column) -> Column:
@@ -18,7 +19,7 @@ def scan_entries(manifests: DataFrame) -> DataFrame:
     """Every entry of every readable manifest as it is listed, with its position; unchecked."""
     entries = F.posexplode(_entries(F.col("body"))).alias("pos", "entry")
     members = {"basetime": "string", "validtime": "string", "elements": "array<string>"}
-    return manifests.select("run_id", entries).select(
+    return with_json(manifests).select("run_id", entries).select(
         "run_id",
         "pos",
         *[F.try_variant_get("entry", f"$.{it}", kind).alias(it) for it, kind in members.items()],
@@ -54,13 +55,28 @@ def target_names(body: Column) -> Column:
     return F.array_distinct(F.flatten(names))
 
 
+def with_targets(manifests: DataFrame) -> DataFrame:
+    """The manifests with their ``target_names`` as ``targets``, unless they already have them."""
+    if "targets" in manifests.columns:
+        return manifests
+    return with_json(manifests).withColumn("targets", target_names(F.col("body")))
+
+
+def parsed_once(manifests: DataFrame) -> DataFrame:
+    """Stored manifests that no later step parses again. Only unreadable ones keep their body."""
+    body = F.when(F.isnull("targets"), F.col("body"))
+    return materialize(with_targets(manifests).withColumn("body", body))
+
+
 def listed_targets(manifests: DataFrame) -> DataFrame:
     """One row per run and target: the run's columns, the target's fields and its ``file_name``.
 
     A run is one row, so repeats collapse within that row and nothing is shuffled.
     """
-    listed = manifests.withColumn("file_name", F.explode(target_names(F.col("body"))))
-    return listed.drop("body").withColumns(name_fields(F.col("file_name")))
+    # An inner explode would make Spark add a filter that parses every body twice more.
+    listed = with_targets(manifests).withColumn("file_name", F.explode_outer("targets"))
+    named = listed.where(F.isnotnull("file_name")).drop("body", "targets")
+    return named.withColumns(name_fields(F.col("file_name")))
 
 
 def download_plan(manifests: DataFrame) -> DataFrame:
@@ -73,7 +89,8 @@ def unreadable_manifests(manifests: DataFrame) -> DataFrame:
     """The runs that plan nothing because of their response, each with a ``reason``."""
     body = F.col("body")
     reason = F.when(is_blank(body), "empty_body").otherwise("not_a_json_array")
-    return manifests.where(~is_readable(body)).withColumn("reason", reason)
+    unreadable = with_targets(manifests).where(F.isnull("targets")).drop("targets")
+    return unreadable.withColumn("reason", reason)
 
 
 def _entries(body: Column) -> Column:

@@ -7,24 +7,28 @@ write new folders only, and finish with one small file that lists the folders no
     {root}/releases/000000002.json
 
 A job that stops early has changed nothing for readers and can simply be run again. Published files
-are never changed or removed. There must be one writer at a time.
+are never changed; see ``jobs.reclaim`` for their removal. There must be one writer at a time.
 """
 
 import json
 import logging
 import uuid
 from collections.abc import Callable, Collection, Container, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass
+from typing import Self
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from forecast_lake.operators.constraints import ConstraintError, has_null
-from forecast_lake.schemas import Columns, ddl
+from forecast_lake.schemas import Columns
 from forecast_lake.scratch import materialize
 from forecast_lake.session import small_frame, task_count
 from forecast_lake.sources import folders
+from forecast_lake.sources.folders import Size
+from forecast_lake.sources.parquet import read_parquet, writer
 
 log = logging.getLogger(__name__)
 
@@ -34,12 +38,16 @@ Partition = tuple[int, ...]
 
 @dataclass(frozen=True)
 class Table:
-    """A table's declared shape. Files are sorted by ``key``, which is never null."""
+    """A table's declared shape. Files are sorted by ``key``, which is never null.
+
+    ``revised_by`` names any further columns that tell apart the rows of one key.
+    """
 
     name: str
     columns: Columns
     key: tuple[str, ...]
     partition_by: tuple[str, ...] = ()
+    revised_by: tuple[str, ...] = ()
 
     @property
     def order(self) -> list[str]:
@@ -52,26 +60,34 @@ class Table:
             return rows.repartitionByRange(*self.key)
         return rows.repartitionByRange(task_count(rows.sparkSession), *self.key)
 
+    def rebalanced(self, rows: DataFrame) -> DataFrame:
+        """The same for rows that are costly to compute, which ranges would sample first."""
+        return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
+
 
 class ReleasedTables:
-    """A view of the newest release at ``root``, as of opening or of the last ``refresh``."""
+    """A view of the newest release at ``root``, as of opening or of the last ``refresh``.
+
+    ``marks`` are counters that jobs publish together with their writes, to know where to resume.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = folders.qualify(spark, root)
+        self._note = f"{self.root}/releases/newest"
         self._drafting = False
         self.refresh()
 
     def refresh(self) -> None:
         """Move to the newest release. Inside ``next_release`` the view stays on its draft."""
-        if self._drafting:
-            return
-        state = {"release": 0, "batches": [], "tables": {}}
-        if published := folders.find(self.spark, self.root, "releases/*.json"):
-            state = json.loads(folders.read_text(self.spark, f"{self.root}/{published[-1]}"))
-        self.release: int = state["release"]
-        self.batches: list[str] = state["batches"]
-        self._tables: dict[str, list[str]] = state["tables"]
+        if not self._drafting:
+            self._load(self._newest_release())
+
+    def as_of(self, release: int) -> Self:
+        """A view of an earlier release that has been kept."""
+        view = type(self)(self.spark, self.root)
+        view._load(release)
+        return view
 
     @contextmanager
     def next_release(self, batch: str | None = None) -> Iterator[None]:
@@ -84,19 +100,20 @@ class ReleasedTables:
             self.batches += [batch] if batch else []
             return
         self.refresh()
-        before = self._next_state()
         self._drafting = True
         try:
             with self.next_release(batch):
                 yield
-            if (state := self._next_state()) != before:
-                location = f"{self.root}/releases/{self.release + 1:09d}.json"
-                folders.create_text(self.spark, location, state)
-                log.info("published %s", location)
+            if self.has_changes():
+                self._publish()
         finally:
             self._drafting = False
             self.refresh()
 
+    def has_changes(self) -> bool:
+        """Whether the release being written differs from the published one."""
+        return json.dumps(self._content()) != self._published
+
     def has(self, table: Table) -> bool:
         """Whether the table was ever written. One that was not reads as empty."""
         return table.name in self._tables
@@ -119,11 +136,31 @@ class ReleasedTables:
             if only is None or _partition(folder) in only
         }
 
-    def unused_locations(self, table: Table) -> list[str]:
-        """The table's folders that this release does not use, for a retention tool to remove."""
-        found = folders.find(self.spark, self.folder_of(table), _glob(table, "segment=*"))
-        unused = set(found) - set(self._tables.get(table.name, []))
-        return [f"{self.folder_of(table)}/{folder}" for folder in sorted(unused)]
+    def sizes(self, table: Table) -> dict[str, Size]:
+        """The size of each current folder. The next release remembers them, as none changes."""
+        names = {f"{self.folder_of(table)}/{it}": it for it in self._tables.get(table.name, [])}
+        unknown = [location for location, name in names.items() if name not in self._sizes]
+        for location, size in folders.sizes(self.spark, unknown).items():
+            self._sizes[names[location]] = [size.files, size.bytes]
+        return {location: Size(*self._sizes[name]) for location, name in names.items()}
+
+    def unused_locations(self, keep: int = 1) -> list[str]:
+        """The release files, then the folders, that the newest ``keep`` releases do not need."""
+        if keep < 1 or self._drafting:
+            raise ValueError("keep at least one release, and do not ask while writing another")
+        self.refresh()
+        releases = folders.find(self.spark, self.root, "releases/*.json")
+        files = [f"{self.root}/{release}" for release in releases]
+        states = [json.loads(folders.read_text(self.spark, file)) for file in files[-keep:]]
+        used = {f"{name}/{it}" for s in states for name, own in s["tables"].items() for it in own}
+        depths = {"/".join(folder.split("/")[:2]): folder.count("/") - 1 for folder in used}
+
+        segments = folders.find(self.spark, self.root, "*/segment=*")
+        unused = [segment for segment in segments if segment not in depths]
+        for segment, depth in depths.items():
+            if depth:
+                unused += set(folders.find(self.spark, self.root, segment + "/*=*" * depth)) - used
+        return files[:-keep] + [f"{self.root}/{folder}" for folder in sorted(unused)]
 
     def read(self, table: Table, only: Container[Partition] | None = None) -> DataFrame:
         """Scan a table, or ``only`` some of its partitions without even listing the others."""
@@ -137,7 +174,7 @@ class ReleasedTables:
         """Add the rows whose key the table lacks, so that a replay adds nothing."""
         if self.has(table):
             # A written batch has a known size. If it is small, the table's keys are not shuffled.
-            rows, key = materialize(rows), list(table.key)
+            rows, key = materialize(rows), [*table.key, *table.revised_by]
             rows = rows.join(self.read(table).join(rows, key, "left_semi"), key, "left_anti")
         return self.append(table, rows)
 
@@ -167,8 +204,8 @@ class ReleasedTables:
     def _scan(self, table: Table, locations: Collection[str]) -> DataFrame:
         if not locations:
             return small_frame(self.spark, table.columns)
-        reader = self.spark.read.schema(ddl({**table.columns, "segment": "string"}))
-        scan = reader.option("basePath", self.folder_of(table)).parquet(*locations)
+        columns = {**table.columns, "segment": "string"}
+        scan = read_parquet(self.spark, columns, *locations, basePath=self.folder_of(table))
         return scan.select(*table.columns)
 
     def _write(
@@ -176,15 +213,15 @@ class ReleasedTables:
     ) -> int:
         if not self._drafting:
             raise RuntimeError("tables can be written only inside next_release()")
-        segment = f"segment=s{self.release + 1}-{uuid.uuid4().hex[:8]}"
-        seen = Observation()
-        (
+        segment = f"segment=s{self.release + 1}-{uuid.uuid4().hex[:16]}"
+        location, seen = f"{self.folder_of(table)}/{segment}", Observation()
+        folders.claim(self.spark, location)
+        ordered = (
             rows.selectExpr([f"CAST({name} AS {kind})" for name, kind in table.columns.items()])
             .observe(seen, F.count("*").alias("rows"), F.count_if(has_null(table.key)).alias("bad"))
             .sortWithinPartitions(*table.order)
-            .write.partitionBy(*table.partition_by)
-            .parquet(f"{self.folder_of(table)}/{segment}", compression="zstd")
         )
+        writer(ordered).partitionBy(*table.partition_by).parquet(location, compression="zstd")
         if seen.get["bad"]:
             raise ConstraintError(f"{seen.get['bad']} rows for {table.name} have a null key")
         old = self._tables.get(table.name, [])
@@ -194,9 +231,45 @@ class ReleasedTables:
         self._tables[table.name] = kept if kept and not seen.get["rows"] else kept + new
         return seen.get["rows"]
 
-    def _next_state(self) -> str:
-        state = {"release": self.release + 1, "batches": self.batches, "tables": self._tables}
-        return json.dumps(state, indent=1)
+    def _newest_release(self) -> int:
+        """Start from the number that the last writer noted, so that no release need be listed."""
+        newest = 0
+        with suppress(Py4JJavaError, ValueError):
+            if folders.exists(self.spark, self._note):
+                newest = int(folders.read_text(self.spark, self._note))
+        if not newest or not folders.exists(self.spark, self._release_file(newest)):
+            listed = folders.find(self.spark, f"{self.root}/releases", "*.json")
+            return int(listed[-1].removesuffix(".json")) if listed else 0
+        while folders.exists(self.spark, self._release_file(newest + 1)):
+            newest += 1
+        return newest
+
+    def _load(self, release: int) -> None:
+        state = {}
+        if release:
+            state = json.loads(folders.read_text(self.spark, self._release_file(release)))
+        self.release = release
+        self.batches: list[str] = state.get("batches", [])
+        self.marks: dict[str, int] = state.get("marks", {})
+        self._tables: dict[str, list[str]] = state.get("tables", {})
+        self._sizes: dict[str, list[int]] = state.get("sizes", {})
+        self._published = json.dumps(self._content())
+
+    def _publish(self) -> None:
+        number, location = self.release + 1, self._release_file(self.release + 1)
+        current = {folder for own in self._tables.values() for folder in own}
+        sizes = {folder: size for folder, size in self._sizes.items() if folder in current}
+        state = {"release": number, **self._content(), "sizes": sizes}
+        folders.create_text(self.spark, location, json.dumps(state, indent=1))
+        folders.claim(self.spark, location)
+        folders.write_text(self.spark, self._note, str(number))
+        log.info("published %s", location)
+
+    def _content(self) -> dict:
+        return {"batches": self.batches, "marks": self.marks, "tables": self._tables}
+
+    def _release_file(self, number: int) -> str:
+        return f"{self.root}/releases/{number:09d}.json"
 
 
 def _glob(table: Table, segment: str) -> str:

@@ -2,22 +2,25 @@
 
 import time
 from dataclasses import dataclass, field
-from typing import Protocol
+from typing import ClassVar, Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecast_lake.functions.names import manifest_url
 from forecast_lake.operators.numbering import number_rows
-from forecast_lake.scratch import materialize
+from forecast_lake.operators.revisions import Clock
 from forecast_lake.sources.downloads import NOT_FOUND, DownloadLimits, download
+from forecast_lake.sources.manifests import parsed_once
 
 
 class Service(Protocol):
-    """Where a scrape gets its manifests and files."""
+    """Where a scrape gets its manifests and files. ``clock`` says what its run ids count."""
+
+    clock: ClassVar[Clock]
 
     def poll(self) -> DataFrame:
-        """One row per run: ``run_id``, ``fetched_at``, ``root_url``, ``body`` and ``error``."""
+        """One row per run, as from ``manifests.parsed_once``, with the ``error`` of its poll."""
 
     def fetch(self, plan: DataFrame) -> DataFrame:
         """A download plan with each target's binary ``content`` or its ``error``."""
@@ -29,6 +32,7 @@ class LiveService:
 
     areas: DataFrame
     limits: DownloadLimits = field(default_factory=DownloadLimits)
+    clock: ClassVar[Clock] = Clock.LIVE_RUNS
 
     def poll(self) -> DataFrame:
         """Ask each area once. Run ids count up from the clock, so later polls have higher ones."""
@@ -37,7 +41,7 @@ class LiveService:
         responses = download(runs.withColumn("url", manifest_url(F.col("root_url"))), self.limits)
         now = F.convert_timezone(None, F.lit("UTC"), F.localtimestamp())
         body = F.col("content").cast("string")
-        return materialize(
+        return parsed_once(
             responses.select(
                 "run_id", now.alias("fetched_at"), "root_url", body.alias("body"), "error"
             )
@@ -56,13 +60,15 @@ class RecordedService:
 
     manifests: DataFrame
     files: DataFrame
+    clock: ClassVar[Clock] = Clock.RECORDED_RUNS
 
     def poll(self) -> DataFrame:
-        return self.manifests.withColumn("error", F.lit(None).cast("string"))
+        return parsed_once(self.manifests.withColumn("error", F.lit(None).cast("string")))
 
     def fetch(self, plan: DataFrame) -> DataFrame:
         content = F.coalesce("body", F.lit("")).cast("binary")
         responses = self.files.select("run_id", "file_name", content.alias("content"))
-        return plan.join(responses, ["run_id", "file_name"], "left").withColumn(
+        # Bodies compress so well that Spark would otherwise think them fit for a broadcast.
+        return plan.join(responses.hint("merge"), ["run_id", "file_name"], "left").withColumn(
             "error", F.when(F.isnull("content"), NOT_FOUND)
         )

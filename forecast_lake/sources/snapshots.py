@@ -9,13 +9,19 @@ from pyspark.sql import functions as F
 
 from forecast_lake.functions import names
 from forecast_lake.functions.measures import INTEGER, WHOLE_NUMBER, measure_name
-from forecast_lake.functions.strict_json import member_json, parse_document
+from forecast_lake.functions.strict_json import member_json, parse_document, with_json
 from forecast_lake.functions.text import is_blank, matches
 from forecast_lake.functions.times import day_of, time_number
-from forecast_lake.operators.revisions import REVISION
+from forecast_lake.operators.revisions import REVISION, Clock
 
-# Patterns for members printed back as JSON. An unquoted 24.0 prints as 24, and only a number that
-# was written with an exponent keeps a fraction of zero.
+# A value is judged as it was written, and only integers print back that way. Numbers with a
+# fraction or an exponent are therefore put in quotes before the body is parsed.
+_INEXACT_VALUE = (
+    r'("value"[ \t\r\n]*:[ \t\r\n]*)'
+    r"(-?(?:0|[1-9][0-9]*)(?=[.eE])(?:[.][0-9]+)?(?:[eE][+-]?[0-9]+)?)"
+)
+
+# Patterns for members printed back as JSON.
 _TWO_NUMBERS = r"\A\[(-?[0-9][^,]*,-?[0-9][^,]*)\]\z"
 _WHOLE_VALUE = f'"{WHOLE_NUMBER}"|{INTEGER}'
 _BLANK_VALUES = ("null", '""')
@@ -27,10 +33,17 @@ def only_snapshots(files: DataFrame) -> DataFrame:
 
 
 def with_landing_path(files: DataFrame) -> DataFrame:
-    """Add the ``path`` that identifies a file, for rows that have only a run and a name."""
+    """Add the ``path`` of a file in the landing folder, for rows that have a run and a name."""
     return files.withColumn("path", names.landing_path(F.col("run_id"), F.col("file_name")))
 
 
+def as_landed(downloads: DataFrame) -> DataFrame:
+    """Give rows of the downloads table the ``path``, ``version`` and ``clock`` of landed files."""
+    return with_landing_path(downloads).withColumns(
+        {"version": F.col("download_id").cast("string"), "clock": Clock.DOWNLOAD_LOG.column}
+    )
+
+
 def describe_files(files: DataFrame) -> DataFrame:
     """Each snapshot's run, the unchecked fields of its name, its measure and its size."""
     return (
@@ -52,14 +65,15 @@ def parse_features(body: Column) -> Column:
     It is null unless the body is a JSON object with a ``features`` array. An odd feature is
     marked by its flags and does not affect the others.
     """
-    items = parse_document(body, "struct<features: array<variant>>").features
+    exact = F.regexp_replace(body, _INEXACT_VALUE, '$1"$2"')
+    items = parse_document(exact, "struct<features: array<variant>>").features
     return F.transform(F.transform(items, _feature_texts), _typed_feature)
 
 
 def scan_features(files: DataFrame, *carry: str) -> DataFrame:
     """One row per feature, with the ``carry`` columns of its file and its position ``pos``."""
     features = F.posexplode(parse_features(F.col("body"))).alias("pos", "feature")
-    return files.select(*carry, features).select(*carry, "pos", "feature.*")
+    return with_json(files).select(*carry, features).select(*carry, "pos", "feature.*")
 
 
 def check_files(files: DataFrame) -> DataFrame:
@@ -79,7 +93,7 @@ def check_files(files: DataFrame) -> DataFrame:
         .when(F.array_contains(features.value_ok, False), "bad_value")
     )
     return (
-        only_snapshots(files)
+        only_snapshots(with_json(files))
         .withColumn("features", parse_features(F.col("body")))
         .withColumn("reason", first_failure)
         .withColumns(
@@ -107,8 +121,8 @@ def bad_files(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("reason").isNotNull()).drop("features")
 
 
-def file_revisions(good: DataFrame) -> DataFrame:
-    """The features of good files as revisions."""
+def file_revisions(good: DataFrame, *carry: str) -> DataFrame:
+    """The features of good files as revisions, with the ``carry`` columns of their file."""
     typed = {
         "at_date": day_of(F.col("validtime")),
         "basetime": time_number(F.col("basetime")),
@@ -119,7 +133,7 @@ def file_revisions(good: DataFrame) -> DataFrame:
         good.withColumns(typed)
         .select("*", F.posexplode("features").alias("pos", "feature"))
         .select("*", "feature.*")
-        .select(*REVISION)
+        .select(*REVISION, *carry)
     )
 
 

@@ -29,6 +29,7 @@ FILE_LOG = Table(
     "file_log",
     {
         "path": "string",
+        "version": "string",
         "download_id": "bigint",
         "file_name": "string",
         "dates_added": "bigint",
@@ -36,9 +37,13 @@ FILE_LOG = Table(
         "facts_written": "bigint",
     },
     key=("path",),
+    revised_by=("version",),
 )
 REJECTED_FILES = Table(
-    "rejected_files", {"path": "string", **schemas.SNAPSHOT_FILES, "reason": "string"}, ("path",)
+    "rejected_files",
+    {"path": "string", "version": "string", **schemas.SNAPSHOT_FILES, "reason": "string"},
+    key=("path",),
+    revised_by=("version",),
 )
 REJECTED_ROWS = Table(
     "rejected_rows",
@@ -56,6 +61,10 @@ UNREADABLE_MANIFESTS = Table(
 FAILED_DOWNLOADS = Table(
     "failed_downloads", dict.fromkeys(("path", "url", "status", "error"), "string"), key=("path",)
 )
+MERGED_POINTS = Table("merged_points", {**schemas.POINTS, "survivor_id": "bigint"}, POINTS.key)
+MERGED_FACTS = Table(
+    "merged_facts", dict.fromkeys((*TEMPERATURE.key, "source_facts"), "bigint"), TEMPERATURE.key
+)
 
 ALL_TABLES = (
     DATES,
@@ -67,6 +76,8 @@ ALL_TABLES = (
     ORPHAN_FACTS,
     UNREADABLE_MANIFESTS,
     FAILED_DOWNLOADS,
+    MERGED_POINTS,
+    MERGED_FACTS,
 )
 
 
@@ -86,13 +97,18 @@ class Store(ReleasedTables):
         return dated_facts(self.read(TEMPERATURE, wanted), dates)
 
     def handled_files(self) -> DataFrame:
-        """The ``path`` of every file that has been ingested or set aside."""
-        ingested, rejected = (self.read(it).select("path") for it in (FILE_LOG, REJECTED_FILES))
-        return ingested.unionByName(rejected)
+        """The ``path`` and ``version`` of every file that has been ingested or set aside."""
+        logs = (self.read(table).select("path", "version") for table in (FILE_LOG, REJECTED_FILES))
+        return DataFrame.unionByName(*logs)
 
     def pending(self, files: DataFrame) -> DataFrame:
-        """Those of the files, known by ``path``, that have not been handled yet."""
-        return files.join(self.handled_files(), "path", "left_anti")
+        """Those of the files whose ``path`` has not been handled in this ``version``.
+
+        A log entry without a version stands for all versions.
+        """
+        handled = self.handled_files().toDF("handled_path", "handled_version")
+        same_version = F.coalesce("handled_version", "version") == F.col("version")
+        return files.join(handled, [F.col("path") == F.col("handled_path"), same_version], "anti")
 
 
 def declared_keys(

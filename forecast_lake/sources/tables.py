@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forecast_lake import schemas
 from forecast_lake.sources import folders
+from forecast_lake.sources.parquet import read_parquet, session_for
 
 TABLES = {
     "manifests": schemas.MANIFESTS,
@@ -23,7 +24,7 @@ _BATCH_BYTES = 256 * 2**30
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table, one file or a folder of them, with its declared schema."""
-    return spark.read.schema(schemas.ddl(TABLES[name])).parquet(f"{data_dir}/{name}.parquet")
+    return read_parquet(spark, TABLES[name], f"{data_dir}/{name}.parquet")
 
 
 def read_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -33,7 +34,7 @@ def read_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     shuffled, by its unique first column; a table of several row groups is left as it is.
     """
     table = read_table(spark, data_dir, name)
-    if folders.byte_count(spark, f"{data_dir}/{name}.parquet") > _ROW_GROUP_BYTES:
+    if folders.total_size(spark, f"{data_dir}/{name}.parquet").bytes > _ROW_GROUP_BYTES:
         return table
     return table.repartition(spark.sparkContext.defaultParallelism, table.columns[0])
 
@@ -43,7 +44,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
     A large backlog is cut into several batches, so that a failure repeats only one of them.
     """
-    reader = spark.readStream.schema(schemas.ddl(TABLES[name]))
+    reader = session_for(spark, TABLES[name]).readStream.schema(schemas.ddl(TABLES[name]))
     reader = reader.option("maxBytesPerTrigger", _BATCH_BYTES)
     location = f"{data_dir}/{name}.parquet"
     if folders.is_folder(spark, location):

@@ -4,38 +4,53 @@ The store is the only state. Each measure is stored with its origin and gives wa
 arrival, so a batch that is repeated, or delivered out of order, cannot undo a newer one.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecast_lake.jobs.ingest import Policy, ingest_feed, ingest_files
+from forecast_lake.jobs.upkeep import tidy_store
 from forecast_lake.operators.revisions import BY_ARRIVAL, BY_ARRIVAL_THEN_ISSUE
 from forecast_lake.sources.snapshots import only_snapshots
 from forecast_lake.sources.store import Store
 from forecast_lake.streaming.runner import read_batches, run_stream, write_batch
 
+TIDY_EVERY = 20
+
 # Files of a landing folder can share a modification time; the newer issue then wins.
 _LAST_FILE = Policy(BY_ARRIVAL_THEN_ISSUE, across_batches=True)
 _LAST_ROW = Policy(BY_ARRIVAL, across_batches=True)
 
 
-def follow_files(files: DataFrame, store: Store, checkpoint: str, every: str | None = None) -> None:
-    """Ingest a stream of snapshots, such as ``landing.stream_snapshots``, a release per batch."""
-
-    def ingest(batch: DataFrame, _batch_no: int) -> None:
-        ingest_files(Store(batch.sparkSession, store.root), batch, _LAST_FILE)
+def follow_files(
+    files: DataFrame,
+    store: Store,
+    checkpoint: str,
+    every: str | None = None,
+    tidy_every: int = TIDY_EVERY,
+) -> None:
+    """Ingest a stream of snapshots, such as ``landing.stream_snapshots``, a release per batch.
 
-    run_stream(files, checkpoint, ingest, every=every)
-    store.refresh()
+    Files that a scrape or a batch ingest has already handled are passed over.
+    """
 
+    def ingest(opened: Store, batch: DataFrame) -> None:
+        ingest_files(opened, opened.pending(batch), _LAST_FILE)
 
-def follow_feed(feed: DataFrame, store: Store, checkpoint: str, every: str | None = None) -> None:
-    """Ingest a stream of staged feed rows. A revision of any age may change a stored day."""
+    _follow(files, store, checkpoint, ingest, every, tidy_every)
 
-    def ingest(batch: DataFrame, _batch_no: int) -> None:
-        ingest_feed(Store(batch.sparkSession, store.root), batch, _LAST_ROW)
 
-    run_stream(feed, checkpoint, ingest, every=every)
-    store.refresh()
+def follow_feed(
+    feed: DataFrame,
+    store: Store,
+    checkpoint: str,
+    every: str | None = None,
+    tidy_every: int = TIDY_EVERY,
+) -> None:
+    """Ingest a stream of staged feed rows. A revision of any age may change a stored day."""
+    _follow(feed, store, checkpoint, partial(ingest_feed, policy=_LAST_ROW), every, tidy_every)
 
 
 def consume_files(files: DataFrame, location: str) -> DataFrame:
@@ -63,3 +78,29 @@ def times_consumed(ledger: DataFrame) -> DataFrame:
         F.count("*").alias("times_consumed"),
         F.min("batch_no").alias("batch_no"),
     )
+
+
+def _follow(
+    stream: DataFrame,
+    store: Store,
+    checkpoint: str,
+    ingest: Callable[[Store, DataFrame], None],
+    every: str | None,
+    tidy_every: int,
+) -> None:
+    """Publish each batch once, with its number, and tidy the store every ``tidy_every`` batches."""
+
+    def handle(batch: DataFrame, batch_no: int) -> None:
+        spark = batch.sparkSession
+        opened = Store(spark, store.root)
+        # The id belongs to the checkpoint: it outlasts restarts, and a new checkpoint has its own.
+        mark = f"stream-{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}"
+        with opened.next_release():
+            if batch_no > opened.marks.get(mark, -1):
+                ingest(opened, batch)
+                opened.marks[mark] = batch_no
+        if (batch_no + 1) % tidy_every == 0:
+            tidy_store(opened)
+
+    run_stream(stream, checkpoint, handle, every=every)
+    store.refresh()

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecast_lake.functions.names import TARGET
+from forecast_lake.functions.strict_json import with_json
 from forecast_lake.functions.text import is_blank
 from forecast_lake.functions.times import time_text
 from forecast_lake.operators.revisions import BY_ISSUE, CELL
@@ -36,7 +37,7 @@ def poll_sessions(manifests: DataFrame, location: str, gap_hours: int = 8) -> Da
     an area polled without pause weighs no more than any other.
     """
     slot = F.window("fetched_at", f"{gap_hours} hours").start.alias("slot")
-    polls = manifests.select(
+    polls = with_json(manifests).select(
         "root_url", "fetched_at", slot, (~is_readable(F.col("body"))).alias("failed")
     )
     per_slot = polls.groupBy("root_url", "slot").agg(

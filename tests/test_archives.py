@@ -7,19 +7,27 @@ from datetime import date
 
 import pytest
 
+from forecast_lake.cli import main
 from forecast_lake.jobs.migrate import migrate_folder
-from forecast_lake.jobs.upkeep import restore_store
+from forecast_lake.jobs.publish import publish_archives
+from forecast_lake.jobs.retire import retire_archives
+from forecast_lake.jobs.upkeep import import_store, restore_store
 from forecast_lake.operators.constraints import ConstraintError
-from forecast_lake.plans import migration
+from forecast_lake.plans import migration, statements
+from forecast_lake.schemas import ARCHIVE_FILES
+from forecast_lake.session import small_frame
 from forecast_lake.sources.archive_file import UnreadableArchive, open_archive
+from forecast_lake.sources.archives import UNPACK_SETTING, Archives
+from forecast_lake.sources.editions import current_edition
 from forecast_lake.sources.lake import (
     FACT_COLUMNS,
     POINT_CONFLICTS,
     REJECTED_FACTS,
     UNREADABLE_ARCHIVES,
 )
-from forecast_lake.sources.store import STAR_TABLES
+from forecast_lake.sources.store import STAR_TABLES, TEMPERATURE
 from tests.archive_model import merged_lake, read_archives, real_day
+from tests.duck import assert_matches_sql
 from tests.samples import archive, database, point_blob, read_rows, rows_of, write_tree
 
 TABLES = ([(1, "20240910")], [(1, 139.75, 35.5)], [(1, 1, 20, 30)])
@@ -52,30 +60,43 @@ BROKEN = {
 
 
 @pytest.mark.parametrize("fault", BROKEN)
-def test_a_broken_archive_is_unreadable(fault):
-    with pytest.raises(UnreadableArchive), open_archive(io.BytesIO(BROKEN[fault]), None):
+def test_a_broken_archive_is_unreadable(fault, tmp_path):
+    with pytest.raises(UnreadableArchive), open_archive(io.BytesIO(BROKEN[fault]), str(tmp_path)):
         pass
+    assert not list(tmp_path.iterdir())
 
 
-def test_a_storage_failure_is_not_blamed_on_the_archive():
+def test_a_storage_failure_is_not_blamed_on_the_archive(tmp_path):
     class Failing(io.BytesIO):
         def read(self, size=-1):
             raise ConnectionError
 
-    with pytest.raises(ConnectionError), open_archive(Failing(), None):
+    with pytest.raises(ConnectionError), open_archive(Failing(), str(tmp_path)):
         pass
 
 
-@pytest.mark.parametrize("memory_bytes", [100, 2**20])
-def test_a_copy_in_write_ahead_mode_opens_in_memory_or_beyond_it(tmp_path, memory_bytes):
+def test_a_copy_in_write_ahead_mode_opens_and_leaves_nothing_behind(tmp_path):
     image = bytearray(database(*TABLES))
     image[18:20] = b"\x02\x02"
-    with open_archive(io.BytesIO(gzip.compress(image)), str(tmp_path), memory_bytes) as opened:
-        assert opened.execute("SELECT coordinate(geometry, 1) FROM points").fetchall() == [(35.5,)]
-        assert len(list(tmp_path.iterdir())) == (len(image) > memory_bytes)
+    with open_archive(io.BytesIO(gzip.compress(image)), str(tmp_path)) as opened:
+        assert opened.execute("SELECT * FROM temperature").fetchall() == TABLES[2]
+        assert len(list(tmp_path.iterdir())) == 1
     assert not list(tmp_path.iterdir())
 
 
+def test_the_unpack_folder_is_checked_first_and_can_be_set_for_the_session(spark, tmp_path):
+    session = spark.newSession()
+    files = small_frame(session, ARCHIVE_FILES, [("a.db.gz", archive(*TABLES))])
+    mount = "fs.viewfs.mounttable.unmounted.link./scratch"
+    spark.sparkContext._jsc.hadoopConfiguration().set(mount, tmp_path.as_uri())
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    session.conf.set("spark.checkpoint.dir", "viewfs://unmounted/scratch")
+    with pytest.raises(ValueError, match=UNPACK_SETTING):
+        Archives.from_table(files, ["facts"])
+    session.conf.set(UNPACK_SETTING, str(tmp_path / "mounted"))
+    assert Archives.from_table(files, ["facts"]).facts().count() == 1
+
+
 @pytest.fixture(params=["data_dir", "odd_dir"])
 def folder(request):
     return request.getfixturevalue(request.param)
@@ -110,8 +131,10 @@ def test_contributions_match_a_serial_merge(spark, folder):
     for path, found in read_archives(folder).items():
         keys = [fact[:2] for fact in found["facts"] if real_day(fact[0])]
         total, kept = len(found["facts"]), len(set(keys) - seen)
-        expected[found["file_id"], path, total, kept, total - len(keys), len(keys) - kept] += 1
-        seen.update(keys)
+        places = len(set(found["points"]) - seen)
+        counts = (total, kept, total - len(keys), places, len(keys) - kept, kept + places == 0)
+        expected[found["file_id"], path, *counts] += 1
+        seen.update(keys, found["points"])
     assert rows_of(migration.archive_contributions(spark, folder)) == expected
 
 
@@ -160,3 +183,68 @@ def test_migration_prefers_the_lowest_path_and_reports_what_it_skips(lake, tmp_p
     assert lake.read(POINT_CONFLICTS).count() == 2
     assert rows_of(lake.read(UNREADABLE_ARCHIVES), "file_id") == Counter([(0,)])
     assert rows_of(lake.read(REJECTED_FACTS), "at_date") == Counter([("20240230",), (None,)])
+
+
+def test_exporting_again_replaces_the_whole_export(lake, tmp_path):
+    def holding(value):
+        return archive(*TABLES[:2], [(1, 1, value, None), (1, value, value, None)])
+
+    write_tree(tmp_path / "first", {f"{n}.db.gz": holding(10 + n) for n in range(3)})
+    write_tree(tmp_path / "second", {"0.db.gz": BROKEN["cut-off gzip"], "1.db.gz": holding(11)})
+    for archives in ("first", "second"):
+        main(["export", str(tmp_path / archives), str(tmp_path / "exports")])
+    main(["load", str(tmp_path / "exports"), lake.root])
+    lake.refresh()
+    assert rows_of(lake.read_days(), "point_id", "min_temp") == Counter([(1, 11), (11, 11)])
+
+
+def test_only_archives_without_an_own_fact_or_point_are_retired(spark, tmp_path):
+    files = {
+        "a/forecast.db.gz": archive(*TABLES),
+        "a/forecast.db.gz.1": changed("UPDATE temperature SET min_temp = 5"),
+        "a/forecast.db.gz.2": archive([], [(2, 141.0, 43.0)]),
+        "b/forecast.db.gz": BROKEN["cut-off gzip"],
+        "b/notes.txt": b"not an archive",
+    }
+    folder, retired = write_tree(tmp_path / "archives", files), tmp_path / "retired"
+    staying = [
+        ("a/forecast.db.gz", "kept", 1, 1),
+        ("a/forecast.db.gz.2", "kept", 0, 1),
+        ("b/forecast.db.gz", "unreadable", None, None),
+    ]
+    first, second = (rows_of(retire_archives(spark, folder, str(retired))) for _ in range(2))
+    assert first == Counter([*staying, ("a/forecast.db.gz.1", "retired", 0, 0)])
+    assert second == Counter(staying)
+    assert [path.read_bytes() for path in retired.glob("*/*")] == [files["a/forecast.db.gz.1"]]
+    assert len(list(tmp_path.glob("archives/*/*"))) == len(files) - 1
+
+
+def test_published_archives_hold_exactly_the_stores_facts(spark, folder):
+    facts = migration.publish_store_archives(spark, folder)
+    expected = """-- uses: store_days
+        SELECT at_date, point_id, date_id, lon, lat, min_temp, max_temp
+        FROM store_temperature JOIN store_days USING (date_id) JOIN store_points USING (point_id)"""
+    assert_matches_sql(facts.drop("file_path"), statements.complete(expected), folder)
+    for day, path in rows_of(facts, "at_date", "file_path"):
+        assert path.startswith(day.isoformat()[:7]) and path.endswith(".db.gz")
+
+
+def test_publishing_splits_months_quarantines_and_replaces(spark, store, lake, frame, tmp_path):
+    points = [(n, n / 16, 35.5) for n in range(40)]
+    facts = [*((1, n, n, None) for n in range(40)), (2, 0, 0, 0), (1, 99, 0, 0)]
+    tables = ([(1, "20240910"), (2, "20240231")], points, facts)
+    import_store(store, *[frame(table.columns, rows) for table, rows in zip(STAR_TABLES, tables)])
+    folder = str(tmp_path / "published")
+
+    report = publish_archives(store, folder, facts_per_archive=15).collect()
+    assert (len(report), sum(row.fact_count for row in report)) == (3, 40)
+    assert all(0 < row.packed_bytes < row.database_bytes for row in report)
+    quarantine = spark.read.parquet(f"{current_edition(spark, folder)}/quarantine")
+    reasons = rows_of(quarantine, "point_id", "reason")
+    assert reasons == Counter([(0, "no_real_day"), (99, "no_point")])
+
+    with store.next_release():
+        store.replace(TEMPERATURE, frame(TEMPERATURE.columns, [(1, 7, None, 3)]))
+    publish_archives(store, folder)
+    migrate_folder(folder, lake, strict=True)
+    assert rows_of(lake.read_days(), *FACT_COLUMNS) == Counter([(date(2024, 9, 10), 7, None, 3)])

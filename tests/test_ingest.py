@@ -72,6 +72,17 @@ def test_batches_of_files_revise_one_measure_at_a_time(store, tmp_path):
     assert log == Counter([(1, 2, 2), (0, 0, 2), (1, 0, 0), (0, 1, 4), (1, 0, 1)])
 
 
+def test_a_file_is_ingested_again_if_and_only_if_it_was_written_again(store, tmp_path):
+    low, high = (f"1/20240909080000-20240910000000-{element}.geojson" for element in (MIN, MAX))
+    whole = collection((A, 30))
+    first = {low: collection((A, 20)), high: whole[:40]}
+    again = {low: collection((A, 21)), high: whole}
+    for batch in (first, again, {}):
+        ingest.ingest_landing(store, write_tree(tmp_path / "landing", batch))
+    assert (store.release, temperatures(store)) == (2, Counter([("20240910", *A, 21, 30)]))
+    assert rows_of(store.read(FILE_LOG), "path") == {(low,): 2, (high,): 1}
+
+
 def test_a_strict_ingest_writes_nothing_if_a_file_is_bad(store, tmp_path):
     landing = write_tree(tmp_path / "landing", {"1/misnamed.geojson": collection((A, 1))})
     with pytest.raises(ConstraintError, match="bad_name"):
@@ -127,7 +138,7 @@ def test_a_stopped_ingest_is_invisible_and_resumes(spark, store, frame, monkeypa
     with pytest.raises(InterruptedError):
         ingest.ingest_batches(store, {"one": one, "two": two})
     restarted = Store(spark, store.root)
-    assert restarted.unused_locations(POINTS)
+    assert any("/points/" in location for location in restarted.unused_locations())
     assert rows_of(restarted.read(POINTS)) == Counter([(1, *B)])
 
     ingest.ingest_batches(restarted, {"one": None, "two": two})

@@ -4,8 +4,11 @@ import re
 
 import pytest
 
+from forecast_lake.jobs.ingest import ingest_feed
 from forecast_lake.plans.catalogue import named_queries
 from forecast_lake.sources.feed import checked_revisions, usable_revisions
+from forecast_lake.sources.manifests import download_plan
+from forecast_lake.sources.service import RecordedService
 from forecast_lake.sources.tables import read_table
 
 # The shuffles that each query may need when nothing is small enough to broadcast by size.
@@ -45,7 +48,7 @@ def test_reports_stay_in_the_jvm_and_within_their_shuffles(plan_of, name):
     assert not re.search("SinglePartition|Cartesian|NestedLoop|Python|InArrow", plan)
 
 
-@pytest.mark.parametrize("name", ["plan_downloads", "scan_snapshot_features"])
+@pytest.mark.parametrize("name", ["reconcile_downloads", "scan_snapshot_features"])
 def test_each_body_is_parsed_once(plan_of, name):
     assert plan_of(name).count("from_json(") == 1
 
@@ -76,3 +79,30 @@ def test_bodies_are_hashed_before_any_shuffle(plan_of):
     shuffled = re.findall(r"\) Exchange\nInput .*", plan)
     assert shuffled
     assert not any("body" in columns for columns in shuffled)
+
+
+def test_whole_files_are_read_row_by_row_and_other_tables_in_batches(spark, data_dir, capsys):
+    files, feed = (read_table(spark, data_dir, it) for it in ("snapshot_files", "forecast_feed"))
+    joined = files.join(feed, "fetched_at")
+    joined.explain()
+    scans = re.findall(r"FileScan parquet \[(\w+).*Batched: (\w+)", capsys.readouterr().out)
+    assert sorted(scans) == [("download_id", "false"), ("snapshot_id", "true")]
+    assert joined.sparkSession is spark
+
+
+def test_recorded_bodies_move_once_and_are_never_broadcast(spark, data_dir, capsys):
+    tables = (read_table(spark, data_dir, name) for name in ("manifests", "snapshot_files"))
+    service = RecordedService(*tables)
+    service.fetch(download_plan(service.poll())).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange ") == 2
+    assert not re.search("Broadcast|from_json", plan)
+
+
+def test_the_upsert_join_is_not_sampled_before_it_is_written(
+    spark, store, data_dir, capsys, monkeypatch
+):
+    monkeypatch.setattr(store, "replace_partitions", lambda table, rows: rows.explain())
+    ingest_feed(store, read_table(spark, data_dir, "forecast_feed"))
+    plan = capsys.readouterr().out
+    assert "REBALANCE" in plan and "rangepartitioning" not in plan

@@ -6,15 +6,23 @@ from urllib.error import HTTPError, URLError
 
 import pytest
 
-from forecast_lake.analytics.downloads import target_changes
+from forecast_lake.analytics.downloads import completeness, freshness, target_changes
 from forecast_lake.jobs import scrape
 from forecast_lake.jobs.fetch import fetch_current
+from forecast_lake.jobs.ingest import ingest_landing
 from forecast_lake.schemas import MANIFESTS, SNAPSHOT_FILES
-from forecast_lake.sources import downloads, landing
+from forecast_lake.sources import downloads, landing, snapshots
 from forecast_lake.sources.downloads import NOT_FOUND, DownloadLimits
 from forecast_lake.sources.service import LiveService, RecordedService
-from forecast_lake.sources.store import FAILED_DOWNLOADS, REJECTED_FILES, UNREADABLE_MANIFESTS
-from tests.samples import MAX, MIN, NOON, collection, manifest, rows_of, write_tree
+from forecast_lake.sources.store import (
+    FAILED_DOWNLOADS,
+    FILE_LOG,
+    REJECTED_FILES,
+    UNREADABLE_MANIFESTS,
+)
+from forecast_lake.sources.tables import stream_table
+from forecast_lake.streaming.ingest import follow_feed, follow_files
+from tests.samples import MAX, MIN, NOON, collection, manifest, rows_of, write_table, write_tree
 
 PLACE = (139.75, 35.5)
 URL = "https://forecasts.example/file"
@@ -151,3 +159,53 @@ def test_repeating_a_recorded_scrape_changes_nothing(store, frame, tmp_path):
     assert store.release == 1
     assert rows_of(store.facts(), "min_temp", "max_temp") == {(20, None): 1}
     assert rows_of(store.read(FAILED_DOWNLOADS), "status") == {("missing",): 1}
+
+
+def test_an_unplanned_file_never_reaches_the_store(store, frame, tmp_path):
+    wanted, stray = (("20240909080000", "20240910000000", element) for element in (MIN, MAX))
+    folder = write_tree(tmp_path / "in", {f"1/{'-'.join(stray)}.geojson": collection((PLACE, 99))})
+    files = [(5, 1, NOON, f"{'-'.join(wanted)}.geojson", collection((PLACE, 20)))]
+    polls = frame(MANIFESTS, [(1, NOON, URL, manifest(wanted))])
+    scrape.scrape(RecordedService(polls, frame(SNAPSHOT_FILES, files)), folder, store)
+    assert rows_of(store.facts(), "min_temp", "max_temp") == {(20, None): 1}
+
+
+def test_each_kind_of_source_can_revise_what_another_stored(spark, service, store, tmp_path):
+    def minimum():
+        return store.facts().first().min_temp
+
+    folder, issue = tmp_path / "landing", ("20240909080000", "20240910000000", MIN)
+    scrape.scrape(service, str(folder), store)
+    assert minimum() == 20
+
+    write_tree(folder, {f"later/{'-'.join(issue)}.geojson": collection((PLACE, 9))})
+    files = landing.stream_snapshots(spark, str(folder))
+    follow_files(files, store, str(tmp_path / "files"))
+    assert minimum() == 9
+
+    row = (1, NOON, *issue, 0, *PLACE, "5")
+    write_table(tmp_path / "forecast_feed.parquet", "forecast_feed", [row])
+    feed = stream_table(spark, str(tmp_path), "forecast_feed")
+    follow_feed(feed, store, str(tmp_path / "feed"))
+    assert minimum() == 5
+
+    write_tree(folder, {f"last/{'-'.join(issue)}.geojson": collection((PLACE, 7))})
+    ingest_landing(store, str(folder))
+    assert minimum() == 7
+
+    # A stream whose last commit was lost repeats that batch; a new stream sees every file again.
+    for commit in (tmp_path / "feed" / "commits").iterdir():
+        commit.unlink()
+    follow_feed(feed, store, str(tmp_path / "feed"))
+    follow_files(files, store, str(tmp_path / "files again"), tidy_every=1)
+    assert minimum() == 7
+    assert len(store.locations(FILE_LOG)) == 1
+
+
+def test_an_area_whose_downloads_all_fail_is_starved(frame):
+    first, last = ((f"20240909{hour}0000", "20240910000000", MIN) for hour in ("02", "20"))
+    polls = frame(MANIFESTS, [(1, NOON, URL, manifest(first)), (2, NOON, URL, manifest(last))])
+    files = [(7, 99, NOON, f"{'-'.join(first)}.geojson", collection((PLACE, 1), (PLACE, 2)))]
+    good = snapshots.good_files(snapshots.check_files(frame(SNAPSHOT_FILES, files)))
+    assert rows_of(freshness(polls, good), "hours_behind", "starved") == {(18, True): 1}
+    assert rows_of(completeness(polls, good)) == {(7, None, 1, None, None): 1}

@@ -32,9 +32,9 @@ def test_files_of_any_name_and_size_survive_a_round_trip(spark, frame, tmp_path)
     assert rows_of(read, "path", "byte_count", "content") == expected
 
 
-def test_a_listing_can_skip_subfolders(spark, frame, tmp_path):
+def test_a_listing_can_keep_to_some_subfolders(spark, frame, tmp_path):
     folder = write_tree(tmp_path, {"1/a": "", "2/a": "", "2/1/a": ""})
-    listing = files.list_files(spark, folder, skip=frame({"path": "string"}, [("1",)]))
+    listing = files.list_files(spark, folder, only=frame({"path": "string"}, [("2",), ("3",)]))
     assert rows_of(listing, "path") == Counter([("2/a",), ("2/1/a",)])
 
 
@@ -107,7 +107,7 @@ def test_replacing_partitions_keeps_the_others_and_the_old_files(spark, store, f
 
     assert rows_of(store.read(TEMPERATURE)) == Counter([(-1, 2, 5, None), (2**40, 1, 0, 0)])
     assert rows_of(old_reader.read(TEMPERATURE, {(-1,)})) == Counter([(-1, 1, 0, 0)])
-    assert store.unused_locations(TEMPERATURE) == list(old_reader.locations(TEMPERATURE, {(-1,)}))
+    assert store.unused_locations()[1:] == list(old_reader.locations(TEMPERATURE, {(-1,)}))
 
 
 def test_the_slower_of_two_writers_is_refused(spark, store):

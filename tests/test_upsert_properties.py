@@ -30,6 +30,7 @@ REVISIONS = st.lists(
             "arrival_id": st.integers(-2, 9),
             "pos": st.integers(0, 9),
             "fetched_at": st.just(NOON),
+            "clock": st.just(revisions.Clock.STAGED_FEED.value),
         }
     ),
     min_size=8,
