@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecast_lake.llm.expressions import text_or_empty
-from forecast_lake.llm.joins import hash_of, join_counted, with_findings
+from forecast_lake.llm.joins import hash_of, join_counted
 from forecast_lake.llm.shingles import set_profiles, shingle_sets
 from forecast_lake.llm.signature_tree import similar_sets
 from forecast_lake.llm.stored import stored
@@ -65,12 +65,14 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The unchanged rows that have the smallest id of their group in ``near_duplicate_groups``."""
+    """The unchanged rows that have the smallest id of their group in ``near_duplicate_groups``.
+
+    Of rows that are equal in both id and text, one stays.
+    """
     beaten = _groups(docs, similarity).where(F.col("doc_id") != F.col("component_id"))
-    beaten = stored(beaten.select("key", F.lit(True).alias("beaten")).distinct())
     packed = docs.select(_key().alias("key"), F.struct("*").alias("row"))
-    judged = with_findings(packed, F.col("key"), beaten, lambda found: {"stays": found.isNull()})
-    return judged.where("stays").select("row.*")
+    kept = packed.join(beaten.select("key").hint("merge"), "key", "left_anti")
+    return kept.dropDuplicates(["key"]).select("row.*")
 
 
 def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:

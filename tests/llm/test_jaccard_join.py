@@ -91,7 +91,7 @@ def test_one_of_each_group_stays_with_all_its_columns(spark):
     long = prose(1, 80_000)
     at_threshold = [(6, "a b c d e f g h"), (7, "a b c d e f g h i"), (8, "a b c d e f g")]
     rows = [(3, long), (2, edited(long, 0, 50)), (4, None), (5, None), (None, long), (3, long)]
-    docs = with_clashing_columns(documents(spark, rows + at_threshold))
+    docs = with_clashing_columns(documents(spark, rows + at_threshold * 2))
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
     assert [row["doc_id"] for row in by_id(kept)] == [2, 4, 5, 6, 8, None]
