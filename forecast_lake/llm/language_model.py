@@ -276,7 +276,9 @@ def _cold_followers(grams: np.ndarray, hot: np.ndarray) -> tuple[np.ndarray, np.
 def _questions(block: pa.RecordBatch, layout: Layout) -> pa.RecordBatch:
     """A block's grams and their positions, packed per shard, and a packet about its documents.
 
-    A shard that gets several times its share of a block is salted as many ways.
+    Grams are grouped by first word, which makes both them and their answers compress better, and
+    positions are steps around the block. A shard that gets several times its share of a block is
+    salted as many ways.
     """
     grams, offsets = layout.grams(block["text"])
     ids = block["doc_id"]
@@ -289,7 +291,8 @@ def _questions(block: pa.RecordBatch, layout: Layout) -> pa.RecordBatch:
     rows = [(name, _NO_SHARD, name, len(ids), pack(documents))]
     positions = np.arange(offsets[-1], dtype=np.uint64)
     for shard, asked in deal(np.vstack([positions, grams]), layout.shards(grams)):
-        asked[0, 1:] = np.diff(asked[0])
+        asked = asked.take(np.argsort((asked[1] << np.uint64(32)) + asked[0]), axis=1)
+        asked[0, 1:] = np.diff(asked[0].view(np.int64)) % len(positions)
         salt = name % max(asked.shape[1] // int(share), 1)
         rows.append((name, shard, salt, asked.shape[1], pack(asked)))
     columns = [pa.array(column) for column in zip(*rows, strict=True)]
@@ -342,7 +345,7 @@ def _scores(packets: pa.Table, model: LanguageModel) -> pa.Table:
     words = np.zeros(lengths.sum(), np.int64)
     codes = np.zeros((2 * n_contexts, len(words)), np.uint8)
     for answered in map(unpack, {row["packet"] for row in rows if row["shard"] != _NO_SHARD}):
-        positions = np.cumsum(answered[0]).view(np.int64)
+        positions = np.cumsum(answered[0]).view(np.int64) % len(words)
         words[positions], codes[:, positions] = answered[1], answered[2:]
 
     # A token is the first word of the next gram; an end is as frequent as the start after it.

@@ -54,10 +54,9 @@ def build_trie(
     numbers, vocabulary = pd.factorize(grams.ravel(), sort=True)
     numbers, size = numbers.reshape(grams.shape), len(vocabulary)
     columns, nodes = np.arange(grams.shape[1]), numbers[0]
-    node_counts = np.bincount(nodes, counts, size)
-    stored = np.ones(size, bool)
-    arrays = {"vocabulary": vocabulary, "counts": encode(offsets_of(node_counts.astype(np.int64)))}
+    node_counts = word_counts = np.bincount(nodes, counts, size)
 
+    levels = []
     for level in range(len(grams) - 1):
         context_counts = np.maximum(node_counts, 1)
         split = totals[level, columns] > 0
@@ -68,19 +67,29 @@ def build_trie(
         keys, nodes = np.unique(contexts * size + numbers[level + 1, columns], return_inverse=True)
         parents, words = np.divmod(keys, size)
         node_counts = np.bincount(nodes, counts[columns], len(keys))
-        n_children = np.bincount(parents, minlength=len(stored))
+        n_children = np.bincount(parents, minlength=len(context_counts))
 
         backoffs = np.where(n_children > 0, discount * n_children / context_counts, 1)
         kept = node_counts > discount
-        parents, words = parents[kept], words[kept]
+        probabilities = (node_counts[kept] - discount) / context_counts[parents[kept]]
+        levels.append((backoffs, kept, parents[kept], words[kept], probabilities))
+
+    # The vocabulary needs only the words that begin a gram or end a stored one.
+    stored = word_counts > 0
+    for _, _, _, words, _ in levels:
+        stored[words] = True
+    renumbered = np.cumsum(stored) - 1
+    running = offsets_of(word_counts[stored].astype(np.int64))
+    arrays = {"vocabulary": vocabulary[stored], "counts": encode(running)}
+
+    for level, (backoffs, kept, parents, words, probabilities) in enumerate(levels):
+        words = renumbered[words]
         gaps = np.where(np.diff(parents, prepend=-1) > 0, words + 1, np.diff(words, prepend=0))
         arrays |= {
             f"backoffs{level}": quantise(backoffs[stored]),
             f"pointers{level}": encode(offsets_of(np.bincount(parents, None, len(stored))[stored])),
             f"words{level + 1}": encode(offsets_of(gaps)),
-            f"probabilities{level + 1}": quantise(
-                (node_counts[kept] - discount) / context_counts[parents]
-            ),
+            f"probabilities{level + 1}": quantise(probabilities),
         }
         stored = kept
     return arrays
