@@ -138,6 +138,8 @@ def train_language_model(
 
     built = stored(
         texts.mapInArrow(count, "shard bigint, grams binary")
+        .withColumn("shard", F.col("shard").cast("int"))
+        .repartitionById(n_shards, "shard")
         .groupBy("shard")
         .applyInArrow(build, "shard bigint, prefixes array<bigint>, followers array<bigint>")
     )
@@ -161,7 +163,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     just the end token. Null and repeated ids are scored like any other.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vars(model.layout))
-    figures = replace(model, layout=None)
+    figures, n_shards = replace(model, layout=None), model.layout.n_shards
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         layout = Layout(**shared.value)
@@ -178,7 +180,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return (
         rows.sortWithinPartitions("doc_id", "text")
         .mapInArrow(ask, "block bigint, shard bigint, salt bigint, n_grams bigint, packet binary")
-        .repartition("shard", "salt")
+        .repartitionById(n_shards, F.pmod(F.col("shard") + F.col("salt"), n_shards).cast("int"))
         .sortWithinPartitions("shard")
         .mapInArrow(answer, "block bigint, shard bigint, packet binary")
         .groupBy("block")
