@@ -1,5 +1,6 @@
 """Run a stream from its saved progress, and store what it produces."""
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql.types import StructType
 from forecast_lake.schemas import ddl
 from forecast_lake.session import small_frame
 from forecast_lake.sources import folders
+from forecast_lake.sources.parquet import read_parquet
 
 
 def run_stream(
@@ -61,23 +63,36 @@ def read_batches(
     return reader.parquet(*[f"{folder}/{subfolder}" for subfolder in subfolders])
 
 
-def keep_aggregate(aggregate: DataFrame, key: Sequence[str], location: str) -> DataFrame:
+def keep_aggregate(
+    aggregate: DataFrame, key: Sequence[str], location: str, fold_every: int = 20
+) -> DataFrame:
     """Bring the stored table of a streaming aggregate up to date, and return it.
 
     There is no watermark, so no row is ever too late. Each batch stores only the groups that it
-    changed, and the table is the newest row of each group.
+    changed, and the table is the newest row of each group. Every ``fold_every`` batches it is
+    stored whole, so that no reader has to go further back.
     """
-    changes = f"{location}/changes"
-    run_stream(
-        aggregate,
-        f"{location}/checkpoint",
-        lambda rows, batch_no: write_batch(rows, batch_no, changes),
-        output_mode="update",
-    )
-    values = [column for column in aggregate.columns if column not in key]
-    return (
-        read_batches(aggregate.sparkSession, changes, aggregate.schema)
-        .groupBy(*key)
-        .agg(*[F.max_by(column, "batch_no").alias(column) for column in values])
-        .select(*aggregate.columns)
-    )
+    spark, changes, folded = aggregate.sparkSession, f"{location}/changes", f"{location}/folded"
+
+    def last_fold() -> tuple[int, str | None]:
+        marks = folders.find(spark, folded, "*/_SUCCESS")
+        name = marks[-1].partition("/")[0] if marks else None
+        return (int(name.partition("-")[0]) if name else -1), name
+
+    def newest_rows() -> DataFrame:
+        up_to, name = last_fold()
+        rows = read_batches(spark, changes, aggregate.schema).where(F.col("batch_no") > up_to)
+        if name:
+            earlier = read_parquet(spark, aggregate.schema, f"{folded}/{name}")
+            rows = rows.unionByName(earlier.withColumn("batch_no", F.lit(up_to)))
+        values = [column for column in aggregate.columns if column not in key]
+        newest = [F.max_by(column, "batch_no").alias(column) for column in values]
+        return rows.groupBy(*key).agg(*newest).select(*aggregate.columns)
+
+    def store(rows: DataFrame, batch_no: int) -> None:
+        write_batch(rows, batch_no, changes)
+        if (batch_no + 1) % fold_every == 0:
+            newest_rows().write.parquet(f"{folded}/{batch_no:012d}-{uuid.uuid4().hex}")
+
+    run_stream(aggregate, f"{location}/checkpoint", store, output_mode="update")
+    return newest_rows()

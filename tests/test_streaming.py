@@ -63,6 +63,19 @@ def test_monitors(spark, odd_dir, tmp_path, monkeypatch, name, job, table):
     assert_matches_sql(job(stream, location), STATEMENTS[name], odd_dir)
 
 
+def test_a_folded_aggregate_no_longer_reads_the_changes_before_it(spark, tmp_path):
+    inbox, location = tmp_path / "store_dates.parquet", tmp_path / "state"
+    inbox.mkdir()
+    counts = stream_table(spark, str(tmp_path), "store_dates").groupBy("valid_date").count()
+    for number, days in enumerate(["ab", "bc", "cd"]):
+        write_table(inbox / f"{number}.parquet", "store_dates", list(enumerate(days)))
+        result = runner.keep_aggregate(counts, ["valid_date"], str(location), fold_every=2)
+    # The damage is made up for the test.
+    for path in location.glob("changes/batch_no=[01]/*.parquet"):
+        path.write_bytes(b"")
+    assert rows_of(result) == Counter([("a", 1), ("b", 2), ("c", 2), ("d", 1)])
+
+
 def test_the_feed_revises_an_existing_store(spark, store, odd_dir, tmp_path):
     import_store(store, *store_tables(spark, odd_dir), check_keys=False)
     for feed in deliveries(spark, odd_dir, tmp_path, "forecast_feed"):
