@@ -186,16 +186,19 @@ def _pools(sets: DataFrame) -> DataFrame:
 
     Similar sets share more than ``spare`` prefix tokens, so each may ignore its ``spare`` most
     frequent ones; that removes most chance meetings. Near copies would still meet under dozens of
-    tokens. So each set names its most frequent remaining token as its home, and tokens whose
-    holders have the same homes form one pool.
+    tokens. So each set names its most frequent remaining token as its home, and a token's holders
+    all go to the home that the most text among them has. A group of near copies thus gathers once,
+    and those who share a token with it by chance come to the group.
     """
-    sets = stored(sets.select("key", "size", "spare", "prefix"))
-    tokens = sets.select("key", "size", "spare", F.explode("prefix").alias("token"))
+    number = F.monotonically_increasing_id().alias("number")
+    sets = stored(sets.select(number, "key", "size", "spare", "prefix"))
+    tokens = sets.select("number", F.explode("prefix").alias("token"))
     shared = stored(tokens.groupBy("token").count().where("count > 1"))
     ranked = (
-        join_counted(tokens, shared, ["token"], count="count", spread=F.col("key"))
-        .groupBy("key", "size", "spare")
+        join_counted(tokens, shared, ["token"], count="count", spread=F.col("number"))
+        .groupBy("number")
         .agg(F.sort_array(F.collect_list(F.struct("count", "token")))["token"].alias("tokens"))
+        .join(sets.drop("prefix").hint("merge"), "number")
     )
     n_kept = (F.size("tokens") - F.col("spare")).cast("int")
     holders = stored(
@@ -203,11 +206,12 @@ def _pools(sets: DataFrame) -> DataFrame:
         .withColumn("home", F.element_at("tokens", n_kept))
         .select("key", "size", "home", F.explode(F.slice("tokens", 1, n_kept)).alias("token"))
     )
+    heaviest = F.max(F.struct("size", "home"))["home"]
     pools = stored(
         holders.groupBy("token", "home")
-        .count()
+        .agg(F.count("*").alias("count"), F.sum("size").alias("size"))
         .groupBy("token")
-        .agg(F.bit_xor(F.xxhash64("home")).alias("pool"), F.sum("count").alias("count"))
+        .agg(heaviest.alias("pool"), F.sum("count").alias("count"))
         .where("count > 1")
     )
     members = join_counted(holders, pools, ["token"], count="count", spread=F.col("key"))
