@@ -25,7 +25,7 @@ def folder(spark, tmp_path_factory):
         104: ITEM,
     }
     rows = [*(texts | JUNK | planted).items(), (None, prose(105, 100)), (101, CLEAN[3])]
-    labels = [(n, int(n in CLEAN)) for n in (*range(0, 90, 2), 100)]
+    labels = [(n, int(n not in JUNK)) for n in (*range(0, 90, 2), 100)]
     tables = {
         "documents": documents(spark, rows).withColumn("n_chars", F.length("text").cast("long")),
         "labels": spark.createDataFrame(labels, "doc_id bigint, quality int"),
