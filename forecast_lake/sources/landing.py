@@ -48,11 +48,13 @@ def with_bodies(listing: DataFrame, folder: str) -> DataFrame:
 
 
 def stream_snapshots(
-    spark: SparkSession, folder: str, files_per_batch: int = 100_000
+    spark: SparkSession, folder: str, files_per_batch: int = 100_000, remember: str = "36500d"
 ) -> DataFrame:
     """The non-empty snapshots of a landing folder, with their bodies, as they arrive.
 
-    Spark's file source takes each path once. Use ``ingest_landing`` where files are overwritten.
+    Spark's file source takes each path once, and keeps it in memory until it is older than the
+    newest file by ``remember``. A shorter time bounds that memory, but files that arrive with a
+    greater age are not seen. ``ingest_landing`` picks up those, and files that were overwritten.
     """
     files = (
         spark.readStream.format("binaryFile")
@@ -60,7 +62,7 @@ def stream_snapshots(
         .option("recursiveFileLookup", True)
         .option("pathGlobFilter", f"*{SNAPSHOT_SUFFIX}")
         .option("maxFilesPerTrigger", files_per_batch)
-        .option("maxFileAge", "36500d")
+        .option("maxFileAge", remember)
         .load(folder)
     )
     path = F.substr("path", F.lit(len(folders.qualify(spark, folder)) + 2))

@@ -141,3 +141,19 @@ def test_fewer_points_than_zones_are_their_own_centres(frame):
     zones = climate.temperature_zones(facts, min_days=1).collect()
     assert len(zones) == 3
     assert all((row.mean_min, row.mean_max) == (row.centre_min, row.centre_max) for row in zones)
+
+
+@pytest.mark.parametrize("score", PREDICTIONS)
+def test_one_method_serves_every_size(spark, data_dir, score):
+    cells = cells_of(spark, data_dir)
+    is_training = F.col("at_date") < SPLIT
+    training = cells.where(is_training).orderBy(*CELL)
+    fewer, more = (
+        PREDICTIONS[score](training.limit(size).union(cells.where(~is_training)), SPLIT)
+        .toPandas()
+        .sort_values(CELL)[score]
+        .to_numpy()
+        for size in (199, 201)
+    )
+    assert training.count() > 201
+    assert 0 < np.median(np.abs(fewer - more)) < 0.03
