@@ -9,6 +9,7 @@ import pyarrow as pa
 import sentencepiece
 
 from forecast_lake.session import ship_with_tasks
+from forecast_lake.sources.files import in_portions
 
 ship_with_tasks(__name__)
 
@@ -22,7 +23,10 @@ _PIECE_TYPE, _MODEL_TYPE, _DUMMY_PREFIX, _SPACE_AS_SUFFIX = 3, 3, 3, 24
 _UNIGRAM, _BPE = 1, 2
 _NORMAL, _USER_DEFINED, _UNUSED = 1, 4, 5
 
-_SYMBOL = pa.struct({"made": pa.int32(), "lasts": pa.int32()})
+_SYMBOLS = pa.list_(pa.struct({"made": pa.int32(), "lasts": pa.int32()}))
+_MERGE_TABLE = pa.schema(
+    {"piece": pa.string(), "id": pa.int32(), "rank": pa.int32(), "head": _SYMBOLS, "tail": _SYMBOLS}
+)
 
 
 @dataclass(frozen=True)
@@ -90,15 +94,14 @@ class PieceModel:
 
         rank_of = {score: rank for rank, score in enumerate(sorted(set(self.scores), reverse=True))}
         ranks = {piece: rank_of[self.scores[i]] for i, piece in self.pieces.items()}
-        rows = [
+        rows = (
             {"piece": piece, "id": i, "rank": ranks[piece], "head": ends[0], "tail": ends[1]}
             for i, piece in self.pieces.items()
             if (ends := _end_symbols(piece, ranks))
-        ]
-        types = {"piece": pa.string(), "id": pa.int32(), "rank": pa.int32()}
-        return pa.Table.from_pylist(
-            rows, pa.schema(types | {"head": pa.list_(_SYMBOL), "tail": pa.list_(_SYMBOL)})
         )
+        some = in_portions(rows, lambda row: len(row["piece"]), limit=2**13)
+        batches = [pa.RecordBatch.from_pylist(part, _MERGE_TABLE) for _, part in some]
+        return pa.Table.from_batches(batches, _MERGE_TABLE).combine_chunks()
 
 
 def _end_symbols(piece: str, ranks: dict[str, int]) -> tuple[list | None, list | None] | None:
