@@ -37,9 +37,12 @@ from forecast_lake.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-_WORDS_PER_TASK = 10_000
 _LONGEST_BROADCAST_WORD = 32
 
+# A task's lattices fit into memory, so Spark need not fall back to sorting their edges.
+_CHARS_PER_TASK = 100_000
+_GROUP_IN_MEMORY = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "100000"}
+
 # Appended to a model file, these fields switch off its normalisation and its leading space.
 _VERBATIM = b"\x1a\x06\x12\x00\x18\x00\x20\x00"
 
@@ -163,11 +166,11 @@ class _Coder:
     ) -> pa.ListArray:
         """Each text's ids, given those of the frequent words and, in order, of all other words."""
         words = self.words(texts)
-        numbers = frequent.get_indexer(words.hashes())
-        known = numbers >= 0
-        which, used = pd.factorize(numbers[known])
-        numbers[known], numbers[~known] = which, len(used) + np.arange(len(rare_ids))
-        table = pa.concat_arrays([frequent_ids.take(used), rare_ids.cast(frequent_ids.type)])
+        numbers, distinct = pd.factorize(words.hashes())
+        found = frequent.get_indexer(distinct)
+        numbers[(found < 0)[numbers]] = len(distinct) + np.arange(len(rare_ids))
+        known_ids = frequent_ids.take(pa.array(found, mask=found < 0))
+        table = pa.concat_arrays([known_ids, rare_ids.cast(frequent_ids.type)])
         per_word = table.take(numbers)
         ids, offsets = per_word.flatten().to_numpy(), per_word.offsets.to_numpy()[words.bounds]
 
@@ -220,9 +223,10 @@ def _lexicon(texts: DataFrame, model: PieceModel, coder: _Coder, lattice_chars:
     counts = texts.select("text").mapInArrow(count, "word string, hash bigint, count bigint")
     words = stored(counts.groupBy("word", "hash").agg(F.sum("count").alias("count")))
     fits = F.length("word") <= lattice_chars
-    spread = words.where(fits).repartition(words.count() // _WORDS_PER_TASK + 1, "word")
+    n_chars = words.where(fits).agg(F.sum(F.length("word"))).first()[0] or 0
+    spread = words.where(fits).repartition(n_chars // _CHARS_PER_TASK + 1, "word")
     oversized = words.where(~fits).withColumn("ids", by_library("word"))
-    return stored(segment_words(spread, model).unionByName(oversized))
+    return stored(segment_words(spread, model).unionByName(oversized), _GROUP_IN_MEMORY)
 
 
 def _ids_of_rare_words(rare: DataFrame, lexicon: DataFrame) -> DataFrame:

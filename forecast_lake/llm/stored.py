@@ -1,5 +1,8 @@
 """Intermediate tables of steps whose shuffles are about as large as the corpus."""
 
+from collections.abc import Mapping
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame
 
 from forecast_lake.scratch import materialize
@@ -7,15 +10,14 @@ from forecast_lake.scratch import materialize
 _CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def stored(rows: DataFrame) -> DataFrame:
-    """Materialize ``rows`` and free their shuffle files at once.
+def stored(rows: DataFrame, settings: Mapping[str, str] | None = None) -> DataFrame:
+    """Materialize ``rows``, under some ``settings`` if given, and free their shuffle files at once.
 
     Spark would keep them until some garbage collection, so that the steps' disk needs add up.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_CLEAN_UP)
-    settings.set(_CLEAN_UP, "true")
-    try:
+    conf, wanted = rows.sparkSession.conf, {_CLEAN_UP: "true", **(settings or {})}
+    with ExitStack() as restore:
+        for name, value in wanted.items():
+            restore.callback(conf.set, name, conf.get(name))
+            conf.set(name, value)
         return materialize(rows)
-    finally:
-        settings.set(_CLEAN_UP, before)
