@@ -29,15 +29,23 @@ def parse_document(text: Column, data_type: str) -> Column:
     Declare parts that may hold anything as ``variant``, so that one odd item does not spoil the
     rest, and pass the rows through ``with_json``.
     """
-    seal = F.xxhash64(text)
-    envelope = F.concat(
-        F.lit('{"document":'), text, F.lit(',"seal":'), seal.cast("string"), F.lit("}")
-    )
-    parsed = F.from_json(envelope, f"document {data_type}, seal bigint, damage string", _STRICT)
-    alone = F.array_size(F.json_object_keys(envelope)) == 2
-    # Filtering an array of one names the parsed value, so that the text is parsed only once.
-    intact = F.filter(F.array(parsed), lambda it: (it.seal == seal) & it.damage.isNull() & alone)
-    return F.get(intact, 0).document
+    schema = f"document {data_type}, seal bigint, damage string"
+
+    def sealed(text: Column) -> Column:
+        seal = F.xxhash64(text)
+        parts = (F.lit('{"document":'), text, F.lit(',"seal":'), seal.cast("string"), F.lit("}"))
+        return F.struct(F.concat(*parts).alias("text"), seal.alias("seal"))
+
+    def opened(envelope: Column) -> Column:
+        alone = F.array_size(F.json_object_keys(envelope.text)) == 2
+        intact = F.filter(
+            F.array(F.from_json(envelope.text, schema, _STRICT)),
+            lambda it: (it.seal == envelope.seal) & it.damage.isNull() & alone,
+        )
+        return F.get(intact, 0).document
+
+    # Going through arrays of one names each value, so that none is computed twice.
+    return F.transform(F.transform(F.array(text), sealed), opened)[0]
 
 
 def member_json(item: Column, path: str) -> Column:

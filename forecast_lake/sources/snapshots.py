@@ -17,7 +17,7 @@ from forecast_lake.operators.revisions import REVISION, Clock
 # A value is judged as it was written, and only integers print back that way. Numbers with a
 # fraction or an exponent are therefore put in quotes before the body is parsed.
 _INEXACT_VALUE = (
-    r'("value"[ \t\r\n]*:[ \t\r\n]*)'
+    r'"value"[ \t\r\n]*:[ \t\r\n]*'
     r"(-?(?:0|[1-9][0-9]*)(?=[.eE])(?:[.][0-9]+)?(?:[eE][+-]?[0-9]+)?)"
 )
 
@@ -65,7 +65,7 @@ def parse_features(body: Column) -> Column:
     It is null unless the body is a JSON object with a ``features`` array. An odd feature is
     marked by its flags and does not affect the others.
     """
-    exact = F.regexp_replace(body, _INEXACT_VALUE, '$1"$2"')
+    exact = F.regexp_replace(body, _INEXACT_VALUE, '"value":"$1"')
     items = parse_document(exact, "struct<features: array<variant>>").features
     return F.transform(F.transform(items, _feature_texts), _typed_feature)
 
