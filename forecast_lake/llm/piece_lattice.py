@@ -10,6 +10,9 @@ BPE's segmentation is the one path in which no merge ever reaches across two nei
 (Berglund and van der Merwe, 2023). So the fold rules out such transitions, and finds exactly it.
 """
 
+from functools import partial
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -48,75 +51,89 @@ def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
     edge = F.struct("end", "start", *pieces.drop("piece").columns)
     lattices = edges.groupBy(*words.columns).agg(F.sort_array(F.collect_list(edge)).alias("edges"))
 
-    def segment(lattice: Column) -> Column:
+    def segment(edges: Column, starts: Column, ends: Column) -> Column:
+        lattice = _Lattice(edges, starts, ends)
         best = _merge_order_edges(lattice) if model.is_bpe else _highest_score_edges(lattice, model)
         return _trace_back(lattice, best, model)
 
-    return lattices.withColumn("ids", let(F.transform("edges", _numbered), segment)).drop("edges")
+    def unpacked(edges: Column) -> Column:
+        starts, ends = edges["start"], edges["end"]
+        return let(starts, lambda starts: let(ends, partial(segment, edges, starts)))
 
+    return lattices.withColumn("ids", let(F.col("edges"), unpacked)).drop("edges")
 
-def _between(start: Column, end: Column) -> Column:
-    return F.substring("word", start + 1, end - start)
 
+class _Lattice(NamedTuple):
+    """A word's edges in order of their ends. Folds read ``starts`` and ``ends`` most often."""
+
+    edges: Column
+    starts: Column
+    ends: Column
 
-def _numbered(edge: Column, number: Column) -> Column:
-    """An edge with its place in the lattice, and its ends unpacked since folds read them often."""
-    ends = [edge[name].alias(name) for name in ("start", "end")]
-    return F.struct(number.alias("number"), *ends, edge.alias("piece"))
+    @property
+    def numbers(self) -> Column:
+        return F.sequence(F.lit(0), F.size(self.edges) - 1, F.lit(1))
+
+
+def _between(start: Column, end: Column) -> Column:
+    return F.substring("word", start + 1, end - start)
 
 
-def _highest_score_edges(edges: Column, model: PieceModel) -> Column:
+def _highest_score_edges(lattice: _Lattice, model: PieceModel) -> Column:
     """Viterbi for a unigram model: per character, the edge that ends the best path to it.
 
     Of paths that tie, the one with the longer last piece wins.
     """
+    edges, starts, ends = lattice
     unknown_score = min(model.scores[i] for i in model.pieces) - _UNKNOWN_PENALTY
 
     def relax(best: Column, edge: Column) -> Column:
-        so_far = F.coalesce(F.get(best, edge["start"] - 1)["score"], F.lit(0.0))
-        score = so_far + F.coalesce(edge["piece"]["score"], F.lit(unknown_score))
-        better = F.array(F.struct(score.alias("score"), edge["number"].alias("edge")))
-        beaten = F.get(best, edge["end"] - 1)["score"] >= score
-        return F.when(beaten, best).otherwise(F.concat(F.slice(best, 1, edge["end"] - 1), better))
+        so_far = F.coalesce(F.get(best, starts[edge] - 1)["score"], F.lit(0.0))
+        score = so_far + F.coalesce(edges[edge]["score"], F.lit(unknown_score))
+        better = F.struct(score.alias("score"), edge.alias("edge"))
+        beaten = F.get(best, ends[edge] - 1)["score"] >= score
+        earlier = F.slice(best, 1, ends[edge] - 1)
+        return F.when(beaten, best).otherwise(F.array_append(earlier, better))
 
     empty = F.array().cast("array<struct<score: double, edge: int>>")
-    return F.aggregate(edges, empty, relax)["edge"]
+    return F.aggregate(lattice.numbers, empty, relax)["edge"]
 
 
-def _merge_order_edges(edges: Column) -> Column:
+def _merge_order_edges(lattice: _Lattice) -> Column:
     """Viterbi for a BPE model: per character, the edge that ends the one possible path to it."""
+    edges, starts, ends = lattice
     lone = constant_array([{"made": -1, "lasts": NEVER}], "struct<made: int, lasts: int>")
 
     def relax(best: Column, edge: Column) -> Column:
-        cut = edge["start"]
+        cut = starts[edge]
         before = best[cut - 1]
 
-        def reaches_across(number: Column) -> Column:
-            merge = edges[number]
-            left = F.get(F.coalesce(edges[before]["piece"]["tail"], lone), cut - merge["start"] - 1)
-            right = F.get(edge["piece"]["head"], merge["end"] - cut - 1)
-            spans_cut = (merge["start"] < cut) & (merge["end"] > cut)
-            return spans_cut & _would_merge(left, right, merge["piece"]["rank"])
+        def reaches_across(merge: Column) -> Column:
+            left = F.get(F.coalesce(edges[before]["tail"], lone), cut - starts[merge] - 1)
+            right = F.get(edges[edge]["head"], ends[merge] - cut - 1)
+            spans_cut = (starts[merge] < cut) & (ends[merge] > cut)
+            return spans_cut & _would_merge(left, right, edges[merge]["rank"])
 
         # Edges are in order of their ends, so any merge across the cut lies between the two pieces.
         # A single character comes last, and is right if no longer piece was.
-        crossed = F.exists(F.sequence(before, edge["number"], F.lit(1)), reaches_across)
-        is_open = F.size(best) < edge["end"]
-        taken = is_open & ((edge["end"] - cut == 1) | (cut == 0) | ~crossed)
-        return F.when(taken, F.concat(best, F.array(edge["number"]))).otherwise(best)
+        crossed = F.exists(F.sequence(before + 1, edge - 1, F.lit(1)), reaches_across)
+        is_open = F.size(best) < ends[edge]
+        taken = is_open & ((ends[edge] - cut == 1) | (cut == 0) | ~crossed)
+        return F.when(taken, F.array_append(best, edge)).otherwise(best)
 
-    return F.aggregate(edges, F.array().cast("array<int>"), relax)
+    return F.aggregate(lattice.numbers, F.array().cast("array<int>"), relax)
 
 
-def _trace_back(edges: Column, best: Column, model: PieceModel) -> Column:
+def _trace_back(lattice: _Lattice, best: Column, model: PieceModel) -> Column:
     """The ids along the best path to a word's end, given the last edge of each best path."""
+    edges, starts, ends = lattice
 
-    def prepend(path: Column, number: Column) -> Column:
-        fits = (F.size(path) == 0) | (edges[number]["end"] == edges[F.get(path, 0)]["start"])
-        return F.when(fits, F.concat(F.array(number), path)).otherwise(path)
+    def prepend(path: Column, edge: Column) -> Column:
+        fits = (F.size(path) == 0) | (ends[edge] == starts[F.get(path, 0)])
+        return F.when(fits, F.array_prepend(path, edge)).otherwise(path)
 
     path = F.aggregate(F.reverse(best), F.array().cast("array<int>"), prepend)
-    return F.flatten(F.transform(path, lambda number: _ids_of(edges[number]["piece"], model)))
+    return F.flatten(F.transform(path, lambda edge: _ids_of(edges[edge], model)))
 
 
 def _would_merge(left: Column, right: Column, rank: Column) -> Column:
