@@ -49,6 +49,10 @@ _SMALL_PACKET = 64
 _ROOT_FILE = "root.arrow"
 _NO_SHARD = -1
 
+_QUESTIONS = "block bigint, shard bigint, salt bigint, n_grams bigint, packet binary"
+_ANSWERS = "block bigint, shard bigint, packet binary"
+_SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -155,13 +159,19 @@ def train_language_model(
     return model
 
 
-def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def score_texts(docs: DataFrame, model: LanguageModel, waves: int = 2) -> DataFrame:
     """Per row: the integer ``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
 
     ``score`` is the model's log10 probability of the whole text, ``base_score`` that of its
     unigrams alone, and ``n_known`` counts the tokens seen in training. A null or empty text has
     just the end token. Null and repeated ids are scored like any other.
+
+    Grams and their answers take about three times the room of the stored texts. So all rows are
+    dealt into ``waves``, each of which is stored and frees its shuffle files before the next one
+    starts. More waves need less disk and one more scan each, and change no score.
     """
+    if waves < 1:
+        raise ValueError("waves must be at least 1")
     shared = docs.sparkSession.sparkContext.broadcast(vars(model.layout))
     figures, n_shards = replace(model, layout=None), model.layout.n_shards
 
@@ -175,20 +185,22 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def combine(packets: pa.Table) -> pa.Table:
         return _scores(packets, replace(figures, layout=Layout(**shared.value)))
 
-    # Sorted, so that a task which is run again cuts its rows into the same blocks.
-    rows = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
-    return (
-        rows.sortWithinPartitions("doc_id", "text")
-        .mapInArrow(ask, "block bigint, shard bigint, salt bigint, n_grams bigint, packet binary")
-        .repartitionById(n_shards, F.pmod(F.col("shard") + F.col("salt"), n_shards).cast("int"))
-        .sortWithinPartitions("shard")
-        .mapInArrow(answer, "block bigint, shard bigint, packet binary")
-        .groupBy("block")
-        .applyInArrow(
-            combine,
-            "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double",
+    def score(rows: DataFrame) -> DataFrame:
+        task = F.pmod(F.col("shard") + F.col("salt"), n_shards).cast("int")
+        # Sorted, so that a task which is run again cuts its rows into the same blocks.
+        return stored(
+            rows.sortWithinPartitions("doc_id", "text")
+            .mapInArrow(ask, _QUESTIONS)
+            .repartitionById(n_shards, task)
+            .sortWithinPartitions("shard")
+            .mapInArrow(answer, _ANSWERS)
+            .groupBy("block")
+            .applyInArrow(combine, _SCORES)
         )
-    )
+
+    rows = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
+    wave = F.pmod(F.xxhash64("doc_id", "text"), waves)
+    return reduce(DataFrame.union, (score(rows.where(wave == number)) for number in range(waves)))
 
 
 def _word_counts(texts: DataFrame) -> DataFrame:

@@ -95,6 +95,16 @@ def test_a_stored_model_scores_long_texts_and_null_or_repeated_ids(spark, tmp_pa
     assert actual[2]["score"] > actual[4]["score"] + 3
 
 
+def test_waves_lose_no_row_and_change_no_score(spark):
+    model = train_language_model(numbered(spark, TRAINING))
+    docs = numbered(spark, UNSEEN)
+    at_once = by_id(score_texts(docs, model, waves=1))
+    assert len(at_once) == len(UNSEEN)
+    assert by_id(score_texts(docs, model, waves=3)) == [pytest.approx(row) for row in at_once]
+    with pytest.raises(ValueError, match="waves"):
+        score_texts(docs, model, waves=0)
+
+
 def test_empty_tables(spark):
     model = train_language_model(numbered(spark, []))
     assert scores(numbered(spark, []), model) == []
