@@ -99,16 +99,16 @@ def train_language_model(
     folder: str | None = None,
     *,
     order: int = 3,
-    discount: float = 1.0,
+    discount: float = 0.75,
     shard_tokens: int = 2**20,
     coded_words: int = 2**20,
 ) -> LanguageModel:
     """Count every gram of every ``text``, and store the model in ``folder`` or a scratch folder.
 
-    With the default ``discount`` of 1, a gram seen once hands all its weight to shorter contexts
-    and needs no room. ``shard_tokens`` bounds a task's memory and ``coded_words`` a broadcast;
-    neither changes a score. A null text is empty, and repeated rows count again. A model learnt
-    from no rows gives every token the probability 1.
+    With a ``discount`` below 1, such as the customary default, every counted gram is stored. At
+    exactly 1, a gram seen once scores like one never seen. ``shard_tokens`` bounds a task's memory
+    and ``coded_words`` a broadcast; neither changes a score. A null text is empty, and repeated
+    rows count again. A model learnt from no rows gives every token the probability 1.
     """
     if order < 2 or not 0 < discount <= 1:
         raise ValueError("order must be at least 2, and discount above 0 and at most 1")

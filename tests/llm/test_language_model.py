@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 
 from forecast_lake.llm.elias_fano import EliasFano, encode
 from forecast_lake.llm.language_model import load_language_model, score_texts, train_language_model
-from forecast_lake.llm.ngram_trie import CODE_VALUES, quantise
+from forecast_lake.llm.ngram_trie import CODE_VALUES, map_arrays, quantise
 from forecast_lake.llm.packets import pack, unpack
 from tests.llm.corpus import (
     ODD_TEXTS,
@@ -63,6 +63,7 @@ def scores(docs, model):
     ("order", "discount", "split"),
     [
         (3, 1.0, {"shard_tokens": 700, "coded_words": 40}),
+        (3, 0.75, {"shard_tokens": 700, "coded_words": 40}),
         (4, 0.7, {"shard_tokens": 900}),
         (2, 1.0, {}),
     ],
@@ -77,9 +78,19 @@ def test_scores_equal_a_plain_model_however_it_is_split(spark, order, discount,
     assert actual == [pytest.approx({"doc_id": i} | row) for i, row in enumerate(expected)]
 
 
-def test_quantising_changes_scores_very_little():
-    exact = plain_scores(TRAINING, UNSEEN[:10], 3, 1.0, rounded=float)
-    for rough, fine in zip(plain_scores(TRAINING, UNSEEN[:10], 3, 1.0), exact, strict=True):
+def test_grams_seen_once_are_stored_and_raise_the_score(spark):
+    model = train_language_model(numbered(spark, ["a b c d"]))
+    tries = [map_arrays(model.uri, f"{shard}.trie") for shard in np.flatnonzero(model.filled)]
+    assert [sum(len(trie[f"probabilities{n}"]) for trie in tries) for n in (1, 2)] == [5, 4]
+    seen, reordered = scores(numbered(spark, ["a b c d", "d c b a"]), model)
+    assert seen["base_score"] == pytest.approx(reordered["base_score"])
+    assert seen["score"] > seen["base_score"] > reordered["score"]
+
+
+@pytest.mark.parametrize("discount", [0.75, 1.0])
+def test_quantising_changes_scores_very_little(discount):
+    exact = plain_scores(TRAINING, UNSEEN[:10], 3, discount, rounded=float)
+    for rough, fine in zip(plain_scores(TRAINING, UNSEEN[:10], 3, discount), exact, strict=True):
         assert rough["score"] == pytest.approx(fine["score"], rel=0.005)
 
 
@@ -88,7 +99,7 @@ def test_a_stored_model_scores_long_texts_and_null_or_repeated_ids(spark, tmp_pa
     model = load_language_model(spark, str(tmp_path))
     rows = [(-5, prose(1, 60_000)), (7, "of the hot pair"), (8, "pair hot the of"), (None, "x")]
     twice = documents(spark, rows).union(documents(spark, rows))
-    expected = plain_scores(TRAINING, [text for _, text in rows], 3, 1.0)
+    expected = plain_scores(TRAINING, [text for _, text in rows], 3, 0.75)
     wanted = [pytest.approx({"doc_id": i} | row) for (i, _), row in zip(rows, expected)]
     actual = scores(twice, model)
     assert actual[0::2] == actual[1::2] == wanted
