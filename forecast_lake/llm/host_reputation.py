@@ -79,9 +79,14 @@ def host_reputation(
     )
 
 
+def bare_name(host: Column) -> Column:
+    """A host without its user, port and closing dot."""
+    return F.regexp_replace(F.substring_index(host, "@", -1), r"\.?(:[0-9]*)?\z", "")
+
+
 def domain_and_suffix(host: Column, long_suffixes: Collection[str]) -> tuple[Column, Column]:
     """A host's registered domain and public suffix. An IP address is a domain without a suffix."""
-    name = F.regexp_replace(F.substring_index(host, "@", -1), r"\.?(:[0-9]*)?\z", "")
+    name = bare_name(host)
     is_address = name.rlike(r"\A([0-9.]+|\[.*\])\z")
     is_long = F.substring_index(name, ".", -2).isin(list(long_suffixes))
 

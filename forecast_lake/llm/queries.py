@@ -39,7 +39,8 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's URL is allowed, by rule or else by the reputation of its host."""
     pages = read(spark, data_dir, "pages")
-    return filter_urls(pages, is_junk_page(text_or_empty("html")), URL_RULES).drop("url")
+    bad = is_junk_page(text_or_empty("html"), text_or_empty("url"))
+    return filter_urls(pages, bad, URL_RULES).drop("url")
 
 
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:

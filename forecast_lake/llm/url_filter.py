@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecast_lake.llm.expressions import let, lower_ascii, text_or_empty, words_of
-from forecast_lake.llm.host_reputation import host_reputation
+from forecast_lake.llm.host_reputation import bare_name, host_reputation
 from forecast_lake.llm.joins import join_counted
 from forecast_lake.scratch import materialize
 
@@ -54,11 +54,13 @@ def filter_urls(
     )
 
 
-def is_junk_page(html: Column) -> Column:
+def is_junk_page(html: Column, url: Column | None = None) -> Column:
     """A weak label for crawls that nobody has labelled; null for a page without visible words.
 
     A page is junk if its visible text is strewn with symbols, uses very few different words, or
     holds one of the ``SPAM_WORDS``. Single mistakes matter little, since only hosts are judged.
+    Given its ``url``, the page's own host name is left out of the text: a name in every footer
+    would otherwise count as fresh evidence against the host on each page.
     """
 
     def judge(text: Column, words: Column) -> Column:
@@ -67,12 +69,21 @@ def is_junk_page(html: Column) -> Column:
         spam = text.rlike(rf"(?i)\b(?:{'|'.join(SPAM_WORDS)})\b")
         return F.when(F.size(words) > 0, strewn | monotonous | spam)
 
+    visible = F.regexp_replace(html, _MARKUP, " ")
     return let(
-        F.regexp_replace(html, _MARKUP, " "),
+        visible if url is None else _without_own_host(visible, url),
         lambda text: let(words_of(text), lambda words: judge(text, words)),
     )
 
 
+def _without_own_host(text: Column, url: Column) -> Column:
+    """The text less each whole mention of the URL's host, with or without ``www.``."""
+    name = F.regexp_replace(bare_name(F.regexp_extract(url, _URL, 1)), r"(?i)\Awww\.", "")
+    quoted = F.regexp_replace(name, r"\p{Punct}", r"\\$0")
+    mention = F.concat(F.lit(r"(?i)(?<![\w.-])(?:www\.)?"), quoted, F.lit(r"(?!\.?[\w-])"))
+    return F.when(name != "", F.regexp_replace(text, mention, F.lit(" "))).otherwise(text)
+
+
 def _longest_rule(host: Column, path: Column, rules: Mapping[str, str]) -> Column:
     """A struct of the winning ``rule`` and its ``verdict``. Of equally long rules, block wins."""
     no_rule = F.lit(None).cast("struct<rule: string, verdict: string>")

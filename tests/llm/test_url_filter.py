@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from forecast_lake.llm.host_reputation import LONG_SUFFIXES, domain_and_suffix, host_reputation
-from forecast_lake.llm.queries import URL_RULES
+from forecast_lake.llm.queries import URL_RULES, url_verdicts
 from forecast_lake.llm.url_filter import filter_urls, is_junk_page
 from tests.llm.corpus import prose, with_clashing_columns
 
@@ -94,5 +94,38 @@ def test_junk_pages_are_told_by_their_visible_text(frame):
     assert dict(rows.collect()) == cases
 
 
+def test_only_the_whole_name_of_its_own_host_is_left_out_of_a_page(frame):
+    cases = {
+        ("http://casino.test/", "&copy; CASINO.test, see casino.test."): False,
+        ("http://me@WWW.Casino.test.:80/", "www.casino.test or casino.test"): False,
+        ("http://casino.test/", "casino.test is a casino"): True,
+        ("http://casino.test/", "see my-casino.test"): True,
+        ("http://casino.test/", "see casino.test.example"): True,
+        ("http://casino.test/", "the casino test"): True,
+        ("http://plain.test/", "see casino.test"): True,
+        ("http://(é[\\E*/", "plain words"): False,
+        (None, "see casino.test"): True,
+        (None, "some plain words ###"): False,
+        ("http://casino.test/", "<p>casino.test</p>"): None,
+    }
+    pages = frame({"url": "string", "html": "string"}, cases)
+    rows = pages.withColumn("bad", is_junk_page(F.col("html"), F.col("url"))).collect()
+    assert {(row.url, row.html): row.bad for row in rows} == cases
+
+
+def test_hosts_are_blocked_for_their_prose_and_not_for_their_names(frame, tmp_path):
+    offers = {"casino-history.test": "", "plain.test": "", "shop.test": "cheap pills"}
+    rows = [
+        (n, f"http://{host}/{n}", f"<p>{prose(n, 80)} {offer}</p><footer>&copy; {host}</footer>")
+        for host, offer in offers.items()
+        for n in range(20)
+    ]
+    pages = frame({"page_id": "bigint", "url": "string", "html": "string"}, rows)
+    pages.write.parquet(str(tmp_path / "pages.parquet"))
+    verdicts = url_verdicts(pages.sparkSession, str(tmp_path)).collect()
+    assert len(verdicts) == len(rows)
+    assert {row.host for row in verdicts if row.verdict == "block"} == {"shop.test"}
+
+
 def test_an_empty_table_has_no_verdicts(frame):
     assert filter_urls(frame(PAGES, []), F.col("bad")).collect() == []
