@@ -1,6 +1,6 @@
 """Sets of word shingles, and the few shingles of each by which all similar sets can be found."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -25,6 +25,8 @@ ship_with_tasks(__name__)
 _MAX_COMMON = 2**19
 _COUNTING_BYTES = 4 * 2**20
 _COMMON_IN_BLOCK = 4
+_BUCKET_BITS = 16
+_TIERS = 64
 
 
 def shingle_sets(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -33,25 +35,7 @@ def shingle_sets(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
     A text of fewer than ``length`` words has one shingle, and a text without words has none.
     """
     words = split_words(texts)
-    hashes, bounds = words.hashes(), words.bounds
-    n_words = np.diff(bounds)
-    counts = np.maximum(n_words - length + 1, np.minimum(n_words, 1))
-
-    # Zeros after each text fill up the one shingle of a short text.
-    padded = np.insert(hashes, np.repeat(bounds[1:], length - 1), 0)
-    shingles = padded
-    for step in range(1, length):
-        shingles = extend(shingles[:-1], padded[step:])
-    firsts = bounds[:-1] + np.arange(len(counts)) * (length - 1)
-    shingles = shingles[np.repeat(firsts, counts) + ranks_within(counts)]
-
-    offsets = offsets_of(counts)
-    _sort_each(shingles, offsets)
-    distinct = np.ones(len(shingles) + 1, bool)
-    distinct[1:-1] = shingles[1:] != shingles[:-1]
-    distinct[offsets] = True
-    repeats = np.flatnonzero(~distinct)
-    return shingles[distinct[:-1]], offsets - np.searchsorted(repeats, offsets)
+    return _distinct(*_shingles(words.hashes(), words.bounds, length, extend))
 
 
 def set_profiles(texts: DataFrame, length: int, percent: int) -> DataFrame:
@@ -60,8 +44,11 @@ def set_profiles(texts: DataFrame, length: int, percent: int) -> DataFrame:
     All shingles are put in one order, with common ones last. Two sets that are ``percent`` similar
     must share one of their first ``size - ceil(percent * size / 100) + 1`` shingles. The prefix is
     a little longer than that, so that such sets share more than ``spare`` of its tokens.
+
+    Shingles of rare words come first. Those of everyday words recur by chance, the more so the
+    larger the corpus, and in a prefix they would make candidates of ever more unrelated texts.
     """
-    common = texts.sparkSession.sparkContext.broadcast(_common_shingles(texts, length))
+    common = texts.sparkSession.sparkContext.broadcast(_frequencies(texts, length))
 
     def needed(sizes: np.ndarray) -> np.ndarray:
         return -(-sizes * percent // 100)
@@ -70,14 +57,18 @@ def set_profiles(texts: DataFrame, length: int, percent: int) -> DataFrame:
         return np.minimum(2 + sizes // 32, needed(sizes) - 1)
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, tiers = common.value
+        known, tiers, word_tiers = common.value
         for block in text_blocks(batches):
-            shingles, offsets = shingle_sets(block["text"], length)
+            words = split_words(block["text"])
+            hashes, bounds = words.hashes(), words.bounds
+            usual, _ = _shingles(word_tiers[_buckets(hashes)], bounds, length, np.add)
+            shingles, offsets, usual = _distinct(*_shingles(hashes, bounds, length, extend), usual)
             sizes = np.diff(offsets)
             sums = [_sum_each(values, offsets) for values in (shingles, mix(shingles))]
 
-            tokens = (shingles >> np.uint64(7)).view(np.int64)
-            tokens |= tiers[known.get_indexer(shingles)] << 57
+            tier = tiers[known.get_indexer(shingles)]
+            tokens = (shingles >> np.uint64(8)).view(np.int64)
+            tokens |= np.where(tier > 0, _TIERS + tier, usual // length) << 56
             _sort_each(tokens, offsets)
             taken = sizes - needed(sizes) + 1 + surplus(sizes)
             prefixes = tokens[np.repeat(offsets[:-1], taken) + ranks_within(taken)]
@@ -98,30 +89,80 @@ def set_profiles(texts: DataFrame, length: int, percent: int) -> DataFrame:
     )
 
 
-def _common_shingles(texts: DataFrame, length: int) -> tuple[pd.Index, np.ndarray]:
-    """The shingles of boilerplate and set phrases, and a tier for each that rises with its count.
+def _frequencies(texts: DataFrame, length: int) -> tuple[pd.Index, np.ndarray, np.ndarray]:
+    """The shingles of boilerplate and set phrases, their tiers, and the tiers of word buckets.
 
-    They are those that recur within blocks of documents. The list is bounded and only decides the
-    order of shingles, so it affects how many candidates there are but never which links are found.
-    The last tier, 0, is for all other shingles.
+    A tier is the logarithm of a count. The shingles are those that recur within blocks of
+    documents; their last tier, 0, is for all others. Both tables are bounded and only decide the
+    order of shingles, so they affect how many candidates there are but never which links are found.
     """
 
-    def recurring(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def rows(is_word: bool, items: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch(
+            {"is_word": np.full(len(items), is_word), "item": items.view(np.int64), "n": counts}
+        )
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        per_bucket = np.zeros(2**_BUCKET_BITS, np.int64)
         for block in text_blocks(batches, _COUNTING_BYTES):
-            sets = [shingle_sets(part["text"], length)[0] for part in text_blocks([block])]
+            sets = []
+            for part in text_blocks([block]):
+                words = split_words(part["text"])
+                hashes = words.hashes()
+                per_bucket += np.bincount(_buckets(hashes), minlength=len(per_bucket))
+                sets.append(_distinct(*_shingles(hashes, words.bounds, length, extend))[0])
             shingles, counts = np.unique(np.concatenate(sets), return_counts=True)
             often = counts >= _COMMON_IN_BLOCK
-            yield pa.record_batch({"shingle": shingles[often].view(np.int64), "n": counts[often]})
+            yield rows(False, shingles[often], counts[often])
+        yield rows(True, np.flatnonzero(per_bucket), per_bucket[per_bucket > 0])
 
-    counts = texts.select("text").mapInArrow(recurring, "shingle bigint, n bigint")
-    totals = materialize(counts.groupBy("shingle").agg(F.sum("n").alias("count")))
-    common = most_frequent(totals, _MAX_COMMON).toArrow()
+    counts = texts.select("text").mapInArrow(count, "is_word boolean, item bigint, n bigint")
+    totals = materialize(counts.groupBy("is_word", "item").agg(F.sum("n").alias("count")))
+    common = most_frequent(totals.where(~F.col("is_word")), _MAX_COMMON).toArrow()
     tiers = np.log2(common["count"].to_numpy()).astype(np.int64)
-    return pd.Index(common["shingle"].to_numpy().view(np.uint64)), np.append(tiers, 0)
+    buckets = totals.where("is_word").toArrow()
+    word_tiers = np.zeros(2**_BUCKET_BITS, np.int32)
+    word_tiers[buckets["item"].to_numpy()] = np.log2(buckets["count"].to_numpy())
+    return pd.Index(common["item"].to_numpy().view(np.uint64)), np.append(tiers, 0), word_tiers
+
+
+def _buckets(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(64 - _BUCKET_BITS)).view(np.int64)
+
+
+def _shingles(
+    values: np.ndarray, bounds: np.ndarray, length: int, combine: Callable
+) -> tuple[np.ndarray, np.ndarray]:
+    """The combined ``values`` of the words of each shingle, and the offsets between texts."""
+    n_words = np.diff(bounds)
+    counts = np.maximum(n_words - length + 1, np.minimum(n_words, 1))
+
+    # Zeros after each text fill up the one shingle of a short text.
+    padded = np.insert(values, np.repeat(bounds[1:], length - 1), 0)
+    shingles = padded
+    for step in range(1, length):
+        shingles = combine(shingles[:-1], padded[step:])
+    firsts = bounds[:-1] + np.arange(len(counts)) * (length - 1)
+    return shingles[np.repeat(firsts, counts) + ranks_within(counts)], offsets_of(counts)
+
+
+def _distinct(
+    shingles: np.ndarray, offsets: np.ndarray, *beside: np.ndarray
+) -> tuple[np.ndarray, ...]:
+    """Each text's sorted, distinct shingles, their offsets, and the values that go with them."""
+    _sort_each(shingles, offsets, *beside)
+    distinct = np.ones(len(shingles) + 1, bool)
+    distinct[1:-1] = shingles[1:] != shingles[:-1]
+    distinct[offsets] = True
+    kept, repeats = distinct[:-1], np.flatnonzero(~distinct)
+    offsets = offsets - np.searchsorted(repeats, offsets)
+    return shingles[kept], offsets, *(values[kept] for values in beside)
 
 
-def _sort_each(values: np.ndarray, offsets: np.ndarray) -> None:
+def _sort_each(values: np.ndarray, offsets: np.ndarray, *beside: np.ndarray) -> None:
     for start, end in zip(offsets.tolist(), offsets[1:].tolist()):
+        for other in beside:
+            other[start:end] = other[start:end][values[start:end].argsort()]
         values[start:end].sort()
 
 

@@ -14,6 +14,7 @@ ship_with_tasks(__name__)
 _BITS_PER_TOKEN = 8
 _MAX_LEAF_BITS = 2**25
 _PAIRS_AT_ONCE = 1024
+_SHARE_STEPS = 64
 
 
 @dataclass(frozen=True)
@@ -74,6 +75,10 @@ def similar_sets(
 
     root = np.zeros(1, np.int64)
     pending = [(len(levels) - 1, root, root)]
+    if groups is not None:
+        # Neighbouring leaves come first: they join most near copies, whose nodes are then pruned.
+        firsts = np.arange(len(order) - 1)
+        pending += [(0, a, a + 1) for a in np.split(firsts, firsts[step::step])]
     while pending:
         height, a, b = pending.pop()
         apart = ~_in_one_group(labels, height, a, b)
@@ -113,7 +118,10 @@ def _leaves(tokens: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, Level]
 
     # Tokens are numbered as they first appear, so similar sets have similar mean numbers.
     means = np.bincount(owners, numbers, len(sizes)) / np.maximum(sharable, 1)
-    order = np.lexsort((means, np.log2(sizes).astype(int)))
+    # Among variants of one text all bitmaps fill up, and only ``sharable`` prunes whole nodes. It
+    # can do so where the sets with many tokens of their own lie together.
+    own_share = (sizes - sharable) * _SHARE_STEPS // sizes
+    order = np.lexsort((means, own_share, np.log2(sizes).astype(int)))
     return order, Level(bitmaps[order], hidden[order], sharable[order], sizes[order], sizes[order])
 
 

@@ -7,6 +7,7 @@ import pytest
 from forecast_lake.llm import signature_tree
 from forecast_lake.llm.jaccard_join import (
     Similarity,
+    _Join,
     drop_near_duplicates,
     near_duplicate_groups,
     similar_pairs,
@@ -97,10 +98,41 @@ def test_one_of_each_group_stays_with_all_its_columns(spark):
     assert [row["doc_id"] for row in by_id(kept)] == [2, 4, 5, 6, 8, None]
 
 
+def test_texts_that_only_share_everyday_phrases_by_chance_are_no_candidates(spark):
+    # Made-up texts. Each phrase recurs in the corpus, but hardly ever within one task's rows.
+    draw = random.Random(0)
+    everyday = [f"word{number}" for number in range(16)]
+    texts = [
+        " ".join([*draw.choices(everyday, k=120), *(f"rare{doc}x{at}" for at in range(60))])
+        for doc in range(600)
+    ]
+    join = _Join.prepare(numbered(spark, texts).repartition(12), Similarity(4, 85))
+    assert join.members.count() == 0
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert near_duplicate_groups(numbered(spark, [])).collect() == []
 
 
+def test_variants_too_far_from_a_text_are_not_compared_with_each_of_its_near_copies(monkeypatch):
+    tested, may_link = [], signature_tree.Level.may_link
+
+    def counting(level, a, b, percent):
+        tested.append(len(a))
+        return may_link(level, a, b, percent)
+
+    monkeypatch.setattr(signature_tree.Level, "may_link", counting)
+    draw, sets = random.Random(0), [list(range(400))]
+    for number in range(1, 2001):
+        changed = 4 if number % 2 else 40
+        own = range(1000 * number, 1000 * number + changed)
+        sets.append([*sorted(draw.sample(range(400), 400 - changed)), *own])
+    tokens, offsets = np.array(sets, np.uint64).ravel(), offsets_of([400] * len(sets))
+    links = list(signature_tree.similar_sets(tokens, offsets, 85, np.arange(len(sets))))
+    assert {end for link in links for end in link[:2]} == {0, *range(1, 2001, 2)}
+    assert sum(tested) < 25 * len(sets)
+
+
 @pytest.mark.parametrize("seed", range(12))
 def test_the_tree_prunes_no_similar_pair_even_with_crowded_bitmaps(seed, monkeypatch):
     monkeypatch.setattr(signature_tree, "_BITS_PER_TOKEN", seed % 3)
