@@ -5,6 +5,7 @@ latitude; longitude does not wrap. Neighbours are found once, on the point table
 all days. Facts of points that are not in that table take no part.
 """
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, Observation
@@ -19,6 +20,7 @@ from forecast_lake.operators.proximity import (
     points_within,
 )
 from forecast_lake.scratch import materialize
+from forecast_lake.session import task_count
 from forecast_lake.sources.lake import FACT_KEY
 
 # In degrees. On a mesh of 1/16 degree this takes in the eight surrounding points.
@@ -27,6 +29,7 @@ REACH = 0.1
 _DAY_AND_BLOCK = ["at_date", *BLOCK]
 # Keeps weights finite where the square of a tiny distance would round to zero.
 _LEAST_SQUARE = 1e-280
+_DAYS_PER_PACKET = 64
 
 
 def outlying_maxima(
@@ -44,10 +47,12 @@ def outlying_maxima(
     near = find_neighbourhoods(points, reach)
     own = F.col("max_temp")
     maxima = facts.where(own.isNotNull()).select(*FACT_KEY, own)
-    values = maxima.withColumnRenamed("max_temp", "value")
+    # These rows are so narrow that tasks sized by bytes would each tally millions of them.
+    dealt = maxima.repartition(task_count(facts.sparkSession), "point_id")
+    values = dealt.withColumnRenamed("max_temp", "value")
     tallies = near.per_block(values, ["at_date", "value"], F.count("*").alias("weight"))
     ranges = materialize(
-        tallies.join(near.around_homes(), list(BLOCK))
+        _fan_out(tallies.drop("weight"), near.around_homes(), BLOCK, ["home"])
         .groupBy("at_date", "home")
         .agg(F.min("value").alias("lowest"), F.max("value").alias("highest"))
         .where(F.col("highest").cast("bigint") - F.col("lowest") >= min_difference)
@@ -185,3 +190,27 @@ def drifted_twins(points: DataFrame, tolerance: float = 1e-6) -> DataFrame:
     return points.join(twins, "point_id").select(
         "point_id", *PLACE, F.col("component").alias("original_id")
     )
+
+
+def _fan_out(
+    daily: DataFrame, links: DataFrame, source: Sequence[str], target: Sequence[str]
+) -> DataFrame:
+    """Join ``daily`` rows to ``links`` on ``source``, ready to be aggregated per day and target.
+
+    A plain join scatters a target's sources over all tasks, so that every joined row is held in
+    memory and shuffled on its own. Here a source's days travel in packets of plain arrays, and are
+    unpacked only beside the target's other sources. Spark may still split a crowded target.
+    """
+    fields = [name for name in daily.columns if name not in source]
+    period = F.floor(F.unix_date("at_date") / _DAYS_PER_PACKET)
+    packets = materialize(
+        daily.repartition(*source)
+        .groupBy(*source, period.alias("period"))
+        .agg(F.sort_array(F.collect_list(F.struct(*fields))).alias("days"))
+        .select(*source, "period", *[F.col("days")[name].alias(name) for name in fields])
+    )
+    return (
+        packets.join(links.hint("merge"), list(source))
+        .hint("rebalance", *target, "period")
+        .select(*links.columns, F.inline(F.arrays_zip(*fields)))
+    )
