@@ -35,6 +35,8 @@ ARCHIVE_FILES = {"file_path": "string", "content": "binary"}
 
 # Columns that hold a whole file, raw or parsed, and so may take megabytes per row.
 WHOLE_FILE_COLUMNS = frozenset({"body", "content", "features", "targets"})
+# Columns that mark a table of temperatures, whose rows compress to a few bytes each.
+DENSE_COLUMNS = frozenset({"element", "at_date", "min_temp", "max_temp"})
 
 MEASURES = {"min_temp": "int", "max_temp": "int"}
 DATES = {"date_id": "bigint", "valid_date": "string"}

@@ -3,6 +3,10 @@
 Spark decodes 4,096 rows at a time, which is fastest for narrow tables and needs gigabytes for
 whole files. Those are read row by row instead. The choice is a setting of the session that opens a
 table, so such a table is opened in a copy of the session, and other scans keep their speed.
+
+Tables of temperatures are the opposite. A row takes about three bytes on disk and a hundred in a
+sort or an aggregate, so Spark's usual 128 MB per task come to gigabytes. They are opened with
+smaller splits in the same way, and written in row groups that are small enough to be split so.
 """
 
 from collections.abc import Iterable
@@ -10,7 +14,11 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
-from forecast_lake.schemas import WHOLE_FILE_COLUMNS, Columns, ddl
+from forecast_lake.schemas import DENSE_COLUMNS, WHOLE_FILE_COLUMNS, Columns, ddl
+
+_DENSE_SPLIT_BYTES = 4 * 2**20
+_DENSE_GROUP_ROWS = 500_000
+_FILES_PER_SPLIT = 32
 
 
 def read_parquet(
@@ -29,15 +37,32 @@ def read_parquet(
 
 def session_for(spark: SparkSession, columns: Iterable[str]) -> SparkSession:
     """The session in which to open a table or stream that has these columns."""
-    if WHOLE_FILE_COLUMNS.isdisjoint(columns):
+    settings = _scan_settings(spark, set(columns))
+    if not settings:
         return spark
     copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
-    copy.conf.set("spark.sql.parquet.enableVectorizedReader", "false")
+    for name, value in settings.items():
+        copy.conf.set(name, value)
     return copy
 
 
 def writer(rows: DataFrame) -> DataFrameWriter:
-    """A writer that may end a page after any row, so that large rows make no huge pages."""
-    if WHOLE_FILE_COLUMNS.isdisjoint(rows.columns):
-        return rows.write
-    return rows.write.options(**{f"parquet.page.size.row.check.{end}": 1 for end in ("min", "max")})
+    """A writer with which large rows make no huge pages, and tiny rows no huge row groups."""
+    options = {}
+    if not WHOLE_FILE_COLUMNS.isdisjoint(rows.columns):
+        options = {f"parquet.page.size.row.check.{end}": 1 for end in ("min", "max")}
+    elif not DENSE_COLUMNS.isdisjoint(rows.columns):
+        options = {"parquet.block.row.count.limit": _DENSE_GROUP_ROWS}
+    return rows.write.options(**options)
+
+
+def _scan_settings(spark: SparkSession, columns: set[str]) -> dict[str, str | int]:
+    """What suits a table of these columns. Sizes that the session has set lower are kept."""
+    if columns & WHOLE_FILE_COLUMNS:
+        return {"spark.sql.parquet.enableVectorizedReader": "false"}
+    if not columns & DENSE_COLUMNS:
+        return {}
+    current = spark._jsparkSession.sessionState().conf()
+    split = min(current.filesMaxPartitionBytes(), _DENSE_SPLIT_BYTES)
+    opening = min(current.filesOpenCostInBytes(), _DENSE_SPLIT_BYTES // _FILES_PER_SPLIT)
+    return {"spark.sql.files.maxPartitionBytes": split, "spark.sql.files.openCostInBytes": opening}
