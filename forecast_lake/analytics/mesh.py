@@ -19,6 +19,7 @@ from forecast_lake.operators.proximity import (
     nearest_points,
     points_within,
 )
+from forecast_lake.schemas import MEASURES
 from forecast_lake.scratch import materialize
 from forecast_lake.session import task_count
 from forecast_lake.sources.lake import FACT_KEY
@@ -179,7 +180,8 @@ def estimate_at_sites(
         estimates.append(F.coalesce(own, F.round(mean, 9)).alias(f"{end}_estimate"))
         sources.append(F.when(own.isNull(), F.count(value)).otherwise(1).alias(f"{end}_sources"))
     measured = facts.where(F.isnotnull("min_temp") | F.isnotnull("max_temp"))
-    return measured.join(weights, "point_id").groupBy("at_date", *PLACE).agg(*estimates, *sources)
+    around = _fan_out(measured.select(*FACT_KEY, *MEASURES), weights, ["point_id"], PLACE)
+    return around.groupBy("at_date", *PLACE).agg(*estimates, *sources)
 
 
 def drifted_twins(points: DataFrame, tolerance: float = 1e-6) -> DataFrame:

@@ -33,3 +33,14 @@ def test_neighbours_days_are_unpacked_only_where_their_range_is_taken(square, ca
     assert sorted(map(tuple, outliers)) == [(day, 4, day.day + 10, 8, day.day) for day in DAYS]
     stage = feeding_stage(capsys.readouterr().out, "partial_min(value")
     assert "Generate inline" in stage and "Join" not in stage
+
+
+def test_the_sources_of_a_site_meet_before_they_are_weighed(square, capsys):
+    facts, points = square
+    site = small_frame(facts.sparkSession, schemas.POINTS, [(0, 129.91, 30.0)])
+    estimates = mesh.estimate_at_sites(site, facts, points)
+    estimates.explain()
+    stage = feeding_stage(capsys.readouterr().out, "partial_sum")
+    assert "Generate inline" in stage and "Join" not in stage
+    expected = [(day, 129.91, 30.0, None, day.day, 0, 1) for day in DAYS]
+    assert sorted(map(tuple, estimates.collect())) == expected
