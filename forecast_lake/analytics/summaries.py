@@ -100,18 +100,37 @@ def coverage_by_day(facts: DataFrame, points: DataFrame, days: DataFrame) -> Dat
 def extremes_by_day(facts: DataFrame, points: DataFrame, top: int = 10) -> DataFrame:
     """Each day's ``top`` hottest points by maximum and coldest by minimum.
 
-    For a rank limit of up to 1,000, Spark cuts every task's lists before the shuffle, so no task
-    ever receives a whole day.
+    A count per day and temperature shows where each list ends, and only facts that reach that end
+    are sorted. However many tie there, Spark cuts every task's lists before the shuffle for a rank
+    limit of up to 1,000, so no task ever receives a whole day.
     """
     lists = F.stack(F.lit(2), F.lit("hottest"), "max_temp", F.lit("coldest"), "min_temp")
     temperature = F.col("temperature").cast("bigint")
     best_first = F.when(F.col("kind") == "hottest", -temperature).otherwise(temperature)
-    ranking = Window.partitionBy("at_date", "kind").orderBy(best_first, "point_id")
-    return (
-        facts.join(points, "point_id")
-        .select("at_date", "point_id", *PLACE, lists.alias("kind", "temperature"))
+    entries = (
+        facts.select("at_date", "point_id", lists.alias("kind", "temperature"))
+        .where(F.isnotnull("temperature"))
+        .withColumn("order", best_first)
+    )
+    per_list = Window.partitionBy("at_date", "kind")
+    ahead = F.sum("count").over(per_list.orderBy("order")) - F.col("count")
+    ends = (
+        facts.join(points.hint("shuffle_hash"), "point_id", "left_semi")
+        .select("at_date", lists.alias("kind", "temperature"))
         .where(F.isnotnull("temperature"))
-        .withColumn("rank_no", F.row_number().over(ranking))
+        .groupBy("at_date", "kind", best_first.alias("order"))
+        .count()
+        .withColumn("ahead", ahead)
+        .where(F.col("ahead") < top)
+        .groupBy(F.struct("at_date", "kind").alias("list"))
+        .agg(F.max("order").alias("end"))
+    )
+    # A day has two lists, so the calendar bounds what is broadcast.
+    return (
+        entries.join(F.broadcast(ends), F.struct("at_date", "kind") == F.col("list"))
+        .where(F.col("order") <= F.col("end"))
+        .join(points, "point_id")
+        .withColumn("rank_no", F.row_number().over(per_list.orderBy("order", "point_id")))
         .where(F.col("rank_no") <= top)
         .select("at_date", "kind", "rank_no", "point_id", *PLACE, "temperature")
     )

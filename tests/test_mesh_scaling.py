@@ -5,7 +5,7 @@ from datetime import date, timedelta
 import pytest
 
 from forecast_lake import schemas
-from forecast_lake.analytics import mesh
+from forecast_lake.analytics import mesh, summaries
 from forecast_lake.session import small_frame
 
 FACTS = {"at_date": "date", "point_id": "bigint", **schemas.MEASURES}
@@ -44,3 +44,12 @@ def test_the_sources_of_a_site_meet_before_they_are_weighed(square, capsys):
     assert "Generate inline" in stage and "Join" not in stage
     expected = [(day, 129.91, 30.0, None, day.day, 0, 1) for day in DAYS]
     assert sorted(map(tuple, estimates.collect())) == expected
+
+
+def test_only_facts_that_reach_the_end_of_a_top_list_are_sorted(square, capsys):
+    lists = summaries.extremes_by_day(*square, top=3)
+    lists.explain()
+    assert "<= end#" in capsys.readouterr().out.rpartition("WindowGroupLimit")[2]
+    ranked = lists.select("at_date", "kind", "rank_no", "point_id").collect()
+    expected = [(day, "hottest", *place) for day in DAYS for place in enumerate((4, 0, 1), 1)]
+    assert sorted(map(tuple, ranked)) == expected
