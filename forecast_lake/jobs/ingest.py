@@ -28,6 +28,7 @@ from forecast_lake.scratch import materialize, scratch_scope
 from forecast_lake.session import run_together, small_frame
 from forecast_lake.sources import landing, snapshots
 from forecast_lake.sources.feed import checked_revisions
+from forecast_lake.sources.parquet import with_sized_shuffles
 from forecast_lake.sources.releases import Table
 from forecast_lake.sources.store import (
     DATES,
@@ -114,7 +115,7 @@ def ingest_feed(store: Store, feed: DataFrame, policy: Policy = LAST_ARRIVAL) ->
     """
     with scratch_scope(store.spark), store.next_release():
         reduced = materialize(
-            checked_revisions(feed)
+            checked_revisions(with_sized_shuffles(feed))
             .groupBy(*DAY_AND_PLACE, "rejected")
             .agg(*winner_per_measure(policy.order, whole_origin=True), F.count("*").alias("copies"))
         )

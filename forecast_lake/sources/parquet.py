@@ -7,9 +7,11 @@ table, so such a table is opened in a copy of the session, and other scans keep
 Tables of temperatures are the opposite. A row takes about three bytes on disk and a hundred in a
 sort or an aggregate, so Spark's usual 128 MB per task come to gigabytes. They are opened with
 smaller splits in the same way, and written in row groups that are small enough to be split so.
+Jobs that group or join them take a shuffle partition for each split, to keep later tasks as small.
 """
 
-from collections.abc import Iterable
+import math
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
@@ -19,6 +21,11 @@ from forecast_lake.schemas import DENSE_COLUMNS, WHOLE_FILE_COLUMNS, Columns, dd
 _DENSE_SPLIT_BYTES = 4 * 2**20
 _DENSE_GROUP_ROWS = 500_000
 _FILES_PER_SPLIT = 32
+# About what the rows of one split take in a shuffle.
+_DENSE_SHUFFLE_BYTES = 32 * 2**20
+# Beyond this, tracking the shuffle's blocks costs more than letting tasks spill.
+_MOST_PARTITIONS = 2**15
+_UNKNOWN_BYTES = 2**63 - 1
 
 
 def read_parquet(
@@ -29,21 +36,53 @@ def read_parquet(
     opener = session_for(spark, names)
     reader = opener.read.schema(schema if isinstance(schema, StructType) else ddl(schema))
     scan = reader.options(**options).parquet(*locations)
-    if opener is spark:
-        return scan
-    # A union belongs to the session of its first part, and the optimizer drops an empty part.
-    return spark.range(0).select().limit(0).unionByName(scan, allowMissingColumns=True)
+    return _in_session(spark, scan)
 
 
 def session_for(spark: SparkSession, columns: Iterable[str]) -> SparkSession:
     """The session in which to open a table or stream that has these columns."""
     settings = _scan_settings(spark, set(columns))
-    if not settings:
+    return _copy_of(spark, settings) if settings else spark
+
+
+def with_sized_shuffles(rows: DataFrame) -> DataFrame:
+    """The same rows, whose shuffles, and those of what is built on them, grow with their input.
+
+    Unlike ``repartition``, this lets an aggregate cut a hot key down before the shuffle. If the
+    input fills several splits, the result belongs to a copy of the session, with its own views.
+    """
+    if rows.isStreaming:
+        return rows
+    return _in_session(sized_session(rows.sparkSession, input_bytes(rows)), rows)
+
+
+def sized_session(spark: SparkSession, size: int) -> SparkSession:
+    """The session in which to shuffle ``size`` bytes of temperatures. Finer settings are kept."""
+    splits = split_count(spark, size)
+    if splits <= 1:
         return spark
-    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
-    for name, value in settings.items():
-        copy.conf.set(name, value)
-    return copy
+    current = spark._jsparkSession.sessionState().conf()
+    partitions = max(current.numShufflePartitions(), splits)
+    advisory = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    to_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    settings = {
+        "spark.sql.shuffle.partitions": partitions,
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": partitions,
+        advisory: min(to_bytes(spark.conf.get(advisory)), _DENSE_SHUFFLE_BYTES),
+    }
+    return _copy_of(spark, settings)
+
+
+def split_count(spark: SparkSession, size: int) -> int:
+    """How many tasks ``size`` bytes of stored temperatures are worth."""
+    return min(math.ceil(size / _split_bytes(spark)), _MOST_PARTITIONS)
+
+
+def input_bytes(rows: DataFrame) -> int:
+    """The stored size of the tables behind ``rows``, as far as Spark knows it without a job."""
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = [int(str(inputs.apply(it).stats().sizeInBytes())) for it in range(inputs.size())]
+    return sum(size for size in sizes if size < _UNKNOWN_BYTES)
 
 
 def writer(rows: DataFrame) -> DataFrameWriter:
@@ -63,6 +102,25 @@ def _scan_settings(spark: SparkSession, columns: set[str]) -> dict[str, str | in
     if not columns & DENSE_COLUMNS:
         return {}
     current = spark._jsparkSession.sessionState().conf()
-    split = min(current.filesMaxPartitionBytes(), _DENSE_SPLIT_BYTES)
+    split = _split_bytes(spark)
     opening = min(current.filesOpenCostInBytes(), _DENSE_SPLIT_BYTES // _FILES_PER_SPLIT)
     return {"spark.sql.files.maxPartitionBytes": split, "spark.sql.files.openCostInBytes": opening}
+
+
+def _split_bytes(spark: SparkSession) -> int:
+    current = spark._jsparkSession.sessionState().conf()
+    return min(current.filesMaxPartitionBytes(), _DENSE_SPLIT_BYTES)
+
+
+def _copy_of(spark: SparkSession, settings: Mapping[str, str | int]) -> SparkSession:
+    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for name, value in settings.items():
+        copy.conf.set(name, value)
+    return copy
+
+
+def _in_session(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    if rows.sparkSession is spark:
+        return rows
+    # A union belongs to the session of its first part, and the optimizer drops an empty part.
+    return spark.range(0).select().limit(0).unionByName(rows, allowMissingColumns=True)
