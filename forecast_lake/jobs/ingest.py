@@ -164,7 +164,7 @@ def merge_winners(
         stored = store.read(table, only={(date_id,) for date_id, _ in touched})
         guard = policy.order if policy.across_batches else None
         merged = apply_winners(stored, keyed, table.key, unless_outranked=guard)
-        store.replace_partitions(table, table.rebalanced(merged))
+        store.replace_partitions(table, table.rebalanced(with_sized_shuffles(merged)))
 
 
 def add_dates(store: Store, days: DataFrame, order: Sequence[str] | None = None) -> None:

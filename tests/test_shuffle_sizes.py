@@ -8,6 +8,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from forecast_lake.jobs.ingest import ingest_batches
+from forecast_lake.plans.inputs import store_copy
 from forecast_lake.sources.parquet import sized_session, with_sized_shuffles
 from forecast_lake.sources.store import Store
 from forecast_lake.sources.tables import TABLES, read_table
@@ -98,3 +99,11 @@ def test_a_batch_is_reduced_by_several_tasks(narrow, mesh_dir, tmp_path, fewest_
     ingest_batches(store, {"all": read_table(narrow, mesh_dir, "forecast_feed")})
     assert fewest_partitions("lon") > 1
     assert store.facts().count() == PLACES
+
+
+def test_a_batch_is_merged_by_several_tasks(narrow, mesh_dir, capsys, fewest_partitions):
+    store = store_copy(narrow, mesh_dir)
+    capsys.readouterr()
+    ingest_batches(store, {"all": read_table(narrow, mesh_dir, "forecast_feed")})
+    assert fewest_partitions("date_id") > 1
+    assert measures(store) == last_arrivals()
