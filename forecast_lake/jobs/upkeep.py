@@ -17,6 +17,7 @@ from forecast_lake.session import run_together, small_frame, task_count
 from forecast_lake.sources import folders
 from forecast_lake.sources.archives import Archives
 from forecast_lake.sources.folders import Size
+from forecast_lake.sources.parquet import with_sized_shuffles
 from forecast_lake.sources.releases import Partition, ReleasedTables, Table
 from forecast_lake.sources.store import (
     ALL_TABLES,
@@ -95,7 +96,7 @@ def import_store(
     orphaned = F.col("missing_date") | F.col("missing_point")
 
     def write_facts() -> None:
-        flagged = materialize(flag_orphans(temperature, dates, points))
+        flagged = materialize(flag_orphans(with_sized_shuffles(temperature), dates, points))
         sound = flagged.where(~orphaned).select(*TEMPERATURE.columns)
         run_together(
             store.spark,

@@ -13,6 +13,7 @@ from forecast_lake.operators.constraints import flag_missing
 from forecast_lake.plans.inputs import empty_store, good_downloads, store_copy, store_tables
 from forecast_lake.schemas import MEASURES
 from forecast_lake.scratch import new_folder
+from forecast_lake.sources.parquet import with_sized_shuffles
 from forecast_lake.sources.store import DATES, FILE_LOG, NATURAL_KEY, POINTS
 from forecast_lake.sources.tables import read_table
 
@@ -39,7 +40,7 @@ def upsert_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store after the feed is merged in, measure by measure; the last file to arrive wins."""
     store = store_copy(spark, data_dir)
     ingest.ingest_feed(store, read_table(spark, data_dir, "forecast_feed"))
-    return store.facts().select(*NATURAL_KEY, *MEASURES)
+    return with_sized_shuffles(store.facts()).select(*NATURAL_KEY, *MEASURES)
 
 
 def rows_affected_log(spark: SparkSession, data_dir: str) -> DataFrame:

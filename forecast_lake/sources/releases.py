@@ -28,7 +28,7 @@ from forecast_lake.scratch import materialize
 from forecast_lake.session import small_frame, task_count
 from forecast_lake.sources import folders
 from forecast_lake.sources.folders import Size
-from forecast_lake.sources.parquet import read_parquet, writer
+from forecast_lake.sources.parquet import input_bytes, read_parquet, split_count, writer
 
 log = logging.getLogger(__name__)
 
@@ -58,7 +58,9 @@ class Table:
         """Lay rows out for a write: few files per partition, yet a huge one is split evenly."""
         if not self.partition_by:
             return rows.repartitionByRange(*self.key)
-        return rows.repartitionByRange(task_count(rows.sparkSession), *self.key)
+        spark = rows.sparkSession
+        ranges = max(task_count(spark), split_count(spark, input_bytes(rows)))
+        return rows.repartitionByRange(ranges, *self.key)
 
     def rebalanced(self, rows: DataFrame) -> DataFrame:
         """The same for rows that are costly to compute, which ranges would sample first."""

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from forecast_lake.jobs.ingest import ingest_batches
+from forecast_lake.plans.catalogue import named_queries
 from forecast_lake.plans.inputs import store_copy
 from forecast_lake.sources.parquet import sized_session, with_sized_shuffles
 from forecast_lake.sources.store import Store
@@ -107,3 +108,17 @@ def test_a_batch_is_merged_by_several_tasks(narrow, mesh_dir, capsys, fewest_par
     ingest_batches(store, {"all": read_table(narrow, mesh_dir, "forecast_feed")})
     assert fewest_partitions("date_id") > 1
     assert measures(store) == last_arrivals()
+
+
+def test_an_import_is_sorted_in_more_ranges_than_there_are_cores(
+    narrow, mesh_dir, monkeypatch, fewest_partitions
+):
+    monkeypatch.setattr("forecast_lake.sources.releases.task_count", lambda spark: 1)
+    store = store_copy(narrow, mesh_dir)
+    assert fewest_partitions("point_id", "range") > 1
+    assert measures(store) == {(10, 15): PLACES}
+
+
+def test_facts_meet_their_points_in_several_tasks(narrow, mesh_dir, fewest_partitions):
+    named_queries()["upsert_measures"](narrow, mesh_dir).explain()
+    assert fewest_partitions("point_id") > 1
