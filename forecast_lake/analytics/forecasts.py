@@ -15,12 +15,13 @@ from forecast_lake.operators.revisions import (
 )
 from forecast_lake.schemas import MEASURES
 from forecast_lake.scratch import materialize
+from forecast_lake.sources.parquet import with_sized_shuffles
 from forecast_lake.sources.store import real_days
 
 
 def current_forecast(revisions: DataFrame) -> DataFrame:
     """The newest issue's minimum and maximum for each day and place; places get dense ids."""
-    winners = winning_revisions(revisions, BY_ISSUE)
+    winners = winning_revisions(with_sized_shuffles(revisions), BY_ISSUE)
     forecast = materialize(winners.select(*DAY_AND_PLACE, *_values()))
     points = number_rows(forecast.select(*PLACE).distinct(), PLACE, "point_id")
     return forecast.join(points, list(PLACE)).select("at_date", "point_id", *PLACE, *MEASURES)
@@ -30,7 +31,8 @@ def forecast_known_before(revisions: DataFrame, hours_ahead: int = 12) -> DataFr
     """Each day's forecast from only the files fetched ``hours_ahead`` of that day, or earlier."""
     midnight = F.col("at_date").cast("timestamp_ntz")
     cut_off = midnight - F.make_dt_interval(hours=F.lit(hours_ahead))
-    winners = winning_revisions(revisions.where(F.col("fetched_at") <= cut_off), BY_ISSUE)
+    known = with_sized_shuffles(revisions).where(F.col("fetched_at") <= cut_off)
+    winners = winning_revisions(known, BY_ISSUE)
     return winners.select(
         *DAY_AND_PLACE,
         *_values(),
@@ -96,7 +98,7 @@ def pending_changes(
     revisions: DataFrame, dates: DataFrame, points: DataFrame, temperature: DataFrame
 ) -> DataFrame:
     """A dry run of an ingest by arrival: the facts it would insert or update, old beside new."""
-    winners = materialize(winning_revisions(revisions, BY_ARRIVAL))
+    winners = materialize(winning_revisions(with_sized_shuffles(revisions), BY_ARRIVAL))
     # Revisions fall on real days, so the calendar bounds the broadcast. Stored facts of all other
     # days are dropped in the scan.
     touched = real_days(dates).join(winners.select("at_date").distinct(), "at_date", "left_semi")

@@ -17,6 +17,11 @@ from forecast_lake.sources.tables import TABLES, read_table
 PLACES = 4000
 ISSUES = 3
 ADVISORY = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+REPORTS = [
+    "daily_temperature",
+    "forecast_as_of",
+    "ingest_change_feed",
+]
 
 
 @pytest.fixture(scope="module")
@@ -122,3 +127,15 @@ def test_an_import_is_sorted_in_more_ranges_than_there_are_cores(
 def test_facts_meet_their_points_in_several_tasks(narrow, mesh_dir, fewest_partitions):
     named_queries()["upsert_measures"](narrow, mesh_dir).explain()
     assert fewest_partitions("point_id") > 1
+
+
+@pytest.mark.parametrize("name", REPORTS)
+def test_a_report_gives_the_same_rows_from_several_tasks(
+    spark, narrow, mesh_dir, fewest_partitions, name
+):
+    query = named_queries()[name]
+    report = query(narrow, mesh_dir)
+    report.explain()
+    assert fewest_partitions("lon") > 1
+    rows = Counter(report.collect())
+    assert rows and rows == Counter(query(spark, mesh_dir).collect())
