@@ -19,6 +19,7 @@ from forecast_lake.functions.measures import ELEMENTS, MAX_ELEMENT
 from forecast_lake.functions.times import hours_between, to_time
 from forecast_lake.operators.revisions import BY_ISSUE, CELL
 from forecast_lake.scratch import materialize
+from forecast_lake.sources.parquet import with_sized_shuffles
 
 LARGE_REVISION = 3
 
@@ -36,7 +37,8 @@ def revised_cells(readings: DataFrame) -> DataFrame:
     """Each cell's ``first_value`` and ``final_value``, and the ``lead_hours`` of the first."""
     ranked = F.struct(*BY_ISSUE, "value")
     first, final = F.col("first"), F.col("final")
-    cells = readings.groupBy(*CELL).agg(F.min(ranked).alias("first"), F.max(ranked).alias("final"))
+    per_cell = with_sized_shuffles(readings).groupBy(*CELL)
+    cells = per_cell.agg(F.min(ranked).alias("first"), F.max(ranked).alias("final"))
     return cells.where(first.basetime < final.basetime).select(
         *CELL,
         first.value.alias("first_value"),

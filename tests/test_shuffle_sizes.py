@@ -7,9 +7,11 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from forecast_lake.analytics.revision_models import revised_cells
 from forecast_lake.jobs.ingest import ingest_batches
 from forecast_lake.plans.catalogue import named_queries
 from forecast_lake.plans.inputs import store_copy
+from forecast_lake.sources.feed import readings
 from forecast_lake.sources.parquet import sized_session, with_sized_shuffles
 from forecast_lake.sources.store import Store
 from forecast_lake.sources.tables import TABLES, read_table
@@ -139,3 +141,10 @@ def test_a_report_gives_the_same_rows_from_several_tasks(
     assert fewest_partitions("lon") > 1
     rows = Counter(report.collect())
     assert rows and rows == Counter(query(spark, mesh_dir).collect())
+
+
+def test_first_and_final_readings_are_picked_by_several_tasks(narrow, mesh_dir, fewest_partitions):
+    cells = revised_cells(readings(read_table(narrow, mesh_dir, "forecast_feed")))
+    cells.explain()
+    assert fewest_partitions("lon") > 1
+    assert Counter(row.final_value for row in cells.collect()) == {20: PLACES}
