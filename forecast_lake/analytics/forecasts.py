@@ -46,7 +46,7 @@ def version_history(revisions: DataFrame) -> DataFrame:
     by_issue = Window.partitionBy(*CELL).orderBy("basetime")
     value = F.struct("value")
     starts = (
-        _one_per_issue(revisions)
+        _one_per_issue(with_sized_shuffles(revisions))
         .withColumn("repeats", value.eqNullSafe(F.lag(value).over(by_issue)))
         .where(~F.col("repeats"))
     )

@@ -23,6 +23,7 @@ REPORTS = [
     "daily_temperature",
     "forecast_as_of",
     "ingest_change_feed",
+    "forecast_history",
 ]
 
 
