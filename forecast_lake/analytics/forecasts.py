@@ -61,7 +61,8 @@ def version_history(revisions: DataFrame) -> DataFrame:
 
 def stale_winners(revisions: DataFrame) -> DataFrame:
     """The cells whose last file to arrive is an older issue than one that came before it."""
-    cells = revisions.groupBy(*CELL).agg(
+    per_cell = with_sized_shuffles(revisions).groupBy(*CELL)
+    cells = per_cell.agg(
         F.max(F.struct(*BY_ARRIVAL, "basetime", "value")).alias("kept"),
         F.max(F.struct(*BY_ISSUE, "value")).alias("newest"),
     )

@@ -24,6 +24,7 @@ REPORTS = [
     "forecast_as_of",
     "ingest_change_feed",
     "forecast_history",
+    "late_overwrites",
 ]
 
 
