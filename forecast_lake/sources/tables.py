@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forecast_lake import schemas
 from forecast_lake.sources import folders
-from forecast_lake.sources.parquet import read_parquet, session_for
+from forecast_lake.sources.parquet import read_parquet, session_for, sized_session
 
 TABLES = {
     "manifests": schemas.MANIFESTS,
@@ -43,10 +43,14 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table as a stream. If it is a folder, files added later arrive as new rows.
 
     A large backlog is cut into several batches, so that a failure repeats only one of them.
+    The state of a stream of temperatures is partitioned for the size of the table at its first
+    start; the checkpoint fixes that number from then on.
     """
+    location = f"{data_dir}/{name}.parquet"
+    if not schemas.DENSE_COLUMNS.isdisjoint(TABLES[name]) and folders.exists(spark, location):
+        spark = sized_session(spark, folders.total_size(spark, location).bytes)
     reader = session_for(spark, TABLES[name]).readStream.schema(schemas.ddl(TABLES[name]))
     reader = reader.option("maxBytesPerTrigger", _BATCH_BYTES)
-    location = f"{data_dir}/{name}.parquet"
     if folders.is_folder(spark, location):
         return reader.parquet(location)
     # A stream cannot start from one file, but it can from a glob that matches only that file.

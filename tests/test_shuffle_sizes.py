@@ -14,7 +14,8 @@ from forecast_lake.plans.inputs import store_copy
 from forecast_lake.sources.feed import readings
 from forecast_lake.sources.parquet import sized_session, with_sized_shuffles
 from forecast_lake.sources.store import Store
-from forecast_lake.sources.tables import TABLES, read_table
+from forecast_lake.sources.tables import TABLES, read_table, stream_table
+from forecast_lake.streaming.monitors import unsettled_forecasts
 
 PLACES = 4000
 ISSUES = 3
@@ -25,6 +26,7 @@ REPORTS = [
     "ingest_change_feed",
     "forecast_history",
     "late_overwrites",
+    "stream_unsettled_forecasts",
 ]
 
 
@@ -150,3 +152,9 @@ def test_first_and_final_readings_are_picked_by_several_tasks(narrow, mesh_dir,
     cells.explain()
     assert fewest_partitions("lon") > 1
     assert Counter(row.final_value for row in cells.collect()) == {20: PLACES}
+
+
+def test_the_state_of_a_stream_is_partitioned_for_its_backlog(narrow, mesh_dir, tmp_path):
+    flagged = unsettled_forecasts(stream_table(narrow, mesh_dir, "forecast_feed"), str(tmp_path))
+    assert len(list(tmp_path.glob("checkpoint/state/0/[0-9]*"))) > 1
+    assert flagged.count() == PLACES * 2 // 5
