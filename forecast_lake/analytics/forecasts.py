@@ -81,7 +81,7 @@ def revisions_by_lead(readings: DataFrame) -> DataFrame:
     """How far earlier issues lie from a cell's final value, by element and hours of lead."""
     final = F.max(F.struct("basetime", "value")).over(Window.partitionBy(*CELL))
     earlier = (
-        _one_per_issue(readings)
+        _one_per_issue(with_sized_shuffles(readings))
         .withColumn("final", final)
         .where(F.col("basetime") < F.col("final.basetime"))
     )

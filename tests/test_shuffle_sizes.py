@@ -27,6 +27,7 @@ REPORTS = [
     "forecast_history",
     "late_overwrites",
     "stream_unsettled_forecasts",
+    "revision_by_lead",
 ]
 
 
