@@ -9,6 +9,7 @@ from forecast_lake.operators.constraints import ConstraintError
 from forecast_lake.schemas import FEED
 from forecast_lake.scratch import materialize
 from forecast_lake.sources.feed import with_reason
+from forecast_lake.sources.parquet import with_sized_shuffles
 from forecast_lake.sources.snapshots import bad_files, check_files
 
 
@@ -38,7 +39,8 @@ def split_feed(feed: DataFrame, location: str) -> tuple[DataFrame, DataFrame]:
     """
     usable = F.isnull("reason")
     checked = (
-        feed.groupBy(*FEED)
+        with_sized_shuffles(feed)
+        .groupBy(*FEED)
         .agg(F.count("*").alias("copies"))
         .transform(with_reason)
         .withColumns(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from forecast_lake.analytics.revision_models import revised_cells
 from forecast_lake.jobs.ingest import ingest_batches
+from forecast_lake.jobs.quarantine import split_feed
 from forecast_lake.plans.catalogue import named_queries
 from forecast_lake.plans.inputs import store_copy
 from forecast_lake.sources.feed import readings
@@ -159,3 +160,12 @@ def test_the_state_of_a_stream_is_partitioned_for_its_backlog(narrow, mesh_dir,
     flagged = unsettled_forecasts(stream_table(narrow, mesh_dir, "forecast_feed"), str(tmp_path))
     assert len(list(tmp_path.glob("checkpoint/state/0/[0-9]*"))) > 1
     assert flagged.count() == PLACES * 2 // 5
+
+
+def test_copies_are_counted_by_several_tasks(narrow, mesh_dir, tmp_path, fewest_partitions):
+    feed = read_table(narrow, mesh_dir, "forecast_feed")
+    usable, rejected = split_feed(feed.union(feed), f"{tmp_path}/feed")
+    assert fewest_partitions("snapshot_id") > 1
+    assert Counter(row.copies for row in usable.collect()) == {2: PLACES * ISSUES}
+    assert rejected.isEmpty()
+    assert usable.sparkSession is narrow
