@@ -16,6 +16,7 @@ from forecast_lake.sources.feed import readings
 from forecast_lake.sources.parquet import sized_session, with_sized_shuffles
 from forecast_lake.sources.store import Store
 from forecast_lake.sources.tables import TABLES, read_table, stream_table
+from forecast_lake.streaming.ingest import follow_feed
 from forecast_lake.streaming.monitors import unsettled_forecasts
 
 PLACES = 4000
@@ -169,3 +170,14 @@ def test_copies_are_counted_by_several_tasks(narrow, mesh_dir, tmp_path, fewest_
     assert Counter(row.copies for row in usable.collect()) == {2: PLACES * ISSUES}
     assert rejected.isEmpty()
     assert usable.sparkSession is narrow
+
+
+def test_a_streamed_batch_is_reduced_by_several_tasks(
+    narrow, mesh_dir, tmp_path, fewest_partitions
+):
+    store = store_copy(narrow, mesh_dir)
+    schema = read_table(narrow, mesh_dir, "forecast_feed").schema
+    feed = narrow.readStream.schema(schema).parquet(f"{mesh_dir}/forecast_feed.parquet")
+    follow_feed(feed, store, str(tmp_path))
+    assert fewest_partitions("lon") > 1
+    assert measures(store) == last_arrivals()
