@@ -5,6 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forecast_lake.scratch import materialize_counted
+from forecast_lake.sources.parquet import with_sized_shuffles
+
+_BROADCAST_IDS = 500_000
+
 
 class ConstraintError(ValueError):
     """Data breaks a rule that the job must keep. Nothing of the job was published."""
@@ -59,6 +64,16 @@ def flag_missing(rows: DataFrame, parents: DataFrame, key: Sequence[str], flag:
 
 
 def flag_orphans(temperature: DataFrame, dates: DataFrame, points: DataFrame) -> DataFrame:
-    """Add ``missing_date`` and ``missing_point`` to stored facts."""
-    with_dates = flag_missing(temperature, dates, ["date_id"], "missing_date")
-    return flag_missing(with_dates, points, ["point_id"], "missing_point")
+    """Add ``missing_date`` and ``missing_point`` to stored facts.
+
+    The ids that name no point are written first. They are usually few enough to broadcast, and
+    then no fact is shuffled or sorted to meet its point, however large the mesh.
+    """
+    used = with_sized_shuffles(temperature).select("point_id").distinct()
+    unknown, count = materialize_counted(used.join(points, "point_id", "left_anti"))
+    unknown = unknown.withColumn("missing_point", F.lit(True))
+    return (
+        flag_missing(temperature, dates, ["date_id"], "missing_date")
+        .join(F.broadcast(unknown) if count <= _BROADCAST_IDS else unknown, "point_id", "left")
+        .withColumn("missing_point", F.coalesce("missing_point", F.isnull("point_id")))
+    )
