revision_by_lead: shuffle one row per place and issue

Symptom: revision_by_lead shuffled 481 MB to summarise a feed of 0.03 GB.
Evidence: Two shuffles of about 10 million rows each took 219 and 262 MB. Minimum and maximum travelled in separate rows, sorted by place, so the times changed from row to row and compressed badly.
Fix: Keep both measures of an issue in one row until after the window, and group by the issue time first. Repeats are still reduced before the first shuffle, so a crowded place does not fill one task. Partitions are merged to half the usual size, as the same bytes now hold more rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1169 -> 997 s, shuffle 5.63 -> 3.23 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 5751 -> 4575 s, shuffle 34.89 -> 19.93 GB, spill 0.00 -> 0.00 GB, read 1.95 -> 1.95 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 503 -> 352 MB; with hot keys, at 1 GB of input CPU 1076 -> 963 s, shuffle 5.63 -> 3.23 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -1,9 +1,12 @@
 """Forecasts and how they were revised. The functions take revisions; see ``sources.feed``."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecast_lake.functions.geometry import PLACE
+from forecast_lake.functions.measures import MEASURE_OF_ELEMENT
 from forecast_lake.functions.times import hours_between, time_text, to_time
 from forecast_lake.operators.numbering import number_rows
 from forecast_lake.operators.revisions import (
@@ -11,11 +14,12 @@ from forecast_lake.operators.revisions import (
     BY_ISSUE,
     CELL,
     DAY_AND_PLACE,
+    winner_per_measure,
     winning_revisions,
 )
 from forecast_lake.schemas import MEASURES
 from forecast_lake.scratch import materialize
-from forecast_lake.sources.parquet import with_sized_shuffles
+from forecast_lake.sources.parquet import with_compact_shuffles, with_sized_shuffles
 from forecast_lake.sources.store import real_days
 
 
@@ -45,8 +49,13 @@ def version_history(revisions: DataFrame) -> DataFrame:
     """Each run of equal values in a cell, with the issue times between which it held."""
     by_issue = Window.partitionBy(*CELL).orderBy("basetime")
     value = F.struct("value")
+
+    def as_issued(measure: str) -> list[Column]:
+        return [F.isnotnull(f"{measure}_validtime").alias("issued"), F.col(measure).alias("value")]
+
     starts = (
-        _one_per_issue(with_sized_shuffles(revisions))
+        _per_element(_one_per_issue(with_compact_shuffles(revisions)), as_issued)
+        .where("issued")
         .withColumn("repeats", value.eqNullSafe(F.lag(value).over(by_issue)))
         .where(~F.col("repeats"))
     )
@@ -79,13 +88,19 @@ def stale_winners(revisions: DataFrame) -> DataFrame:
 
 def revisions_by_lead(readings: DataFrame) -> DataFrame:
     """How far earlier issues lie from a cell's final value, by element and hours of lead."""
-    final = F.max(F.struct("basetime", "value")).over(Window.partitionBy(*CELL))
-    earlier = (
-        _one_per_issue(with_sized_shuffles(readings))
-        .withColumn("final", final)
-        .where(F.col("basetime") < F.col("final.basetime"))
-    )
-    revision = F.col("final.value").cast("double") - F.col("value")
+    newest_first = Window.partitionBy(*DAY_AND_PLACE).orderBy(F.desc("basetime"))
+    later_issues = newest_first.rowsBetween(Window.unboundedPreceding, -1)
+
+    def against_final(measure: str) -> list[Column]:
+        final = F.first(measure, ignorenulls=True).over(later_issues)
+        return [
+            F.col(f"{measure}_validtime").alias("validtime"),
+            (final.cast("double") - F.col(measure)).alias("revision"),
+        ]
+
+    issues = _one_per_issue(with_compact_shuffles(readings))
+    revision = F.col("revision")
+    earlier = _per_element(issues, against_final).where(revision.isNotNull())
     lead = hours_between(to_time(F.col("basetime")), to_time(F.col("validtime")))
     return earlier.groupBy("element", lead.alias("lead_hours")).agg(
         F.count("*").alias("forecast_count"),
@@ -129,10 +144,26 @@ def pending_changes(
 
 
 def _one_per_issue(revisions: DataFrame) -> DataFrame:
-    """Reduce repeats and refetches first, so that a cell's window holds one row per issue."""
-    last = F.max(F.struct("validtime", "arrival_id", "pos", "value")).alias("last")
-    issues = revisions.groupBy(*CELL, "basetime").agg(last)
-    return issues.select(*CELL, "basetime", "last.validtime", "last.value")
+    """Reduce repeats and refetches first, so that a day and place has one row per issue.
+
+    Each measure comes with its ``{measure}_validtime``, which is null if the issue left it out.
+    """
+    last = winner_per_measure(("validtime", "arrival_id", "pos"))
+    # The aggregate sorts by its key. With the issue first, successive rows share their times, and
+    # compress far better in this shuffle and the next.
+    issues = revisions.groupBy("basetime", *DAY_AND_PLACE).agg(*last)
+    times = [F.col(name).validtime.alias(f"{name}_validtime") for name in MEASURES]
+    return issues.select("basetime", *times, *DAY_AND_PLACE, *_values())
+
+
+def _per_element(issues: DataFrame, columns_of: Callable[[str], list[Column]]) -> DataFrame:
+    """Give each element of an issue its own row, with the columns worked out for its measure."""
+    key = ["basetime", *DAY_AND_PLACE]
+    elements = {
+        element: F.struct(*columns_of(measure)) for element, measure in MEASURE_OF_ELEMENT.items()
+    }
+    rows = issues.withColumns(elements).unpivot(key, list(elements), "element", "own")
+    return rows.select(*key, "element", "own.*")
 
 
 def _values() -> list[Column]:

@@ -56,6 +56,20 @@ def with_sized_shuffles(rows: DataFrame) -> DataFrame:
     return _in_session(sized_session(rows.sparkSession, input_bytes(rows)), rows)
 
 
+def with_compact_shuffles(rows: DataFrame) -> DataFrame:
+    """Like ``with_sized_shuffles``, for a job whose shuffled rows compress twice as well as usual.
+
+    Spark merges partitions by their compressed size, and would hand each task twice the rows.
+    """
+    sized = with_sized_shuffles(rows)
+    spark = sized.sparkSession
+    if spark is not rows.sparkSession:
+        advisory = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+        to_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+        spark.conf.set(advisory, math.ceil(to_bytes(spark.conf.get(advisory)) / 2))
+    return sized
+
+
 def sized_session(spark: SparkSession, size: int) -> SparkSession:
     """The session in which to shuffle ``size`` bytes of temperatures. Finer settings are kept."""
     splits = split_count(spark, size)
