forecast_history: find the versions of both measures in one window

Symptom: forecast_history shuffled 409 MB for a feed of 0.03 GB.
Evidence: Two shuffles of about 10 million rows each took 226 and 184 MB. The second fed a window for each element, so every day, place and issue time travelled once for the minimum and again for the maximum.
Fix: Run the windows over one row per place and issue, and split it into elements only after the last shuffle. This builds on the issue rows shared with revision_by_lead, which already shrink the first shuffle. Blank values and issues that leave an element out give the same versions as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1219 -> 1058 s, shuffle 4.92 -> 3.23 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 6076 -> 4884 s, shuffle 30.98 -> 19.98 GB, spill 0.00 -> 0.00 GB, read 1.78 -> 1.78 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 470 -> 386 MB; with hot keys, at 1 GB of input CPU 1178 -> 937 s, shuffle 4.92 -> 3.23 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -47,24 +47,41 @@ def forecast_known_before(revisions: DataFrame, hours_ahead: int = 12) -> DataFr
 
 def version_history(revisions: DataFrame) -> DataFrame:
     """Each run of equal values in a cell, with the issue times between which it held."""
-    by_issue = Window.partitionBy(*CELL).orderBy("basetime")
-    value = F.struct("value")
+    by_issue = Window.partitionBy(*DAY_AND_PLACE).orderBy("basetime")
+    earlier_issues = by_issue.rowsBetween(Window.unboundedPreceding, -1)
 
-    def as_issued(measure: str) -> list[Column]:
-        return [F.isnotnull(f"{measure}_validtime").alias("issued"), F.col(measure).alias("value")]
+    def start(measure: str) -> Column:
+        def changes(name: str) -> Column:
+            previous = F.last(name, ignorenulls=True).over(earlier_issues)
+            return F.isnotnull(name) & ~F.col(name).eqNullSafe(previous)
 
-    starts = (
-        _per_element(_one_per_issue(with_compact_shuffles(revisions)), as_issued)
-        .where("issued")
-        .withColumn("repeats", value.eqNullSafe(F.lag(value).over(by_issue)))
-        .where(~F.col("repeats"))
+        return F.when(changes(measure) | changes(f"{measure}_blank"), F.col("basetime"))
+
+    def version(measure: str) -> list[Column]:
+        return [
+            F.count(f"{measure}_start").over(by_issue).cast("int").alias("version"),
+            F.col(measure).alias("value"),
+            F.col(f"{measure}_start").alias("start"),
+            F.expr(f"lead({measure}_start) IGNORE NULLS").over(by_issue).alias("next_start"),
+        ]
+
+    # A blank value is a version like any other. The flag is null if the issue left a measure out.
+    blanks = [
+        F.when(F.isnotnull(f"{name}_validtime"), F.isnull(name)).alias(f"{name}_blank")
+        for name in MEASURES
+    ]
+    issues = (
+        _one_per_issue(with_compact_shuffles(revisions))
+        .select("basetime", *blanks, *DAY_AND_PLACE, *MEASURES)
+        .withColumns({f"{name}_start": start(name) for name in MEASURES})
     )
-    return starts.select(
+    versions = _per_element(issues, version).where(F.isnotnull("start"))
+    return versions.select(
         *CELL,
-        F.row_number().over(by_issue).alias("version"),
+        "version",
         "value",
-        time_text(F.col("basetime")).alias("from_basetime"),
-        time_text(F.lead("basetime").over(by_issue)).alias("to_basetime"),
+        time_text(F.col("start")).alias("from_basetime"),
+        time_text(F.col("next_start")).alias("to_basetime"),
     )
 
 

@@ -2,12 +2,13 @@
 
 import re
 from collections import Counter
+from datetime import date
 
 import pytest
 
 from forecast_lake import schemas
 from forecast_lake.analytics import forecasts
-from forecast_lake.sources.feed import readings
+from forecast_lake.sources.feed import readings, usable_revisions
 from forecast_lake.sources.parquet import with_compact_shuffles, with_sized_shuffles
 from forecast_lake.sources.tables import read_table
 from tests.samples import MAX, MIN, NOON, rows_of, write_table
@@ -29,8 +30,12 @@ def shuffled_rows(capsys):
     return run
 
 
+def issue(hour):
+    return f"20240909{hour:02}0000"
+
+
 def feed_row(snapshot_id, hour, element, value, lon=0.0, valid_hour=0, pos=0):
-    times = f"20240909{hour:02}0000", f"20240910{valid_hour:02}0000"
+    times = issue(hour), f"20240910{valid_hour:02}0000"
     return (snapshot_id, NOON, *times, element, pos, lon, 0.0, value)
 
 
@@ -92,3 +97,23 @@ def test_each_element_is_compared_with_its_own_final_issue(ragged_feed):
         [(MIN, 23, 1, 4.0, 4.0, 4.0), (MIN, 21, 1, 4.0, 4.0, 4.0), (MAX, 32, 1, 3.0, 3.0, 3.0)]
     )
     assert forecasts.revisions_by_lead(readings(ragged_feed.limit(0))).isEmpty()
+
+
+def test_history_shuffles_one_row_per_place_and_issue(crowded_feed, shuffled_rows):
+    history = forecasts.version_history(usable_revisions(crowded_feed))
+    assert shuffled_rows(history) == [PLACES * ISSUES] * 2
+
+
+def test_an_issue_that_leaves_an_element_out_does_not_end_its_version(ragged_feed):
+    versions = [
+        (0.0, 0.0, MIN, 1, 10, issue(1), issue(4)),
+        (0.0, 0.0, MIN, 2, 14, issue(4), None),
+        (0.0, 0.0, MAX, 1, 20, issue(1), issue(2)),
+        (0.0, 0.0, MAX, 2, 23, issue(2), issue(4)),
+        (0.0, 0.0, MAX, 3, None, issue(4), None),
+        (1.0, 0.0, MAX, 1, 30, issue(1), None),
+        (1.0, 0.0, MIN, 1, None, issue(2), None),
+    ]
+    history = forecasts.version_history(usable_revisions(ragged_feed))
+    assert rows_of(history) == Counter((date(2024, 9, 10), *version) for version in versions)
+    assert forecasts.version_history(usable_revisions(ragged_feed.limit(0))).isEmpty()
