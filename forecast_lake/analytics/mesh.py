neighbour_outliers: tally only the values around a possible outlier

Symptom: neighbour_outliers shuffled 446 MB to find 9,192 outliers in 15 MB of facts.
Evidence: All 4.4 million maxima were shuffled again for each step: to tally them, to pack them, and twice more to join them to a few suspects. Sending a packet to every neighbour took 103 MB, and merging the partial ranges 68 MB.
Fix: Pack each point's days first and run the range test on the packets, which go once to each tile that needs them, where the ranges are finished without another shuffle. Only the values around a wide range are then unpacked and tallied. A crowded spot sends just its daily extremes, the number of tasks follows the input, and no broadcast hint is added.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 943 -> 649 s, shuffle 4.56 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.43 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 403 -> 222 MB; at 6 GB of input CPU 4276 -> 2052 s, shuffle 32.30 -> 9.88 GB, spill 1.16 -> 0.00 GB, read 5.31 -> 2.61 GB, longest task 25 -> 9 s, peak JVM execution memory of a task 608 -> 608 MB; with hot keys, at 1 GB of input CPU 874 -> 562 s, shuffle 4.56 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.43 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 403 -> 222 MB.

@@ -15,14 +15,16 @@ from forecast_lake.functions.geometry import PLACE
 from forecast_lake.functions.measures import HOT_DAY
 from forecast_lake.operators.proximity import (
     BLOCK,
+    Neighbourhoods,
     find_neighbourhoods,
     nearest_points,
     points_within,
 )
 from forecast_lake.schemas import MEASURES
-from forecast_lake.scratch import materialize
+from forecast_lake.scratch import materialize, materialize_counted
 from forecast_lake.session import task_count
 from forecast_lake.sources.lake import FACT_KEY
+from forecast_lake.sources.parquet import with_sized_shuffles
 
 # In degrees. On a mesh of 1/16 degree this takes in the eight surrounding points.
 REACH = 0.1
@@ -31,6 +33,9 @@ _DAY_AND_BLOCK = ["at_date", *BLOCK]
 # Keeps weights finite where the square of a tiny distance would round to zero.
 _LEAST_SQUARE = 1e-280
 _DAYS_PER_PACKET = 64
+_PACKETS_PER_TASK = 3000
+# The side of a tile. Most neighbours share theirs, and it holds a bounded number of homes.
+_REACHES_PER_TILE = 8
 
 
 def outlying_maxima(
@@ -43,21 +48,25 @@ def outlying_maxima(
     """Maxima that lie at least ``min_difference`` from the exact median of their neighbours.
 
     A fact can only be that far from the median if it is as far from the lowest or the highest
-    value around its block. That cheap test leaves few facts whose median must be taken.
+    value around its block. That cheap test leaves few facts whose median must be taken, and only
+    the values around those are tallied. All others are shuffled once, and then travel in packets.
     """
     near = find_neighbourhoods(points, reach)
     own = F.col("max_temp")
-    maxima = facts.where(own.isNotNull()).select(*FACT_KEY, own)
-    # These rows are so narrow that tasks sized by bytes would each tally millions of them.
-    dealt = maxima.repartition(task_count(facts.sparkSession), "point_id")
-    values = dealt.withColumnRenamed("max_temp", "value")
-    tallies = near.per_block(values, ["at_date", "value"], F.count("*").alias("weight"))
+    measured = with_sized_shuffles(facts).where(own.isNotNull())
+    sources, links = _link_homes(near, points, reach * _REACHES_PER_TILE)
+    packed = _pack(measured.select(*FACT_KEY, own.alias("value")), ["point_id"])
+    packets, packet_count = materialize_counted(packed.join(sources, "point_id"))
     ranges = materialize(
-        _fan_out(tallies.drop("weight"), near.around_homes(), BLOCK, ["home"])
-        .groupBy("at_date", "home")
-        .agg(F.min("value").alias("lowest"), F.max("value").alias("highest"))
-        .where(F.col("highest").cast("bigint") - F.col("lowest") >= min_difference)
+        _ranges_around_homes(packets, packet_count, links).where(
+            F.col("highest").cast("bigint") - F.col("lowest") >= min_difference
+        )
     )
+    values = materialize(_values_around(ranges, packets, links))
+    maxima = values.withColumnRenamed("value", "max_temp")
+    # These rows are so narrow that tasks sized by bytes would each tally millions of them.
+    dealt = values.repartition(task_count(values.sparkSession), "point_id")
+    tallies = near.per_block(dealt, ["at_date", "value"], F.count("*").alias("weight"))
     far = F.greatest(*[F.abs(own.cast("bigint") - F.col(end)) for end in ("lowest", "highest")])
     around = (
         maxima.join(near.homes(), "point_id")
@@ -180,7 +189,8 @@ def estimate_at_sites(
         estimates.append(F.coalesce(own, F.round(mean, 9)).alias(f"{end}_estimate"))
         sources.append(F.when(own.isNull(), F.count(value)).otherwise(1).alias(f"{end}_sources"))
     measured = facts.where(F.isnotnull("min_temp") | F.isnotnull("max_temp"))
-    around = _fan_out(measured.select(*FACT_KEY, *MEASURES), weights, ["point_id"], PLACE)
+    packets = materialize(_pack(measured.select(*FACT_KEY, *MEASURES), ["point_id"]))
+    around = _fan_out(packets, weights, ["point_id"], PLACE)
     return around.groupBy("at_date", *PLACE).agg(*estimates, *sources)
 
 
@@ -194,25 +204,95 @@ def drifted_twins(points: DataFrame, tolerance: float = 1e-6) -> DataFrame:
     )
 
 
+def _link_homes(
+    near: Neighbourhoods, points: DataFrame, tile_side: float
+) -> tuple[DataFrame, DataFrame]:
+    """Each point's home as its ``source``, and per source and ``tile`` the ``homes`` near it."""
+    sources = near.homes().groupBy("point_id").agg(F.min("home").alias("source"))
+    blocks = near.members.join(sources, "point_id").select(*BLOCK, "source").distinct()
+    tile = F.hash(*[F.rint(F.col(axis) / tile_side) for axis in PLACE])
+    tiles = points.groupBy(F.col("point_id").alias("home")).agg(F.min(tile).alias("tile"))
+    return sources, materialize(
+        near.around_homes()
+        .join(blocks, list(BLOCK))
+        .join(tiles, "home")
+        .groupBy("source", "tile")
+        .agg(F.collect_set("home").alias("homes"))
+    )
+
+
+def _ranges_around_homes(packets: DataFrame, packet_count: int, links: DataFrame) -> DataFrame:
+    """Each day's ``lowest`` and ``highest`` value among the sources that are linked to a home.
+
+    Most sources are one point, whose packets go out as they are. Any further points send only
+    their joint extremes, so the work of a tile stays bounded however crowded it is.
+    """
+    is_first = F.col("point_id") == F.col("source")
+    extremes = (
+        _unpack(packets.where(~is_first))
+        .groupBy("source", "at_date")
+        .agg(F.array_distinct(F.array(F.min("value"), F.max("value"))).alias("ends"))
+        .select("source", "at_date", F.explode("ends").alias("value"))
+    )
+    sent = packets.where(is_first).drop("point_id").unionByName(_pack(extremes, ["source"]))
+    tasks = max(task_count(packets.sparkSession), packet_count // _PACKETS_PER_TASK)
+    return (
+        _fan_out(sent, links, ["source"], ["tile"], tasks)
+        .withColumn("home", F.explode("homes"))
+        .groupBy("tile", "period", "at_date", "home")
+        .agg(F.min("value").alias("lowest"), F.max("value").alias("highest"))
+        .drop("tile")
+    )
+
+
+def _values_around(ranges: DataFrame, packets: DataFrame, links: DataFrame) -> DataFrame:
+    """The packed values that are linked to the home of any of the ranges, on that range's day."""
+    wanted = materialize(
+        ranges.join(links.select("source", F.explode("homes").alias("home")), "home")
+        .groupBy("source", "period")
+        .agg(F.collect_set("at_date").alias("days"))
+    )
+    return (
+        _unpack(packets.join(wanted, ["source", "period"]), but=["days"])
+        .where(F.array_contains("days", F.col("at_date")))
+        .select(*FACT_KEY, "value")
+    )
+
+
 def _fan_out(
-    daily: DataFrame, links: DataFrame, source: Sequence[str], target: Sequence[str]
+    packets: DataFrame,
+    links: DataFrame,
+    source: Sequence[str],
+    target: Sequence[str],
+    tasks: int | None = None,
 ) -> DataFrame:
-    """Join ``daily`` rows to ``links`` on ``source``, ready to be aggregated per day and target.
+    """Join packed days to ``links`` on ``source``, ready to be aggregated per day and target.
 
     A plain join scatters a target's sources over all tasks, so that every joined row is held in
-    memory and shuffled on its own. Here a source's days travel in packets of plain arrays, and are
-    unpacked only beside the target's other sources. Spark may still split a crowded target.
+    memory and shuffled on its own. Here a source's days travel in packets, and are unpacked only
+    beside the target's other sources. Spark may still split a crowded target, unless ``tasks`` is
+    given: then targets stay whole, and an aggregate by target and ``period`` needs no shuffle.
     """
+    linked = packets.join(links.hint("merge"), list(source))
+    key = [*target, "period"]
+    dealt = linked.repartition(tasks, *key) if tasks else linked.hint("rebalance", *key)
+    return _unpack(dealt, but=links.columns)
+
+
+def _pack(daily: DataFrame, source: Sequence[str]) -> DataFrame:
+    """One packet per ``source`` and ``period`` of days, with each other column as a plain array."""
     fields = [name for name in daily.columns if name not in source]
     period = F.floor(F.unix_date("at_date") / _DAYS_PER_PACKET)
-    packets = materialize(
+    return (
         daily.repartition(*source)
         .groupBy(*source, period.alias("period"))
         .agg(F.sort_array(F.collect_list(F.struct(*fields))).alias("days"))
         .select(*source, "period", *[F.col("days")[name].alias(name) for name in fields])
     )
-    return (
-        packets.join(links.hint("merge"), list(source))
-        .hint("rebalance", *target, "period")
-        .select(*links.columns, F.inline(F.arrays_zip(*fields)))
-    )
+
+
+def _unpack(packets: DataFrame, but: Sequence[str] = ()) -> DataFrame:
+    """One row per day of each packet, from all arrays ``but`` those that were joined to it."""
+    fields = [name for name, kind in packets.dtypes if kind.startswith("array") and name not in but]
+    others = [name for name in packets.columns if name not in fields]
+    return packets.select(*others, F.inline(F.arrays_zip(*fields)))

@@ -1,13 +1,16 @@
 """How many rows reports send through their shuffles. All tables are made up for the tests."""
 
+import random
 import re
 from collections import Counter
-from datetime import date
+from datetime import date, timedelta
+from statistics import median
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from forecast_lake import schemas
-from forecast_lake.analytics import forecasts
+from forecast_lake.analytics import forecasts, mesh
 from forecast_lake.sources.feed import readings, usable_revisions
 from forecast_lake.sources.parquet import with_compact_shuffles, with_sized_shuffles
 from forecast_lake.sources.tables import read_table
@@ -15,6 +18,9 @@ from tests.samples import MAX, MIN, NOON, rows_of, write_table
 
 PLACES = 20
 ISSUES = 4
+FACTS = {"at_date": "date", "point_id": "bigint", "max_temp": "int"}
+DAYS = [date(2024, 1, 1) + timedelta(number) for number in range(150)]
+SQUARE = [(n, 130 + n % 3 / 16, 30 + n // 3 / 16) for n in range(9)]
 
 
 @pytest.fixture
@@ -117,3 +123,56 @@ def test_an_issue_that_leaves_an_element_out_does_not_end_its_version(ragged_fee
     history = forecasts.version_history(usable_revisions(ragged_feed))
     assert rows_of(history) == Counter((date(2024, 9, 10), *version) for version in versions)
     assert forecasts.version_history(usable_revisions(ragged_feed.limit(0))).isEmpty()
+
+
+def test_maxima_far_from_any_outlier_are_shuffled_once(frame, shuffled_rows, monkeypatch):
+    counts, write = [], DataFrameWriter.parquet
+
+    def count_and_write(self, *args, **options):
+        counts.extend(shuffled_rows(self._df))
+        write(self, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", count_and_write)
+    facts = [(day, n, 30 if (day, n) == (DAYS[0], 4) else 20) for day in DAYS for n in range(9)]
+    outliers = mesh.outlying_maxima(frame(FACTS, facts), frame(schemas.POINTS, SQUARE))
+    counts.extend(shuffled_rows(outliers))
+    assert [count for count in counts if count > len(facts) / 5] == [len(facts)]
+    assert rows_of(outliers) == {(DAYS[0], 4, 30, 8, 20.0): 1}
+
+
+def test_outliers_match_brute_force_across_tiles_and_crowded_spots(frame):
+    rng = random.Random(5)
+    places = [(x / 16, y / 16) for x in range(3, 11) for y in range(3, 11)]
+    for centre in (0.3, 0.4):
+        places += [tuple(rng.gauss(centre, 1e-4) for _ in "xy") for _ in range(6)]
+    facts = [
+        (day, n, rng.choice([0, 40]) if rng.random() < 0.03 else rng.randint(18, 22))
+        for day in DAYS[::10]
+        for n in range(len(places))
+        if rng.random() < 0.8
+    ]
+    expected = Counter()
+    for day, n, value in facts:
+        around = [
+            other_value
+            for other_day, other, other_value in facts
+            if other_day == day and other != n
+            if all(abs(a - b) <= mesh.REACH for a, b in zip(places[n], places[other], strict=True))
+        ]
+        if len(around) >= 3 and abs(value - median(around)) >= 8:
+            expected[day, n, value, len(around), median(around)] += 1
+    points = frame(schemas.POINTS, [(n, *place) for n, place in enumerate(places)])
+    assert expected and rows_of(mesh.outlying_maxima(frame(FACTS, facts), points)) == expected
+
+
+def test_outliers_skip_null_and_unknown_keys_and_count_repeated_rows(frame):
+    once, twice = ([(day, n, 30 if n == 4 else 20) for n in range(9)] for day in DAYS[:2])
+    undated = [(None, n, value) for _, n, value in once]
+    odd = [(DAYS[0], None, 99), (DAYS[0], 77, 99), (DAYS[0], 9, 99), (DAYS[0], 10, None)]
+    facts = frame(FACTS, once + twice * 2 + undated + odd)
+    points = frame(schemas.POINTS, [*SQUARE, (9, None, 30.0), (10, 130.03, 30.0), (8, 50.0, 50.0)])
+    assert rows_of(mesh.outlying_maxima(facts, points)) == Counter(
+        [(DAYS[0], 4, 30, 9, 20.0), (DAYS[1], 4, 30, 39, 20.0)]
+    )
+    assert mesh.outlying_maxima(facts.limit(0), points).isEmpty()
+    assert mesh.outlying_maxima(facts, points.limit(0)).isEmpty()
